@@ -1,0 +1,89 @@
+"""Deciding when and where rows are computed: checkpoints, measured sizes and parallelism."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from tagtide.session import broadcast_limit, shared_folder
+
+_WORD_BYTES = 8
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the named aggregates of all rows from the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return stored, observation.get
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows with their counted, not estimated, size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+    totals: dict
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
+
+def size_in_bytes(value: Column, data_type: DataType) -> Column:
+    """The memory that a value takes in one of Spark's rows, give or take padding."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(
+            value,
+            F.lit(2 * _WORD_BYTES).cast("bigint"),
+            lambda total, element: total + size_in_bytes(element, data_type.elementType),
+        )
+    elif isinstance(data_type, StructType):
+        content = sum(size_in_bytes(value[field.name], field.dataType) for field in data_type)
+    else:
+        return F.lit(_WORD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+
+
+def measure(rows: DataFrame, **totals: Column) -> Measured:
+    """Materialize the rows, counting their size and any further aggregates on the way."""
+    row_bytes = sum(size_in_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    stored, found = materialize_with(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes + _WORD_BYTES), **totals)
+    return Measured(stored, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the cache for the actions within a block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that later steps filter on.
+
+    Spark pushes a filter through a projection by copying the projected expression into it.
+    It cannot do that through a generator, so the value is computed once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Repartition a scan too small to occupy the cores. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
