@@ -21,6 +21,11 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
+def in_millionths(number: Column) -> Column:
+    """The nearest whole number of millionths. It orders like ``round(number, 6)`` and costs far less."""
+    return F.floor(number * 1e6 + 0.5)
+
+
 def parse_time(text: Column) -> Column:
     """The moment spelled exactly as ``yyyy-MM-dd HH:mm:ss``; null for other layouts or June 31."""
     return F.when(text.rlike(_TIME_LAYOUT), F.concat(text, F.lit("Z")).try_cast("timestamp"))

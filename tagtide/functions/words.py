@@ -71,22 +71,22 @@ def tokens(text: Column) -> Column:
 
 def ngrams(words: Column, n: int) -> Column:
     """All runs of ``n`` consecutive words, joined by ``_``, in order of position."""
-    if n == 1:
-        return words
-
-    def runs(bound: Column) -> Column:
-        firsts = F.slice(bound, 1, F.greatest(F.array_size(bound) - n + 1, F.lit(0)))
-        return F.transform(
-            firsts,
-            lambda first, i: F.concat_ws(NGRAM_JOINER, first, *(F.get(bound, i + k) for k in range(1, n))),
-        )
-
-    return let(words, runs)
+    return cumulative_ngrams(words, n, n)
 
 
 def cumulative_ngrams(words: Column, max_n: int = 3, min_n: int = 1) -> Column:
     """All runs of ``min_n`` to ``max_n`` words, ordered by length and then position."""
-    return let(words, lambda bound: F.concat(*(ngrams(bound, n) for n in range(min_n, max_n + 1))))
+
+    def from_length(n: int, runs: Column, bound: Column) -> Column:
+        """``runs``, which are ``n`` words long, and the longer ones, each built on the one before."""
+        if n == max_n:
+            return runs
+        lasts = F.slice(bound, n + 1, F.array_size(bound))
+        extended = F.transform(lasts, lambda last, i: F.concat(F.get(runs, i), F.lit(NGRAM_JOINER), last))
+        longer = let(extended, lambda next_runs: from_length(n + 1, next_runs, bound))
+        return F.concat(runs, longer) if n >= min_n else longer
+
+    return let(words, lambda bound: from_length(1, bound, bound))
 
 
 def noun_phrases(words: Column, tags: Column, max_n: int = 3) -> Column:

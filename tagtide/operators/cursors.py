@@ -27,12 +27,15 @@ def cursor_after(newest: Column) -> Column:
 
 
 def starting_cursors(keywords: DataFrame, saved: DataFrame, start: str) -> DataFrame:
-    """``keyword, since`` for each keyword of either table: its furthest saved cursor, or ``start``."""
+    """``keyword, since`` for each keyword of either table: its furthest saved cursor, or ``start``.
+
+    ``is_followed`` tells whether it is one of ``keywords``.
+    """
     return (
         keywords.select("keyword")
         .unionByName(saved.select("keyword", "since"), allowMissingColumns=True)
         .groupBy("keyword")
-        .agg(F.coalesce(F.max("since"), moment(start)).alias("since"))
+        .agg(F.coalesce(F.max("since"), moment(start)).alias("since"), F.some(F.isnull("since")).alias("is_followed"))
     )
 
 

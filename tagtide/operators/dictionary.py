@@ -15,11 +15,22 @@ from tagtide.operators.staging import materialize, size_in_bytes, with_column_on
 from tagtide.session import broadcast_limit
 
 INLINE_BYTES = 2 * 1024 * 1024
+_INLINE_ENTRIES = 50_000
+_INLINE_ENTRY_BYTES = 512
 _ENTRIES_PER_BUCKET = 4
 
 Key = Callable[[Column], Column]
 
 
+def _in_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, so that the next projection runs in tasks.
+
+    Spark projects local data, such as a pandas frame, while it plans and before it folds
+    constants. It would then parse an inlined table anew for every word.
+    """
+    return with_column_once(rows, "_once", F.lit(True)).drop("_once")
+
+
 class Dictionary:
     """A two-column table of text keys and their values. Rows that share a key must agree.
 
@@ -34,10 +45,8 @@ class Dictionary:
     def __init__(self, entries: DataFrame):
         self._entries = entries.toDF("key", "value")
         self._value_type = self._entries.schema["value"].dataType
-        entry_bytes = size_in_bytes(F.struct("key", "value"), self._entries.schema)
-        n_bytes = self._entries.agg(F.sum(entry_bytes)).first()[0] or 0
-        self._fits_broadcast = n_bytes <= broadcast_limit(entries.sparkSession)
-        self._fits_inline = self._fits_broadcast and n_bytes <= INLINE_BYTES
+        self._entry_bytes = size_in_bytes(F.struct("key", "value"), self._entries.schema)
+        self._broadcast_limit = broadcast_limit(entries.sparkSession)
 
     @classmethod
     def of_keys(cls, keys: DataFrame) -> "Dictionary":
@@ -50,32 +59,45 @@ class Dictionary:
         def or_default(word: Column, value: Column) -> Column:
             return F.coalesce(value, default(word)) if default else value
 
-        if self._fits_inline:
-            return rows.withColumn(name, F.transform(words, lambda word: or_default(word, self._inline_value(word))))
+        if self._inline_value:
+            values = F.transform(words, lambda word: or_default(word, self._inline_value(word)))
+            return _in_tasks(rows).withColumn(name, values)
         found = self._with_values(rows, words)
         values = F.zip_with(words, "_values", or_default) if default else F.col("_values")
         return found.withColumn(name, values).drop("_values")
 
     def unknown(self, rows: DataFrame, words: Column, name: str, key: Key = lambda word: word) -> DataFrame:
         """Add the array of the words whose ``key`` the table lacks, in order and with repeats."""
-        if self._fits_inline:
-            return rows.withColumn(name, F.filter(words, lambda word: self._inline_value(key(word)).isNull()))
+        if self._inline_value:
+            rest = F.filter(words, lambda word: self._inline_value(key(word)).isNull())
+            return _in_tasks(rows).withColumn(name, rest)
         found = self._with_values(rows, F.transform(words, lambda word: key(word)))
         rest = let(F.col("_values"), lambda values: F.filter(words, lambda _, i: F.get(values, i).isNull()))
         return found.withColumn(name, rest).drop("_values")
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int]:
+    def _inline_value(self) -> Key | None:
+        """The expression for a key's value, if a read of bounded size finds the whole table."""
+        is_short = self._entry_bytes <= _INLINE_ENTRY_BYTES
+        probe = self._entries.select(
+            F.when(is_short, F.struct("key", "value")).cast(self._entries.schema.toNullable()).alias("entry"),
+            F.hash("key").alias("hash"),
+            self._entry_bytes.alias("n_bytes"),
+        )
+        head = probe.limit(_INLINE_ENTRIES + 1).toArrow()
+        is_whole = len(head) <= _INLINE_ENTRIES and not head["entry"].null_count
+        if not is_whole or head["n_bytes"].to_numpy().sum() > min(INLINE_BYTES, self._broadcast_limit):
+            return None
         # Spark searches a map from end to end, so the entries are hashed into many small maps.
-        entries = self._entries.withColumn("hash", F.hash("key")).toArrow()
-        buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-        for entry in entries.to_pylist():
-            buckets[entry["hash"] % len(buckets)][entry["key"]] = entry["value"]
-        return constant_array(buckets, ArrayType(MapType(StringType(), self._value_type))), len(buckets)
-
-    def _inline_value(self, key: Column) -> Column:
-        buckets, n_buckets = self._buckets
-        return F.try_element_at(F.get(buckets, F.pmod(F.hash(key), F.lit(n_buckets))), key)
+        buckets = [{} for _ in range(len(head) // _ENTRIES_PER_BUCKET + 1)]
+        for key_hash, entry in zip(head["hash"].to_pylist(), head["entry"].to_pylist()):
+            buckets[key_hash % len(buckets)][entry["key"]] = entry["value"]
+        table = constant_array(buckets, ArrayType(MapType(StringType(), self._value_type)))
+        return lambda key: F.try_element_at(F.get(table, F.pmod(F.hash(key), F.lit(len(buckets)))), key)
+
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        return self._entries.agg(F.sum(self._entry_bytes)).first()[0] <= self._broadcast_limit
 
     @cached_property
     def _broadcast_values(self) -> Callable[[str], Column]:

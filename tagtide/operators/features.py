@@ -5,17 +5,17 @@ A *document* is a row with an array of terms.
 
 from functools import cached_property
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagtide.functions.arrays import tally
+from tagtide.functions.values import in_millionths
 from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import number_rows
-from tagtide.operators.staging import materialize, measure
+from tagtide.operators.staging import materialize_with, measure
 from tagtide.sources.folders import Folder
 
 VOCABULARY_SIZE = 262_144
@@ -48,10 +48,12 @@ def _lowest_admitted_count(statistics: DataFrame, size: int) -> int:
     return int(histogram["tf"][histogram["count"].cumsum() >= size].to_numpy().max(initial=0))
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    # Spark has no function that builds a sparse vector, but its JSON reader knows the type.
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def _count_vectorizer(terms: DataFrame) -> CountVectorizerModel:
+    """MLlib's counter of the terms in a one-column table, which are indexed in the table's order."""
+    # CountVectorizerModel.from_vocabulary makes one call to the JVM per term, so they are gathered there.
+    package = terms.sparkSession._jvm.org.apache.spark
+    gathered = getattr(terms._jdf, "as")(package.sql.Encoders.STRING()).collect()
+    return CountVectorizerModel(package.ml.feature.CountVectorizerModel(gathered))
 
 
 class Vocabulary:
@@ -73,8 +75,10 @@ class Vocabulary:
         cls, documents: DataFrame, terms_col: str = "terms", size: int = VOCABULARY_SIZE, min_df: int = 1
     ) -> "Vocabulary":
         """Rank the terms found in at least ``min_df`` documents, and keep the first ``size``."""
-        statistics = materialize(term_statistics(documents, terms_col).where(F.col("df") >= min_df))
-        contenders = statistics.where(F.col("tf") >= _lowest_admitted_count(statistics, size))
+        statistics = term_statistics(documents, terms_col).where(F.col("df") >= min_df)
+        contenders, found = materialize_with(statistics, n_terms=F.count("*"))
+        if found["n_terms"] > size:
+            contenders = contenders.where(F.col("tf") >= _lowest_admitted_count(contenders, size))
         ranked = number_rows(contenders, [F.desc("tf"), "term"], "term_index", start=0)
         idf = inverse_document_frequency(F.col("df"), documents.count())
         index = F.col("term_index")
@@ -87,30 +91,47 @@ class Vocabulary:
     def save(self, folder: Folder) -> None:
         self.table.write.parquet(folder.path)
 
+    @property
+    def _counts_terms(self) -> bool:
+        """Whether MLlib can be given the terms: it broadcasts them, and refuses an empty list."""
+        return self._measured.fits_broadcast and self.size > 0
+
+    @cached_property
+    def _vectorizer(self) -> CountVectorizerModel:
+        if self._counts_terms:
+            names = self.table.orderBy("term_index").limit(self.size).select("term")
+        else:
+            names = self.table.sparkSession.range(max(self.size, 1)).select(F.col("id").cast("string"))
+        return _count_vectorizer(names).setInputCol("_names").setOutputCol("_tf")
+
     @cached_property
-    def _indices(self) -> Dictionary:
-        return Dictionary(self.table.select("term", "term_index"))
+    def _idf_scaler(self) -> ElementwiseProduct:
+        idf = self.table.select("term_index", "idf").toArrow().sort_by("term_index")["idf"].to_numpy()
+        return ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tf_idf")
+
+    def _with_tf(self, documents: DataFrame, terms_col: str) -> DataFrame:
+        """Add the vector ``_tf``. Where MLlib cannot count terms, it counts their joined-in indices."""
+        if self._counts_terms:
+            named = documents.withColumn("_names", F.col(terms_col))
+        else:
+            indices = Dictionary(self.table.select("term", F.col("term_index").cast("string")))
+            named = indices.translate(documents, F.col(terms_col), "_names", default=lambda _: F.lit(""))
+        return self._vectorizer.transform(named.withColumn("_names", F.coalesce("_names", F.array())))
 
     def with_counts(self, documents: DataFrame, terms_col: str = "terms") -> DataFrame:
         """Add each document's ascending ``term_indices`` and their ``counts``."""
-        indexed = self._indices.translate(documents, F.col(terms_col), "_indices")
-        return indexed.withColumn("_tally", tally(F.col("_indices"))).select(
-            *documents.columns, F.col("_tally.value").alias("term_indices"), F.col("_tally.count").alias("counts")
+        tf = F.unwrap_udt("_tf")
+        return self._with_tf(documents, terms_col).select(
+            *documents.columns, tf["indices"].alias("term_indices"), tf["values"].cast("array<int>").alias("counts")
         )
 
     def with_vectors(self, documents: DataFrame, terms_col: str = "terms", weighted: bool = False) -> DataFrame:
         """Add the MLlib vector ``features``, of counts or TF-IDF, and ``n_terms``, the counts' sum."""
-        counted = self.with_counts(documents, terms_col)
-        indices, counts = (F.coalesce(name, F.array()) for name in ("term_indices", "counts"))
-        # MLlib refuses vectors of no length, so an empty vocabulary keeps one unused slot.
-        vectors = counted.withColumn("_tf", _sparse_vector(max(self.size, 1), indices, counts))
+        vectors, features = self._with_tf(documents, terms_col), F.col("_tf")
         if weighted and self.size:
-            idf = self.table.select("term_index", "idf").toArrow().sort_by("term_index")["idf"].to_numpy()
-            vectors = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="features").transform(vectors)
-        else:
-            vectors = vectors.withColumnRenamed("_tf", "features")
-        n_terms = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
-        return vectors.select(*documents.columns, n_terms.alias("n_terms"), "features")
+            vectors, features = self._idf_scaler.transform(vectors), F.col("_tf_idf")
+        n_terms = F.aggregate(F.unwrap_udt("_tf")["values"], F.lit(0.0), lambda total, count: total + count)
+        return vectors.select(*documents.columns, n_terms.cast("bigint").alias("n_terms"), features.alias("features"))
 
     def weights(self, documents: DataFrame, terms_col: str = "terms") -> DataFrame:
         """One row per document and distinct vocabulary term: ``term_index, term, tf, weight``."""
@@ -129,7 +150,7 @@ class Vocabulary:
         counted = documents.withColumn("_tally", tally(F.col(terms_col)))
 
         def ranked(counted_term: Column, entry: Column) -> Column:
-            lightness = -F.round(counted_term["count"] * entry.idf, 6)
+            lightness = -in_millionths(counted_term["count"] * entry.idf)
             rank = F.struct(lightness, entry.term_index.alias("term_index"), counted_term["value"].alias("term"))
             return F.when(entry.isNotNull(), rank)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.cleaning import clean_text
 from tagtide.functions.values import whole_number
 from tagtide.operators.annotation import Annotator, PolarityScorer
-from tagtide.operators.staging import materialize_with
+from tagtide.operators.staging import materialize_with, spread
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,8 @@ class SentimentReport:
     def rows(self, posts: DataFrame, text_col: str = "tweet", clean: bool = False) -> DataFrame:
         """The unsorted report. ``text_pipe_clean`` is the text analysed: raw, or cleaned if asked."""
         texts = posts.withColumn("text_pipe_clean", clean_text(F.col(text_col)) if clean else F.col(text_col))
-        analysed = self.scorer.transform(self.annotator.with_content_words(texts, "text_pipe_clean"), "text_pipe_clean")
-        return analysed.select(
+        worded = self.annotator.with_content_words(texts, "text_pipe_clean")
+        return self.scorer.transform(worded, "text_pipe_clean").select(
             whole_number(F.col("id")).alias("id"),
             *("created_at", text_col, "nlikes", "nretweets", "text_pipe_clean"),
             F.array_size("words").alias("text_length"),
@@ -48,7 +48,7 @@ class SentimentReport:
         audit = audit_text(posts, text_col).first()
         log.info("%d of %d rows have null text", audit.n_null, audit.n_rows)
         # Stored once, so that the preview and the sort's sampling do not analyse the texts again.
-        report, totals = materialize_with(self.rows(posts, text_col, clean), n_rows=F.count("*"))
+        report, totals = materialize_with(self.rows(spread(posts), text_col, clean), n_rows=F.count("*"))
         if totals["n_rows"] != audit.n_rows:
             raise RuntimeError(f"the report has {totals['n_rows']} rows for {audit.n_rows} posts")
         ordered = report.orderBy(F.asc_nulls_first("id"))

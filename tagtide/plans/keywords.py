@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.labels import label_counts
-from tagtide.functions.values import day_of
+from tagtide.functions.values import day_of, in_millionths
 from tagtide.functions.words import hashtags, search_terms
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.features import inverse_document_frequency, term_statistics
@@ -73,7 +73,7 @@ def keyword_top_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFr
     uses = _matches(tables, documents).select("keyword", F.explode_outer("words").alias("term"))
     counts = uses.groupBy("keyword", "term").agg(F.count("*").alias("tf"))
     weighted = lookup_join(counts, rarity, ["term"]).withColumn("weight", F.col("tf") * F.col("idf"))
-    heaviest = top_per_group(weighted, ["keyword"], [F.round("weight", 6).desc(), "term"], k)
+    heaviest = top_per_group(weighted, ["keyword"], [in_millionths(F.col("weight")).desc(), "term"], k)
     return heaviest.select("keyword", "place", "term", "tf", "weight")
 
 

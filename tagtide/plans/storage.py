@@ -83,7 +83,8 @@ def upsert_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
     def take_in(sightings: DataFrame, source: str) -> int:
         batch = stored.next_batch()
-        rejects.append(sightings.where(F.isnotnull("reason")).withColumn("source", F.lit(source)), batch)
+        unusable = sightings.where(F.isnotnull("reason")).withColumn("source", F.lit(source))
+        rejects.append_new(unusable, ["source", "polled_at", "raw_line"], batch)
         return stored.merge(with_numbers(sightings.where(F.isnull("reason")), "id", "nlikes", "nretweets"), batch)
 
     if not stored.batches():

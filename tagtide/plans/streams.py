@@ -1,8 +1,12 @@
-"""The streaming jobs, run over recorded tables.
+"""The streaming jobs, reading the input tables as file streams.
 
-Each plan lets its table arrive in ``segments`` spans of time. The job stops after each and resumes
-from its checkpoint, and the plan returns what the job has stored or published in the end. To
-follow a live source, give the same job a stream: ``job.start(topic.stream())``.
+A run takes in the files that have been added since the last run with the same ``work_dir``, and
+returns all that the job has stored or published so far. To follow a source without stopping, or
+to read from Kafka, start the job itself: ``job.start(topic.stream())``.
+
+``files_per_batch`` bounds a micro-batch. The three feeds depend on the order of arrival, which they
+work out from the rows within a batch but take from the files between batches. So by default they
+take a whole backlog at once; bound them if the files were written in order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +24,11 @@ from tagtide.sources.folders import job_folder
 from tagtide.sources.tables import Tables
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming import consumers, counters, feeds
-from tagtide.streaming.job import REPLAY_SEGMENTS, arrivals
 from tagtide.streaming.topic_refresh import TopicRefresh
 
-_FILES_PER_PACED_BATCH = 8
+FILES_PER_BATCH = 10_000
+
+_LEAST_FILES_PER_PACED_BATCH = 4
 _MOST_MESSAGES_PER_FILE = 1_000_000
 
 
@@ -31,7 +36,7 @@ def keyword_feed(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    segments: int = REPLAY_SEGMENTS,
+    files_per_batch: int | None = None,
     lang: str = FEED_LANGUAGE,
     start: str = FEED_START,
 ) -> DataFrame:
@@ -39,17 +44,17 @@ def keyword_feed(
     tables, folder = Tables(spark, data_dir), job_folder(spark, "keyword_feed", work_dir)
     topic = FolderTopic(folder / "post_topic")
     feed = feeds.KeywordFeed(folder, topic, tables.read_or_empty("keyword_registry"), lang, start)
-    feed.replay(feed.events(tables.read("request_messages"), tables.read("posts")), "arrived_at", segments)
+    feed.drain(feed.events(tables.stream("request_messages", files_per_batch), tables.stream("posts", files_per_batch)))
     return decode_deliveries(spread(topic.read()))
 
 
 def dispatch_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the request stream and start each unknown keyword's search exactly once."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "dispatch_requests", work_dir)
     dispatcher = feeds.Dispatcher(folder, tables.read_or_empty("keyword_registry"))
-    dispatcher.replay(tables.read("request_messages"), "sent_at", segments)
+    dispatcher.drain(tables.stream("request_messages", files_per_batch))
     return dispatcher.started().select("keyword")
 
 
@@ -57,7 +62,7 @@ def poll_keywords(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    segments: int = REPLAY_SEGMENTS,
+    files_per_batch: int | None = None,
     lang: str = FEED_LANGUAGE,
     start: str = FEED_START,
 ) -> DataFrame:
@@ -65,7 +70,7 @@ def poll_keywords(
     tables, folder = Tables(spark, data_dir), job_folder(spark, "poll_keywords", work_dir)
     topic = FolderTopic(folder / "post_topic")
     poller = feeds.Poller(folder, topic, tables.read("keyword_registry"), tables.read("keyword_cursors"), lang, start)
-    poller.replay(tables.read("posts"), "polled_at", segments)
+    poller.drain(tables.stream("posts", files_per_batch))
     return decode_deliveries(spread(topic.read())).withColumnRenamed("delivered_at", "polled_at")
 
 
@@ -73,13 +78,13 @@ def stream_late_tolerant_feed(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    segments: int = REPLAY_SEGMENTS,
+    files_per_batch: int | None = None,
     lateness_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
     """Deliver each matching post once per keyword, accepting posts that arrive late."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_late_tolerant_feed", work_dir)
     job = feeds.LateTolerantFeed(folder, tables.read("keyword_registry"), lateness_seconds)
-    job.replay(tables.read("posts").select("id", "date", "tweet", "lang", "polled_at"), "polled_at", segments)
+    job.drain(tables.stream("posts", files_per_batch))
     return job.feed.read()
 
 
@@ -87,13 +92,13 @@ def consume_posts(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    segments: int = REPLAY_SEGMENTS,
+    files_per_batch: int = FILES_PER_BATCH,
     reader: str = "client",
     show_rows: int = 4,
 ) -> DataFrame:
     """Read the post topic from its beginning, rebuild the rows and show them; each reader has its own position."""
     job = consumers.PostReader(job_folder(spark, "consume_posts", work_dir) / reader, show_rows)
-    job.replay(Tables(spark, data_dir).read("post_messages"), "sent_at", segments)
+    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
     return job.posts.read()
 
 
@@ -106,85 +111,87 @@ def stream_paced(
 ) -> DataFrame:
     """Move a waiting backlog of post messages to an archive in batches of bounded size.
 
-    ``batch_size`` defaults to a third of the backlog. A file source can only limit the files per
-    batch, so the backlog is laid out in files of which a whole number make up a batch.
+    ``batch_size`` defaults to a third of the topic. A file source can only limit the files per
+    batch, so the backlog is first spooled into files of which a whole number make up a batch.
+    Messages spooled before a stop stay in their files when the job resumes with another size.
     """
-    backlog, folder = Tables(spark, data_dir).read("post_messages"), job_folder(spark, "stream_paced", work_dir)
+    tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_paced", work_dir)
     if batch_size is None:
-        batch_size = max((backlog.count() + 2) // 3, 1)
-    per_file = min(max(batch_size // _FILES_PER_PACED_BATCH, 1), _MOST_MESSAGES_PER_FILE)
-    job = consumers.Archiver(folder)
-    for inbox in arrivals(backlog, "sent_at", folder / "inbox", segments=1, rows_per_file=per_file):
-        job.drain(inbox.stream(files_per_batch=batch_size // per_file), pause_seconds)
-    return job.archive.read_numbered().select(*backlog.columns, F.col("batch").alias("batch_no"))
+        batch_size = max((tables.read("post_messages").count() + 2) // 3, 1)
+    per_file = min(max(batch_size // _LEAST_FILES_PER_PACED_BATCH, 1), _MOST_MESSAGES_PER_FILE)
+    spool, mover = consumers.Archiver(folder / "spool", per_file), consumers.Archiver(folder)
+    spool.drain(tables.stream("post_messages"))
+    mover.drain(spool.archive.stream(files_per_batch=batch_size // per_file), pause_seconds)
+    return mover.archive.read_numbered().select("msg_id", "sent_at", "payload", F.col("batch").alias("batch_no"))
 
 
 def stream_clean_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Decode and clean posts as they come off the post topic, and store them for analysis."""
     job = consumers.PostCleaner(job_folder(spark, "stream_clean_messages", work_dir))
-    job.replay(Tables(spark, data_dir).read("post_messages"), "sent_at", segments)
+    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
     return job.cleaned.read()
 
 
 def stream_upsert_posts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of each post's latest text and counts current from the post topic."""
     job = consumers.LatestPosts(job_folder(spark, "stream_upsert_posts", work_dir))
-    job.replay(Tables(spark, data_dir).read("post_messages"), "sent_at", segments)
+    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
     return job.latest.read()
 
 
 def stream_score_sentiment(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Label posts live from the post topic with a stored sentiment model, trained on the first run only."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_score_sentiment", work_dir)
     if not (folder / "model").numbered("version"):
         store_sentiment_model(tables, folder / "model")
     job = consumers.SentimentLabeller(folder, folder / "model")
-    job.replay(tables.read("post_messages"), "sent_at", segments)
+    job.drain(tables.stream("post_messages", files_per_batch))
     return job.labelled.read()
 
 
 def stream_keyword_sentiment(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep live hourly sentiment counts per keyword from the post topic."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_keyword_sentiment", work_dir)
-    job = counters.KeywordSentiment(folder, tables.read("keyword_registry"), PolarityScorer(tables.read("polarity_terms")))
-    job.replay(tables.read("post_messages"), "sent_at", segments)
+    scorer = PolarityScorer(tables.read("polarity_terms"))
+    job = counters.KeywordSentiment(folder, tables.read("keyword_registry"), scorer)
+    job.drain(tables.stream("post_messages", files_per_batch))
     return job.counts.read()
 
 
 def stream_time_slices(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Count each keyword's feed in consecutive time slices: five minutes first, then one minute each."""
     tables = Tables(spark, data_dir)
     job = counters.TimeSlices(job_folder(spark, "stream_time_slices", work_dir), tables.read("keyword_registry"))
-    job.replay(tables.read("posts").select("date", "tweet", "lang", "polled_at"), "polled_at", segments)
+    job.drain(tables.stream("posts", files_per_batch))
     return job.slices.read()
 
 
 def stream_hashtag_windows(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Watch hashtag activity live, over one-hour windows that move every fifteen minutes."""
     job = counters.HashtagWindows(job_folder(spark, "stream_hashtag_windows", work_dir))
-    job.replay(Tables(spark, data_dir).read("posts").select("date", "tweet", "polled_at"), "polled_at", segments)
+    job.drain(Tables(spark, data_dir).stream("posts", files_per_batch))
     return job.windows.read()
 
 
 def stream_term_statistics(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = REPLAY_SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep word counts and inverse document frequencies current without rereading earlier posts."""
     tables = Tables(spark, data_dir)
     job = counters.TermTotals(job_folder(spark, "stream_term_statistics", work_dir), Annotator.from_tables(tables))
-    job.replay(tables.read("posts").select("tweet", "polled_at"), "polled_at", segments)
+    job.drain(tables.stream("posts", files_per_batch))
     return job.statistics()
 
 
@@ -192,12 +199,12 @@ def stream_topic_refresh(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    segments: int = REPLAY_SEGMENTS,
+    files_per_batch: int = FILES_PER_BATCH,
     k: int = N_TOPICS,
     seed: int = SEED,
 ) -> DataFrame:
     """Keep a stored topic model current as posts arrive, and report its top words."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_topic_refresh", work_dir)
     job = TopicRefresh(folder, Annotator.from_tables(tables, stop_lang=None), GroupedTopics(k, seed=seed))
-    job.replay(tables.read("posts").select("tweet", "polled_at"), "polled_at", segments)
+    job.drain(tables.stream("posts", files_per_batch))
     return job.top_words()

@@ -70,7 +70,7 @@ def advance_cursors(
     tables, folder = Tables(spark, data_dir), job_folder(spark, "advance_cursors", work_dir)
     stored = MergeTable(folder / "cursors", schemas.TABLES["keyword_cursors"], cursors.furthest_state)
     saved = tables.read("keyword_cursors").unionByName(stored.read())
-    old = materialize(cursors.starting_cursors(tables.read("keyword_registry"), saved, start))
+    old = materialize(cursors.starting_cursors(tables.read("keyword_registry"), saved, start).drop("is_followed"))
     news = (
         Subscriptions(old)
         .match(in_scope(tables.spread("posts"), lang))

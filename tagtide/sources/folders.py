@@ -31,6 +31,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

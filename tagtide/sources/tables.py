@@ -20,14 +20,18 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def _location(self, name: str) -> Folder:
+        return Folder(self.spark, self.folder) / f"{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table as a plain scan."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._location(name).path)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it does not exist yet."""
-        exists = (Folder(self.spark, self.folder) / f"{name}.parquet").exists()
-        return self.read(name) if exists else self.spark.createDataFrame([], schemas.TABLES[name])
+        if self._location(name).exists():
+            return self.read(name)
+        return self.spark.createDataFrame([], schemas.TABLES[name])
 
     def spread(self, name: str) -> DataFrame:
         """The table with work for every core, for jobs that spend their time on each row."""
@@ -36,3 +40,15 @@ class Tables:
     def documents(self) -> DataFrame:
         """The posts that have a text, repeats included."""
         return self.spread("posts").where(F.col("tweet").isNotNull())
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream: the files that it holds, oldest first, and then each one added.
+
+        Without ``files_per_batch``, a micro-batch takes all the files that are waiting.
+        """
+        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file source takes a folder or a pattern, so a table of one file is named by a pattern.
+        is_file = self._location(name).is_file()
+        return reader.parquet(self._location(f"{{{name}}}" if is_file else name).path)

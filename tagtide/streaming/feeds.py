@@ -50,15 +50,19 @@ class _CursorGate:
         self.state = MergeTable(folder / "cursors", cursors.CURSOR_STATE, cursors.furthest_state)
 
     def deliver(self, candidates: DataFrame, batch: int) -> None:
+        earlier = self.state.read(before=batch) if self.state.batches(before=batch) else None
         with cached(candidates):
-            polls = measure(cursors.poll_cursors(candidates, self.state.read(before=batch)))
+            polls = measure(cursors.poll_cursors(candidates, earlier))
             passed = cursors.with_lateness(candidates, polls).where(~F.col("is_late"))
             self.topic.publish(messages.encode_deliveries(passed, "poll"), batch)
         self.state.merge(cursors.cursor_state(polls.rows), batch)
 
 
 class Poller(StreamJob):
-    """Follows fixed keywords from their saved cursors, over posts that come in ``polled_at`` order."""
+    """Follows the given keywords from their saved cursors, over posts that come in ``polled_at`` order.
+
+    ``cursors`` holds the cursors that have moved since. The keywords may change between runs.
+    """
 
     def __init__(
         self,
@@ -71,17 +75,17 @@ class Poller(StreamJob):
     ):
         super().__init__(folder)
         self._lang = lang
-        self._subscriptions = Subscriptions(keywords.select("keyword"))
+        first_cursors = cursors.starting_cursors(keywords, saved_cursors, start)
+        self._subscriptions = Subscriptions(first_cursors.where("is_followed").select("keyword", "since"))
         self._gate = _CursorGate(folder, topic)
         self.cursors = self._gate.state
-        no_poll_yet = dict.fromkeys(["last_poll", "since_before_last_poll"], F.lit(None))
-        self.cursors.merge(cursors.starting_cursors(keywords, saved_cursors, start).withColumns(no_poll_yet), SEED_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return in_scope(stream, self._lang).withColumnRenamed("polled_at", "poll")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._gate.deliver(self._subscriptions.match(spread(rows)), batch)
+        matches = self._subscriptions.match(spread(rows))
+        self._gate.deliver(matches.where(F.col("posted_at") >= F.col("since")).drop("since"), batch)
 
 
 class KeywordFeed(StreamJob):
@@ -107,15 +111,14 @@ class KeywordFeed(StreamJob):
         self.dispatcher = Dispatcher(folder, known)
         self.cursors = self._gate.state
 
-    @staticmethod
-    def events(requests: DataFrame, posts: DataFrame) -> DataFrame:
-        """Request messages and posts as one stream or table, with their ``arrived_at``."""
-        both = requests.unionByName(posts, allowMissingColumns=True)
-        return both.withColumn("arrived_at", F.coalesce("sent_at", "polled_at"))
+    def events(self, requests: DataFrame, posts: DataFrame) -> DataFrame:
+        """The streams of request messages and of posts as one, so that one checkpoint covers both."""
+        return requests.unionByName(in_scope(posts, self._lang, self._start), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.dispatcher.process(rows.where(F.col("msg_id").isNotNull()).select("msg_id", "sent_at", "payload"), batch)
-        self._history.append(in_scope(rows, self._lang, self._start), batch)
+        is_request = F.isnull("posted_at")
+        self.dispatcher.process(rows.where(is_request).select("msg_id", "sent_at", "payload"), batch)
+        self._history.append(rows.where(~is_request), batch)
 
         registry = self.dispatcher.registry
         added = registry.read_batch(batch)

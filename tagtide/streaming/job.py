@@ -1,19 +1,14 @@
-"""What all streaming jobs share: a checkpoint, triggers, and replay of a stored table."""
+"""What all streaming jobs share: a checkpoint, triggers, and safety against repeated batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.sources.folders import Folder
-from tagtide.sources.stores import AppendTable
 
 # The batch number under which a job stores what it knew before its first micro-batch.
 SEED_BATCH = -1
-REPLAY_SEGMENTS = 2
 
 
 class StreamJob(ABC):
@@ -53,26 +48,3 @@ class StreamJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
-
-    def replay(self, table: DataFrame, arrival_col: str, segments: int = REPLAY_SEGMENTS) -> None:
-        """Run the job over recorded rows, stopping and resuming after each segment of time."""
-        for inbox in arrivals(table, arrival_col, self.folder / "inbox", segments):
-            self.drain(inbox.stream())
-
-
-def arrivals(
-    table: DataFrame, arrival_col: str, folder: Folder, segments: int, rows_per_file: int = 0
-) -> Iterator[AppendTable]:
-    """Let a table arrive in a folder in order of time, yielding it after each equal time span.
-
-    A file source reads files in no useful order, so order comes from showing it one span at a time.
-    """
-    inbox = AppendTable(folder, table.schema.toNullable().toDDL())
-    micros = F.unix_micros(arrival_col)
-    first, last = table.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // segments)) for i in range(segments + 1)]
-    for segment, (start, end) in enumerate(pairwise(cuts)):
-        inbox.append(table.where((F.col(arrival_col) >= start) & (F.col(arrival_col) < end)), segment, rows_per_file)
-        yield inbox

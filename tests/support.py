@@ -1,6 +1,8 @@
 """Helpers for reading tables without Spark and for comparing results as multisets of rows."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +16,22 @@ from pyspark.sql.types import StructType
 from tagtide.sources.schemas import TABLES
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -21,18 +39,20 @@ def table_rows(folder: str, name: str) -> list[dict]:
 def arrow_table(rows: list, layout: str) -> pa.Table:
     """Rows, as tuples or as dictionaries that may lack columns, with zone-less timestamps."""
     schema = to_arrow_schema(StructType.fromDDL(layout), timestamp_utc=False)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, rows: list, layout: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, layout), layout)
 
 
-def write_tables(folder: Path, **tables: list) -> str:
-    """Write a complete data folder, in which the tables not given are empty."""
+def write_tables(folder: Path, **tables: list | None) -> str:
+    """Write a data folder. Tables that are not given are empty, and those given as ``None`` are missing."""
     folder.mkdir(exist_ok=True)
     for name, layout in TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), layout), folder / f"{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(arrow_table(rows, layout), folder / f"{name}.parquet")
     return str(folder)
 
 
