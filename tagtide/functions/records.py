@@ -1,16 +1,17 @@
 """Records as text: writing them as JSON, and reading the everyday ones without leaving the JVM.
 
 A record is a dictionary spelled as JSON or as a Python literal. ``from_json`` alone is too
-lenient to read one (it ignores trailing text and turns ``3.0`` or ``[1]`` into strings) and also
-too strict (it knows no ``None``). So a pattern first confirms that the text is a *plain* record,
-with ordinary escapes and shallow nesting, and a rewrite blanks the values that are not wanted.
+lenient to read one from an unknown producer (it ignores trailing text and turns ``3.0`` or ``[1]``
+into strings) and also too strict (it knows no ``None``). So a pattern first walks over the members
+of a *plain* record, one with ordinary escapes and shallow nesting, and rewrites them for it::
+
+    {'id': 7, 'geo': None, 'tweet': 'oi'}    becomes    {'id':[7], 'geo':[], 'tweet':['oi']}
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide.functions.arrays import let
 
@@ -32,33 +33,24 @@ def _listed(opening: str, item: str, closing: str) -> str:
     return rf"\{opening}(?:{item}(?:, ?+(?!\{closing})|(?=\{closing})))*+\{closing}"
 
 
-class _Spelling:
-    """The patterns of plain records in one notation."""
-
-    def __init__(self, string: str, constants: str):
-        self.string = f"(?:{string})"
-        scalar = f"{string}|{_NUMBER}|{constants}"
-        self.value = f"(?:{scalar})"
-        for _ in range(_PLAIN_NESTING):
-            self.value = f"(?:{scalar}|{_listed('[', self.value, ']')}|{self._dictionary()})"
-
-    def _dictionary(self) -> str:
-        return _listed("{", f"{self.string}: ?+{self.value}", "}")
+_JSON_STRING = _quoted('"', rf'["\\/bfnrt]|{_CODE_POINT}|{_SURROGATE_PAIR}')
+_LITERAL_STRING = "(?:{}|{})".format(*(_quoted(quote, rf"""['"\\bfnrt]|{_CODE_POINT}""") for quote in "'\""))
 
-    def spells(self, text: Column) -> Column:
-        return text.rlike(rf"\A{self._dictionary()}\z")
 
-    def boxed(self, text: Column, integers: bool) -> Column:
-        """The record with each wanted value in a list of its own and all others as ``[]``."""
-        wanted = f"{self.string}|{_INTEGER}" if integers else self.string
-        member = rf"\G([{{,] ?+{self.string}:) ?+(?:({wanted})|{self.value})(?=[,}}])"
-        return F.regexp_replace(text, member, "$1[$2]")
+def _boxed(text: Column, string: str, constants: str, integers: bool) -> Column:
+    """The record with each wanted value in a list of its own, and all other values as ``[]``.
 
-
-_JSON = _Spelling(_quoted('"', rf'["\\/bfnrt]|{_CODE_POINT}|{_SURROGATE_PAIR}'), "true|false|null")
-_LITERAL = _Spelling(
-    "|".join(_quoted(quote, rf"""['"\\bfnrt]|{_CODE_POINT}""") for quote in "'\""), "True|False|None"
-)
+    From the first thing that is not plain, the rest is swallowed, which leaves the record unclosed.
+    """
+    scalar = f"{string}|{_NUMBER}|{constants}"
+    value = f"(?:{scalar})"
+    for _ in range(_PLAIN_NESTING):
+        as_list, as_dictionary = _listed("[", value, "]"), _listed("{", f"{string}: ?+{value}", "}")
+        value = f"(?:{scalar}|{as_list}|{as_dictionary})"
+    name = rf"(?:\A\{{|,) ?+{string}:"
+    wanted = f"{string}|{_INTEGER}" if integers else string
+    member = rf"({name}) ?+(?:({wanted})|{value})(?:(?=,)|(\}})\z)"
+    return F.regexp_replace(text, rf"\G(?:{member}|(?s:.++))", "$1[$2]$3")
 
 
 def plain_members(text: Column, names: Sequence[str], literals: bool, integers: bool) -> Column:
@@ -67,16 +59,31 @@ def plain_members(text: Column, names: Sequence[str], literals: bool, integers:
     Strings are returned as they are and, with ``integers``, integers as decimal text. Missing
     members and all other values are null. Of a repeated member the last counts.
     """
-    boxed = F.when(_JSON.spells(text), _JSON.boxed(text, integers))
+    boxed = F.when(text.startswith('{"'), _boxed(text, _JSON_STRING, "true|false|null", integers))
     if literals:
-        boxed = boxed.when(_LITERAL.spells(text), _LITERAL.boxed(text, integers))
-    schema = StructType([StructField(name, ArrayType(StringType())) for name in names])
-    return let(
-        F.from_json(boxed, schema, {"allowSingleQuotes": "true"}),
-        lambda record: F.when(record.isNotNull(), F.array(*(F.get(record[name], 0) for name in names))),
-    )
+        boxed = boxed.when(text.startswith("{'"), _boxed(text, _LITERAL_STRING, "True|False|None", integers))
+    schema = ", ".join([*(f"{name} array<string>" for name in names), "_unclosed string"])
+
+    def unboxed(record: Column) -> Column:
+        is_whole = record.isNotNull() & record["_unclosed"].isNull()
+        return F.when(is_whole, F.array(*(F.get(record[name], 0) for name in names)))
 
+    return let(F.from_json(boxed, schema, {"columnNameOfCorruptRecord": "_unclosed"}), unboxed)
 
-def envelope(record: Column, member: str) -> Column:
+
+def plain_envelope(payload: Column, member: str) -> Column:
+    """The text within a UTF-8 JSON object that has just that one string member; null for other payloads."""
+    text = payload.cast("string")
+    is_plain = F.is_valid_utf8(text) & text.rlike(rf'\A\{{"{member}": ?+{_JSON_STRING}\}}\z')
+    return F.when(is_plain, F.get_json_object(text, f"$.{member}"))
+
+
+def wrap(record: Column, member: str) -> Column:
     """A message: the UTF-8 JSON object whose only member holds the record as JSON text."""
     return F.to_json(F.struct(F.to_json(record, JSON_OPTIONS).alias(member))).cast("binary")
+
+
+def unwrap(payload: Column, member: str, schema: str) -> Column:
+    """The inverse of :func:`wrap`. It spends no time on checks, and fails on text that is no JSON record."""
+    text = F.coalesce(F.get_json_object(payload.cast("string"), f"$.{member}"), F.lit("no envelope"))
+    return F.from_json(text, schema, {"mode": "FAILFAST", **JSON_OPTIONS})

@@ -41,11 +41,23 @@ def _as_text(value: object, integers: bool) -> str | None:
         return None
 
 
-def read_members(text: str, names: Sequence[str], literals: bool, integers: bool) -> list[str | None] | None:
-    """The named members of a dictionary as text, or ``None`` if the text is no dictionary."""
-    record = _as_json(text)
-    if record is None and literals:
-        record = _as_literal(text)
-    if not isinstance(record, dict):
+def _members(record: object, names: Sequence[str], integers: bool) -> list[str | None] | None:
+    return [_as_text(record.get(name), integers) for name in names] if isinstance(record, dict) else None
+
+
+def read_line(line: str, names: Sequence[str]) -> list[str | None] | None:
+    """The named members of a JSON object as text, or ``None`` if the line is no such object."""
+    return _members(_as_json(line), names, integers=True)
+
+
+def read_message(payload: bytes, member: str, names: Sequence[str], integers: bool) -> dict | None:
+    """``None`` for a bad envelope. Otherwise ``members``, as text, or ``None`` if it holds no dictionary."""
+    try:
+        envelope = _as_json(payload.decode())
+    except UnicodeDecodeError:
         return None
-    return [_as_text(record.get(name), integers) for name in names]
+    (text,) = _members(envelope, [member], integers=False) or [None]
+    if text is None:
+        return None
+    record = _as_json(text)
+    return {"members": _members(_as_literal(text) if record is None else record, names, integers)}

@@ -18,7 +18,8 @@ from tagtide.kernels.topics import refine_shard
 from tagtide.models.topics import ITERATIONS, N_TOPICS, SEED, TOP_WORDS
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import top_per_group
-from tagtide.operators.staging import materialize, measure
+from tagtide.operators.staging import cached, materialize, measure
+from tagtide.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -102,9 +103,11 @@ class GroupedTopics:
 
         # A window partition holds one row per shard and one of the prior.
         rest = {f"rest_{t}": F.sum(t).over(Window.partitionBy("corpus", "term")) - F.col(t) for t in topics}
-        layout = counts.schema.toNullable()
-        for _ in range(steps):
-            pooled = counts.unionByName(prior, allowMissingColumns=True).withColumns(rest).where(F.col("shard").isNotNull())
-            shards = documents.groupBy("corpus", "shard").cogroup(pooled.toDF(*pooled.columns).groupBy("corpus", "shard"))
-            counts = materialize(shards.applyInArrow(refine, layout))
+        layout, keys = counts.schema.toNullable(), ("corpus", "shard")
+        # Cached in their shards, the documents stay in place and only counts move from step to step.
+        with cached(documents.repartition(shuffle_partitions(documents.sparkSession), *keys)) as placed:
+            for _ in range(steps):
+                pooled = counts.unionByName(prior, allowMissingColumns=True).withColumns(rest).dropna(subset="shard")
+                shards = placed.groupBy(*keys).cogroup(pooled.toDF(*pooled.columns).groupBy(*keys))
+                counts = materialize(shards.applyInArrow(refine, layout))
         return counts.where(F.col("term").isNotNull()).drop("shard")

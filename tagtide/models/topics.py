@@ -1,8 +1,8 @@
 """One topic model over a whole corpus: MLlib's online LDA on top of a stable vocabulary."""
 
-import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import position_of_max
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
+from tagtide.operators.joins import lookup_join
 from tagtide.operators.staging import materialize_with
 from tagtide.sources.folders import Folder
 
@@ -47,8 +48,7 @@ class TopicModel:
     ) -> "TopicModel":
         """Fit ``k`` topics to the documents' term counts or, if ``weighted``, their TF-IDF weights."""
         vocabulary = Vocabulary.fit(documents, terms_col, vocabulary_size, min_df)
-        corpus = Corpus(vocabulary, documents, terms_col, weighted)
-        return cls(vocabulary, corpus.fit(k, iterations, seed) if corpus.n_documents else None)
+        return Corpus(vocabulary, documents, terms_col, weighted).fit(k, iterations, seed)
 
     @classmethod
     def load(cls, folder: Folder) -> "TopicModel":
@@ -84,9 +84,8 @@ class TopicModel:
     def describe(self, n: int = TOP_WORDS) -> DataFrame:
         """:meth:`top_terms` with one row per topic: ``termIndices, termWeights, topicWords``."""
         terms = F.sort_array(F.collect_list(F.struct("place", "term_index", "weight", "term")))
-        return self.top_terms(n).groupBy("topic").agg(
-            terms["term_index"].alias("termIndices"), terms["weight"].alias("termWeights"), terms["term"].alias("topicWords")
-        )
+        names = {"term_index": "termIndices", "weight": "termWeights", "term": "topicWords"}
+        return self.top_terms(n).groupBy("topic").agg(*(terms[field].alias(name) for field, name in names.items()))
 
     def transform(self, documents: DataFrame, terms_col: str) -> DataFrame:
         """Add ``topic_weights`` and ``main_topic``; both are null without a vocabulary term."""
@@ -100,25 +99,49 @@ class TopicModel:
             mixed = inferred.select(*documents.columns, shares.alias("topic_weights"))
         return mixed.withColumn("main_topic", position_of_max(F.col("topic_weights")))
 
+    def perplexity(self, documents: DataFrame, terms_col: str) -> float | None:
+        """How hard every second term of unseen documents is to predict from the others; lower is better.
+
+        This is document completion (Wallach et al., "Evaluation Methods for Topic Models", 2009).
+        MLlib's own bound is many times slower per document. ``None`` if there is nothing to predict.
+        """
+        if self.lda is None:
+            return None
+        halves = documents.select(
+            F.filter(terms_col, lambda _, i: i % 2 == 0).alias("given"),
+            F.filter(terms_col, lambda _, i: i % 2 == 1).alias("asked"),
+        )
+        asked = self.transform(halves, "given").select("topic_weights", F.explode_outer("asked").alias("term"))
+        chance = sum(F.col("topic_weights")[topic] * F.col(f"topic_{topic}") for topic in range(self.lda.getK()))
+        return lookup_join(asked, self._term_probabilities(), ["term"]).agg(F.exp(-F.avg(F.log(chance)))).first()[0]
+
+    def _term_probabilities(self) -> DataFrame:
+        """Each ``term`` with a column per topic."""
+        weights = self.lda.topicsMatrix().toArray()
+        columns = {f"topic_{topic}": column / column.sum() for topic, column in enumerate(weights.T)}
+        terms = self.vocabulary.table.select("term_index", "term")
+        by_index = terms.sparkSession.createDataFrame(pa.table({"term_index": range(len(weights)), **columns}))
+        return terms.join(by_index, "term_index")
+
 
 class Corpus:
     """The non-empty documents as stored vectors, so that iterations never go back to the text."""
 
     def __init__(self, vocabulary: Vocabulary, documents: DataFrame, terms_col: str, weighted: bool = False):
+        self._vocabulary = vocabulary
         self._features = _TF_IDF if weighted else _COUNTS
         vectors = vocabulary.with_vectors(documents.select(terms_col), terms_col, weighted)
         stored, totals = materialize_with(
-            vectors.select("n_terms", F.col("features").alias(self._features)),
-            n_documents=F.count_if(F.col("n_terms") > 0),
-            n_terms=F.sum("n_terms"),
+            vectors.select("n_terms", F.col("features").alias(self._features)), n=F.count_if(F.col("n_terms") > 0)
         )
         self._vectors = stored.where(F.col("n_terms") > 0)
-        self._n_terms = totals["n_terms"]
-        self.n_documents = totals["n_documents"]
+        self.n_documents = totals["n"]
 
-    def fit(self, k: int, iterations: int, seed: int) -> LocalLDAModel:
+    def fit(self, k: int, iterations: int, seed: int) -> TopicModel:
+        if not self.n_documents:
+            return TopicModel(self._vocabulary, None)
         # MLlib's default offset of 1024 suits thousands of iterations; ten would barely learn.
-        return LDA(
+        learner = LDA(
             featuresCol=self._features,
             k=k,
             maxIter=iterations,
@@ -126,11 +149,5 @@ class Corpus:
             learningOffset=1.0,
             subsamplingRate=min(1.0, max(_LEAST_BATCH_SHARE, _LEAST_BATCH_DOCUMENTS / self.n_documents)),
             optimizeDocConcentration=False,
-        ).fit(self._vectors)
-
-    def perplexity(self, lda: LocalLDAModel) -> float:
-        """An upper bound on the model's perplexity per term of this corpus; lower is better."""
-        # MLlib's bound includes a cost for the topics themselves, which grows with their number and
-        # would swamp a small corpus. That cost is all there is to the bound of no documents.
-        likelihood = lda.logLikelihood(self._vectors) - lda.logLikelihood(self._vectors.limit(0))
-        return math.exp(-likelihood / self._n_terms)
+        )
+        return TopicModel(self._vocabulary, learner.fit(self._vectors))

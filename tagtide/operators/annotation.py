@@ -1,7 +1,8 @@
 """Linguistic annotation from word tables: lemmas, stop words, n-grams, tags and polarity.
 
 Each step adds array columns to the rows it is given and keeps their other columns, so results
-never have to be joined back to the posts.
+never have to be joined back to the posts. A ``text_col`` holds either raw text or its ``tokens``,
+which lets several steps share one tokenization.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from functools import cached_property
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tagtide.functions.arrays import let
 from tagtide.functions.labels import label_of_score
@@ -50,6 +52,10 @@ def explode_ngrams(rows: DataFrame, words_col: str, max_n: int = 3) -> DataFrame
     )
 
 
+def _tokens_of(rows: DataFrame, text_col: str) -> Column:
+    return F.col(text_col) if isinstance(rows.schema[text_col].dataType, ArrayType) else tokens(F.col(text_col))
+
+
 class Lemmatizer:
     """Reduces texts to lemmas by a ``form, lemma`` table. Unknown tokens stay as they are."""
 
@@ -58,7 +64,7 @@ class Lemmatizer:
 
     def transform(self, rows: DataFrame, text_col: str = "tweet") -> DataFrame:
         """Add ``lemmas``."""
-        return self._lemmas.translate(rows, tokens(F.col(text_col)), "lemmas", default=lambda token: token)
+        return self._lemmas.translate(rows, _tokens_of(rows, text_col), "lemmas", default=lambda token: token)
 
 
 class LexiconTagger:
@@ -162,6 +168,6 @@ class PolarityScorer:
             )
             return F.aggregate(signed, F.lit(0).cast("bigint"), lambda score, value: F.coalesce(score + value, score))
 
-        looked_up = self._terms.translate(rows, tokens(F.col(text_col)), "_entries")
+        looked_up = self._terms.translate(rows, _tokens_of(rows, text_col), "_entries")
         scored = looked_up.withColumn("score", let(F.col("_entries"), total)).drop("_entries")
         return scored.withColumn("label", label_of_score(F.col("score")))

@@ -126,12 +126,12 @@ class Vocabulary:
         )
 
     def with_vectors(self, documents: DataFrame, terms_col: str = "terms", weighted: bool = False) -> DataFrame:
-        """Add the MLlib vector ``features``, of counts or TF-IDF, and ``n_terms``, the counts' sum."""
+        """Add the MLlib vector ``features``, of counts or TF-IDF, and ``n_terms``, its number of entries."""
         vectors, features = self._with_tf(documents, terms_col), F.col("_tf")
         if weighted and self.size:
             vectors, features = self._idf_scaler.transform(vectors), F.col("_tf_idf")
-        n_terms = F.aggregate(F.unwrap_udt("_tf")["values"], F.lit(0.0), lambda total, count: total + count)
-        return vectors.select(*documents.columns, n_terms.cast("bigint").alias("n_terms"), features.alias("features"))
+        n_terms = F.array_size(F.unwrap_udt("_tf")["indices"])
+        return vectors.select(*documents.columns, n_terms.alias("n_terms"), features.alias("features"))
 
     def weights(self, documents: DataFrame, terms_col: str = "terms") -> DataFrame:
         """One row per document and distinct vocabulary term: ``term_index, term, tf, weight``."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import lookup_join
-from tagtide.operators.staging import materialize, measure
+from tagtide.operators.joins import lookup_join, repeated_join
+from tagtide.operators.staging import materialize, materialize_with, measure
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,16 +22,15 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     outgoing = materialize(lookup_join(links.withColumnRenamed("source", "node"), nodes, ["node"]).drop("n_in"))
 
     n_nodes = max(nodes.n_rows, 1)
-    senders, scored, score = outgoing, nodes.rows, F.lit(1 / n_nodes)
-    for _ in range(iterations):
-        shares = senders.groupBy(F.col("target").alias("node")).agg(F.sum(score / F.col("n_out")).alias("received"))
-        received = measure(shares, total=F.sum("received"))
-        base = (1 - damping * (received.totals["total"] or 0)) / n_nodes
-        score = base + damping * F.coalesce("received", F.lit(0.0))
-        senders = lookup_join(outgoing, received, ["node"], "left")
-    if iterations:
-        scored = lookup_join(nodes.rows, received, ["node"], "left")
-    return scored.select("node", "n_in", "n_out", score.alias("score"))
+    received, score = nodes.rows.select("node", F.lit(0.0).alias("received")), F.lit(1 / n_nodes)
+    with repeated_join(outgoing, nodes, ["node"], "left") as links_with:
+        for _ in range(iterations):
+            by_target = links_with(received).groupBy(F.col("target").alias("node"))
+            shares = by_target.agg(F.sum(score / F.col("n_out")).alias("received"))
+            received, totals = materialize_with(shares, received=F.sum("received"))
+            base = (1 - damping * (totals["received"] or 0)) / n_nodes
+            score = base + damping * F.zeroifnull("received")
+    return nodes.rows.join(received, "node", "left").select("node", "n_in", "n_out", score.alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.values import MICROS_PER_SECOND
 from tagtide.operators.ordering import with_preceding
-from tagtide.operators.staging import Measured, materialize, measure
+from tagtide.operators.staging import Measured, cached, materialize, measure
+from tagtide.session import shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
 _TIMELINE_BLOCK_MICROS = 60 * MICROS_PER_SECOND
@@ -27,7 +29,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[s
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the facts of each hot key out over all partitions.
+    """A shuffle join that deals the facts of each hot key out over all partitions."""
+    one_salt, every_salt = _salts(facts, keys)
+    replicated = lookup.withColumn("_salt", every_salt)
+    return facts.withColumn("_salt", one_salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(facts: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+    """The salt of a fact, and the generator of all salts under which a lookup row is wanted.
 
     One pass with a fixed number of counters finds the hot keys, and only their lookup rows are
     replicated. The salt is the number of the partition a fact comes from: it parts even exact
@@ -35,12 +44,26 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     key_hash = F.xxhash64(*keys)
     (hot_hashes,) = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()
-    is_hot = key_hash.isin(hot_hashes)
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot, n_salts = key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)
     one_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    replicated = lookup.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", one_salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return one_salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, largest: Measured, keys: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`lookup_join` of the same facts to one table after another, none larger than ``largest``.
+
+    If those are too large to broadcast, the facts are salted and shuffled once and then stay in place.
+    """
+    if largest.fits_broadcast:
+        yield lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
+        return
+    one_salt, every_salt = _salts(facts, keys)
+    on = [*keys, "_salt"]
+    with cached(facts.withColumn("_salt", one_salt).repartition(shuffle_partitions(facts.sparkSession), *on)) as placed:
+        yield lambda lookup: placed.join(lookup.withColumn("_salt", every_salt), on, how).drop("_salt")
 
 
 def next_event_join(probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str) -> DataFrame:

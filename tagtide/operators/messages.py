@@ -7,14 +7,14 @@ Records are written as JSON; older producers spell them as Python literals, and
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.cleaning import is_blank
-from tagtide.functions.records import envelope, plain_members
-from tagtide.kernels.records import read_members
+from tagtide.functions.records import plain_envelope, plain_members, unwrap, wrap
+from tagtide.kernels.records import read_message
 from tagtide.operators.staging import with_column_once
-from tagtide.sources.schemas import PUBLISHED_COLUMNS
+from tagtide.sources.schemas import DELIVERY, PUBLISHED_COLUMNS
 
 # The member names on the wire: of the two envelopes, and of the keyword within a request.
 REQUEST_MEMBER = "content"
@@ -24,46 +24,38 @@ KEYWORD_MEMBER = "search_str"
 OK = "ok"
 
 
-def with_members(
-    rows: DataFrame, name: str, text: Column, members: Sequence[str], literals: bool = False, integers: bool = False
-) -> DataFrame:
-    """Add the array of a record's named members; null where the text is no dictionary.
+def _opened(messages: DataFrame, member: str, names: Sequence[str], integers: bool) -> DataFrame:
+    """Add ``_record``, the array of the named members, and ``_failure``, the reason if there is none.
 
-    Plain records are read in the JVM. Only the rest, broken or unusual, is shown to Python.
+    Plain messages are read in the JVM. Only the rest, broken or unusual, is shown to Python.
     """
 
-    @F.arrow_udf("array<string>")
-    def read_unusual(texts: pa.Array) -> pa.Array:
-        records = [read_members(text, members, literals, integers) if text else None for text in texts.to_pylist()]
-        return pa.array(records, pa.list_(pa.string()))
-
-    rows = with_column_once(rows, "_plain", plain_members(text, members, literals, integers))
-    unusual = read_unusual(F.when(F.col("_plain").isNull(), text))
-    return with_column_once(rows, name, F.coalesce("_plain", unusual)).drop("_plain")
-
+    @F.arrow_udf("members array<string>")
+    def read_unusual(payloads: pa.Array) -> pa.Array:
+        opened = [read_message(data, member, names, integers) if data else None for data in payloads.to_pylist()]
+        return pa.array(opened, pa.struct({"members": pa.list_(pa.string())}))
 
-def _opened(messages: DataFrame, member: str, names: Sequence[str], integers: bool) -> DataFrame:
-    """Add ``_record``, the named members, and ``_failure``, the reason if there is no record."""
-    rows = with_members(messages, "_envelope", F.try_validate_utf8(F.col("payload").cast("string")), [member])
-    text = F.get("_envelope", 0)
-    rows = with_members(rows, "_record", text, names, literals=True, integers=integers)
-    return rows.withColumn("_failure", F.when(text.isNull(), "bad_envelope").when(F.isnull("_record"), "bad_record"))
+    rows = messages.withColumn("_text", plain_envelope(F.col("payload"), member))
+    rows = with_column_once(rows, "_plain", plain_members(F.col("_text"), names, literals=True, integers=integers))
+    is_unusual = F.isnull("_plain")
+    rows = with_column_once(rows, "_unusual", read_unusual(F.when(is_unusual, F.col("payload"))))
+    record = F.coalesce("_plain", "_unusual.members")
+    failure = F.when(is_unusual & F.isnull("_unusual"), "bad_envelope").when(record.isNull(), "bad_record")
+    return rows.withColumns({"_record": record, "_failure": failure})
 
 
-def open_requests(messages: DataFrame) -> DataFrame:
-    """Add the ``keyword`` exactly as the client typed it, even if blank, and the ``status``.
+def decode_requests(messages: DataFrame) -> DataFrame:
+    """Add the ``status`` and, where that is ``ok``, the ``keyword`` exactly as the client typed it.
 
-    The status is ``ok``, ``bad_envelope``, ``bad_record``, ``no_keyword`` or ``blank``.
+    The other statuses are ``bad_envelope``, ``bad_record``, ``no_keyword`` and ``blank``.
     """
     keyword = F.get("_record", 0)
-    status = F.coalesce("_failure", F.when(keyword.isNull(), "no_keyword").when(is_blank(keyword), "blank"), F.lit(OK))
-    opened = _opened(messages, REQUEST_MEMBER, [KEYWORD_MEMBER], integers=False)
-    return opened.select(*messages.columns, status.alias("status"), keyword.alias("keyword"))
-
-
-def decode_requests(messages: DataFrame) -> DataFrame:
-    """:func:`open_requests`, with a ``keyword`` only where the status is ``ok``."""
-    return open_requests(messages).withColumn("keyword", F.when(F.col("status") == OK, F.col("keyword")))
+    failure = F.coalesce("_failure", F.when(keyword.isNull(), "no_keyword").when(is_blank(keyword), "blank"))
+    return _opened(messages, REQUEST_MEMBER, [KEYWORD_MEMBER], integers=False).select(
+        *messages.columns,
+        F.coalesce(failure, F.lit(OK)).alias("status"),
+        F.when(failure.isNull(), keyword).alias("keyword"),
+    )
 
 
 def decode_posts(messages: DataFrame, columns: Sequence[str] = PUBLISHED_COLUMNS) -> DataFrame:
@@ -85,7 +77,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unusable messages with the reason and their original bytes."""
-    return decoded.where(F.col("status") != OK).select("msg_id", "sent_at", F.col("status").alias("reason"), "payload")
+    return decoded.where(F.col("status") != OK).selectExpr("msg_id", "sent_at", "status AS reason", "payload")
 
 
 def first_requests(decoded: DataFrame) -> DataFrame:
@@ -95,12 +87,12 @@ def first_requests(decoded: DataFrame) -> DataFrame:
 
 def encode_requests(keywords: DataFrame) -> DataFrame:
     """One request ``payload`` per row of a table with a ``keyword`` column."""
-    return keywords.select(envelope(F.struct(F.col("keyword").alias(KEYWORD_MEMBER)), REQUEST_MEMBER).alias("payload"))
+    return keywords.select(wrap(F.struct(F.col("keyword").alias(KEYWORD_MEMBER)), REQUEST_MEMBER).alias("payload"))
 
 
 def encode_posts(rows: DataFrame) -> DataFrame:
     """One post ``payload`` per row, holding all its columns."""
-    return rows.select(envelope(F.struct(*rows.columns), POST_MEMBER).alias("payload"))
+    return rows.select(wrap(F.struct(*rows.columns), POST_MEMBER).alias("payload"))
 
 
 def encode_deliveries(matches: DataFrame, time_col: str) -> DataFrame:
@@ -108,7 +100,12 @@ def encode_deliveries(matches: DataFrame, time_col: str) -> DataFrame:
     return encode_posts(matches.select(*PUBLISHED_COLUMNS, "keyword", F.col(time_col).alias("delivered_at")))
 
 
+def read_back(messages: DataFrame, member: str, schema: str) -> DataFrame:
+    """The columns of messages that this library encoded, followed by their ``payload`` as text."""
+    records = messages.withColumn("_record", unwrap(F.col("payload"), member, schema))
+    return records.select("_record.*", F.col("payload").cast("string"))
+
+
 def decode_deliveries(messages: DataFrame) -> DataFrame:
     """A feed's messages, from a table or a stream, as its clients see them."""
-    posts = accepted(decode_posts(messages, ["keyword", "id", "date", "tweet", "delivered_at"]))
-    return posts.select("keyword", "id", "date", "tweet", F.col("delivered_at").try_cast("timestamp"))
+    return read_back(messages, POST_MEMBER, DELIVERY).drop("payload")

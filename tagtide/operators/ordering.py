@@ -9,24 +9,32 @@ from pyspark.sql import functions as F
 from tagtide.functions.arrays import constant_array
 from tagtide.functions.values import floor_div
 from tagtide.operators.staging import materialize
+from tagtide.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
+_PARTITIONS_PER_LANE = 200
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
-    Every input partition is cut to ``k`` rows per group before a group comes together. Spark
-    does that by itself for a small ``k``; for a larger one it is spelled out here.
+    Every input partition is cut to ``k`` rows per group before a group comes together. Spark does
+    that by itself for a small ``k``. In a session sized for a large input, even ``k`` rows from
+    every partition are too many for one task, so they are first cut again in several lanes.
     """
 
     def first_k(frame: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("place", place).where(F.col("place") <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows.withColumn("_source", F.spark_partition_id()), *keys, "_source").drop("_source")
-    return first_k(rows, *keys)
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_k(rows.withColumn("_lane", F.spark_partition_id()), *keys, "_lane")
+    n_lanes = shuffle_partitions(spark) // _PARTITIONS_PER_LANE
+    if n_lanes > 1:
+        rows = first_k(rows.withColumn("_lane", F.spark_partition_id() % n_lanes), *keys, "_lane")
+    return first_k(rows.drop("_lane"), *keys)
 
 
 def number_rows(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.cleaning import clean_text
 from tagtide.functions.values import whole_number
+from tagtide.functions.words import tokens
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.staging import materialize_with, spread
 
@@ -35,8 +36,8 @@ class SentimentReport:
     def rows(self, posts: DataFrame, text_col: str = "tweet", clean: bool = False) -> DataFrame:
         """The unsorted report. ``text_pipe_clean`` is the text analysed: raw, or cleaned if asked."""
         texts = posts.withColumn("text_pipe_clean", clean_text(F.col(text_col)) if clean else F.col(text_col))
-        worded = self.annotator.with_content_words(texts, "text_pipe_clean")
-        return self.scorer.transform(worded, "text_pipe_clean").select(
+        tokenized = texts.withColumn("tokens", tokens(F.col("text_pipe_clean")))
+        return self.scorer.transform(self.annotator.with_content_words(tokenized, "tokens"), "tokens").select(
             whole_number(F.col("id")).alias("id"),
             *("created_at", text_col, "nlikes", "nretweets", "text_pipe_clean"),
             F.array_size("words").alias("text_length"),

@@ -1,10 +1,13 @@
 """From the collector's raw output to typed posts. A *sighting* is a post as one poll saw it."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.records import plain_members
 from tagtide.functions.values import whole_number
-from tagtide.operators.messages import with_members
+from tagtide.kernels.records import read_line
+from tagtide.operators.staging import with_column_once
 from tagtide.sources.schemas import OPTIONAL_POST_COLUMNS, POST_COLUMNS
 
 # The fields that decide, in this order, which sighting of a post is the latest.
@@ -18,15 +21,23 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     """Add the nine post columns of each ``raw_line``, and the ``reason`` if it is unusable.
 
     A line must be one complete JSON object with a string or an integer for every column but
-    ``id`` and ``tweet``. Other members are ignored.
+    ``id`` and ``tweet``. Other members are ignored. Only broken or unusual lines are shown to Python.
     """
+
+    @F.arrow_udf("array<string>")
+    def read_unusual(texts: pa.Array) -> pa.Array:
+        posts = [read_line(text, POST_COLUMNS) if text else None for text in texts.to_pylist()]
+        return pa.array(posts, pa.list_(pa.string()))
+
+    line = F.col("raw_line")
+    parsed = with_column_once(lines, "_plain", plain_members(line, POST_COLUMNS, literals=False, integers=True))
+    parsed = with_column_once(parsed, "_post", F.coalesce("_plain", read_unusual(F.when(F.isnull("_plain"), line))))
     values = {name: F.get("_post", index) for index, name in enumerate(POST_COLUMNS)}
     reason = F.when(F.isnull("_post"), "not_a_json_object")
     for name, value in values.items():
         if name not in OPTIONAL_POST_COLUMNS:
             reason = reason.when(value.isNull(), f"missing_{name}")
-    parsed = with_members(lines, "_post", F.col("raw_line"), POST_COLUMNS, integers=True)
-    return parsed.withColumns({**values, "reason": reason}).drop("_post")
+    return parsed.withColumns({**values, "reason": reason}).drop("_plain", "_post")
 
 
 def with_numbers(posts: DataFrame, *names: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tagtide.operators import messages
 from tagtide.operators.joins import next_event_join
 from tagtide.operators.search import Subscriptions
 from tagtide.operators.sightings import with_numbers
-from tagtide.operators.staging import materialize, spread
+from tagtide.operators.staging import materialize
 from tagtide.sources import schemas
 from tagtide.sources.folders import job_folder
 from tagtide.sources.stores import AppendTable
@@ -20,14 +20,15 @@ def publish_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Publish each registry row as a search request, and return the topic's messages with their keywords."""
     topic = FolderTopic(job_folder(spark, "publish_requests", work_dir) / "request_topic")
     topic.publish(messages.encode_requests(Tables(spark, data_dir).read("keyword_registry")))
-    return messages.open_requests(topic.read()).select("keyword", F.col("payload").cast("string"))
+    published = messages.read_back(topic.read(), messages.REQUEST_MEMBER, f"{messages.KEYWORD_MEMBER} string")
+    return published.withColumnRenamed(messages.KEYWORD_MEMBER, "keyword")
 
 
 def publish_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each collected post as one message, and return the topic's messages decoded."""
     topic = FolderTopic(job_folder(spark, "publish_posts", work_dir) / "post_topic")
     topic.publish(encode_messages(spark, data_dir))
-    return messages.decode_posts(spread(topic.read())).select(*schemas.PUBLISHED_COLUMNS, F.col("payload").cast("string"))
+    return messages.read_back(topic.read(), messages.POST_MEMBER, schemas.PUBLISHED)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

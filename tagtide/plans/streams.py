@@ -18,7 +18,6 @@ from tagtide.models.topics import N_TOPICS, SEED
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.messages import decode_deliveries
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START
-from tagtide.operators.staging import spread
 from tagtide.plans.sentiment import store_sentiment_model
 from tagtide.sources.folders import job_folder
 from tagtide.sources.tables import Tables
@@ -45,7 +44,7 @@ def keyword_feed(
     topic = FolderTopic(folder / "post_topic")
     feed = feeds.KeywordFeed(folder, topic, tables.read_or_empty("keyword_registry"), lang, start)
     feed.drain(feed.events(tables.stream("request_messages", files_per_batch), tables.stream("posts", files_per_batch)))
-    return decode_deliveries(spread(topic.read()))
+    return decode_deliveries(topic.read())
 
 
 def dispatch_requests(
@@ -71,7 +70,7 @@ def poll_keywords(
     topic = FolderTopic(folder / "post_topic")
     poller = feeds.Poller(folder, topic, tables.read("keyword_registry"), tables.read("keyword_cursors"), lang, start)
     poller.drain(tables.stream("posts", files_per_batch))
-    return decode_deliveries(spread(topic.read())).withColumnRenamed("delivered_at", "polled_at")
+    return decode_deliveries(topic.read()).withColumnRenamed("delivered_at", "polled_at")
 
 
 def stream_late_tolerant_feed(

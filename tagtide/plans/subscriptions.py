@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.cleaning import is_blank
 from tagtide.operators import cursors, messages
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START, Subscriptions, in_scope
-from tagtide.operators.staging import materialize, spread
+from tagtide.operators.staging import materialize
 from tagtide.plans import sql
 from tagtide.plans.search import RESULTS_PER_SEARCH
 from tagtide.sources import schemas
@@ -59,7 +59,7 @@ def backfill_new_keywords(
     for batch in sorted(set(ledger.batches()) - set(topic.batches())):
         history = Subscriptions(ledger.read_batch(batch)).match(posts).where(F.col("polled_at") <= F.col("requested_at"))
         topic.publish(messages.encode_deliveries(history, "requested_at"), batch)
-    delivered = messages.decode_deliveries(spread(topic.read()))
+    delivered = messages.decode_deliveries(topic.read())
     return delivered.select("keyword", F.col("delivered_at").alias("requested_at"), "id", "date", "tweet")
 
 

@@ -1,5 +1,6 @@
 """What the posts are about, by latent Dirichlet allocation."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,11 +126,11 @@ def choose_topic_count(
     posts = _with_content_words(Tables(spark, data_dir)).where(F.isnotnull("tweet"))
     documents = materialize(posts.select((F.pmod(F.xxhash64("tweet"), F.lit(5)) == 0).alias("held_out"), "words"))
     seen, unseen = documents.where(~F.col("held_out")), documents.where("held_out")
-    vocabulary = Vocabulary.fit(seen, "words")
-    training, held_out = Corpus(vocabulary, seen, "words"), Corpus(vocabulary, unseen, "words")
-    scores = {k: held_out.perplexity(training.fit(k, iterations, seed)) for k in counts if held_out.n_documents}
-    best = min(scores, key=scores.get, default=None)
+    training = Corpus(Vocabulary.fit(seen, "words"), seen, "words")
+    scores = {k: training.fit(k, iterations, seed).perplexity(unseen, "words") for k in counts}
+    best = min((k for k in counts if scores[k] is not None), key=scores.get, default=None)
+    sizes = {"n_training_docs": training.n_documents, "n_held_out_docs": unseen.count()}
     return spark.createDataFrame(
-        [(k, training.n_documents, held_out.n_documents, scores.get(k), k == best) for k in counts],
+        pa.Table.from_pylist([{"n_topics": k, **sizes, "perplexity": scores[k], "is_best": k == best} for k in counts]),
         "n_topics int, n_training_docs bigint, n_held_out_docs bigint, perplexity double, is_best boolean",
     )

@@ -5,7 +5,9 @@ OPTIONAL_POST_COLUMNS = ("id", "tweet")
 PUBLISHED_COLUMNS = (*POST_COLUMNS, "lang")
 
 POST = ", ".join(f"{name} string" for name in POST_COLUMNS)
-SIGHTING = f"{POST}, lang string, polled_at timestamp"
+PUBLISHED = f"{POST}, lang string"
+SIGHTING = f"{PUBLISHED}, polled_at timestamp"
+DELIVERY = "keyword string, id string, date string, tweet string, delivered_at timestamp"
 MESSAGE = "msg_id bigint, sent_at timestamp, payload binary"
 REJECTED_MESSAGE = "msg_id bigint, sent_at timestamp, reason string, payload binary"
 

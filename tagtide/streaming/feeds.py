@@ -29,9 +29,13 @@ class Dispatcher(StreamJob):
             self.registry.append(known.select("keyword", F.lit(None).alias("requested_at")).distinct(), SEED_BATCH)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(messages.decode_requests(rows)) as requests:
-            self.rejects.append(messages.rejected(requests), batch)
-            self.registry.append_new(messages.first_requests(requests), ["keyword"], batch)
+        self.register(rows, batch)
+
+    def register(self, requests: DataFrame, batch: int) -> DataFrame:
+        """Take one batch of request messages, and return the keywords that it adds."""
+        with cached(messages.decode_requests(requests)) as decoded:
+            self.rejects.append(messages.rejected(decoded), batch)
+            return self.registry.append_new(messages.first_requests(decoded), ["keyword"], batch)
 
     def started(self) -> DataFrame:
         """The keywords that requests have added."""
@@ -106,7 +110,7 @@ class KeywordFeed(StreamJob):
         super().__init__(folder)
         self._lang, self._start = lang, start
         self._gate = _CursorGate(folder, topic)
-        self._history = AppendTable(folder / "history", f"{schemas.SIGHTING}, posted_at timestamp")
+        self._history = AppendTable(folder / "history", f"{schemas.MESSAGE}, {schemas.SIGHTING}, posted_at timestamp")
         self._subscriptions: Subscriptions | None = None
         self.dispatcher = Dispatcher(folder, known)
         self.cursors = self._gate.state
@@ -115,19 +119,26 @@ class KeywordFeed(StreamJob):
         """The streams of request messages and of posts as one, so that one checkpoint covers both."""
         return requests.unionByName(in_scope(posts, self._lang, self._start), allowMissingColumns=True)
 
+    @staticmethod
+    def _requests(events: DataFrame) -> DataFrame:
+        return events.where(F.isnotnull("msg_id")).select("msg_id", "sent_at", "payload")
+
+    @staticmethod
+    def _posts(events: DataFrame) -> DataFrame:
+        return spread(events.where(F.isnotnull("posted_at")).drop("msg_id", "sent_at", "payload"))
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        is_request = F.isnull("posted_at")
-        self.dispatcher.process(rows.where(is_request).select("msg_id", "sent_at", "payload"), batch)
-        self._history.append(rows.where(~is_request), batch)
-
-        registry = self.dispatcher.registry
-        added = registry.read_batch(batch)
-        has_added = not added.isEmpty()
-        if has_added or self._subscriptions is None:
-            self._subscriptions = Subscriptions(registry.read())
-        matches = self._subscriptions.match(spread(self._history.read_batch(batch)))
-        if has_added and self._history.batches(before=batch):
-            matches = matches.unionByName(Subscriptions(added).match(spread(self._history.read(before=batch))))
+        # The batch is stored first: a filter on it reads both sources, while one on Parquet skips files.
+        self._history.append(rows, batch)
+        arrived = self._history.read_batch(batch)
+        added = self.dispatcher.register(self._requests(arrived), batch)
+
+        needs_history = bool(self._history.batches(before=batch)) and not added.isEmpty()
+        if needs_history or self._subscriptions is None:
+            self._subscriptions = Subscriptions(self.dispatcher.registry.read())
+        matches = self._subscriptions.match(self._posts(arrived))
+        if needs_history:
+            matches = matches.unionByName(Subscriptions(added).match(self._posts(self._history.read(before=batch))))
         self._gate.deliver(matches.withColumn("poll", F.greatest("polled_at", "requested_at")), batch)
 
 

@@ -103,6 +103,9 @@ RECORDS = [
     "{'NAME': 'a', 'n': 007}",
     "{'NAME': print('a')}",
     "{'NAME': 'a'} trailing",
+    "{'NAME': 'a'}, 'b': 1}",
+    "{'NAME': 'a',",
+    "{'NAME': 'a', '_unclosed': 'b'}",
     "{'NAME': 'a",
     "[{'NAME': 'a'}]",
     "{'NAME'}",

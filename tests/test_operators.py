@@ -78,10 +78,11 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, n_partitions):
         assert_same_rows(number_rows(rows, ["key"]), list(enumerate([None, *sorted(keys)], start=1)))
 
 
-@pytest.mark.parametrize("k", [3, 1500])
-def test_top_per_group(spark, k):
+@pytest.mark.parametrize(("k", "n_partitions"), [(3, 4), (3, 600), (1500, 4), (1500, 600)])
+def test_top_per_group(spark, k, n_partitions):
     rows = list(zip(skewed_keys(3000), range(3000)))
-    top = top_per_group(frame(spark, rows, "key int, n int").repartition(4), ["key"], [F.desc("n")], k)
+    with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+        top = rows_of(top_per_group(frame(spark, rows, "key int, n int").repartition(4), ["key"], [F.desc("n")], k))
     places, expected = Counter(), []
     for key, n in reversed(rows):
         places[key] += 1
