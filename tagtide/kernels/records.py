@@ -24,7 +24,7 @@ def _as_literal(text: str) -> object:
         with warnings.catch_warnings(action="ignore"):
             tree = ast.parse(text.lstrip(" \t"), mode="eval")
         # literal_eval makes an exception for the call set(); records do not.
-        if any(isinstance(node, ast.Call) for node in ast.walk(tree)):
+        if "(" in text and any(isinstance(node, ast.Call) for node in ast.walk(tree)):
             return None
         return ast.literal_eval(tree)
     except _UNREADABLE:

@@ -24,7 +24,9 @@ def _topic_shares(affinity: np.ndarray, lengths: np.ndarray, smoothing: float) -
     return shares
 
 
-def refine_shard(documents: pa.Table, counts: pa.Table, topics: list[str], smoothing: float, iterations: int) -> pa.Table:
+def refine_shard(
+    documents: pa.Table, counts: pa.Table, topics: list[str], smoothing: float, iterations: int
+) -> pa.Table:
     """Re-estimate how often each term of one shard occurs under each topic.
 
     ``documents`` has non-empty ``words``. ``counts`` has a row per term of the shard and one of

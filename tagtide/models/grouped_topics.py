@@ -21,6 +21,8 @@ from tagtide.operators.ordering import top_per_group
 from tagtide.operators.staging import cached, materialize, measure
 from tagtide.session import shuffle_partitions
 
+_SHARD = ("corpus", "shard")
+
 
 @dataclass(frozen=True)
 class GroupedTopics:
@@ -40,26 +42,28 @@ class GroupedTopics:
         return 1 / self.k
 
     def fit(self, documents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The models of the documents. ``earlier`` models are continued, and their counts included."""
-        documents = materialize(documents.select("corpus", "words")).where(F.size("words") > 0)
-        sizes = measure(
-            documents.groupBy("corpus").agg(F.ceil(F.sum(F.size("words")) / self.words_per_shard).alias("n_shards")),
-            n_whole=F.count_if(F.col("n_shards") == 1),
-        )
-        shard = F.pmod(F.xxhash64("serial"), F.col("n_shards"))
-        numbered = documents.withColumn("serial", F.monotonically_increasing_id())
-        sharded = lookup_join(numbered, sizes, ["corpus"]).withColumn("shard", shard)
+        """The models of the documents. ``earlier`` models are continued, and their counts included.
+
+        The documents are read several times, so they should be materialized.
+        """
+        documents = documents.select("corpus", "words").where(F.array_size("words") > 0)
+        n_shards = F.ceil(F.sum(F.size("words")) / self.words_per_shard)
+        is_split = F.col("n_shards") > 1
+        sizes = measure(documents.groupBy("corpus").agg(n_shards.alias("n_shards")), n_split=F.count_if(is_split))
+        sharded = lookup_join(documents.withColumn("serial", F.monotonically_increasing_id()), sizes, ["corpus"])
+        sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("serial"), F.col("n_shards")))
+
+        parts = []
         if earlier is not None:
-            earlier = earlier.select("corpus", "term", *(F.col("counts")[i].alias(t) for i, t in enumerate(self._topics)))
-
-        parts = [] if earlier is None else [earlier]
-        has_split = sizes.totals["n_whole"] < sizes.n_rows
-        if sizes.totals["n_whole"] or not has_split:
-            parts.append(self._refine(sharded.where(F.col("n_shards") == 1), earlier, 1, self.iterations))
-        if has_split:
-            parts.append(self._refine(materialize(sharded.where(F.col("n_shards") > 1)), earlier, self.iterations, 1))
-        counts = F.array(*(F.sum(topic) for topic in self._topics))
-        return reduce(DataFrame.unionByName, parts).groupBy("corpus", "term").agg(counts.alias("counts"))
+            by_topic = (F.col("counts")[index].alias(topic) for index, topic in enumerate(self._topics))
+            earlier = earlier.select("corpus", "term", *by_topic)
+            parts.append(earlier)
+        if sizes.totals["n_split"]:
+            parts.append(self._fit_split(sharded.where(is_split).select(*_SHARD, "words"), earlier))
+        if sizes.totals["n_split"] < sizes.n_rows or not parts:
+            parts.append(self._fit_whole(sharded.where(~is_split).select(*_SHARD, "words"), earlier))
+        counts = reduce(DataFrame.unionByName, (part.drop("shard") for part in parts)).where(F.isnotnull("term"))
+        return counts.groupBy("corpus", "term").agg(F.array(*map(F.sum, self._topics)).alias("counts"))
 
     def top_words(self, models: DataFrame, n: int = TOP_WORDS) -> DataFrame:
         """``corpus, topic, place, term, weight``, and ``n_terms``, the size of the corpus's vocabulary."""
@@ -71,6 +75,19 @@ class GroupedTopics:
             "corpus", "topic", "place", "term", (smoothed / F.col("total")).alias("weight"), "n_terms"
         )
 
+    def _fit_whole(self, documents: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        counts = self._first_counts(documents, earlier)
+        return self._refined(documents, counts, self._prior(counts, earlier), self.iterations)
+
+    def _fit_split(self, documents: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        # Cached in their shards, the documents stay in place and only counts move between iterations.
+        with cached(documents.repartition(shuffle_partitions(documents.sparkSession), *_SHARD)) as placed:
+            counts = self._first_counts(placed, earlier)
+            prior = materialize(self._prior(counts, earlier))
+            for _ in range(self.iterations):
+                counts = materialize(self._refined(placed, counts, prior, iterations=1))
+        return counts
+
     def _sums_with_totals(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The topic columns summed by keys and term, and over all terms under the null term."""
         doubled = rows.withColumn("term", F.explode(F.array("term", F.lit(None))))
@@ -81,33 +98,33 @@ class GroupedTopics:
         uniform = (F.shiftrightunsigned(F.xxhash64("term", F.lit(topic), F.lit(self.seed)), 32) + 0.5) / 2**32
         return -F.log(uniform) / self.k
 
-    def _refine(self, documents: DataFrame, earlier: DataFrame | None, steps: int, iterations: int) -> DataFrame:
-        """Counts per shard and term after ``steps`` poolings with ``iterations`` after each."""
-        topics, smoothing = self._topics, self._smoothing
-        documents = documents.select("corpus", "shard", "words")
-        uses = documents.select("corpus", "shard", F.explode("words").alias("term")).groupBy("corpus", "shard", "term").count()
-
-        # Random counts set the topics apart at first. Where an earlier model does, none are needed.
-        start = {topic: F.col("count") * self._random_share(topic) if earlier is None else F.lit(0.0) for topic in topics}
-        counts = materialize(self._sums_with_totals(uses.withColumns(start), "corpus", "shard"))
-        known = counts.where(F.col("term").isNotNull()).select("corpus", "term", *(F.lit(0.0).alias(t) for t in topics))
+    def _first_counts(self, documents: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Counts per shard and term that set the topics apart at random, unless an earlier model does."""
+        uses = documents.select(*_SHARD, F.explode("words").alias("term")).groupBy(*_SHARD, "term").count()
+        shares = {topic: self._random_share(topic) if earlier is None else 0.0 for topic in self._topics}
+        counts = uses.withColumns({topic: F.col("count") * share for topic, share in shares.items()})
+        return materialize(self._sums_with_totals(counts, *_SHARD))
+
+    def _prior(self, counts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """What each corpus starts with: the smoothing of every term, plus its earlier counts."""
+        zeros = dict.fromkeys(self._topics, F.lit(0.0))
+        known = counts.select("corpus", "term").where(F.isnotnull("term")).withColumns(zeros)
         if earlier is not None:
             known = known.unionByName(earlier)
-        smoothed = known.groupBy("corpus", "term").agg(*((F.sum(topic) + smoothing).alias(topic) for topic in topics))
-        prior = self._sums_with_totals(smoothed, "corpus")
-        if steps > 1:
-            prior = materialize(prior)
+        smoothed = ((F.sum(topic) + self._smoothing).alias(topic) for topic in self._topics)
+        return self._sums_with_totals(known.groupBy("corpus", "term").agg(*smoothed), "corpus")
+
+    def _refined(self, documents: DataFrame, counts: DataFrame, prior: DataFrame, iterations: int) -> DataFrame:
+        """Pool the counts by term, and let every shard re-estimate its own."""
+        topics, smoothing = self._topics, self._smoothing
 
         def refine(shard_documents: pa.Table, shard_counts: pa.Table) -> pa.Table:
             return refine_shard(shard_documents, shard_counts, topics, smoothing, iterations)
 
         # A window partition holds one row per shard and one of the prior.
-        rest = {f"rest_{t}": F.sum(t).over(Window.partitionBy("corpus", "term")) - F.col(t) for t in topics}
-        layout, keys = counts.schema.toNullable(), ("corpus", "shard")
-        # Cached in their shards, the documents stay in place and only counts move from step to step.
-        with cached(documents.repartition(shuffle_partitions(documents.sparkSession), *keys)) as placed:
-            for _ in range(steps):
-                pooled = counts.unionByName(prior, allowMissingColumns=True).withColumns(rest).dropna(subset="shard")
-                shards = placed.groupBy(*keys).cogroup(pooled.toDF(*pooled.columns).groupBy(*keys))
-                counts = materialize(shards.applyInArrow(refine, layout))
-        return counts.where(F.col("term").isNotNull()).drop("shard")
+        same_term = Window.partitionBy("corpus", "term")
+        rest = {f"rest_{topic}": F.sum(topic).over(same_term) - F.col(topic) for topic in topics}
+        pooled = counts.unionByName(prior, allowMissingColumns=True).withColumns(rest).where(F.isnotnull("shard"))
+        # toDF gives the columns new identities; both sides of the cogroup descend from the documents.
+        shards = documents.groupBy(*_SHARD).cogroup(pooled.toDF(*pooled.columns).groupBy(*_SHARD))
+        return shards.applyInArrow(refine, counts.schema.toNullable())

@@ -171,3 +171,19 @@ class PolarityScorer:
         looked_up = self._terms.translate(rows, _tokens_of(rows, text_col), "_entries")
         scored = looked_up.withColumn("score", let(F.col("_entries"), total)).drop("_entries")
         return scored.withColumn("label", label_of_score(F.col("score")))
+
+    def unlisted_words(self, rows: DataFrame, tokens_col: str) -> DataFrame:
+        """A row per text and distinct ``term, sign`` that the table lacks; the sign is -1 after a negator."""
+
+        def by_sign(entries: Column) -> Column:
+            def unlisted(negated: bool) -> Column:
+                def is_wanted(_: Column, i: Column) -> Column:
+                    return F.get(entries, i).isNull() & (F.get(entries, i - 1).negator.eqNullSafe(True) == negated)
+
+                return F.array_distinct(F.filter(tokens_col, is_wanted))
+
+            return F.create_map(F.lit(1), unlisted(False), F.lit(-1), unlisted(True))
+
+        looked_up = self._terms.translate(rows, F.col(tokens_col), "_entries")
+        signed = looked_up.select(*rows.columns, F.explode(let(F.col("_entries"), by_sign)).alias("sign", "_terms"))
+        return signed.select(*rows.columns, F.explode("_terms").alias("term"), "sign")

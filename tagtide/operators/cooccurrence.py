@@ -16,8 +16,8 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, items: Column):
         counted = rows.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-        keyed = counted.withColumn("basket", F.monotonically_increasing_id())
-        self._members = materialize(keyed.select("basket", "weight", F.size("items").alias("width"), F.explode("items").alias("item")))
+        keyed = counted.withColumns({"basket": F.monotonically_increasing_id(), "width": F.size("items")})
+        self._members = materialize(keyed.select("basket", "weight", "width", F.explode("items").alias("item")))
         # Two independent 64-bit digests identify the set of baskets that an item is in.
         footprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(seed) for seed in ("high", "low")))
         self._items = materialize(
@@ -57,7 +57,8 @@ def _similar_pairs(members: DataFrame, min_rows: int, one_in: int) -> DataFrame:
     entry = F.struct("open_width", F.col("a").alias("item"), "n_rows", "n_held")
     opened = members.where(is_open).groupBy("basket", "weight").agg(F.sort_array(F.collect_list(entry)).alias("open"))
     firsts = opened.select("weight", "open", F.posexplode("open").alias("position", "a"))
-    proposals = firsts.select("weight", "a", F.explode(F.slice("open", F.col("position") + 2, F.size("open"))).alias("b"))
+    later_entries = F.slice("open", F.col("position") + 2, F.size("open"))
+    proposals = firsts.select("weight", "a", F.explode(later_entries).alias("b"))
     candidates = materialize(
         proposals.where(is_linked(F.least("a.n_rows", "b.n_rows")))
         .groupBy("a", "b")

@@ -15,7 +15,9 @@ FEED_START = "2021-06-26 00:00:00"
 _MOST_SHARED_TERMS = 100_000
 
 
-def in_scope(posts: DataFrame, lang: str | None = None, since: str | None = None, until: str | None = None) -> DataFrame:
+def in_scope(
+    posts: DataFrame, lang: str | None = None, since: str | None = None, until: str | None = None
+) -> DataFrame:
     """The posts with a usable ``date``, added as ``posted_at``, that pass the given filters.
 
     ``since`` is inclusive and ``until`` exclusive, so adjoining ranges share no row and miss none.

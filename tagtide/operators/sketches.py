@@ -31,6 +31,7 @@ def frequent_items(rows: DataFrame, key: str, item: str, one_in: int) -> DataFra
         .groupBy(key)
         .agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
     )
-    leaders = sketches.select(key, "total", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))))
+    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    leaders = sketches.select(key, "total", F.inline(estimates))
     frequent = leaders.where(F.col("count") * one_in >= F.col("total"))
     return frequent.select(key, F.col("item").alias(item), F.col("count").alias("est_count"))

@@ -27,19 +27,27 @@ _TAGGED = f"""{_LEXICON},
 tagged AS (SELECT doc, pos, word, coalesce(tag, 'NN') AS tag FROM words LEFT JOIN lexicon USING (word))"""
 
 
-def _lexicon_tagger(tables: Tables) -> LexiconTagger:
-    return LexiconTagger(materialize(annotation.learn_tag_lexicon(tables.read("tagged_words"))))
+def _lexicon_tagger(tables: Tables, lexicon_dir: str | None) -> LexiconTagger:
+    if lexicon_dir is None:
+        return LexiconTagger(annotation.learn_tag_lexicon(tables.read("tagged_words")))
+    stored = Folder(tables.spark, lexicon_dir).latest_version()
+    return LexiconTagger(tables.spark.read.schema("word string, tag string").parquet(stored.path))
 
 
 def _lemmatized(tables: Tables) -> DataFrame:
     return Lemmatizer(tables.read("lemmas")).transform(tables.spread("posts"))
 
 
-def annotate_text(spark: SparkSession, data_dir: str, text_col: str = "tweet", stop_lang: str = "en") -> DataFrame:
-    """Turn every post into lemmas without stop words, 1- to 3-grams, part-of-speech tags and one term list."""
+def annotate_text(
+    spark: SparkSession, data_dir: str, text_col: str = "tweet", stop_lang: str = "en", lexicon_dir: str | None = None
+) -> DataFrame:
+    """Turn every post into lemmas without stop words, 1- to 3-grams, part-of-speech tags and one term list.
+
+    Tags come from the lexicon that :func:`learn_tag_lexicon` stored in ``lexicon_dir``, or a newly learned one.
+    """
     tables = Tables(spark, data_dir)
-    posts = tables.spread("posts")
-    annotated = Annotator.from_tables(tables, stop_lang).annotate(posts, _lexicon_tagger(tables), text_col)
+    tagger = _lexicon_tagger(tables, lexicon_dir)
+    annotated = Annotator.from_tables(tables, stop_lang).annotate(tables.spread("posts"), tagger, text_col)
     return annotated.select("id", "finished_unigrams", "finished_ngrams", "finished_pos", "final")
 
 
@@ -54,7 +62,8 @@ FROM docs"""
 
 def tokenize(spark: SparkSession, data_dir: str, pattern: str = r"\S+") -> DataFrame:
     """Split every post into raw tokens, the matches of a pattern."""
-    return Tables(spark, data_dir).read("posts").select("id", words.tokenize(F.col("tweet"), pattern).alias("tokenized"))
+    posts = Tables(spark, data_dir).read("posts")
+    return posts.select("id", words.tokenize(F.col("tweet"), pattern).alias("tokenized"))
 
 
 TOKENIZE_SQL = r"SELECT id, regexp_extract_all(tweet, '[^\s\x0B]+') AS tokenized FROM posts"
@@ -92,7 +101,8 @@ def remove_stop_words_by_language(spark: SparkSession, data_dir: str) -> DataFra
     """Reduce every post to its lemmas without the stop words of the post's own language."""
     tables = Tables(spark, data_dir)
     posts = StopWords(tables.read("stop_words")).remove(_lemmatized(tables), "lemmas", "unigrams", lang_col="lang")
-    return posts.select("id", "lang", "unigrams", (F.array_size("lemmas") - F.array_size("unigrams")).alias("n_removed"))
+    n_removed = F.array_size("lemmas") - F.array_size("unigrams")
+    return posts.select("id", "lang", "unigrams", n_removed.alias("n_removed"))
 
 
 REMOVE_STOP_WORDS_BY_LANGUAGE_SQL = f"""
@@ -113,20 +123,20 @@ WITH {sql.DOCS}, {sql.WORDS}, {sql.GRAMS} SELECT id, {sql.listed("term", "grams"
 
 
 def learn_tag_lexicon(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn each word's most frequent part-of-speech tag, and store the lexicon for ``LexiconTagger``."""
+    """Learn each word's most frequent part-of-speech tag, and store the lexicon for the annotation jobs."""
     lexicon = annotation.learn_tag_lexicon(Tables(spark, data_dir).read("tagged_words"))
-    stored = job_folder(spark, "learn_tag_lexicon", work_dir) / "lexicon"
-    lexicon.write.parquet(stored.path, mode="overwrite")
+    folder = job_folder(spark, "learn_tag_lexicon", work_dir)
+    stored = folder.add_version(lambda version: lexicon.write.parquet(version.path))
     return spark.read.schema(lexicon.schema).parquet(stored.path)
 
 
 LEARN_TAG_LEXICON_SQL = f"WITH {_LEXICON} SELECT * FROM lexicon"
 
 
-def tag_pos(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_pos(spark: SparkSession, data_dir: str, lexicon_dir: str | None = None) -> DataFrame:
     """Give each lemma of every post its most frequent part-of-speech tag."""
     tables = Tables(spark, data_dir)
-    return _lexicon_tagger(tables).transform(_lemmatized(tables)).select("id", "lemmas", "tags")
+    return _lexicon_tagger(tables, lexicon_dir).transform(_lemmatized(tables)).select("id", "lemmas", "tags")
 
 
 TAG_POS_SQL = f"""
@@ -167,10 +177,10 @@ def tag_post_words(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return tagger.transform(contexts).select("id", "word_no", "word", F.col("predicted").alias("tag"))
 
 
-def noun_phrases(spark: SparkSession, data_dir: str, min_docs: int = 2) -> DataFrame:
+def noun_phrases(spark: SparkSession, data_dir: str, min_docs: int = 2, lexicon_dir: str | None = None) -> DataFrame:
     """Use part-of-speech tags to keep the 2- and 3-grams that name things, and count them."""
     phrases = words.noun_phrases(F.col("lemmas"), F.col("tags"))
-    counts = term_statistics(tag_pos(spark, data_dir).select(phrases.alias("terms")))
+    counts = term_statistics(tag_pos(spark, data_dir, lexicon_dir).select(phrases.alias("terms")))
     return counts.where(F.col("df") >= min_docs).toDF("phrase", "n_uses", "n_docs")
 
 
@@ -182,14 +192,16 @@ phrases AS (
     JOIN tagged USING (doc, pos)
     GROUP BY doc, term, n, start
     HAVING bool_and(tag LIKE 'NN%' OR (tag LIKE 'JJ%' AND pos < start + n - 1)))
-SELECT term AS phrase, count(*) AS n_uses, count(DISTINCT doc) AS n_docs FROM phrases GROUP BY term HAVING n_docs >= 2"""
+SELECT term AS phrase, count(*) AS n_uses, count(DISTINCT doc) AS n_docs
+FROM phrases GROUP BY term HAVING n_docs >= 2"""
 
 
 def collocations(spark: SparkSession, data_dir: str, min_uses: int = 5) -> DataFrame:
     """Measure how much more often word pairs occur than chance suggests, to spot names and set phrases."""
-    positions = _lemmatized(Tables(spark, data_dir)).select("lemmas", F.posexplode_outer("lemmas").alias("i", "first_word"))
     pairs, totals = materialize_with(
-        positions.select("first_word", F.get("lemmas", F.col("i") + 1).alias("second_word"))
+        _lemmatized(Tables(spark, data_dir))
+        .select("lemmas", F.posexplode_outer("lemmas").alias("position", "first_word"))
+        .select("first_word", F.get("lemmas", F.col("position") + 1).alias("second_word"))
         .where(F.isnotnull("second_word"))
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("n_uses")),
@@ -197,7 +209,8 @@ def collocations(spark: SparkSession, data_dir: str, min_uses: int = 5) -> DataF
     )
     frequent = pairs.where(F.col("n_uses") >= min_uses)
     for side in ("first_word", "second_word"):
-        frequent = lookup_join(frequent, pairs.groupBy(side).agg(F.sum("n_uses").cast("double").alias(f"n_{side}")), [side])
+        per_word = pairs.groupBy(side).agg(F.sum("n_uses").cast("double").alias(f"n_{side}"))
+        frequent = lookup_join(frequent, per_word, [side])
     lift = F.col("n_uses") * float(totals["n_pairs"] or 0) / (F.col("n_first_word") * F.col("n_second_word"))
     return frequent.select(*pairs.columns, lift.alias("lift"))
 

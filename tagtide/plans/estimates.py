@@ -49,7 +49,8 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str, accuracy: int = 10_00
     Delays are in whole seconds, and a percentile's rank is off by at most one in ``accuracy``.
     """
     lag = floor_div(micros_between(F.col("posted_at"), F.col("polled_at")), MICROS_PER_SECOND)
-    lags = in_scope(Tables(spark, data_dir).read("posts")).select(day_of(F.col("polled_at")).alias("day"), lag.alias("lag"))
+    posts = in_scope(Tables(spark, data_dir).read("posts"))
+    lags = posts.select(day_of(F.col("polled_at")).alias("day"), lag.alias("lag"))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("lag", list(quantiles.values()), accuracy)
     return lags.groupBy("day").agg(

@@ -4,7 +4,6 @@ A post's terms are its lemmas without English stop words, followed by all its 1-
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.operators.annotation import Annotator
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
@@ -61,7 +60,8 @@ FROM docs WHERE tweet IS NOT NULL"""
 def indices_to_terms(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Spell each post's vector out as words again, to show what a model gets to see of the post."""
     documents, vocabulary = _corpus(spark, data_dir, size)
-    return vocabulary.with_words(vocabulary.with_counts(documents).select("id", "term_indices"), "term_indices", "terms")
+    vectors = vocabulary.with_counts(documents).select("id", "term_indices")
+    return vocabulary.with_words(vectors, "term_indices", "terms")
 
 
 INDICES_TO_TERMS_SQL = f"""
@@ -84,7 +84,7 @@ def post_key_terms(spark: SparkSession, data_dir: str, k: int = 5, size: int = V
     """Describe each post by its heaviest TF-IDF terms, as indices and as words."""
     documents, vocabulary = _corpus(spark, data_dir, size)
     described = vocabulary.with_key_terms(documents, k)
-    return described.select("id", F.col("key_terms.term_index").alias("term_indices"), F.col("key_terms.term").alias("terms"))
+    return described.selectExpr("id", "key_terms.term_index AS term_indices", "key_terms.term AS terms")
 
 
 POST_KEY_TERMS_SQL = f"""

@@ -1,10 +1,10 @@
-"""Reports on the followed keywords: their sentiment, engagement, words, authors and neighbours."""
+"""Reports on the followed keywords: their sentiment, bursts, engagement, words, authors and neighbours."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.labels import label_counts
-from tagtide.functions.values import day_of, in_millionths
+from tagtide.functions.values import SECONDS_PER_HOUR, day_of, floor_div, in_millionths
 from tagtide.functions.words import hashtags, search_terms
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.features import inverse_document_frequency, term_statistics
@@ -38,6 +38,53 @@ SELECT keyword, posted_at::DATE AS day, {sql.LABEL_COUNTS}, (n_positive - n_nega
 FROM matches JOIN scores USING (doc) WHERE posted_at IS NOT NULL GROUP BY keyword, day"""
 
 
+def keyword_bursts(
+    spark: SparkSession, data_dir: str, factor: int = 3, min_rows: int = 5, baseline_hours: int = 24
+) -> DataFrame:
+    """Find the stretches of hours in which a followed keyword is far busier than it was just before.
+
+    An hour is busy if it has at least ``min_rows`` posts, and ``factor`` times the hourly average
+    of the ``baseline_hours`` before it. Consecutive busy hours form one burst.
+    """
+    tables = Tables(spark, data_dir)
+    hour = floor_div(F.unix_seconds("posted_at"), SECONDS_PER_HOUR)
+    hourly = _matches(tables, in_scope(tables.documents())).groupBy("keyword", hour.alias("hour")).count()
+    # These windows see a row per hour, however many posts a keyword has.
+    in_order = Window.partitionBy("keyword").orderBy("hour")
+    n_before = F.zeroifnull(F.sum("count").over(in_order.rangeBetween(-baseline_hours, -1)))
+    return (
+        hourly.withColumn("n_before", n_before)
+        .where((F.col("count") >= min_rows) & (F.col("count") * baseline_hours >= F.col("n_before") * factor))
+        .withColumn("burst", F.col("hour") - F.row_number().over(in_order))
+        .groupBy("keyword", "burst")
+        .agg(
+            F.timestamp_seconds(F.min("hour") * SECONDS_PER_HOUR).alias("burst_start"),
+            F.count("*").alias("n_hours"),
+            F.sum("count").alias("n_rows"),
+            F.max("count").alias("peak_per_hour"),
+            (F.min_by("n_before", "hour") / baseline_hours).alias("usual_per_hour"),
+        )
+        .drop("burst")
+    )
+
+
+KEYWORD_BURSTS_SQL = f"""
+WITH {sql.DOCS}, {sql.MATCHES},
+hourly AS (
+    SELECT keyword, date_trunc('hour', posted_at) AS hour, count(*) AS n
+    FROM matches WHERE posted_at IS NOT NULL GROUP BY ALL),
+busy AS (
+    SELECT *, (SELECT coalesce(sum(n), 0) FROM hourly AS past WHERE past.keyword = this.keyword
+               AND past.hour < this.hour AND past.hour >= this.hour - INTERVAL 24 HOUR) AS n_before
+    FROM hourly AS this WHERE n >= 5 AND 24 * n >= 3 * n_before),
+starts AS (
+    SELECT keyword, hour AS burst_start
+    FROM busy ANTI JOIN (SELECT keyword, hour + INTERVAL 1 HOUR AS hour FROM busy) USING (keyword, hour))
+SELECT busy.keyword, burst_start, count(*) AS n_hours, sum(n)::BIGINT AS n_rows, max(n) AS peak_per_hour,
+       first(n_before ORDER BY hour) / 24 AS usual_per_hour
+FROM busy ASOF JOIN starts ON starts.keyword = busy.keyword AND hour >= burst_start GROUP BY ALL"""
+
+
 def keyword_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the posts, likes and reposts of each followed keyword, counting a post once at its latest sighting."""
     tables = Tables(spark, data_dir)
@@ -81,7 +128,8 @@ KEYWORD_TOP_TERMS_SQL = f"""
 WITH {sql.DOCS}, {sql.MATCHES}, {sql.WORDS},
 content AS (SELECT doc, word AS term FROM words ANTI JOIN stop_words USING (word)),
 rarity AS (
-    SELECT term, ln((SELECT count(tweet) + 1 FROM posts) / (count(DISTINCT doc) + 1)) AS idf FROM content GROUP BY term),
+    SELECT term, ln((SELECT count(tweet) + 1 FROM posts) / (count(DISTINCT doc) + 1)) AS idf
+    FROM content GROUP BY term),
 counts AS (SELECT keyword, term, count(*) AS tf FROM found JOIN content USING (doc) GROUP BY ALL)
 SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY round(tf * idf, 6) DESC, term)::INT AS place,
        term, tf, tf * idf AS weight
@@ -97,7 +145,7 @@ def keyword_top_authors(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     )
     totals = authors.groupBy("keyword").agg(F.sum("n_posts").alias("total"))
     leaders = top_per_group(authors, ["keyword"], [F.desc("n_posts"), "user_id_str"], k).join(totals, "keyword")
-    return leaders.select("keyword", "place", "user_id_str", "n_posts", (F.col("n_posts") / F.col("total")).alias("share"))
+    return leaders.selectExpr("keyword", "place", "user_id_str", "n_posts", "n_posts / total AS share")
 
 
 KEYWORD_TOP_AUTHORS_SQL = f"""
@@ -133,7 +181,8 @@ RELATED_HASHTAGS_SQL = f"""
 WITH {sql.DOCS}, {sql.MATCHES}, {sql.HASHTAGS},
 together AS (
     SELECT keyword, hashtag, count(*) AS n_both
-    FROM found JOIN hashtags USING (doc) ANTI JOIN (SELECT keyword, term AS hashtag FROM wanted) USING (keyword, hashtag)
+    FROM found JOIN hashtags USING (doc)
+    ANTI JOIN (SELECT keyword, term AS hashtag FROM wanted) USING (keyword, hashtag)
     GROUP BY ALL)
 SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY n_both DESC, hashtag)::INT AS place,
        hashtag, n_both, n_both / (n_keyword + n_hashtag - n_both) AS overlap

@@ -58,7 +58,8 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare collected posts with the post topic to find ids never published, published too often, or unknown."""
     tables = Tables(spark, data_dir)
     collected = tables.read("posts").select("id", F.lit(False).alias("is_message"))
-    published = messages.decode_posts(tables.spread("post_messages"), ["id"]).select("id", F.lit(True).alias("is_message"))
+    decoded = messages.decode_posts(tables.spread("post_messages"), ["id"])
+    published = decoded.select("id", F.lit(True).alias("is_message"))
     n_collected, n_published = F.count_if(~F.col("is_message")), F.count_if("is_message")
     status = (
         F.when(n_collected == 0, "unknown")

@@ -77,7 +77,8 @@ links AS MATERIALIZED (
     GROUP BY a.hashtag, b.hashtag, a.n_rows, b.n_rows
     HAVING count(*) >= 2 AND 20 * count(*) >= a.n_rows + b.n_rows - count(*)),
 reach(hashtag, origin) AS (
-    SELECT hashtag, hashtag FROM hashtags UNION SELECT other, origin FROM reach JOIN links USING (hashtag) WHERE origin < other)
+    SELECT hashtag, hashtag FROM hashtags
+    UNION SELECT other, origin FROM reach JOIN links USING (hashtag) WHERE origin < other)
 SELECT hashtag, n_rows, min(origin) AS group_tag, count(*) OVER (PARTITION BY group_tag) AS group_size
 FROM reach JOIN (SELECT DISTINCT hashtag, n_rows FROM uses) USING (hashtag) GROUP BY hashtag, n_rows"""
 

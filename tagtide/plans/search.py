@@ -37,12 +37,13 @@ def search_posts(
     order = newest_first(*POST_COLUMNS)
     found = search(Tables(spark, data_dir).read("posts"), keyword, lang, since).select(*POST_COLUMNS)
     results = job_folder(spark, "search_posts", work_dir) / "results"
-    files.write_json(found.orderBy(*order).limit(limit), results.path)
-    return files.read_json(spark, results.path).orderBy(*order)
+    stored = results.add_version(lambda version: files.write_json(found.orderBy(*order).limit(limit), version.path))
+    return files.read_json(spark, stored.path).orderBy(*order).limit(limit)
 
 
 SEARCH_POSTS_SQL = f"""{_posts_where(f"{_HAS_KEYWORD} AND {sql.IN_FEED}")}
-ORDER BY posted_at DESC, {sql.number("id")} DESC NULLS LAST, {sql.POST_COLUMNS.replace(",", " NULLS FIRST,")} NULLS FIRST
+ORDER BY posted_at DESC, {sql.number("id")} DESC NULLS LAST,
+         {sql.POST_COLUMNS.replace(",", " NULLS FIRST,")} NULLS FIRST
 LIMIT 100"""
 
 

@@ -14,7 +14,9 @@ from tagtide.sources.stores import AppendTable, MergeTable
 from tagtide.sources.tables import Tables
 
 
-def ingest_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None, dump_dir: str | None = None) -> DataFrame:
+def ingest_posts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, dump_dir: str | None = None
+) -> DataFrame:
     """Load the collector's wide JSON lines into the nine-column post table, setting bad lines aside.
 
     The lines are read from the files in ``dump_dir``. Without one, the dump archived in the table
@@ -22,7 +24,7 @@ def ingest_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """
     folder = job_folder(spark, "ingest_posts", work_dir)
     if dump_dir is None:
-        dump_dir = (folder / "dump").path
+        dump_dir = job_folder(spark, "dump").path
         files.write_lines(Tables(spark, data_dir).read("scrape_lines"), F.col("raw_line"), dump_dir)
     posts, is_usable = folder / "posts", F.isnull("reason")
     with cached(parse_dump(spread(files.read_lines(spark, dump_dir, "raw_line")))) as lines:
@@ -37,7 +39,9 @@ def _replace_days(rows: DataFrame, day_col: str, folder: Folder) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
 
 
-def store_typed_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None, day: str | None = None) -> DataFrame:
+def store_typed_posts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, day: str | None = None
+) -> DataFrame:
     """Store the posts with typed columns, divided by day, setting aside rows without a usable time.
 
     A run replaces only the days that it has rows for. With ``day`` (``yyyy-MM-dd``) it redoes
@@ -121,7 +125,7 @@ WRITE_CSV_PIPE_SQL = WRITE_CSV_SQL
 
 
 def write_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Store the collected posts as JSON lines and load them again without loss."""
+    """Store the collected posts as JSON lines in a new folder, and load them again without loss."""
     export = job_folder(spark, "write_json", path)
     files.write_json(Tables(spark, data_dir).read("posts"), export.path)
     return files.read_json(spark, export.path, schemas.SIGHTING)
@@ -138,4 +142,5 @@ def write_text_lines(spark: SparkSession, data_dir: str, path: str | None = None
     return files.read_lines(spark, export.path)
 
 
-WRITE_TEXT_LINES_SQL = f"SELECT {sql.replace('tweet', f'[{sql.SPACE}]+', ' ')} AS line FROM posts WHERE tweet IS NOT NULL"
+WRITE_TEXT_LINES_SQL = f"""
+SELECT {sql.replace("tweet", f"[{sql.SPACE}]+", " ")} AS line FROM posts WHERE tweet IS NOT NULL"""

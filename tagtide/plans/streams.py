@@ -12,6 +12,7 @@ take a whole backlog at once; bound them if the files were written in order of a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.cleaning import collapse_whitespace
 from tagtide.functions.values import SECONDS_PER_DAY
 from tagtide.models.grouped_topics import GroupedTopics
 from tagtide.models.topics import N_TOPICS, SEED
@@ -19,6 +20,7 @@ from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.messages import decode_deliveries
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START
 from tagtide.plans.sentiment import store_sentiment_model
+from tagtide.sources.files import read_lines
 from tagtide.sources.folders import job_folder
 from tagtide.sources.tables import Tables
 from tagtide.sources.topics import FolderTopic
@@ -124,6 +126,19 @@ def stream_paced(
     return mover.archive.read_numbered().select("msg_id", "sent_at", "payload", F.col("batch").alias("batch_no"))
 
 
+def stream_text_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Hand each arriving post's text to line-based readers as one line of plain text."""
+    folder = job_folder(spark, "stream_text_lines", work_dir)
+    texts = Tables(spark, data_dir).stream("posts", files_per_batch).where(F.isnotnull("tweet"))
+    # Spark's file sink keeps its own log of finished batches, so nothing else is needed to resume.
+    writer = texts.select(collapse_whitespace(F.col("tweet"))).writeStream.format("text").trigger(availableNow=True)
+    lines = (folder / "lines").path
+    writer.start(lines, lineSep="\n", checkpointLocation=(folder / "checkpoint").path).awaitTermination()
+    return read_lines(spark, lines)
+
+
 def stream_clean_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

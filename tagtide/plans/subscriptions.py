@@ -39,7 +39,8 @@ def merge_registry(spark: SparkSession, data_dir: str, work_dir: str | None = No
     registry = MergeTable(job_folder(spark, "merge_registry", work_dir) / "registry", layout, one_per_keyword)
     known = tables.read_or_empty("keyword_registry").where(~is_blank(F.col("keyword")))
     registry.merge(known.selectExpr("keyword", "false AS is_new", "NULL AS first_requested_at"))
-    registry.merge(_first_requests(tables).selectExpr("keyword", "true AS is_new", "requested_at AS first_requested_at"))
+    requested = _first_requests(tables)
+    registry.merge(requested.selectExpr("keyword", "true AS is_new", "requested_at AS first_requested_at"))
     return registry.read()
 
 
@@ -57,7 +58,8 @@ def backfill_new_keywords(
     posts = in_scope(tables.spread("posts"), lang, since)
     ledger.append_new(new_keywords(spark, data_dir), ["keyword"])
     for batch in sorted(set(ledger.batches()) - set(topic.batches())):
-        history = Subscriptions(ledger.read_batch(batch)).match(posts).where(F.col("polled_at") <= F.col("requested_at"))
+        matches = Subscriptions(ledger.read_batch(batch)).match(posts)
+        history = matches.where(F.col("polled_at") <= F.col("requested_at"))
         topic.publish(messages.encode_deliveries(history, "requested_at"), batch)
     delivered = messages.decode_deliveries(topic.read())
     return delivered.select("keyword", F.col("delivered_at").alias("requested_at"), "id", "date", "tweet")

@@ -87,7 +87,8 @@ def topic_sentiment_daily(spark: SparkSession, data_dir: str, k: int = N_TOPICS)
     scored = PolarityScorer(tables.read("polarity_terms")).transform(in_scope(documents))
     mixed = model.transform(scored.select(day_of(F.col("posted_at")).alias("day"), "label", "words"), "words")
     # Filtering on the count, not on the topic, keeps Spark from running the model a second time.
-    counts = mixed.groupBy("day", F.col("main_topic").alias("topic"), "label").agg(F.count("main_topic").alias("n_rows"))
+    topic = F.col("main_topic")
+    counts = mixed.groupBy("day", topic.alias("topic"), "label").agg(F.count(topic).alias("n_rows"))
     day_share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("day"))
     return counts.where(F.col("n_rows") > 0).withColumn("day_share", day_share)
 

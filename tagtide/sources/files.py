@@ -1,5 +1,6 @@
 """CSV, JSON-lines, text and pandas exchange, set up so that awkward text survives."""
 
+import re
 import uuid
 
 import pandas as pd
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tagtide.functions.records import JSON_OPTIONS
 from tagtide.sources import schemas
+from tagtide.sources.folders import Folder
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash and trim edge spaces.
 _CSV_OPTIONS = {
@@ -16,13 +18,17 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Export with a header per file, in place of any earlier export.
 
     Null is written as an empty field and empty text as ``""``, so no text is a null marker.
+    A path that holds anything but an earlier export is refused, because Spark would delete it.
     """
+    if not all(map(_CSV_EXPORT_ENTRY.fullmatch, Folder(rows.sparkSession, path).names())):
+        raise FileExistsError(f"{path} holds something other than a CSV export")
     rows.write.options(sep=sep, **_CSV_OPTIONS).csv(path, mode="overwrite")
 
 
@@ -36,8 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: str = schemas.POST, sep: st
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Export one JSON object per line, in place of any earlier export."""
-    rows.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
+    """Export one JSON object per line to a new folder."""
+    rows.write.options(**JSON_OPTIONS).json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str = schemas.POST) -> DataFrame:
@@ -46,8 +52,8 @@ def read_json(spark: SparkSession, path: str, schema: str = schemas.POST) -> Dat
 
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
-    """Export one line per row, in place of any earlier export. ``line`` must hold no line feed."""
-    rows.select(line).write.mode("overwrite").text(path, lineSep="\n")
+    """Export one line per row to a new folder. ``line`` must hold no line feed."""
+    rows.select(line).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:

@@ -57,13 +57,16 @@ class Folder:
         with closing(file_system.open(path)) as file:
             return json.loads(file.readAllBytes())
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers ``n`` of the entries named ``<prefix>=<n>``, ascending."""
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder is missing."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{prefix}="))
+        return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers ``n`` of the entries named ``<prefix>=<n>``, ascending."""
+        return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{prefix}="))
 
     def write_once(self, name: str, write: Callable[[str], None]) -> bool:
         """Create the subfolder ``name`` whole or not at all; false if it was there already.
@@ -79,10 +82,11 @@ class Folder:
             raise OSError(f"could not rename {draft.path} to {name}")
         return True
 
-    def add_version(self, write: Callable[["Folder"], None]) -> None:
-        """Store a new version of something, such as a model, beside the earlier ones."""
-        version = max(self.numbered("version"), default=0) + 1
-        self.write_once(f"version={version}", lambda path: write(Folder(self.spark, path)))
+    def add_version(self, write: Callable[["Folder"], None]) -> "Folder":
+        """Store a new version of something, such as a model, beside the earlier ones, and return its folder."""
+        name = f"version={max(self.numbered('version'), default=0) + 1}"
+        self.write_once(name, lambda path: write(Folder(self.spark, path)))
+        return self / name
 
     def latest_version(self) -> "Folder":
         """The folder that :meth:`add_version` completed last."""
@@ -92,7 +96,7 @@ class Folder:
         return self / f"version={versions[-1]}"
 
 
-def job_folder(spark: SparkSession, job: str, work_dir: str | None) -> Folder:
+def job_folder(spark: SparkSession, job: str, work_dir: str | None = None) -> Folder:
     """Where a job stores things: ``work_dir``, or else a new folder in the cluster's shared one."""
     if work_dir is not None:
         return Folder(spark, str(work_dir))

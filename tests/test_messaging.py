@@ -129,7 +129,8 @@ def test_request_first_delivery(spark, sample, rows):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(partition, offset, NOON, b"x") for partition in (0, 1) for offset in (0, 1, 2**40)]
-    messages = from_kafka_records(frame(spark, records, "partition int, offset long, timestamp timestamp, value binary"))
+    layout = "partition int, offset long, timestamp timestamp, value binary"
+    messages = from_kafka_records(frame(spark, records, layout))
     assert messages.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
     assert len(set(rows_of(messages))) == len(records)
 

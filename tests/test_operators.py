@@ -60,9 +60,8 @@ def test_next_event_join(spark, either_join):
         return [(key, NOON + timedelta(seconds=chance.randrange(900))) for key in skewed_keys(n)]
 
     probes, events = timed(200), timed(150)
-    joined = next_event_join(
-        frame(spark, probes, "key int, asked timestamp"), frame(spark, events, "key int, seen timestamp"), "key", "asked", "seen"
-    )
+    tables = frame(spark, probes, "key int, asked timestamp"), frame(spark, events, "key int, seen timestamp")
+    joined = next_event_join(*tables, "key", "asked", "seen")
     expected = [
         (key, asked, min((seen for other, seen in events if other == key and seen >= asked), default=None))
         for key, asked in probes
@@ -92,7 +91,8 @@ def test_top_per_group(spark, k, n_partitions):
 
 def test_a_running_sum_is_carried_across_blocks(spark):
     rows = [(key, n - 100, n) for n, key in enumerate(skewed_keys(200))]
-    summed = with_preceding(frame(spark, rows, "key int, at long, n long"), "total", F.sum, "n", ["key"], F.col("at"), 16)
+    table = frame(spark, rows, "key int, at long, n long")
+    summed = with_preceding(table, "total", F.sum, "n", ["key"], F.col("at"), block_width=16)
     earlier = [[n for other, before, n in rows if other == key and before < at] for key, at, _ in rows]
     assert_same_rows(summed, [(*row, sum(values) if values else None) for row, values in zip(rows, earlier)])
 

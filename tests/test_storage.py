@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tagtide.plans import search, storage, subscriptions
+from tagtide.plans import annotation, search, storage, subscriptions
 from tagtide.sources.files import posts_from_pandas
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable, MergeTable
@@ -23,7 +23,10 @@ COUNTS = "key int, n bigint"
 
 
 def totals(spark, path: str) -> MergeTable:
-    return MergeTable(Folder(spark, path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), F.col("key"))
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return MergeTable(Folder(spark, path), COUNTS, summed, part_by=F.col("key"))
 
 
 def test_a_batch_is_appended_once(spark, work_dir):
@@ -117,10 +120,32 @@ def test_an_export_replaces_the_earlier_one_and_is_ordinary_csv(spark, sample, t
     assert pd.read_csv(file, sep="|", dtype=str).to_dict("records") == [{name: row[name] for name in POST_COLUMNS}]
 
 
+def test_an_export_refuses_to_replace_other_files(spark, sample, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            storage.write_csv(spark, sample, str(path))
+    assert notes.read_text() == "keep"
+
+
+def test_a_stored_tag_lexicon_serves_later_annotation(spark, tmp_path, work_dir):
+    annotation.learn_tag_lexicon(spark, write_tables(tmp_path / "corpus", tagged_words=[(1, 1, "Run", "VB")]), work_dir)
+    posts = write_tables(tmp_path / "posts", posts=[post("run home")])
+    assert annotation.annotate_text(spark, posts, lexicon_dir=work_dir).first().finished_pos == ["VB", "NN"]
+
+
+def test_the_same_batch_moves_no_cursor_again(spark, tmp_path, work_dir):
+    folder = write_tables(tmp_path / "data", posts=[post("#a", 5)], keyword_cursors=[("#a", NOON)])
+    moved = NOON + timedelta(seconds=6)
+    assert_same_rows(subscriptions.advance_cursors(spark, folder, work_dir), [("#a", NOON, moved, 1)])
+    assert_same_rows(subscriptions.advance_cursors(spark, folder, work_dir), [("#a", moved, moved, 0)])
+
+
 def test_search_results_are_stored_as_json_lines(spark, tmp_path, work_dir):
     posts = [post("vai #TAG!", 1, id="9"), post("#tag", 1, id="10"), post("#tag", 0), post("#tags tag", 2)]
     found = search.search_posts(spark, write_tables(tmp_path / "data", posts=posts), work_dir, keyword="#Tag", limit=2)
-    (file,) = Path(work_dir).glob("results/*.json")
+    (file,) = Path(work_dir).glob("results/version=1/*.json")
     assert [json.loads(line)["id"] for line in file.read_text().splitlines()] == ["10", "9"]
     assert [row.id for row in found.collect()] == ["10", "9"]
 

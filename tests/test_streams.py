@@ -3,20 +3,24 @@
 import math
 import time
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 import regex
 
+from tagtide.operators.messages import encode_requests
 from tagtide.plans import streams
 from tagtide.plans.cleaning import CLEAN_TEXT_SQL
+from tagtide.plans.storage import WRITE_TEXT_LINES_SQL
 from tagtide.sources.folders import Folder
+from tagtide.sources.tables import Tables
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.consumers import PostReader
+from tagtide.streaming.feeds import KeywordFeed
 from tests import brute_force
 from tests.arrivals import Arrivals
 from tests.brute_force import PUBLISHED_COLUMNS, START, matches, number, pick, time_of
-from tests.odd_rows import NOON, enveloped, post, request
+from tests.odd_rows import NOON, post, request
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 DAY = timedelta(days=1)
@@ -28,10 +32,9 @@ def arrivals(spark, rows, tmp_path) -> Arrivals:
 
 
 def whole_feed(tables: dict) -> list[tuple]:
-    delivered = [row for keyword in brute_force.registered(tables) for row in brute_force.follow(keyword, tables["posts"])]
-    for keyword, requested_at in brute_force.new_keywords(tables).items():
-        delivered += brute_force.follow(keyword, tables["posts"], started=requested_at)
-    return delivered
+    starts = dict.fromkeys(brute_force.registered(tables), datetime.min) | brute_force.new_keywords(tables)
+    feeds = (brute_force.follow(keyword, tables["posts"], started=started) for keyword, started in starts.items())
+    return [row for feed in feeds for row in feed]
 
 
 def test_keyword_feed_over_a_whole_backlog(spark, sample, rows):
@@ -101,17 +104,23 @@ def test_consume_posts(arrivals, rows, capsys):
     assert_same_rows(arrivals.resume(streams.consume_posts, reader="another"), expected)
 
 
-def test_a_started_job_follows_a_topic(spark, work_dir):
-    folder = Folder(spark, work_dir)
-    topic, reader = FolderTopic(folder / "topic"), PostReader(folder / "reader", show_rows=0)
-    query = reader.start(topic.stream())
+def test_a_live_feed_answers_a_request_and_a_client_reads_it(spark, tmp_path):
+    arrivals = Arrivals(spark, {}, tmp_path)
+    arrivals.expect("posts")
+    arrivals.add("posts", [post("#a earlier", 1), post("#b other", 2)])
+    folder = Folder(spark, arrivals.work_dir)
+    requests, found = FolderTopic(folder / "requests"), FolderTopic(folder / "found")
+    feed, client = KeywordFeed(folder / "feed", found), PostReader(folder / "client", show_rows=0)
+    posts = Tables(spark, arrivals.data_dir).stream("posts")
+    queries = [feed.start(feed.events(requests.stream(), posts)), client.start(found.stream())]
     try:
-        for n in (1, 2):
-            topic.publish(frame(spark, [(enveloped("line", repr({"id": n})),)], "payload binary"))
+        requests.publish(encode_requests(frame(spark, [("#a",)], "keyword string")))
+        for query in queries:
             query.processAllAvailable()
     finally:
-        query.stop()
-    assert [row.id for row in reader.posts.read().orderBy("msg_id").collect()] == ["1", "2"]
+        for query in queries:
+            query.stop()
+    assert_same_rows(client.posts.read().select(*PUBLISHED_COLUMNS), [pick(post("#a earlier", 1), *PUBLISHED_COLUMNS)])
 
 
 def test_paced_batches_are_bounded_and_paused(arrivals, rows):
@@ -129,6 +138,14 @@ def test_the_default_pace_is_a_third_of_the_backlog(spark, sample, rows):
     assert max(sizes.values()) <= math.ceil(sizes.total() / 3)
 
 
+def test_stream_text_lines(arrivals, rows, sample):
+    arrivals.expect("posts")
+    for posts in (rows["posts"][:300], rows["posts"][300:]):
+        arrivals.add("posts", posts)
+        lines = arrivals.resume(streams.stream_text_lines)
+    assert_same_rows(lines, run_sql(sample, WRITE_TEXT_LINES_SQL))
+
+
 def test_stream_clean_messages(arrivals, rows, tmp_path):
     published = {str(row["msg_id"]): row for row in brute_force.published_posts(rows) if row["tweet"] is not None}
     texts = write_tables(tmp_path / "texts", posts=[post(row["tweet"], id=key) for key, row in published.items()])
