@@ -18,20 +18,40 @@ from tagtide.kernels.topics import refine_shard
 from tagtide.models.topics import ITERATIONS, N_TOPICS, SEED, TOP_WORDS
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import top_per_group
-from tagtide.operators.staging import cached, materialize, measure
 from tagtide.session import shuffle_partitions
+from tagtide.staging import cached, materialize, measure
 
 _SHARD = ("corpus", "shard")
 
 
+class Corpora:
+    """The rows of ``corpus, words`` whose corpus has at least ``min_docs`` of them, dealt into shards.
+
+    ``sizes`` has each such ``corpus`` with its ``n_docs`` and ``n_shards``.
+    """
+
+    def __init__(self, documents: DataFrame, min_docs: int = 1, words_per_shard: int = 1_000_000):
+        # The serial numbers are stored, so a document keeps its shard when a lost task runs again.
+        stored = materialize(documents.select("corpus", "words", F.monotonically_increasing_id().alias("serial")))
+        n_words, is_split = F.array_size("words"), F.col("n_shards") > 1
+        sizes = stored.groupBy("corpus").agg(
+            F.count("*").alias("n_docs"), F.ceil(F.sum(n_words) / words_per_shard).alias("n_shards")
+        )
+        self.sizes = measure(sizes.where(F.col("n_docs") >= min_docs), n_split=F.count_if(is_split))
+        self.n_split = self.sizes.totals["n_split"]
+
+        sized = lookup_join(stored.where(n_words > 0), self.sizes, ["corpus"])
+        columns = ("corpus", F.pmod(F.xxhash64("serial"), F.col("n_shards")).alias("shard"), "words")
+        self.whole, self.split = sized.where(~is_split).select(*columns), sized.where(is_split).select(*columns)
+
+
 @dataclass(frozen=True)
 class GroupedTopics:
-    """Latent Dirichlet allocation, fitted separately to each ``corpus`` of a table of ``words``."""
+    """Latent Dirichlet allocation, fitted separately to each corpus."""
 
     k: int = N_TOPICS
     iterations: int = ITERATIONS
     seed: int = SEED
-    words_per_shard: int = 1_000_000
 
     @property
     def _topics(self) -> list[str]:
@@ -41,27 +61,17 @@ class GroupedTopics:
     def _smoothing(self) -> float:
         return 1 / self.k
 
-    def fit(self, documents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The models of the documents. ``earlier`` models are continued, and their counts included.
-
-        The documents are read several times, so they should be materialized.
-        """
-        documents = documents.select("corpus", "words").where(F.array_size("words") > 0)
-        n_shards = F.ceil(F.sum(F.size("words")) / self.words_per_shard)
-        is_split = F.col("n_shards") > 1
-        sizes = measure(documents.groupBy("corpus").agg(n_shards.alias("n_shards")), n_split=F.count_if(is_split))
-        sharded = lookup_join(documents.withColumn("serial", F.monotonically_increasing_id()), sizes, ["corpus"])
-        sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("serial"), F.col("n_shards")))
-
+    def fit(self, corpora: Corpora, earlier: DataFrame | None = None) -> DataFrame:
+        """The models of the corpora. ``earlier`` models are continued, and their counts included."""
         parts = []
         if earlier is not None:
             by_topic = (F.col("counts")[index].alias(topic) for index, topic in enumerate(self._topics))
             earlier = earlier.select("corpus", "term", *by_topic)
             parts.append(earlier)
-        if sizes.totals["n_split"]:
-            parts.append(self._fit_split(sharded.where(is_split).select(*_SHARD, "words"), earlier))
-        if sizes.totals["n_split"] < sizes.n_rows or not parts:
-            parts.append(self._fit_whole(sharded.where(~is_split).select(*_SHARD, "words"), earlier))
+        if corpora.n_split:
+            parts.append(self._fit_split(corpora.split, earlier))
+        if corpora.n_split < corpora.sizes.n_rows or not parts:
+            parts.append(self._fit_whole(corpora.whole, earlier))
         counts = reduce(DataFrame.unionByName, (part.drop("shard") for part in parts)).where(F.isnotnull("term"))
         return counts.groupBy("corpus", "term").agg(F.array(*map(F.sum, self._topics)).alias("counts"))
 

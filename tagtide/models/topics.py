@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.arrays import position_of_max
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
 from tagtide.operators.joins import lookup_join
-from tagtide.operators.staging import materialize_with
 from tagtide.sources.folders import Folder
+from tagtide.staging import materialize_with
 
 N_TOPICS = 3
 ITERATIONS = 10

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import lookup_join
-from tagtide.operators.staging import materialize, measure
+from tagtide.staging import materialize, measure
 
 
 class Baskets:

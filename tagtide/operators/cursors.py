@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR, add_seconds, moment
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import with_preceding
-from tagtide.operators.staging import Measured
+from tagtide.staging import Measured
 
 # `since` is the cursor. The rest of `last_poll` may be yet to come, and must then be judged by
 # the cursor as it stood before that poll.

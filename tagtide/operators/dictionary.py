@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from tagtide.functions.arrays import constant_array, let
 from tagtide.operators.joins import salted_join
-from tagtide.operators.staging import materialize, size_in_bytes, with_column_once
 from tagtide.session import broadcast_limit
+from tagtide.staging import materialize, size_in_bytes, with_column_once
 
 INLINE_BYTES = 2 * 1024 * 1024
 _INLINE_ENTRIES = 50_000

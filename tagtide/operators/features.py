@@ -15,8 +15,8 @@ from tagtide.functions.values import in_millionths
 from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import number_rows
-from tagtide.operators.staging import materialize_with, measure
 from tagtide.sources.folders import Folder
+from tagtide.staging import materialize_with, measure
 
 VOCABULARY_SIZE = 262_144
 
@@ -24,22 +24,28 @@ VOCABULARY_SIZE = 262_144
 def term_statistics(documents: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Per ``term``: ``tf``, its occurrences, and ``df``, the documents that hold it.
 
-    In a sorted document a term's first occurrence differs from its neighbour, so both counts
-    come from one aggregation that needs no document key.
+    Every document also holds the null term once, whose row thus counts the documents. In a sorted
+    document a term's first occurrence differs from its neighbour, so all counts come from one
+    aggregation that needs no document key.
     """
-    ordered = documents.select(F.sort_array(terms_col).alias("ordered"))
-    is_first = ~F.col("term").eqNullSafe(F.get("ordered", F.col("position") - 1))
+    ordered = documents.select(F.sort_array(F.array_append(terms_col, F.lit(None).cast("string"))).alias("ordered"))
+    position = F.col("position")
+    is_first = (position == 0) | ~F.col("term").eqNullSafe(F.get("ordered", position - 1))
     return (
         ordered.select("ordered", F.posexplode_outer("ordered").alias("position", "term"))
-        .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.count("*").alias("tf"), F.count_if(is_first).alias("df"))
+        .agg(F.count(position).alias("tf"), F.count_if(is_first).alias("df"))
     )
 
 
-def inverse_document_frequency(df: Column, n_documents: int) -> Column:
-    """The smoothed ``ln((N + 1) / (df + 1))``, as in MLlib."""
-    return F.log(F.lit(n_documents + 1) / (df + 1))
+def document_count() -> Column:
+    """The aggregate over :func:`term_statistics` that gives the number of documents."""
+    return F.zeroifnull(F.max(F.when(F.isnull("term"), F.col("df"))))
+
+
+def with_idf(statistics: DataFrame, n_documents: int) -> DataFrame:
+    """The real terms of :func:`term_statistics` with ``idf``, the smoothed ``ln((N + 1) / (df + 1))`` of MLlib."""
+    return statistics.where(F.isnotnull("term")).withColumn("idf", F.log(F.lit(n_documents + 1) / (F.col("df") + 1)))
 
 
 def _lowest_admitted_count(statistics: DataFrame, size: int) -> int:
@@ -75,14 +81,15 @@ class Vocabulary:
         cls, documents: DataFrame, terms_col: str = "terms", size: int = VOCABULARY_SIZE, min_df: int = 1
     ) -> "Vocabulary":
         """Rank the terms found in at least ``min_df`` documents, and keep the first ``size``."""
-        statistics = term_statistics(documents, terms_col).where(F.col("df") >= min_df)
-        contenders, found = materialize_with(statistics, n_terms=F.count("*"))
-        if found["n_terms"] > size:
+        statistics, totals = materialize_with(
+            term_statistics(documents, terms_col), n_terms=F.count("term"), n_documents=document_count()
+        )
+        contenders = statistics.where(F.isnotnull("term") & (F.col("df") >= min_df))
+        if totals["n_terms"] > size:
             contenders = contenders.where(F.col("tf") >= _lowest_admitted_count(contenders, size))
-        ranked = number_rows(contenders, [F.desc("tf"), "term"], "term_index", start=0)
-        idf = inverse_document_frequency(F.col("df"), documents.count())
         index = F.col("term_index")
-        return cls(ranked.where(index < size).withColumns({"term_index": index.cast("int"), "idf": idf}))
+        admitted = number_rows(contenders, [F.desc("tf"), "term"], "term_index", start=0).where(index < size)
+        return cls(with_idf(admitted.withColumn("term_index", index.cast("int")), totals["n_documents"]))
 
     @classmethod
     def load(cls, folder: Folder) -> "Vocabulary":

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import lookup_join, repeated_join
-from tagtide.operators.staging import materialize, materialize_with, measure
+from tagtide.staging import materialize, materialize_with, measure
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

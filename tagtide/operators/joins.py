@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.values import MICROS_PER_SECOND
 from tagtide.operators.ordering import with_preceding
-from tagtide.operators.staging import Measured, cached, materialize, measure
 from tagtide.session import shuffle_partitions
+from tagtide.staging import Measured, cached, materialize, measure
 
 HOT_KEY_SHARE = 0.002
 _TIMELINE_BLOCK_MICROS = 60 * MICROS_PER_SECOND

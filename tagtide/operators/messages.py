@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.cleaning import is_blank
 from tagtide.functions.records import plain_envelope, plain_members, unwrap, wrap
 from tagtide.kernels.records import read_message
-from tagtide.operators.staging import with_column_once
 from tagtide.sources.schemas import DELIVERY, PUBLISHED_COLUMNS
+from tagtide.staging import with_column_once
 
 # The member names on the wire: of the two envelopes, and of the keyword within a request.
 REQUEST_MEMBER = "content"

@@ -1,4 +1,4 @@
-"""Ranks, row numbers and running aggregates that never put a whole table or group in one task."""
+"""Sorts, ranks, row numbers and running aggregates that never put a whole table or group in one task."""
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import constant_array
 from tagtide.functions.values import floor_div
-from tagtide.operators.staging import materialize
 from tagtide.session import shuffle_partitions
+from tagtide.staging import materialize
 
 Order = Sequence[Column | str]
 
@@ -37,6 +37,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return first_k(rows.drop("_lane"), *keys)
 
 
+def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """``orderBy``, with ties parted by the partition they come from so that they can span several tasks."""
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 def number_rows(
     rows: DataFrame, order: Order, name: str = "row_idx", start: int = 1, keep: Sequence[str] | None = None
 ) -> DataFrame:

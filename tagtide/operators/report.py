@@ -11,7 +11,8 @@ from tagtide.functions.cleaning import clean_text
 from tagtide.functions.values import whole_number
 from tagtide.functions.words import tokens
 from tagtide.operators.annotation import Annotator, PolarityScorer
-from tagtide.operators.staging import materialize_with, spread
+from tagtide.operators.ordering import sort_rows
+from tagtide.staging import materialize, materialize_with, spread
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ class SentimentReport:
         report, totals = materialize_with(self.rows(spread(posts), text_col, clean), n_rows=F.count("*"))
         if totals["n_rows"] != audit.n_rows:
             raise RuntimeError(f"the report has {totals['n_rows']} rows for {audit.n_rows} posts")
-        ordered = report.orderBy(F.asc_nulls_first("id"))
+        ordered = sort_rows(report, [F.asc_nulls_first("id")])
         if show_rows:
             ordered.show(show_rows)
         return ordered
@@ -64,7 +65,8 @@ class SentimentReport:
             "input": posts,
             "id_index": with_text.select("id"),
             "clean_text": with_text.select(text_col),
-            "output": self.rows(posts, text_col),
+            # Counting an unstored report would let Spark skip all its work.
+            "output": materialize(self.rows(spread(posts), text_col)),
         }
         counts = (rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows")) for stage, rows in stages.items())
         return reduce(DataFrame.union, counts)

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.values import format_time, moment, parse_time, whole_number
 from tagtide.functions.words import holds_all, matches_keyword, search_terms
-from tagtide.operators.joins import salted_join
-from tagtide.operators.staging import measure
+from tagtide.operators.joins import lookup_join, salted_join
+from tagtide.staging import measure
 
 # What the feed follows unless told otherwise: the language and the earliest posting time.
 FEED_LANGUAGE = "pt"
 FEED_START = "2021-06-26 00:00:00"
 
-_MOST_SHARED_TERMS = 100_000
-
 
 def in_scope(
     posts: DataFrame, lang: str | None = None, since: str | None = None, until: str | None = None
@@ -56,14 +54,13 @@ class Subscriptions:
     def __init__(self, keywords: DataFrame):
         self._columns = keywords.columns
         terms = keywords.withColumn("_anchor", F.explode(search_terms(F.col("keyword"))))
-        terms = terms.withColumn("_hash", F.xxhash64("_anchor"))
-        # Any term is a correct anchor, so it is enough to know the most shared ones.
-        shared = terms.groupBy("_hash").agg(F.count("*").alias("_uses")).orderBy(F.desc("_uses"))
+        shared = terms.groupBy("_anchor").agg(F.count("*").alias("_uses")).where(F.col("_uses") > 1)
+        # Among equally shared terms, hashtags, handles and long words are the least likely in a post.
         rarity = F.struct(
             F.coalesce("_uses", F.lit(1)), ~F.col("_anchor").rlike("^[#@]"), -F.length("_anchor"), "_anchor"
         )
         self._index = measure(
-            terms.join(F.broadcast(shared.limit(_MOST_SHARED_TERMS)), "_hash", "left")
+            lookup_join(terms, shared, ["_anchor"], "left")
             .groupBy(*self._columns)
             .agg(F.min(rarity)["_anchor"].alias("_anchor"))
             .withColumn("_wanted", search_terms(F.col("keyword")))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.records import plain_members
 from tagtide.functions.values import whole_number
 from tagtide.kernels.records import read_line
-from tagtide.operators.staging import with_column_once
 from tagtide.sources.schemas import OPTIONAL_POST_COLUMNS, POST_COLUMNS
+from tagtide.staging import with_column_once
 
 # The fields that decide, in this order, which sighting of a post is the latest.
 RECENCY = ("polled_at", "nlikes", "nretweets", "tweet", "username")

@@ -12,10 +12,10 @@ from tagtide.operators.annotation import DEFAULT_TAG, Annotator, Lemmatizer, Lex
 from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.features import term_statistics
 from tagtide.operators.joins import lookup_join
-from tagtide.operators.staging import materialize, materialize_with
 from tagtide.plans import sql
 from tagtide.sources.folders import Folder, job_folder
 from tagtide.sources.tables import Tables
+from tagtide.staging import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -181,7 +181,7 @@ def noun_phrases(spark: SparkSession, data_dir: str, min_docs: int = 2, lexicon_
     """Use part-of-speech tags to keep the 2- and 3-grams that name things, and count them."""
     phrases = words.noun_phrases(F.col("lemmas"), F.col("tags"))
     counts = term_statistics(tag_pos(spark, data_dir, lexicon_dir).select(phrases.alias("terms")))
-    return counts.where(F.col("df") >= min_docs).toDF("phrase", "n_uses", "n_docs")
+    return counts.where(F.isnotnull("term") & (F.col("df") >= min_docs)).toDF("phrase", "n_uses", "n_docs")
 
 
 NOUN_PHRASES_SQL = f"""

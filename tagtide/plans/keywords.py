@@ -7,14 +7,14 @@ from tagtide.functions.labels import label_counts
 from tagtide.functions.values import SECONDS_PER_HOUR, day_of, floor_div, in_millionths
 from tagtide.functions.words import hashtags, search_terms
 from tagtide.operators.annotation import Annotator, PolarityScorer
-from tagtide.operators.features import inverse_document_frequency, term_statistics
+from tagtide.operators.features import document_count, term_statistics, with_idf
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import top_per_group
 from tagtide.operators.search import Subscriptions, in_scope
 from tagtide.operators.sightings import RECENCY, latest_per_id, with_numbers
-from tagtide.operators.staging import materialize
 from tagtide.plans import sql
 from tagtide.sources.tables import Tables
+from tagtide.staging import materialize, materialize_with
 
 
 def _matches(tables: Tables, posts: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def keyword_top_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFr
     """Find the content words that best characterise the posts of each followed keyword, by TF-IDF."""
     tables = Tables(spark, data_dir)
     documents = Annotator.from_tables(tables, stop_lang=None).with_content_words(tables.documents())
-    idf = inverse_document_frequency(F.col("df"), documents.count())
-    rarity = term_statistics(documents, "words").select("term", idf.alias("idf"))
+    statistics, totals = materialize_with(term_statistics(documents, "words"), n_documents=document_count())
+    rarity = with_idf(statistics, totals["n_documents"]).select("term", "idf")
     uses = _matches(tables, documents).select("keyword", F.explode_outer("words").alias("term"))
     counts = uses.groupBy("keyword", "term").agg(F.count("*").alias("tf"))
     weighted = lookup_join(counts, rarity, ["term"]).withColumn("weight", F.col("tf") * F.col("idf"))

@@ -8,12 +8,12 @@ from tagtide.operators import messages
 from tagtide.operators.joins import next_event_join
 from tagtide.operators.search import Subscriptions
 from tagtide.operators.sightings import with_numbers
-from tagtide.operators.staging import materialize
 from tagtide.sources import schemas
 from tagtide.sources.folders import job_folder
 from tagtide.sources.stores import AppendTable
 from tagtide.sources.tables import Tables
 from tagtide.sources.topics import FolderTopic
+from tagtide.staging import materialize
 
 
 def publish_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

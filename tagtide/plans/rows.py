@@ -40,7 +40,7 @@ CAST_ID_SQL = f"SELECT * REPLACE ({sql.number('id')} AS id) FROM ({PROJECT_POSTS
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the posts by numeric id, nulls first; the other columns break ties."""
-    return cast_id(spark, data_dir).orderBy(*POST_COLUMNS)
+    return ordering.sort_rows(cast_id(spark, data_dir), POST_COLUMNS)
 
 
 SORT_BY_ID_SQL = f"SELECT * FROM ({CAST_ID_SQL}) ORDER BY ALL NULLS FIRST"

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tagtide.functions.cleaning import collapse_whitespace
 from tagtide.functions.values import day_of, parse_time, whole_number
 from tagtide.operators.sightings import RECENCY, id_range, latest_per_id, parse_dump, with_numbers
-from tagtide.operators.staging import cached, spread
 from tagtide.plans import sql
 from tagtide.sources import files, schemas
 from tagtide.sources.folders import Folder, job_folder
 from tagtide.sources.stores import AppendTable, MergeTable
 from tagtide.sources.tables import Tables
+from tagtide.staging import cached, spread
 
 
 def ingest_posts(

@@ -162,7 +162,7 @@ def stream_score_sentiment(
 ) -> DataFrame:
     """Label posts live from the post topic with a stored sentiment model, trained on the first run only."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_score_sentiment", work_dir)
-    if not (folder / "model").numbered("version"):
+    if not (folder / "model").versions():
         store_sentiment_model(tables, folder / "model")
     job = consumers.SentimentLabeller(folder, folder / "model")
     job.drain(tables.stream("post_messages", files_per_batch))

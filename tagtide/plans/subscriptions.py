@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tagtide.functions.cleaning import is_blank
 from tagtide.operators import cursors, messages
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START, Subscriptions, in_scope
-from tagtide.operators.staging import materialize
 from tagtide.plans import sql
 from tagtide.plans.search import RESULTS_PER_SEARCH
 from tagtide.sources import schemas
@@ -14,6 +13,7 @@ from tagtide.sources.folders import job_folder
 from tagtide.sources.stores import AppendTable, MergeTable
 from tagtide.sources.tables import Tables
 from tagtide.sources.topics import FolderTopic
+from tagtide.staging import materialize
 
 
 def _first_requests(tables: Tables) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.values import day_of
-from tagtide.models.grouped_topics import GroupedTopics
+from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.models.topics import ITERATIONS, N_TOPICS, SEED, TOP_WORDS, Corpus, TopicModel
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.features import Vocabulary
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.search import Subscriptions, in_scope
-from tagtide.operators.staging import materialize, measure
-from tagtide.sources.folders import Folder, job_folder
+from tagtide.sources.folders import job_folder
 from tagtide.sources.tables import Tables
+from tagtide.staging import materialize
 
 COUNT_ITERATIONS = 20
 
@@ -50,12 +50,8 @@ def _with_content_words(tables: Tables) -> DataFrame:
     return Annotator.from_tables(tables, stop_lang=None).with_content_words(tables.spread("posts"))
 
 
-def _stored_model(
-    posts: DataFrame, folder: Folder, k: int = N_TOPICS, iterations: int = COUNT_ITERATIONS, seed: int = SEED
-) -> TopicModel:
-    """Fit topics to the counts of the posts' content words, store the model and load it again."""
-    TopicModel.fit(posts.where(F.isnotnull("tweet")), "words", k, iterations, seed).save(folder / "model")
-    return TopicModel.load(folder / "model")
+def _fit_on_counts(posts: DataFrame, k: int, iterations: int = COUNT_ITERATIONS, seed: int = SEED) -> TopicModel:
+    return TopicModel.fit(posts.where(F.isnotnull("tweet")), "words", k, iterations, seed)
 
 
 def fit_topics_on_counts(
@@ -67,23 +63,29 @@ def fit_topics_on_counts(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit readable topics on counts of content words, list their top words and keep the model."""
-    folder = job_folder(spark, "fit_topics_on_counts", work_dir)
-    model = _stored_model(_with_content_words(Tables(spark, data_dir)), folder, k, iterations, seed)
+    model = _fit_on_counts(_with_content_words(Tables(spark, data_dir)), k, iterations, seed)
+    model.save(job_folder(spark, "fit_topics_on_counts", work_dir) / "model")
     return model.top_terms().drop("term_index")
 
 
 def post_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = N_TOPICS) -> DataFrame:
-    """Give every post its mixture of topics and its main topic, from a stored model."""
+    """Give every post its mixture of topics and its main topic, from a stored model.
+
+    The model is the one that an earlier run or :func:`fit_topics_on_counts` left in ``work_dir``.
+    If there is none, one of ``k`` topics is fitted and stored first.
+    """
     posts = _with_content_words(Tables(spark, data_dir))
-    model = _stored_model(posts, job_folder(spark, "post_topics", work_dir), k)
-    return model.transform(posts.select("id", "tweet", "words"), "words").drop("words")
+    stored = job_folder(spark, "post_topics", work_dir) / "model"
+    if not stored.versions():
+        _fit_on_counts(posts, k).save(stored)
+    return TopicModel.load(stored).transform(posts.select("id", "tweet", "words"), "words").drop("words")
 
 
 def topic_sentiment_daily(spark: SparkSession, data_dir: str, k: int = N_TOPICS) -> DataFrame:
     """Show how much each topic is discussed each day and how those posts feel."""
     tables = Tables(spark, data_dir)
-    documents = _with_content_words(tables).where(F.isnotnull("tweet"))
-    model = TopicModel.fit(documents, "words", k, COUNT_ITERATIONS)
+    documents = _with_content_words(tables)
+    model = _fit_on_counts(documents, k)
     scored = PolarityScorer(tables.read("polarity_terms")).transform(in_scope(documents))
     mixed = model.transform(scored.select(day_of(F.col("posted_at")).alias("day"), "label", "words"), "words")
     # Filtering on the count, not on the topic, keeps Spark from running the model a second time.
@@ -104,11 +106,10 @@ def topics_per_keyword(
     """Fit a separate topic model for every busy keyword, to show what is discussed under each."""
     tables = Tables(spark, data_dir)
     matches = Subscriptions(tables.read("keyword_registry")).match(_with_content_words(tables))
-    documents = materialize(matches.select(F.col("keyword").alias("corpus"), "words"))
-    busy = measure(documents.groupBy("corpus").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs))
+    busy = Corpora(matches.withColumnRenamed("keyword", "corpus"), min_docs)
     topics = GroupedTopics(k, iterations, seed)
-    listed = topics.top_words(topics.fit(lookup_join(documents, busy, ["corpus"], "left_semi")))
-    return lookup_join(listed.where(F.col("n_terms") >= TOP_WORDS), busy, ["corpus"]).select(
+    listed = topics.top_words(topics.fit(busy)).where(F.col("n_terms") >= TOP_WORDS)
+    return lookup_join(listed, busy.sizes, ["corpus"]).select(
         F.col("corpus").alias("keyword"), "topic", "place", "n_docs", "term", "weight"
     )
 

@@ -82,15 +82,19 @@ class Folder:
             raise OSError(f"could not rename {draft.path} to {name}")
         return True
 
+    def versions(self) -> list[int]:
+        """The numbers of the versions stored by :meth:`add_version`, ascending."""
+        return self.numbered("version")
+
     def add_version(self, write: Callable[["Folder"], None]) -> "Folder":
         """Store a new version of something, such as a model, beside the earlier ones, and return its folder."""
-        name = f"version={max(self.numbered('version'), default=0) + 1}"
+        name = f"version={max(self.versions(), default=0) + 1}"
         self.write_once(name, lambda path: write(Folder(self.spark, path)))
         return self / name
 
     def latest_version(self) -> "Folder":
         """The folder that :meth:`add_version` completed last."""
-        versions = self.numbered("version")
+        versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing is stored in {self.path}")
         return self / f"version={versions[-1]}"

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.operators.staging import materialize_with
 from tagtide.sources.folders import Folder
+from tagtide.staging import materialize_with
 
 MAX_PARTS = 256
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.staging import spread
 from tagtide.sources import schemas
 from tagtide.sources.folders import Folder
+from tagtide.staging import spread
 
 
 @dataclass(frozen=True)

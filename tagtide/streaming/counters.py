@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tagtide.functions.values import SECONDS_PER_DAY, SECONDS_PER_HOUR, day_of, floor_time, moment, time_slice
 from tagtide.functions.words import hashtags
 from tagtide.operators.annotation import Annotator, PolarityScorer
-from tagtide.operators.features import inverse_document_frequency, term_statistics
+from tagtide.operators.features import document_count, term_statistics, with_idf
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START, Subscriptions, in_scope
-from tagtide.operators.staging import spread
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable, MergeTable
+from tagtide.staging import spread
 from tagtide.streaming.consumers import PostConsumer
 from tagtide.streaming.feeds import arrived_in_time
 from tagtide.streaming.job import StreamJob
@@ -96,20 +96,17 @@ class TermTotals(StreamJob):
         super().__init__(folder)
         self._annotator = annotator
         self._terms = MergeTable(folder / "terms", "term string, tf bigint, df bigint", _summed_by("term"))
-        self._documents = AppendTable(folder / "documents", "n_documents bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("tweet").where(F.col("tweet").isNotNull())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._documents.append(rows.agg(F.count("*").alias("n_documents")), batch)
         self._terms.merge(term_statistics(self._annotator.with_content_words(spread(rows)), "words"), batch)
 
     def statistics(self) -> DataFrame:
         """``term, tf, df, idf`` as of the last merged batch. Every batch changes every ``idf``, so it is not stored."""
-        counted = self._documents.read(before=self._terms.next_batch())
-        n_documents = counted.agg(F.sum("n_documents")).first()[0] or 0
-        return self._terms.read().withColumn("idf", inverse_document_frequency(F.col("df"), n_documents))
+        totals = self._terms.read()
+        return with_idf(totals, totals.agg(document_count()).first()[0])
 
 
 class KeywordSentiment(PostConsumer):

@@ -7,11 +7,11 @@ from tagtide.functions.values import SECONDS_PER_DAY, add_seconds
 from tagtide.operators import cursors, messages
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START, Subscriptions, in_scope
 from tagtide.operators.sightings import id_range, with_numbers
-from tagtide.operators.staging import cached, measure, spread
 from tagtide.sources import schemas
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable, MergeTable
 from tagtide.sources.topics import Topic
+from tagtide.staging import cached, measure, spread
 from tagtide.streaming.job import SEED_BATCH, StreamJob
 
 

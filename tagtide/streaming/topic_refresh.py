@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.models.grouped_topics import GroupedTopics
+from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.models.topics import TOP_WORDS
 from tagtide.operators.annotation import Annotator
-from tagtide.operators.staging import materialize, spread
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import MergeTable
+from tagtide.staging import spread
 from tagtide.streaming.job import StreamJob
 
 
@@ -39,8 +39,8 @@ class TopicRefresh(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         stored = self._as_one_corpus(self.model.read(before=batch))
         faded = stored.withColumn("counts", F.transform("counts", lambda count: count * self._retention))
-        documents = self._as_one_corpus(materialize(self._annotator.with_content_words(spread(rows)).select("words")))
-        refreshed = self._topics.fit(documents, earlier=None if stored.isEmpty() else faded)
+        arrived = Corpora(self._as_one_corpus(self._annotator.with_content_words(spread(rows))))
+        refreshed = self._topics.fit(arrived, earlier=None if stored.isEmpty() else faded)
         self.model.merge(refreshed.withColumn("as_of", F.lit(batch)), batch)
 
     def top_words(self, n: int = TOP_WORDS) -> DataFrame:

@@ -40,12 +40,24 @@ def test_sentiment_model_with_little_to_learn_from(spark, tmp_path, training, ve
     assert set(rows_of(scored.select("predicted", "confidence"))) == {verdict}
 
 
+def test_missing_opinion_words_are_suggested_and_a_pasted_slogan_is_not(spark, tmp_path):
+    # Made-up texts in which "fine" and "poor" carry the label, and only "good" and "not" are listed.
+    wordings = {"fine day": "positive", "not fine": "negative", "poor day": "negative", "good day": "positive"}
+    wordings |= {"not poor": "positive", "some day": "neutral"}
+    texts = [(f"{wording} {n}", label) for wording, label in wordings.items() for n in range(8)]
+    texts += [("slogan", "positive")] * 50
+    labelled = [(n, None, text, [{"result": label}]) for n, (text, label) in enumerate(texts)]
+    folder = write_tables(tmp_path, labeled_posts=labelled, polarity_terms=[("good", 1, False), ("not", 0, True)])
+    suggested = sentiment.suggest_polarity_terms(spark, folder).select("term", "polarity")
+    assert_same_rows(suggested, [("fine", 1), ("poor", -1), ("day", 0), ("some", 0)])
+
+
 def test_the_stream_labels_posts_as_the_stored_model_does(spark, rows, tmp_path):
     arrivals = Arrivals(spark, rows, tmp_path)
     labelled = arrivals.run(streams.stream_score_sentiment, "post_messages")
     stored = Folder(spark, arrivals.work_dir) / "model"
     texts = [(row["msg_id"], row["tweet"]) for row in brute_force.published_posts(rows)]
-    assert stored.numbered("version") == [1]
+    assert stored.versions() == [1]
     assert_same_rows(labelled, SentimentModel.load(stored).transform(frame(spark, texts, "msg_id long, tweet string")))
     assert all((tweet is None) == (label is None) == (share is None) for _, tweet, label, share in rows_of(labelled))
 

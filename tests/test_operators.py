@@ -15,9 +15,9 @@ from tagtide.operators.cooccurrence import Baskets
 from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.graphs import connected_components, page_rank
 from tagtide.operators.joins import lookup_join, next_event_join, salted_join
-from tagtide.operators.ordering import number_rows, top_per_group, with_preceding
-from tagtide.operators.staging import measure
+from tagtide.operators.ordering import number_rows, sort_rows, top_per_group, with_preceding
 from tagtide.plans.network import mention_influence
+from tagtide.staging import measure
 from tests.odd_rows import NOON
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -77,6 +77,14 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, n_partitions):
         assert_same_rows(number_rows(rows, ["key"]), list(enumerate([None, *sorted(keys)], start=1)))
 
 
+def test_copies_of_a_row_are_sorted_into_several_tasks(spark):
+    keys = skewed_keys(4000)
+    with settings(spark, {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}):
+        ordered = sort_rows(frame(spark, [(key,) for key in keys], "key int").repartition(16), ["key"])
+        assert [key for (key,) in rows_of(ordered)] == sorted(keys)
+        assert largest_partition_share(ordered) < 0.25
+
+
 @pytest.mark.parametrize(("k", "n_partitions"), [(3, 4), (3, 600), (1500, 4), (1500, 600)])
 def test_top_per_group(spark, k, n_partitions):
     rows = list(zip(skewed_keys(3000), range(3000)))

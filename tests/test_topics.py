@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 
-from tagtide.models.grouped_topics import GroupedTopics
+from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.operators.features import Vocabulary
 from tagtide.plans import features, streams, topics
 from tests import brute_force
@@ -128,8 +128,9 @@ def test_splitting_a_corpus_into_shards_does_not_change_its_model(spark):
     texts = [row["tweet"].split() for row in themed_posts(60)[:60]]
     rows = [("hot", words) for words in texts] + [("quiet", texts[0]), ("quiet", [])]
     documents = frame(spark, rows, "corpus string, words array<string>")
-    whole, split = GroupedTopics(iterations=3), GroupedTopics(iterations=3, words_per_shard=200)
-    assert_same_rows(split.top_words(split.fit(documents), 5), whole.top_words(whole.fit(documents), 5))
+    model, whole, split = GroupedTopics(iterations=3), Corpora(documents), Corpora(documents, words_per_shard=200)
+    assert (whole.n_split, split.n_split) == (0, 1)
+    assert_same_rows(model.top_words(model.fit(split), 5), model.top_words(model.fit(whole), 5))
 
 
 def test_too_few_topics_explain_held_out_posts_worse(spark, themed):
