@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
+import os
 import typing
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tagtide.catalog import jobs
+from tagtide.session import local_session
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -40,12 +42,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """The running session or the one that ``spark-submit`` has configured; otherwise one on this machine."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
-    result = jobs()[name](SparkSession.builder.appName(f"tagtide {name}").getOrCreate(), **options)
+    result = jobs()[name](_session(), **options)
     if output is None:
         result.show()
     else:

@@ -14,7 +14,7 @@ from tagtide.operators.joins import lookup_join
 from tagtide.operators.ordering import with_preceding
 from tagtide.staging import Measured
 
-# `since` is the cursor. The rest of `last_poll` may be yet to come, and must then be judged by
+# `since` is the cursor. The rest of `last_poll` may be yet to come, and must then be held against
 # the cursor as it stood before that poll.
 CURSOR_STATE = "keyword string, since timestamp, last_poll timestamp, since_before_last_poll timestamp"
 

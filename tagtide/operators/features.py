@@ -148,22 +148,18 @@ class Vocabulary:
             *kept, "term_index", "term", F.col("_count").alias("tf"), (F.col("_count") * F.col("idf")).alias("weight")
         )
 
-    def with_key_terms(self, documents: DataFrame, k: int, terms_col: str = "terms") -> DataFrame:
-        """Add ``key_terms``: the ``k`` heaviest ``term_index, term`` pairs of each document.
+    def with_key_indices(self, documents: DataFrame, k: int, terms_col: str = "terms") -> DataFrame:
+        """Add the ``term_indices`` of each document's ``k`` heaviest terms by TF-IDF, heaviest first.
 
         Weights are compared at six decimals, and ties go to the lower index.
         """
-        entries = Dictionary(self.table.select("term", F.struct("term_index", "idf")))
-        counted = documents.withColumn("_tally", tally(F.col(terms_col)))
-
-        def ranked(counted_term: Column, entry: Column) -> Column:
-            lightness = -in_millionths(counted_term["count"] * entry.idf)
-            rank = F.struct(lightness, entry.term_index.alias("term_index"), counted_term["value"].alias("term"))
-            return F.when(entry.isNotNull(), rank)
-
-        heaviest = F.slice(F.sort_array(F.array_compact(F.zip_with("_tally", "_entries", ranked))), 1, k)
-        looked_up = entries.translate(counted, F.col("_tally.value"), "_entries")
-        return looked_up.select(*documents.columns, heaviest.alias("key_terms"))
+        vector = F.unwrap_udt("features")
+        ranks = F.zip_with(
+            vector["values"], vector["indices"], lambda weight, i: F.struct(-in_millionths(weight), i.alias("index"))
+        )
+        heaviest = F.slice(F.sort_array(ranks), 1, k)["index"]
+        weighted = self.with_vectors(documents, terms_col, weighted=True)
+        return weighted.select(*documents.columns, heaviest.alias("term_indices"))
 
     def with_words(self, rows: DataFrame, indices_col: str, name: str) -> DataFrame:
         """Add the terms that an array of indices stands for, in the same order."""

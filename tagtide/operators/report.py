@@ -12,7 +12,7 @@ from tagtide.functions.values import whole_number
 from tagtide.functions.words import tokens
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.ordering import sort_rows
-from tagtide.staging import materialize, materialize_with, spread
+from tagtide.staging import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,14 @@ class SentimentReport:
 
     def run(self, posts: DataFrame, text_col: str = "tweet", clean: bool = False, show_rows: int = 4) -> DataFrame:
         """Compute the report, check that it has a row per post, and return it sorted by id."""
-        audit = audit_text(posts, text_col).first()
-        log.info("%d of %d rows have null text", audit.n_null, audit.n_rows)
         # Stored once, so that the preview and the sort's sampling do not analyse the texts again.
-        report, totals = materialize_with(self.rows(spread(posts), text_col, clean), n_rows=F.count("*"))
-        if totals["n_rows"] != audit.n_rows:
-            raise RuntimeError(f"the report has {totals['n_rows']} rows for {audit.n_rows} posts")
+        report, totals = materialize_with(
+            self.rows(posts, text_col, clean), n_rows=F.count("*"), n_null=F.count_if(F.isnull(text_col))
+        )
+        n_posts = posts.count()
+        log.info("%d of %d rows have null text", totals["n_null"], n_posts)
+        if totals["n_rows"] != n_posts:
+            raise RuntimeError(f"the report has {totals['n_rows']} rows for {n_posts} posts")
         ordered = sort_rows(report, [F.asc_nulls_first("id")])
         if show_rows:
             ordered.show(show_rows)
@@ -66,7 +68,7 @@ class SentimentReport:
             "id_index": with_text.select("id"),
             "clean_text": with_text.select(text_col),
             # Counting an unstored report would let Spark skip all its work.
-            "output": materialize(self.rows(spread(posts), text_col)),
+            "output": materialize(self.rows(posts, text_col)),
         }
         counts = (rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows")) for stage, rows in stages.items())
         return reduce(DataFrame.union, counts)

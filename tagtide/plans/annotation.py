@@ -15,7 +15,7 @@ from tagtide.operators.joins import lookup_join
 from tagtide.plans import sql
 from tagtide.sources.folders import Folder, job_folder
 from tagtide.sources.tables import Tables
-from tagtide.staging import materialize, materialize_with
+from tagtide.staging import materialize, materialize_with, spread
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ def train_pos_tagger(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     folder = job_folder(spark, "train_pos_tagger", work_dir)
     corpus = Tables(spark, data_dir).read("tagged_words").withColumn("held_out", F.col("sentence_id") % 5 == 0)
-    contexts = materialize(sentence_contexts(corpus))
+    contexts = spread(materialize(sentence_contexts(corpus)))
     tagger = ContextTagger.fit(contexts.where(~F.col("held_out")))
     tagger.save(folder / "model")
     tagged = materialize(tagger.transform(contexts).select(*corpus.columns, "predicted"))
@@ -202,12 +202,12 @@ def collocations(spark: SparkSession, data_dir: str, min_uses: int = 5) -> DataF
         _lemmatized(Tables(spark, data_dir))
         .select("lemmas", F.posexplode_outer("lemmas").alias("position", "first_word"))
         .select("first_word", F.get("lemmas", F.col("position") + 1).alias("second_word"))
-        .where(F.isnotnull("second_word"))
         .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("n_uses")),
+        .agg(F.count("second_word").alias("n_uses")),
         n_pairs=F.sum("n_uses"),
     )
-    frequent = pairs.where(F.col("n_uses") >= min_uses)
+    # A text's last word has no second. Dropping it any earlier makes Spark lemmatize twice.
+    frequent = pairs.where(F.isnotnull("second_word") & (F.col("n_uses") >= min_uses))
     for side in ("first_word", "second_word"):
         per_word = pairs.groupBy(side).agg(F.sum("n_uses").cast("double").alias(f"n_{side}"))
         frequent = lookup_join(frequent, per_word, [side])

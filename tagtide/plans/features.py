@@ -83,8 +83,8 @@ TF_IDF_SQL = f"WITH {_WEIGHTS} SELECT id, term_index, term, n AS tf, weight FROM
 def post_key_terms(spark: SparkSession, data_dir: str, k: int = 5, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Describe each post by its heaviest TF-IDF terms, as indices and as words."""
     documents, vocabulary = _corpus(spark, data_dir, size)
-    described = vocabulary.with_key_terms(documents, k)
-    return described.selectExpr("id", "key_terms.term_index AS term_indices", "key_terms.term AS terms")
+    described = vocabulary.with_key_indices(documents, k).select("id", "term_indices")
+    return vocabulary.with_words(described, "term_indices", "terms")
 
 
 POST_KEY_TERMS_SQL = f"""

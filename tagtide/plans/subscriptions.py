@@ -131,11 +131,11 @@ def cursor_loss_audit(
 
 CURSOR_LOSS_AUDIT_SQL = f"""
 WITH {sql.DOCS}, {sql.MATCHES},
-judged AS (
+flagged AS (
     SELECT keyword, polled_at, posted_at <= max(posted_at) OVER (
         PARTITION BY keyword ORDER BY polled_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_late
     FROM matches WHERE {sql.IN_FEED}),
-polls AS (SELECT keyword, count(*) AS n, count(*) FILTER (is_late) AS late FROM judged GROUP BY keyword, polled_at)
+polls AS (SELECT keyword, count(*) AS n, count(*) FILTER (is_late) AS late FROM flagged GROUP BY keyword, polled_at)
 SELECT keyword, sum(n)::BIGINT AS n_candidates, sum(late)::BIGINT AS n_late,
        sum(greatest(n - late - 100, 0))::BIGINT AS n_cut, sum(least(n - late, 100))::BIGINT AS n_delivered
 FROM polls GROUP BY keyword"""

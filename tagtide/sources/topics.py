@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.sources import schemas
@@ -11,6 +11,8 @@ from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable
 
 _KAFKA_OFFSET_BITS = 48
+_SPARK_ROW_BITS = 33
+_PARTITION_BITS = 22
 
 
 class Topic(Protocol):
@@ -24,6 +26,15 @@ class Topic(Protocol):
         """The messages as a stream, from the earliest on."""
 
 
+def _place_in_batch() -> Column:
+    """A distinct number for each row, with its partition in the low bits.
+
+    Spark's own id has it in the high ones, where a wide batch would use up a large range of ids.
+    """
+    row = F.monotonically_increasing_id() % 2**_SPARK_ROW_BITS
+    return F.shiftleft(row, _PARTITION_BITS) + F.spark_partition_id()
+
+
 class FolderTopic:
     """A topic kept as Parquet files. Publishing a batch number again adds nothing."""
 
@@ -42,7 +53,7 @@ class FolderTopic:
         if self._last_id is None:
             self._last_id = (self.read().agg(F.max("msg_id")).first()[0] or 0) if published else 0
         messages = payloads.withColumns(
-            {"msg_id": F.monotonically_increasing_id() + self._last_id + 1, "sent_at": F.current_timestamp()}
+            {"msg_id": _place_in_batch() + self._last_id + 1, "sent_at": F.current_timestamp()}
         )
         written = Observation()
         self._messages.append(messages.observe(written, F.max("msg_id").alias("last_id")), batch)

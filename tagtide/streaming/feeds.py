@@ -145,7 +145,7 @@ class KeywordFeed(StreamJob):
 def arrived_in_time(posts: DataFrame, lateness_seconds: int) -> DataFrame:
     """The posts polled at most that long after their ``posted_at``.
 
-    A row is judged by its own times. A watermark would judge it by the rows that happened to
+    Only a row's own times decide. A watermark would go by the rows that happened to
     share earlier batches, and one post dated in the future would shut out all that follow.
     """
     return posts.where(F.col("polled_at") <= add_seconds(F.col("posted_at"), lateness_seconds))

@@ -39,13 +39,13 @@ TEXTS = [
     "#starts like a comment",
     "one\rtwo\r\nthree\n\n\nfour\r",
     "\n",
-    "﻿marked",
+    "\ufeffmarked",
     "nul\x00inside",
     "\x00",
-    "vertical\x0btab form\x0cfeed unit\x1fseparator next\x85line no\xa0break line separator",
+    "vertical\x0btab form\x0cfeed unit\x1fseparator next\x85line no\xa0break line\u2028separator",
     "İSTANBUL ΟΔΟΣ STRAẞE #ΟΔΟΣ",
     "a𝐀b 𐐀𐐁 😀😀😀😀 한국어 ٣² #𐐀",
-    "ação ação #ação #ação",
+    "ação ac\u0327a\u0303o #ação #ac\u0327a\u0303o",
     "RT @ana: Câmera #Top10! ART @bob_1 me@mail.example @x",
     "RT\xa0@ana_b http://x.example/a bit.ly/b bitXly/c [link] like a link",
     "##odd #odd#even # @odd odd_1",
@@ -81,7 +81,7 @@ RECORDS = [
     "{'NAME': \"it's\", 'geo': None, 'seen': [True, {'a': [[[]]]}], 'at': (1, 2.5e3),}",
     " {  'NAME' : 'a' 'b' }\n",
     r"{'NAME': 'a\xa0b\U000e0067\N{BULLET}\101\/\d'}",
-    r'{"NAME": "😀 a\/b \u0000"}',
+    r'{"NAME": "\ud83d\ude00 a\/b \u0000"}',
     "{'NAME': 'first', 'NAME': 'last'}",
     '{"NAME": "first", "NAME": null}',
     "{'NAME': 12345678901234567890123}",
@@ -92,7 +92,7 @@ RECORDS = [
     "{'NAME': ['a']}",
     "{'NAME': b'a'}",
     "{'NAME': ''}",
-    "{'NAME': ' 　'}",
+    "{'NAME': ' \u3000'}",
     r"{'NAME': '\x1f'}",
     "{'other': {'NAME': 'nested'}, 1: 2}",
     "{}",

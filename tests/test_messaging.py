@@ -12,7 +12,8 @@ from tagtide.functions.records import plain_members
 from tagtide.operators.messages import decode_posts
 from tagtide.plans import messaging
 from tagtide.sources import schemas
-from tagtide.sources.topics import KafkaTopic, from_kafka_records
+from tagtide.sources.folders import Folder
+from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests import brute_force
 from tests.brute_force import PUBLISHED_COLUMNS, matches, number, pick
 from tests.odd_rows import NOON, enveloped, message
@@ -88,6 +89,14 @@ def test_requests_are_appended_to_the_topic(spark, sample, rows, work_dir):
         assert (member, json.loads(record)) == ("content", {"search_str": keyword})
 
 
+def test_a_topic_numbers_messages_upwards_across_batches_and_runs(spark, work_dir):
+    for batch in (0, 1, 1, 2):
+        topic = FolderTopic(Folder(spark, work_dir))
+        topic.publish(frame(spark, [(bytes([batch]),)] * 10, "payload binary").repartition(3), batch)
+    payloads = dict(sorted(rows_of(topic.read().select("msg_id", "payload"))))
+    assert list(payloads.values()) == [bytes([batch]) for batch in range(3) for _ in range(10)]
+
+
 def test_published_posts_come_back_unchanged(spark, sample, rows):
     published = rows_of(messaging.publish_posts(spark, sample))
     assert_same_rows([row[:-1] for row in published], [pick(post, *PUBLISHED_COLUMNS) for post in rows["posts"]])
