@@ -85,7 +85,8 @@ class TopicModel:
         """:meth:`top_terms` with one row per topic: ``termIndices, termWeights, topicWords``."""
         terms = F.sort_array(F.collect_list(F.struct("place", "term_index", "weight", "term")))
         names = {"term_index": "termIndices", "weight": "termWeights", "term": "topicWords"}
-        return self.top_terms(n).groupBy("topic").agg(*(terms[field].alias(name) for field, name in names.items()))
+        lists = (terms[field].alias(name) for field, name in names.items())
+        return self.top_terms(n).groupBy("topic").agg(*lists).orderBy("topic")
 
     def transform(self, documents: DataFrame, terms_col: str) -> DataFrame:
         """Add ``topic_weights`` and ``main_topic``; both are null without a vocabulary term."""

@@ -90,8 +90,9 @@ class Dictionary:
             return None
         # Spark searches a map from end to end, so the entries are hashed into many small maps.
         buckets = [{} for _ in range(len(head) // _ENTRIES_PER_BUCKET + 1)]
-        for key_hash, entry in zip(head["hash"].to_pylist(), head["entry"].to_pylist()):
-            buckets[key_hash % len(buckets)][entry["key"]] = entry["value"]
+        keys, values = head["entry"].flatten()
+        for key_hash, key, value in zip(head["hash"].to_pylist(), keys.to_pylist(), values.to_pylist()):
+            buckets[key_hash % len(buckets)][key] = value
         table = constant_array(buckets, ArrayType(MapType(StringType(), self._value_type)))
         return lambda key: F.try_element_at(F.get(table, F.pmod(F.hash(key), F.lit(len(buckets)))), key)
 
