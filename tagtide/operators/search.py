@@ -74,19 +74,20 @@ class Subscriptions:
         join = self._join_broadcast if self._index.fits_broadcast else self._join_shuffled
         return join(with_terms).select(*self._columns, *posts.columns)
 
+    @staticmethod
+    def _has_all_wanted(terms: Column) -> Column:
+        # A keyword of one term, as most are, was settled by the join on its anchor.
+        return (F.size("_wanted") == 1) | holds_all(terms, F.col("_wanted"))
+
     def _join_broadcast(self, posts: DataFrame) -> DataFrame:
         # A plain explode would make Spark extract the terms again, just to skip empty lists.
-        return (
-            posts.withColumn("_anchor", F.explode_outer("_terms"))
-            .join(F.broadcast(self._index.rows), "_anchor")
-            .where((F.size("_wanted") == 1) | holds_all(F.col("_terms"), F.col("_wanted")))
-        )
+        paired = posts.withColumn("_anchor", F.explode_outer("_terms")).join(F.broadcast(self._index.rows), "_anchor")
+        return paired.where(self._has_all_wanted(F.col("_terms")))
 
     def _join_shuffled(self, posts: DataFrame) -> DataFrame:
-        # Terms travel with a hash of their text, not with the post, which is shuffled only once.
-        # Texts that share a hash are harmless: the full check sorts them out.
-        hashed = posts.withColumn("_text", F.xxhash64("tweet"))
-        terms = hashed.select("_text", F.explode_outer("_terms").alias("_anchor"))
+        # Terms travel with a 128-bit digest of their text, not with the post, which is shuffled only once.
+        keyed = posts.withColumn("_text", F.unhex(F.substring(F.sha2("tweet", 256), 1, 32)))
+        terms = keyed.select("_text", F.explode_outer("_terms").alias("_anchor"))
         candidates = salted_join(terms, self._index.rows, ["_anchor"]).drop("_anchor").distinct()
-        paired = salted_join(hashed.drop("_terms"), candidates, ["_text"])
-        return paired.where(holds_all(search_terms(F.col("tweet")), F.col("_wanted")))
+        paired = salted_join(keyed.drop("_terms"), candidates, ["_text"])
+        return paired.where(self._has_all_wanted(search_terms(F.col("tweet"))))

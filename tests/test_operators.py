@@ -16,8 +16,10 @@ from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.graphs import connected_components, page_rank
 from tagtide.operators.joins import lookup_join, next_event_join, salted_join
 from tagtide.operators.ordering import number_rows, sort_rows, top_per_group, with_preceding
+from tagtide.operators.search import Subscriptions
 from tagtide.plans.network import mention_influence
 from tagtide.staging import measure
+from tests.brute_force import matches
 from tests.odd_rows import NOON
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -47,6 +49,14 @@ def test_salted_join_deals_out_the_copies_of_a_hot_row(spark, no_broadcast):
         assert largest_partition_share(salted_join(facts, lookup, ["key"])) < 0.2
 
 
+def test_keywords_that_share_a_popular_term_match_exactly(spark, either_join):
+    keywords = ["#hot", "#HOT ", "#", *(f"#hot w{n}" for n in range(30)), "w1 w2", "#hot"]
+    texts = [None, "", *(f"{'#hot' if n % 3 else 'hot'} w{key} w{n % 4}" for n, key in enumerate(skewed_keys(300)))]
+    subscriptions = Subscriptions(frame(spark, [(keyword,) for keyword in keywords], "keyword string"))
+    found = subscriptions.match(frame(spark, [(text,) for text in texts], "tweet string").repartition(4))
+    assert_same_rows(found, [(keyword, text) for keyword in set(keywords) for text in texts if matches(keyword, text)])
+
+
 def test_measured_size_grows_with_the_content(spark):
     measured = measure(frame(spark, [("x" * 1000, ["y" * 500] * 2), (None, None)], "a string, b array<string>"))
     assert measured.n_rows == 2
