@@ -27,16 +27,16 @@ _SHARD = ("corpus", "shard")
 class Corpora:
     """The rows of ``corpus, words`` whose corpus has at least ``min_docs`` of them, dealt into shards.
 
-    ``sizes`` has each such ``corpus`` with its ``n_docs`` and ``n_shards``.
+    ``sizes`` has each such ``corpus`` with its ``n_docs`` and ``n_shards``. Give ``min_shards`` where
+    there are too few corpora to keep the cores busy.
     """
 
-    def __init__(self, documents: DataFrame, min_docs: int = 1, words_per_shard: int = 1_000_000):
+    def __init__(self, documents: DataFrame, min_docs: int = 1, words_per_shard: int = 1_000_000, min_shards: int = 1):
         # The serial numbers are stored, so a document keeps its shard when a lost task runs again.
         stored = materialize(documents.select("corpus", "words", F.monotonically_increasing_id().alias("serial")))
         n_words, is_split = F.array_size("words"), F.col("n_shards") > 1
-        sizes = stored.groupBy("corpus").agg(
-            F.count("*").alias("n_docs"), F.ceil(F.sum(n_words) / words_per_shard).alias("n_shards")
-        )
+        n_shards = F.greatest(F.ceil(F.sum(n_words) / words_per_shard), F.lit(min_shards))
+        sizes = stored.groupBy("corpus").agg(F.count("*").alias("n_docs"), n_shards.alias("n_shards"))
         self.sizes = measure(sizes.where(F.col("n_docs") >= min_docs), n_split=F.count_if(is_split))
         self.n_split = self.sizes.totals["n_split"]
 
@@ -61,13 +61,12 @@ class GroupedTopics:
     def _smoothing(self) -> float:
         return 1 / self.k
 
-    def fit(self, corpora: Corpora, earlier: DataFrame | None = None) -> DataFrame:
-        """The models of the corpora. ``earlier`` models are continued, and their counts included."""
-        parts = []
-        if earlier is not None:
+    def fit(self, corpora: Corpora, prior_models: DataFrame | None = None) -> DataFrame:
+        """The models of the corpora, or what the corpora add to the counts of ``prior_models``."""
+        parts, earlier = [], None
+        if prior_models is not None:
             by_topic = (F.col("counts")[index].alias(topic) for index, topic in enumerate(self._topics))
-            earlier = earlier.select("corpus", "term", *by_topic)
-            parts.append(earlier)
+            earlier = prior_models.select("corpus", "term", *by_topic)
         if corpora.n_split:
             parts.append(self._fit_split(corpora.split, earlier))
         if corpora.n_split < corpora.sizes.n_rows or not parts:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tagtide.session import shuffle_partitions
 from tagtide.staging import Measured, cached, materialize, measure
 
 HOT_KEY_SHARE = 0.002
+_MOST_FILTER_VALUES = 1000
+_KEYS_PER_CELL = 4
+_MOST_BLOOM_CELLS = 2**22
 _TIMELINE_BLOCK_MICROS = 60 * MICROS_PER_SECOND
 
 
@@ -28,6 +32,33 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[s
     return salted_join(facts, lookup.rows, keys, how)
 
 
+def restricted(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table that agree with a row of ``wanted`` in all its columns.
+
+    A few wanted values also become a filter, by which a scan of sorted files skips all the rest.
+    """
+    keys = measure(wanted.distinct())
+    if keys.n_rows <= _MOST_FILTER_VALUES and keys.fits_broadcast:
+        for name, values in keys.rows.toArrow().to_pydict().items():
+            table = table.where(F.col(name).isin(set(values)))
+    return lookup_join(table, keys, wanted.columns, "left_semi")
+
+
+def bloom_filtered(facts: DataFrame, lookup: Measured, key: str) -> DataFrame:
+    """The facts whose key is in a table too large to broadcast, and a few others, without a shuffle.
+
+    The keys set four bits each in one 64-bit cell of a Bloom filter, whose size has a fixed bound.
+    """
+    n_cells = min(lookup.n_rows // _KEYS_PER_CELL + 1, _MOST_BLOOM_CELLS)
+    key_hash = F.xxhash64(key)
+    cell = F.pmod(F.shiftright(key_hash, 24), F.lit(n_cells))
+    # A shift uses only the lowest six bits of its distance.
+    singles = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key_hash, F.lit(n))) for n in range(4))
+    bits = reduce(lambda some, one: some.bitwiseOR(one), singles)
+    cells = lookup.rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    return facts.join(F.broadcast(cells), (cell == cells["_cell"]) & (bits.bitwiseAND(cells["_bits"]) == bits), "semi")
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals the facts of each hot key out over all partitions."""
     one_salt, every_salt = _salts(facts, keys)
@@ -38,12 +69,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def _salts(facts: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
     """The salt of a fact, and the generator of all salts under which a lookup row is wanted.
 
-    One pass with a fixed number of counters finds the hot keys, and only their lookup rows are
-    replicated. The salt is the number of the partition a fact comes from: it parts even exact
-    copies, and unlike a random number it is the same when a lost task runs again.
+    A count by the keys' hashes finds the hot keys, of which there can be only a few hundred, and only
+    their lookup rows are replicated. The salt is the number of the partition a fact comes from: it
+    parts even exact copies, and unlike a random number it is the same when a lost task runs again.
     """
     key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()
+    counts = facts.groupBy(key_hash.alias("key_hash")).count()
+    least_hot = counts.agg(F.greatest(F.sum("count") * HOT_KEY_SHARE, F.lit(2))).scalar()
+    hot_hashes = [row.key_hash for row in counts.where(F.col("count") >= least_hot).collect()]
     is_hot, n_salts = key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)
     one_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     return one_salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))

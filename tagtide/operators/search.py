@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.values import format_time, moment, parse_time, whole_number
 from tagtide.functions.words import holds_all, matches_keyword, search_terms
-from tagtide.operators.joins import lookup_join, salted_join
-from tagtide.staging import measure
+from tagtide.operators.joins import bloom_filtered, lookup_join, salted_join
+from tagtide.staging import Measured, materialize, measure
 
 # What the feed follows unless told otherwise: the language and the earliest posting time.
 FEED_LANGUAGE = "pt"
 FEED_START = "2021-06-26 00:00:00"
 
+_ADDITIONS_PER_CHECKPOINT = 16
+
 
 def in_scope(
     posts: DataFrame, lang: str | None = None, since: str | None = None, until: str | None = None
@@ -52,7 +54,7 @@ class Subscriptions:
     """
 
     def __init__(self, keywords: DataFrame):
-        self._columns = keywords.columns
+        self._columns, self._n_additions = keywords.columns, 0
         terms = keywords.withColumn("_anchor", F.explode(search_terms(F.col("keyword"))))
         shared = terms.groupBy("_anchor").agg(F.count("*").alias("_uses")).where(F.col("_uses") > 1)
         # Among equally shared terms, hashtags, handles and long words are the least likely in a post.
@@ -66,28 +68,44 @@ class Subscriptions:
             .withColumn("_wanted", search_terms(F.col("keyword")))
         )
 
-    def match(self, posts: DataFrame) -> DataFrame:
-        """One row per keyword and post whose ``tweet`` holds all the keyword's terms."""
-        with_terms = posts.withColumn("_terms", search_terms(F.col("tweet")))
+    @property
+    def anchors(self) -> DataFrame:
+        """A column ``term``, of which every matching post holds at least one value."""
+        return self._index.rows.select(F.col("_anchor").alias("term"))
+
+    def add(self, other: "Subscriptions") -> None:
+        """Take in further keywords, none of them known yet, without filing the known ones again."""
+        ours, theirs = self._index, other._index
+        rows = ours.rows.unionByName(theirs.rows)
+        self._n_additions += 1
+        if self._n_additions % _ADDITIONS_PER_CHECKPOINT:
+            self._index = Measured(rows, ours.n_rows + theirs.n_rows, ours.n_bytes + theirs.n_bytes, {})
+        else:
+            self._index = measure(rows.hint("rebalance"))
+
+    def match(self, posts: DataFrame, terms_col: str | None = None) -> DataFrame:
+        """One row per keyword and post whose ``tweet`` holds all the keyword's terms.
+
+        ``terms_col`` names a column that has the tweets' search terms already; it is not passed on.
+        """
+        terms = F.col(terms_col) if terms_col else search_terms(F.col("tweet"))
         if self._index.n_rows == 0:
-            with_terms = with_terms.limit(0)
+            posts = posts.limit(0)
         join = self._join_broadcast if self._index.fits_broadcast else self._join_shuffled
-        return join(with_terms).select(*self._columns, *posts.columns)
+        return join(posts, terms).select(*self._columns, *(name for name in posts.columns if name != terms_col))
 
     @staticmethod
     def _has_all_wanted(terms: Column) -> Column:
         # A keyword of one term, as most are, was settled by the join on its anchor.
         return (F.size("_wanted") == 1) | holds_all(terms, F.col("_wanted"))
 
-    def _join_broadcast(self, posts: DataFrame) -> DataFrame:
+    def _join_broadcast(self, posts: DataFrame, terms: Column) -> DataFrame:
         # A plain explode would make Spark extract the terms again, just to skip empty lists.
-        paired = posts.withColumn("_anchor", F.explode_outer("_terms")).join(F.broadcast(self._index.rows), "_anchor")
-        return paired.where(self._has_all_wanted(F.col("_terms")))
-
-    def _join_shuffled(self, posts: DataFrame) -> DataFrame:
-        # Terms travel with a 128-bit digest of their text, not with the post, which is shuffled only once.
-        keyed = posts.withColumn("_text", F.unhex(F.substring(F.sha2("tweet", 256), 1, 32)))
-        terms = keyed.select("_text", F.explode_outer("_terms").alias("_anchor"))
-        candidates = salted_join(terms, self._index.rows, ["_anchor"]).drop("_anchor").distinct()
-        paired = salted_join(keyed.drop("_terms"), candidates, ["_text"])
-        return paired.where(self._has_all_wanted(search_terms(F.col("tweet"))))
+        by_term = posts.withColumn("_terms", terms).withColumn("_anchor", F.explode_outer("_terms"))
+        return by_term.join(F.broadcast(self._index.rows), "_anchor").where(self._has_all_wanted(F.col("_terms")))
+
+    def _join_shuffled(self, posts: DataFrame, terms: Column) -> DataFrame:
+        # Most terms are nobody's anchor. They are dropped in the one scan of the posts, before any shuffle.
+        by_term = posts.withColumn("_anchor", F.explode(terms))
+        survivors = materialize(bloom_filtered(by_term, self._index, "_anchor"))
+        return salted_join(survivors, self._index.rows, ["_anchor"]).where(self._has_all_wanted(terms))

@@ -13,8 +13,8 @@ from tagtide.staging import with_column_once
 # The fields that decide, in this order, which sighting of a post is the latest.
 RECENCY = ("polled_at", "nlikes", "nretweets", "tweet", "username")
 
-# Post ids start with their creation time; ids equal above this bit lie within about three days.
-_ID_RANGE_BITS = 50
+# Post ids start with their creation time; ids equal above this bit lie within about nine hours.
+_ID_RANGE_BITS = 47
 
 
 def parse_dump(lines: DataFrame) -> DataFrame:

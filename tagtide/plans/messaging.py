@@ -12,21 +12,33 @@ from tagtide.sources import schemas
 from tagtide.sources.folders import job_folder
 from tagtide.sources.stores import AppendTable
 from tagtide.sources.tables import Tables
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import open_topic
 from tagtide.staging import materialize
 
 
-def publish_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each registry row as a search request, and return the topic's messages with their keywords."""
-    topic = FolderTopic(job_folder(spark, "publish_requests", work_dir) / "request_topic")
-    topic.publish(messages.encode_requests(Tables(spark, data_dir).read("keyword_registry")))
+def publish_requests(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    keywords: tuple[str, ...] = (),
+    request_topic: str | None = None,
+) -> DataFrame:
+    """Publish a search request for each given keyword, or else each registry row, and return the topic's messages."""
+    topic = open_topic(spark, request_topic or (job_folder(spark, "publish_requests", work_dir) / "request_topic").path)
+    if keywords:
+        wanted = spark.range(1).select(F.explode(F.lit(list(keywords))).alias("keyword"))
+    else:
+        wanted = Tables(spark, data_dir).read("keyword_registry")
+    topic.publish(messages.encode_requests(wanted))
     published = messages.read_back(topic.read(), messages.REQUEST_MEMBER, f"{messages.KEYWORD_MEMBER} string")
     return published.withColumnRenamed(messages.KEYWORD_MEMBER, "keyword")
 
 
-def publish_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def publish_posts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, post_topic: str | None = None
+) -> DataFrame:
     """Publish each collected post as one message, and return the topic's messages decoded."""
-    topic = FolderTopic(job_folder(spark, "publish_posts", work_dir) / "post_topic")
+    topic = open_topic(spark, post_topic or (job_folder(spark, "publish_posts", work_dir) / "post_topic").path)
     topic.publish(encode_messages(spark, data_dir))
     return messages.read_back(topic.read(), messages.POST_MEMBER, schemas.PUBLISHED)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.cleaning import collapse_whitespace
 from tagtide.functions.values import day_of, parse_time, whole_number
-from tagtide.operators.sightings import RECENCY, id_range, latest_per_id, parse_dump, with_numbers
+from tagtide.operators.sightings import RECENCY, latest_per_id, parse_dump, with_numbers
 from tagtide.plans import sql
 from tagtide.sources import files, schemas
 from tagtide.sources.folders import Folder, job_folder
@@ -22,10 +22,14 @@ def ingest_posts(
     The lines are read from the files in ``dump_dir``. Without one, the dump archived in the table
     ``scrape_lines`` is unpacked first. A rerun replaces the post table and the rejects.
     """
-    folder = job_folder(spark, "ingest_posts", work_dir)
     if dump_dir is None:
-        dump_dir = job_folder(spark, "dump").path
-        files.write_lines(Tables(spark, data_dir).read("scrape_lines"), F.col("raw_line"), dump_dir)
+        unpacked = job_folder(spark, "dump")
+        try:
+            files.write_lines(Tables(spark, data_dir).read("scrape_lines"), F.col("raw_line"), unpacked.path)
+            return ingest_posts(spark, data_dir, work_dir, unpacked.path)
+        finally:
+            unpacked.delete()
+    folder = job_folder(spark, "ingest_posts", work_dir)
     posts, is_usable = folder / "posts", F.isnull("reason")
     with cached(parse_dump(spread(files.read_lines(spark, dump_dir, "raw_line")))) as lines:
         lines.where(~is_usable).select("raw_line", "reason").write.parquet((folder / "rejects").path, mode="overwrite")
@@ -81,7 +85,7 @@ def upsert_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, "upsert_posts", work_dir)
     layout = "id bigint, tweet string, username string, nlikes bigint, nretweets bigint, polled_at timestamp"
-    stored = MergeTable(folder / "posts", layout, lambda rows: latest_per_id(rows, *RECENCY), id_range())
+    stored = MergeTable(folder / "posts", layout, lambda rows: latest_per_id(rows, *RECENCY))
     rejects = AppendTable(folder / "rejects", "source string, reason string, polled_at timestamp, raw_line string")
     no_id = F.when(whole_number(F.col("id")).isNull(), "no_numeric_id")
 

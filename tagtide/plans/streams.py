@@ -1,61 +1,103 @@
 """The streaming jobs, reading the input tables as file streams.
 
-A run takes in the files that have been added since the last run with the same ``work_dir``, and
-returns all that the job has stored or published so far. To follow a source without stopping, or
-to read from Kafka, start the job itself: ``job.start(topic.stream())``.
+A run takes in what has been added since the last run with the same ``work_dir``, and returns all that
+the job has stored or published so far. To follow a source without stopping, start the job itself:
+``job.start(topic.stream())``.
 
-``files_per_batch`` bounds a micro-batch. The three feeds depend on the order of arrival, which they
-work out from the rows within a batch but take from the files between batches. So by default they
-take a whole backlog at once; bound them if the files were written in order of arrival.
+``request_topic`` and ``post_topic`` are addresses for :func:`~tagtide.sources.topics.open_topic`: a
+folder, or ``kafka://servers/name``. Without one, a job reads the table ``request_messages`` or
+``post_messages`` and publishes to a folder in its ``work_dir``.
+
+``files_per_batch`` bounds a micro-batch. The feeds depend on the order of arrival, so they first
+store all that is waiting and then take it in time order, about ``rows_per_batch`` rows at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.cleaning import collapse_whitespace
 from tagtide.functions.values import SECONDS_PER_DAY
 from tagtide.models.grouped_topics import GroupedTopics
 from tagtide.models.topics import N_TOPICS, SEED
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.messages import decode_deliveries
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START
+from tagtide.plans.messaging import publish_requests
 from tagtide.plans.sentiment import store_sentiment_model
 from tagtide.sources.files import read_lines
 from tagtide.sources.folders import job_folder
+from tagtide.sources.schemas import PUBLISHED_COLUMNS
 from tagtide.sources.tables import Tables
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import FILES_PER_BATCH, open_topic
 from tagtide.streaming import consumers, counters, feeds
+from tagtide.streaming.ordered import ROWS_PER_BATCH
 from tagtide.streaming.topic_refresh import TopicRefresh
 
-FILES_PER_BATCH = 10_000
 
-_LEAST_FILES_PER_PACED_BATCH = 4
-_MOST_MESSAGES_PER_FILE = 1_000_000
+def _messages(tables: Tables, name: str, topic: str | None, files_per_batch: int) -> DataFrame:
+    if topic is None:
+        return tables.stream(name, files_per_batch)
+    return open_topic(tables.spark, topic, files_per_batch).stream()
 
 
 def keyword_feed(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH,
     lang: str = FEED_LANGUAGE,
     start: str = FEED_START,
+    request_topic: str | None = None,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """The whole feed: requests come in, new keywords get their history, and matching new posts go out."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "keyword_feed", work_dir)
-    topic = FolderTopic(folder / "post_topic")
-    feed = feeds.KeywordFeed(folder, topic, tables.read_or_empty("keyword_registry"), lang, start)
-    feed.drain(feed.events(tables.stream("request_messages", files_per_batch), tables.stream("posts", files_per_batch)))
+    topic = open_topic(spark, post_topic or (folder / "post_topic").path)
+    feed = feeds.KeywordFeed(folder, topic, tables.read_or_empty("keyword_registry"), lang, start, rows_per_batch)
+    requests = _messages(tables, "request_messages", request_topic, files_per_batch)
+    feed.drain(feed.events(requests, tables.stream("posts", files_per_batch)))
     return decode_deliveries(topic.read())
 
 
+def request_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    keywords: tuple[str, ...] = ("#Varulo21", "#Varulo", "#Varulo21"),
+    files_per_batch: int = FILES_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH,
+    request_topic: str | None = None,
+    post_topic: str | None = None,
+) -> DataFrame:
+    """A client's whole session: request keywords, have the feed serve them, and read its answers.
+
+    Requester, feed and reader share nothing but the two topics. The feed starts without keywords,
+    and follows each requested one over all posts, poll by poll.
+    """
+    folder = job_folder(spark, "request_round_trip", work_dir)
+    request_topic = request_topic or (folder / "request_topic").path
+    post_topic = post_topic or (folder / "post_topic").path
+    publish_requests(spark, data_dir, keywords=keywords, request_topic=request_topic)
+
+    requests, answers = (open_topic(spark, address, files_per_batch) for address in (request_topic, post_topic))
+    feed = feeds.KeywordFeed(folder / "feed", answers, rows_per_batch=rows_per_batch, replay_history=True)
+    feed.drain(feed.events(requests.stream(), Tables(spark, data_dir).stream("posts", files_per_batch)))
+
+    received = consume_posts(spark, data_dir, folder.path, files_per_batch, post_topic=post_topic)
+    return received.select(*PUBLISHED_COLUMNS)
+
+
 def dispatch_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    request_topic: str | None = None,
 ) -> DataFrame:
     """Read the request stream and start each unknown keyword's search exactly once."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "dispatch_requests", work_dir)
     dispatcher = feeds.Dispatcher(folder, tables.read_or_empty("keyword_registry"))
-    dispatcher.drain(tables.stream("request_messages", files_per_batch))
+    dispatcher.drain(_messages(tables, "request_messages", request_topic, files_per_batch))
     return dispatcher.started().select("keyword")
 
 
@@ -63,14 +105,17 @@ def poll_keywords(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH,
     lang: str = FEED_LANGUAGE,
     start: str = FEED_START,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Follow every registered keyword with its own cursor, publishing only posts at or after it."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "poll_keywords", work_dir)
-    topic = FolderTopic(folder / "post_topic")
-    poller = feeds.Poller(folder, topic, tables.read("keyword_registry"), tables.read("keyword_cursors"), lang, start)
+    topic = open_topic(spark, post_topic or (folder / "post_topic").path)
+    keywords, saved_cursors = tables.read("keyword_registry"), tables.read("keyword_cursors")
+    poller = feeds.Poller(folder, topic, keywords, saved_cursors, lang, start, rows_per_batch)
     poller.drain(tables.stream("posts", files_per_batch))
     return decode_deliveries(topic.read()).withColumnRenamed("delivered_at", "polled_at")
 
@@ -79,12 +124,14 @@ def stream_late_tolerant_feed(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH,
     lateness_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
     """Deliver each matching post once per keyword, accepting posts that arrive late."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_late_tolerant_feed", work_dir)
-    job = feeds.LateTolerantFeed(folder, tables.read("keyword_registry"), lateness_seconds)
+    keywords = tables.read("keyword_registry")
+    job = feeds.LateTolerantFeed(folder, keywords, lateness_seconds, rows_per_batch=rows_per_batch)
     job.drain(tables.stream("posts", files_per_batch))
     return job.feed.read()
 
@@ -96,10 +143,11 @@ def consume_posts(
     files_per_batch: int = FILES_PER_BATCH,
     reader: str = "client",
     show_rows: int = 4,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Read the post topic from its beginning, rebuild the rows and show them; each reader has its own position."""
     job = consumers.PostReader(job_folder(spark, "consume_posts", work_dir) / reader, show_rows)
-    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
+    job.drain(_messages(Tables(spark, data_dir), "post_messages", post_topic, files_per_batch))
     return job.posts.read()
 
 
@@ -109,74 +157,82 @@ def stream_paced(
     work_dir: str | None = None,
     batch_size: int | None = None,
     pause_seconds: float = 0.0,
+    files_per_batch: int = FILES_PER_BATCH,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Move a waiting backlog of post messages to an archive in batches of bounded size.
 
-    ``batch_size`` defaults to a third of the topic. A file source can only limit the files per
-    batch, so the backlog is first spooled into files of which a whole number make up a batch.
-    Messages spooled before a stop stay in their files when the job resumes with another size.
+    ``batch_size`` defaults to a third of the topic, and may change when the job resumes.
     """
-    tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_paced", work_dir)
-    if batch_size is None:
-        batch_size = max((tables.read("post_messages").count() + 2) // 3, 1)
-    per_file = min(max(batch_size // _LEAST_FILES_PER_PACED_BATCH, 1), _MOST_MESSAGES_PER_FILE)
-    spool, mover = consumers.Archiver(folder / "spool", per_file), consumers.Archiver(folder)
-    spool.drain(tables.stream("post_messages"))
-    mover.drain(spool.archive.stream(files_per_batch=batch_size // per_file), pause_seconds)
-    return mover.archive.read_numbered().select("msg_id", "sent_at", "payload", F.col("batch").alias("batch_no"))
+    job = consumers.PacedArchiver(job_folder(spark, "stream_paced", work_dir))
+    job.drain(_messages(Tables(spark, data_dir), "post_messages", post_topic, files_per_batch))
+    job.move(batch_size, pause_seconds)
+    return job.archive.read_numbered().select("msg_id", "sent_at", "payload", F.col("batch").alias("batch_no"))
 
 
 def stream_text_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Hand each arriving post's text to line-based readers as one line of plain text."""
-    folder = job_folder(spark, "stream_text_lines", work_dir)
-    texts = Tables(spark, data_dir).stream("posts", files_per_batch).where(F.isnotnull("tweet"))
-    # Spark's file sink keeps its own log of finished batches, so nothing else is needed to resume.
-    writer = texts.select(collapse_whitespace(F.col("tweet"))).writeStream.format("text").trigger(availableNow=True)
-    lines = (folder / "lines").path
-    writer.start(lines, lineSep="\n", checkpointLocation=(folder / "checkpoint").path).awaitTermination()
-    return read_lines(spark, lines)
+    job = consumers.LineWriter(job_folder(spark, "stream_text_lines", work_dir))
+    job.drain(Tables(spark, data_dir).stream("posts", files_per_batch))
+    return read_lines(spark, job.lines.path)
 
 
 def stream_clean_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Decode and clean posts as they come off the post topic, and store them for analysis."""
     job = consumers.PostCleaner(job_folder(spark, "stream_clean_messages", work_dir))
-    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
+    job.drain(_messages(Tables(spark, data_dir), "post_messages", post_topic, files_per_batch))
     return job.cleaned.read()
 
 
 def stream_upsert_posts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Keep a table of each post's latest text and counts current from the post topic."""
     job = consumers.LatestPosts(job_folder(spark, "stream_upsert_posts", work_dir))
-    job.drain(Tables(spark, data_dir).stream("post_messages", files_per_batch))
+    job.drain(_messages(Tables(spark, data_dir), "post_messages", post_topic, files_per_batch))
     return job.latest.read()
 
 
 def stream_score_sentiment(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Label posts live from the post topic with a stored sentiment model, trained on the first run only."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_score_sentiment", work_dir)
     if not (folder / "model").versions():
         store_sentiment_model(tables, folder / "model")
     job = consumers.SentimentLabeller(folder, folder / "model")
-    job.drain(tables.stream("post_messages", files_per_batch))
+    job.drain(_messages(tables, "post_messages", post_topic, files_per_batch))
     return job.labelled.read()
 
 
 def stream_keyword_sentiment(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    post_topic: str | None = None,
 ) -> DataFrame:
     """Keep live hourly sentiment counts per keyword from the post topic."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_keyword_sentiment", work_dir)
     scorer = PolarityScorer(tables.read("polarity_terms"))
     job = counters.KeywordSentiment(folder, tables.read("keyword_registry"), scorer)
-    job.drain(tables.stream("post_messages", files_per_batch))
+    job.drain(_messages(tables, "post_messages", post_topic, files_per_batch))
     return job.counts.read()
 
 
@@ -216,9 +272,11 @@ def stream_topic_refresh(
     files_per_batch: int = FILES_PER_BATCH,
     k: int = N_TOPICS,
     seed: int = SEED,
+    daily_retention: float = 1.0,
 ) -> DataFrame:
     """Keep a stored topic model current as posts arrive, and report its top words."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_topic_refresh", work_dir)
-    job = TopicRefresh(folder, Annotator.from_tables(tables, stop_lang=None), GroupedTopics(k, seed=seed))
+    annotator = Annotator.from_tables(tables, stop_lang=None)
+    job = TopicRefresh(folder, annotator, GroupedTopics(k, seed=seed), daily_retention)
     job.drain(tables.stream("posts", files_per_batch))
     return job.top_words()

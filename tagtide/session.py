@@ -1,5 +1,7 @@
 """Session set-up and the settings that the library reads from a session."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for ``DataFrame.checkpoint``.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session without
-    that setting gets a temporary folder.
+    that setting gets a temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -47,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tagtide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

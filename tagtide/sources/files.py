@@ -5,6 +5,9 @@ import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tagtide.functions.records import JSON_OPTIONS
 from tagtide.sources import schemas
@@ -19,6 +22,14 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+_BYTE_ORDER_MARK = "\ufeff"
+_ROW_IDS_PER_PARTITION = 2**33
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that a folder has or gets; Spark's default skips new files dated over a week back."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
@@ -52,13 +63,20 @@ def read_json(spark: SparkSession, path: str, schema: str = schemas.POST) -> Dat
 
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
-    """Export one line per row to a new folder. ``line`` must hold no line feed."""
-    rows.select(line).write.text(path, lineSep="\n")
+    """Export one line per row to a new folder. ``line`` must hold no line feed.
+
+    Readers take U+FEFF at the start of a file for a byte order mark. So a file whose first line
+    starts with that character is given such a mark before it.
+    """
+    is_first = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    lines = rows.select(line.alias("line"), is_first.alias("is_first"))
+    mark = F.when(F.col("is_first") & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(mark, "line")).write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:
     """One row per line of the files, empty lines included."""
-    return spark.read.schema(f"{name} string").text(path, lineSep="\n")
+    return spark.read.schema(f"{name} string").text(path, lineSep="\n", recursiveFileLookup=True)
 
 
 def posts_from_pandas(spark: SparkSession, poll: pd.DataFrame) -> DataFrame:

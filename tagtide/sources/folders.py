@@ -40,6 +40,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
+    def n_bytes(self) -> int:
+        """The size of all files in it."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

@@ -5,30 +5,37 @@ take a number with each write and ignore a number they have seen; a write become
 rename, so a stop at any point leaves a whole table. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtide.sources.files import file_stream
 from tagtide.sources.folders import Folder
 from tagtide.staging import materialize_with
 
 MAX_PARTS = 256
+_FEWEST_WRITES_TO_COMPACT = 8
+_MOST_WRITES_TO_READ = 512
 
 
-class _Table:
-    """A folder of numbered writes, each divided into parts by the integer ``part_by``.
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
 
-    Choose ``part_by`` so that a batch touches few parts, such as the day: a job then reads or
-    rewrites those parts only, however large the table has grown.
+
+class AppendTable:
+    """A table that only grows, by numbered batches, each divided into parts by the integer ``part_by``.
+
+    Choose ``part_by`` so that a batch touches few parts, such as the day: :meth:`append_new` then
+    reads those parts only. With ``sort_by``, a filter on that column skips most of every file.
     """
 
-    def __init__(self, folder: Folder, schema: str, part_by: Column | None = None):
+    def __init__(self, folder: Folder, schema: str, part_by: Column | None = None, sort_by: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._part = F.lit(0) if part_by is None else F.pmod(part_by, F.lit(MAX_PARTS)).cast("int")
-        self._is_divided = part_by is not None
+        self._is_divided, self._sort_by = part_by is not None, sort_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the completed writes, ascending."""
@@ -37,48 +44,35 @@ class _Table:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema))
-
-    def _write(self, rows: DataFrame, batch: int, **options: object) -> bool:
-        writer = self._conform(rows).withColumn("part", self._part).write.options(**options).partitionBy("part")
-        return self.folder.write_once(f"batch={batch}", writer.parquet)
-
-    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        reader = self.folder.spark.read.schema(schema or self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths)
-
-    def _with_parts(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The rows, and the parts that they fall in."""
-        if not self._is_divided:
-            return rows, [0]
-        stored, found = materialize_with(rows, parts=F.collect_set(self._part))
-        return stored, list(found["parts"])
-
-
-class AppendTable(_Table):
-    """A table that only grows, by numbered batches."""
-
-    def append(self, rows: DataFrame, batch: int | None = None, rows_per_file: int = 0) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows as the given batch, unless that exists. The default is a new batch."""
-        self._write(rows, self.next_batch() if batch is None else batch, maxRecordsPerFile=rows_per_file)
+        batch = self.next_batch() if batch is None else batch
+        parted = _conformed(rows, self.schema).withColumn("part", self._part)
+        if self._sort_by:
+            parted = parted.sortWithinPartitions("part", self._sort_by)
+        self.folder.write_once(f"batch={batch}", parted.write.partitionBy("part").parquet)
 
     def append_new(self, rows: DataFrame, keys: list[str], batch: int | None = None) -> DataFrame:
         """Append those rows whose (non-null) keys no earlier batch holds, and return them."""
         batch = self.next_batch() if batch is None else batch
         if self.batches(before=batch):
-            rows, parts = self._with_parts(rows)
-            known = self.read_numbered().where((F.col("batch") < batch) & F.col("part").isin(parts))
+            known = self.read_numbered().where(F.col("batch") < batch)
+            if self._is_divided:
+                rows, found = materialize_with(rows, parts=F.collect_set(self._part))
+                known = known.where(F.col("part").isin(list(found["parts"])))
             rows = rows.join(known.select(*keys), keys, "left_anti")
         self.append(rows, batch)
         return self.read_batch(batch)
 
-    def read_numbered(self) -> DataFrame:
-        """All rows with their ``batch`` and ``part``. A missing table is empty."""
+    def read_numbered(self, batches: list[int] | None = None) -> DataFrame:
+        """All rows, or those of the given batches, with their ``batch`` and ``part``. A missing table is empty."""
+        if batches is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = [(self.folder / f"batch={batch}").path for batch in batches]
         schema = StructType(list(self.schema)).add("batch", "long").add("part", "integer")
-        return self._scan([self.folder.path] if self.folder.exists() else [], schema)
+        reader = self.folder.spark.read.schema(schema)
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -87,69 +81,79 @@ class AppendTable(_Table):
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one completed batch."""
-        return self._scan([(self.folder / f"batch={batch}").path]).select(*self.schema.names)
+        return self.read_numbered([batch]).select(*self.schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, from its first row on."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         self.folder.create()
-        return reader.parquet(self.folder.path)
+        reader = file_stream(self.folder.spark, self.schema, files_per_batch)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
-class MergeTable(_Table):
+class MergeTable:
     """A keyed table that is kept current by merging changes into it.
 
-    ``combine`` reduces stored and new rows to one row per key, for example by summing counts or
-    keeping the latest. A merge writes new copies of the parts it touches; the table is the newest
-    copy of each part.
+    ``combine`` reduces rows to one per key, for example by summing counts or keeping the latest. A
+    merge writes only its own combined changes, and reading combines the writes. Once those have
+    outgrown the oldest, they are folded into a snapshot, so the bytes written follow the changes.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame], part_by: Column | None = None
-    ):
-        super().__init__(folder, schema, part_by)
+    def __init__(self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._own_batches: set[int] = set()
+        self._own_writes: set[Folder] = set()
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the completed merges whose changes are still stored, ascending."""
+        return [batch for batch in self.folder.numbered("batch") if before is None or batch < before]
+
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> int:
         """Merge the changes as the given batch, unless that was done, and return its number."""
-        done = self.batches()
         batch = self.next_batch() if batch is None else batch
-        if done and batch <= done[-1]:
+        if batch < self.next_batch():
             return batch
-        rows = self._conform(changes)
-        if done:
-            rows, parts = self._with_parts(rows)
-            rows = self.read(parts=parts).unionByName(rows)
-        if self._write(self._combine(rows), batch):
-            self._own_batches.add(batch)
-            self._drop_superseded(batch)
+        if self._is_due_for_snapshot():
+            self._write(f"before={batch}", self.read())
+        self._write(f"batch={batch}", self._combine(_conformed(changes, self.schema)))
+        for write in self._own_writes.intersection(self.superseded()):
+            write.delete()
+            self._own_writes.remove(write)
         return batch
 
-    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table now, or as it stood before its latest batch. A missing table is empty."""
-        newest = self._newest_copies(before)
-        paths = [self._copy(batch, part).path for part, batch in newest.items() if parts is None or part in parts]
-        return self._scan(paths).select(*self.schema.names)
-
-    def _copy(self, batch: int, part: int) -> Folder:
-        return self.folder / f"batch={batch}" / f"part={part}"
-
-    def _parts_of(self, batch: int) -> list[int]:
-        return (self.folder / f"batch={batch}").numbered("part")
-
-    def _newest_copies(self, before: int | None) -> dict[int, int]:
-        return {part: batch for batch in self.batches(before) for part in self._parts_of(batch)}
-
-    def _drop_superseded(self, latest: int) -> None:
-        """Delete copies that this object wrote and that neither of the last two states needs."""
-        needed = self._newest_copies(before=latest)
-        for batch in self._own_batches - {latest}:
-            if batch not in needed.values():
-                (self.folder / f"batch={batch}").delete()
-                self._own_batches.remove(batch)
-            for part in self._parts_of(batch):
-                if needed[part] != batch:
-                    self._copy(batch, part).delete()
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table now, or as it stood before its latest batch. A missing table is empty.
+
+        ``narrow`` picks the stored rows of the wanted keys before anything is combined.
+        """
+        writes = self._needed(before)
+        rows = self.folder.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+        rows = narrow(rows) if narrow else rows
+        return (self._combine(rows) if len(writes) > 1 else rows).select(*self.schema.names)
+
+    def superseded(self) -> list[Folder]:
+        """The folders that a snapshot has replaced. A run deletes its own; these others may be deleted too."""
+        needed = self._needed()
+        stored = (self.folder / f"{kind}={n}" for kind in ("before", "batch") for n in self.folder.numbered(kind))
+        return [write for write in stored if write not in needed]
+
+    def _needed(self, before: int | None = None) -> list[Folder]:
+        """The newest snapshot that a completed merge follows, if any, and the changes since."""
+        batches = self.batches()
+        snapshots = [n for n in self.folder.numbered("before") if n in batches and (before is None or n <= before)][-1:]
+        changes = [n for n in batches if n >= max(snapshots, default=n) and (before is None or n < before)]
+        return [*(self.folder / f"before={n}" for n in snapshots), *(self.folder / f"batch={n}" for n in changes)]
+
+    def _is_due_for_snapshot(self) -> bool:
+        writes = self._needed()
+        if not writes or len(writes) % _FEWEST_WRITES_TO_COMPACT:
+            return False
+        oldest, *later = (write.n_bytes() for write in writes)
+        return sum(later) >= oldest or len(writes) >= _MOST_WRITES_TO_READ
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        if self.folder.write_once(name, _conformed(rows, self.schema).write.parquet):
+            self._own_writes.add(self.folder / name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.sources import schemas
+from tagtide.sources.files import file_stream
 from tagtide.sources.folders import Folder
 from tagtide.staging import spread
 
@@ -46,9 +47,7 @@ class Tables:
 
         Without ``files_per_batch``, a micro-batch takes all the files that are waiting.
         """
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, schemas.TABLES[name], files_per_batch)
         # A file source takes a folder or a pattern, so a table of one file is named by a pattern.
         is_file = self._location(name).is_file()
         return reader.parquet(self._location(f"{{{name}}}" if is_file else name).path)

@@ -10,6 +10,10 @@ from tagtide.sources import schemas
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable
 
+FILES_PER_BATCH = 10_000
+MESSAGES_PER_BATCH = 100_000_000
+
+_KAFKA_SCHEME = "kafka://"
 _KAFKA_OFFSET_BITS = 48
 _SPARK_ROW_BITS = 33
 _PARTITION_BITS = 22
@@ -23,7 +27,17 @@ class Topic(Protocol):
         """Every message so far."""
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
+        """The messages as a stream of bounded batches, from the earliest on."""
+
+
+def open_topic(spark: SparkSession, address: str, files_per_batch: int = FILES_PER_BATCH) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the one in the folder with that path."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(Folder(spark, address), files_per_batch)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"{address} does not name both the servers and a topic")
+    return KafkaTopic(spark, servers, name, MESSAGES_PER_BATCH)
 
 
 def _place_in_batch() -> Column:
@@ -38,8 +52,9 @@ def _place_in_batch() -> Column:
 class FolderTopic:
     """A topic kept as Parquet files. Publishing a batch number again adds nothing."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, files_per_batch: int = FILES_PER_BATCH):
         self._messages = AppendTable(folder, schemas.MESSAGE)
+        self._files_per_batch = files_per_batch
         self._last_id: int | None = None
 
     def batches(self) -> list[int]:
@@ -63,7 +78,7 @@ class FolderTopic:
         return self._messages.read()
 
     def stream(self) -> DataFrame:
-        return self._messages.stream()
+        return self._messages.stream(self._files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,6 @@
 """Live counts. Each micro-batch is reduced to partial counts, which are merged into a stored table.
 
-The table is the only state. It is divided by day where it has one, so a batch rewrites the days
-it touches, and a row counts however late it comes.
+The table is the only state. A batch writes just its own counts, and a row counts however late it comes.
 """
 
 from collections.abc import Callable
@@ -22,10 +21,6 @@ from tagtide.streaming.feeds import arrived_in_time
 from tagtide.streaming.job import StreamJob
 
 
-def _day_number(time_col: str) -> Column:
-    return F.unix_date(day_of(F.col(time_col)))
-
-
 def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
@@ -48,7 +43,7 @@ class TimeSlices(StreamJob):
         self._lang, self._start = lang, start
         self._slice = time_slice(F.col("posted_at"), moment(start), first_seconds, next_seconds)
         self._subscriptions = Subscriptions(keywords.select("keyword"))
-        self.slices = MergeTable(folder / "slices", self.SCHEMA, self._combined, _day_number("slice_start"))
+        self.slices = MergeTable(folder / "slices", self.SCHEMA, self._combined)
 
     @staticmethod
     def _combined(slices: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ class TimeSlices(StreamJob):
         singles = self._subscriptions.match(spread(rows)).selectExpr(
             "keyword", "slice.start AS slice_start", "slice.end AS slice_end", "1 AS n_rows", "posted_at AS newest"
         )
-        self.slices.merge(self._combined(singles), batch)
+        self.slices.merge(singles, batch)
 
 
 class HashtagWindows(StreamJob):
@@ -77,8 +72,7 @@ class HashtagWindows(StreamJob):
         super().__init__(folder)
         self._window = F.window("posted_at", length, slide)
         self._lateness_seconds = lateness_seconds
-        combine = _summed_by("hashtag", "window_start")
-        self.windows = MergeTable(folder / "windows", self.SCHEMA, combine, _day_number("window_start"))
+        self.windows = MergeTable(folder / "windows", self.SCHEMA, _summed_by("hashtag", "window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return arrived_in_time(in_scope(stream), self._lateness_seconds).select("tweet", "posted_at")
@@ -120,9 +114,9 @@ class KeywordSentiment(PostConsumer):
         super().__init__(folder)
         self._scorer = scorer
         self._subscriptions = Subscriptions(keywords.select("keyword"))
-        day = _day_number("hour_start")
+        day = F.unix_date(day_of(F.col("hour_start")))
         self._seen = AppendTable(folder / "seen", "digest binary, hour_start timestamp, tweet string", day)
-        self.counts = MergeTable(folder / "counts", self.SCHEMA, _summed_by(*self.KEYS), day)
+        self.counts = MergeTable(folder / "counts", self.SCHEMA, _summed_by(*self.KEYS))
 
     def consume(self, posts: DataFrame, batch: int) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*self.MEMBERS)), 256))

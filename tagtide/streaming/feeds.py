@@ -1,10 +1,12 @@
 """The keyword feed: requests register keywords, and the posts that match them are published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.values import SECONDS_PER_DAY, add_seconds
+from tagtide.functions.words import search_terms
 from tagtide.operators import cursors, messages
+from tagtide.operators.joins import restricted
 from tagtide.operators.search import FEED_LANGUAGE, FEED_START, Subscriptions, in_scope
 from tagtide.operators.sightings import id_range, with_numbers
 from tagtide.sources import schemas
@@ -12,30 +14,44 @@ from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable, MergeTable
 from tagtide.sources.topics import Topic
 from tagtide.staging import cached, measure, spread
-from tagtide.streaming.job import SEED_BATCH, StreamJob
+from tagtide.streaming.job import StreamJob
+from tagtide.streaming.ordered import ROWS_PER_BATCH, OrderedJob
+
+_DATED_POST = f"{schemas.SIGHTING}, posted_at timestamp"
 
 
 class Dispatcher(StreamJob):
     """Reads requests and registers each unknown keyword once, with the time it was first asked for.
 
-    ``known`` lists the keywords followed from the start; they have no ``requested_at``.
+    ``known`` lists the keywords that are followed without a request. Those that the stored registry
+    lacks join it with the first new batch of every run, and have no ``requested_at``.
     """
 
     def __init__(self, folder: Folder, known: DataFrame | None = None):
         super().__init__(folder)
         self.registry = AppendTable(folder / "registry", "keyword string, requested_at timestamp")
         self.rejects = AppendTable(folder / "rejects", schemas.REJECTED_MESSAGE)
-        if known is not None:
-            self.registry.append(known.select("keyword", F.lit(None).alias("requested_at")).distinct(), SEED_BATCH)
+        self._known = None if known is None else known.select("keyword")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.register(rows, batch)
 
     def register(self, requests: DataFrame, batch: int) -> DataFrame:
         """Take one batch of request messages, and return the keywords that it adds."""
+        takes_known = self._known is not None and batch not in self.registry.batches()
         with cached(messages.decode_requests(requests)) as decoded:
             self.rejects.append(messages.rejected(decoded), batch)
-            return self.registry.append_new(messages.first_requests(decoded), ["keyword"], batch)
+            wanted = messages.first_requests(decoded)
+            if takes_known:
+                everything = wanted.unionByName(self._known, allowMissingColumns=True).groupBy("keyword")
+                wanted = everything.agg(F.when(F.every(F.isnotnull("requested_at")), F.min("requested_at")))
+            added = self.registry.append_new(wanted.toDF("keyword", "requested_at"), ["keyword"], batch)
+        if takes_known:
+            self._known = None
+        return added
+
+    def lacks_known_keywords(self) -> bool:
+        return self._known is not None and not self._known.join(self.registry.read(), "keyword", "anti").isEmpty()
 
     def started(self) -> DataFrame:
         """The keywords that requests have added."""
@@ -46,7 +62,7 @@ class _CursorGate:
     """Publishes the candidates that pass their keyword's cursor, and keeps the cursors.
 
     Cursors are a table rather than per-key streaming state, which would send all of a popular
-    keyword's posts through one task.
+    keyword's posts through one task. A batch works on, and stores, only those of its own keywords.
     """
 
     def __init__(self, folder: Folder, topic: Topic):
@@ -54,16 +70,18 @@ class _CursorGate:
         self.state = MergeTable(folder / "cursors", cursors.CURSOR_STATE, cursors.furthest_state)
 
     def deliver(self, candidates: DataFrame, batch: int) -> None:
-        earlier = self.state.read(before=batch) if self.state.batches(before=batch) else None
         with cached(candidates):
+            earlier = None
+            if batch:
+                earlier = self.state.read(batch, lambda stored: restricted(stored, candidates.select("keyword")))
             polls = measure(cursors.poll_cursors(candidates, earlier))
             passed = cursors.with_lateness(candidates, polls).where(~F.col("is_late"))
             self.topic.publish(messages.encode_deliveries(passed, "poll"), batch)
         self.state.merge(cursors.cursor_state(polls.rows), batch)
 
 
-class Poller(StreamJob):
-    """Follows the given keywords from their saved cursors, over posts that come in ``polled_at`` order.
+class Poller(OrderedJob):
+    """Follows the given keywords from their saved cursors, over posts in ``polled_at`` order.
 
     ``cursors`` holds the cursors that have moved since. The keywords may change between runs.
     """
@@ -76,8 +94,9 @@ class Poller(StreamJob):
         saved_cursors: DataFrame,
         lang: str = FEED_LANGUAGE,
         start: str = FEED_START,
+        rows_per_batch: int = ROWS_PER_BATCH,
     ):
-        super().__init__(folder)
+        super().__init__(folder, _DATED_POST, F.col("polled_at"), rows_per_batch)
         self._lang = lang
         first_cursors = cursors.starting_cursors(keywords, saved_cursors, start)
         self._subscriptions = Subscriptions(first_cursors.where("is_followed").select("keyword", "since"))
@@ -85,18 +104,22 @@ class Poller(StreamJob):
         self.cursors = self._gate.state
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return in_scope(stream, self._lang).withColumnRenamed("polled_at", "poll")
+        return in_scope(stream, self._lang)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        matches = self._subscriptions.match(spread(rows))
+    def process_range(self, rows: DataFrame, batch: int, came_before: Column) -> None:
+        matches = self._subscriptions.match(spread(rows.withColumnRenamed("polled_at", "poll")))
         self._gate.deliver(matches.where(F.col("posted_at") >= F.col("since")).drop("since"), batch)
 
 
-class KeywordFeed(StreamJob):
-    """The whole feed, over the stream of :meth:`events`.
+class KeywordFeed(OrderedJob):
+    """The whole feed, over the stream of :meth:`events`. Either of its sources may run ahead of the other.
+
+    A requested keyword gets all posts collected so far as its first poll, dated to its request.
+    With ``replay_history``, and for a ``known`` keyword, it gets them poll by poll instead, as if it
+    had always been followed.
 
-    A new keyword gets all posts collected so far as its first poll, dated to its request. Each of
-    the two sources must come in its own time order, but either may run ahead of the other.
+    A post is split into terms once, when it is stored. The history of a new keyword is found through
+    an index of those terms, which is extended when a keyword first needs it.
     """
 
     def __init__(
@@ -106,11 +129,15 @@ class KeywordFeed(StreamJob):
         known: DataFrame | None = None,
         lang: str = FEED_LANGUAGE,
         start: str = FEED_START,
+        rows_per_batch: int = ROWS_PER_BATCH,
+        replay_history: bool = False,
     ):
-        super().__init__(folder)
+        layout = f"{schemas.MESSAGE}, {_DATED_POST}, terms array<string>"
+        super().__init__(folder, layout, F.coalesce("polled_at", "sent_at"), rows_per_batch)
         self._lang, self._start = lang, start
+        self._poll = F.col("polled_at") if replay_history else F.greatest("polled_at", "requested_at")
         self._gate = _CursorGate(folder, topic)
-        self._history = AppendTable(folder / "history", f"{schemas.MESSAGE}, {schemas.SIGHTING}, posted_at timestamp")
+        self._term_index = AppendTable(folder / "term_index", "term string, row_no bigint", sort_by="term")
         self._subscriptions: Subscriptions | None = None
         self.dispatcher = Dispatcher(folder, known)
         self.cursors = self._gate.state
@@ -119,27 +146,41 @@ class KeywordFeed(StreamJob):
         """The streams of request messages and of posts as one, so that one checkpoint covers both."""
         return requests.unionByName(in_scope(posts, self._lang, self._start), allowMissingColumns=True)
 
-    @staticmethod
-    def _requests(events: DataFrame) -> DataFrame:
-        return events.where(F.isnotnull("msg_id")).select("msg_id", "sent_at", "payload")
+    def has_other_work(self) -> bool:
+        return self.dispatcher.lacks_known_keywords()
+
+    def to_store(self, rows: DataFrame) -> DataFrame:
+        return spread(rows).withColumn("terms", search_terms(F.col("tweet")))
+
+    def process_range(self, rows: DataFrame, batch: int, came_before: Column) -> None:
+        requests = rows.where(F.isnotnull("msg_id")).select("msg_id", "sent_at", "payload")
+        added = self.dispatcher.register(requests, batch)
+        newcomers = Subscriptions(added) if batch and not added.isEmpty() else None
+        # Taken out while the batch runs, so that after a failure they are read from the registry again.
+        subscriptions, self._subscriptions = self._subscriptions, None
+        if subscriptions is None:
+            subscriptions = Subscriptions(self.dispatcher.registry.read())
+        elif newcomers:
+            subscriptions.add(newcomers)
+
+        matches = subscriptions.match(self._posts(rows), "terms")
+        if newcomers:
+            matches = matches.unionByName(self.history_of(newcomers, came_before))
+        self._gate.deliver(matches.withColumn("poll", self._poll), batch)
+        self._subscriptions = subscriptions
+
+    def history_of(self, keywords: Subscriptions, among: Column) -> DataFrame:
+        """The keywords' matches ``among`` the stored posts, of which only those with one of their anchors are read."""
+        for batch in range(self._term_index.next_batch(), self.inbox.next_batch()):
+            postings = self.inbox.read_batch(batch).select(F.explode("terms").alias("term"), "row_no")
+            self._term_index.append(postings, batch)
+        found = restricted(self._term_index.read_numbered(), keywords.anchors).select("batch", "row_no")
+        return keywords.match(self._posts(restricted(self.inbox.read_numbered().where(among), found)), "terms")
 
     @staticmethod
     def _posts(events: DataFrame) -> DataFrame:
-        return spread(events.where(F.isnotnull("posted_at")).drop("msg_id", "sent_at", "payload"))
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        # The batch is stored first: a filter on it reads both sources, while one on Parquet skips files.
-        self._history.append(rows, batch)
-        arrived = self._history.read_batch(batch)
-        added = self.dispatcher.register(self._requests(arrived), batch)
-
-        needs_history = bool(self._history.batches(before=batch)) and not added.isEmpty()
-        if needs_history or self._subscriptions is None:
-            self._subscriptions = Subscriptions(self.dispatcher.registry.read())
-        matches = self._subscriptions.match(self._posts(arrived))
-        if needs_history:
-            matches = matches.unionByName(Subscriptions(added).match(self._posts(self._history.read(before=batch))))
-        self._gate.deliver(matches.withColumn("poll", F.greatest("polled_at", "requested_at")), batch)
+        posts = events.where(F.isnotnull("posted_at"))
+        return posts.select(*schemas.PUBLISHED_COLUMNS, "polled_at", "posted_at", "terms")
 
 
 def arrived_in_time(posts: DataFrame, lateness_seconds: int) -> DataFrame:
@@ -151,7 +192,7 @@ def arrived_in_time(posts: DataFrame, lateness_seconds: int) -> DataFrame:
     return posts.where(F.col("polled_at") <= add_seconds(F.col("posted_at"), lateness_seconds))
 
 
-class LateTolerantFeed(StreamJob):
+class LateTolerantFeed(OrderedJob):
     """Delivers each post once per keyword, by its id instead of a cursor, so late posts count."""
 
     def __init__(
@@ -161,8 +202,9 @@ class LateTolerantFeed(StreamJob):
         lateness_seconds: int = SECONDS_PER_DAY,
         lang: str = FEED_LANGUAGE,
         start: str = FEED_START,
+        rows_per_batch: int = ROWS_PER_BATCH,
     ):
-        super().__init__(folder)
+        super().__init__(folder, "id bigint, tweet string, polled_at timestamp", F.col("polled_at"), rows_per_batch)
         self._lateness_seconds, self._lang, self._start = lateness_seconds, lang, start
         self._subscriptions = Subscriptions(keywords.select("keyword"))
         self.feed = AppendTable(folder / "feed", "keyword string, id bigint, delivered_at timestamp", id_range())
@@ -171,7 +213,7 @@ class LateTolerantFeed(StreamJob):
         posts = with_numbers(arrived_in_time(in_scope(stream, self._lang, self._start), self._lateness_seconds), "id")
         return posts.where(F.col("id").isNotNull()).select("id", "tweet", "polled_at")
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process_range(self, rows: DataFrame, batch: int, came_before: Column) -> None:
         matches = self._subscriptions.match(spread(rows))
         firsts = matches.groupBy("keyword", "id").agg(F.min("polled_at").alias("delivered_at"))
         self.feed.append_new(firsts, ["keyword", "id"], batch)

@@ -7,9 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.sources.folders import Folder
 
-# The batch number under which a job stores what it knew before its first micro-batch.
-SEED_BATCH = -1
-
 
 class StreamJob(ABC):
     """A streaming query whose position and results live in one folder.
@@ -38,13 +35,6 @@ class StreamJob(ABC):
         """Follow the stream until stopped, starting a micro-batch at most every so often."""
         return self._writer(stream).trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds").start()
 
-    def drain(self, stream: DataFrame, every_seconds: float = 0) -> None:
+    def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the job last ran, and stop."""
-        if not every_seconds:
-            self._writer(stream).trigger(availableNow=True).start().awaitTermination()
-            return
-        query = self.start(stream, every_seconds)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        self._writer(stream).trigger(availableNow=True).start().awaitTermination()

@@ -1,8 +1,11 @@
 """A topic model that follows the stream."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.values import day_of
 from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.models.topics import TOP_WORDS
 from tagtide.operators.annotation import Annotator
@@ -15,34 +18,43 @@ from tagtide.streaming.job import StreamJob
 class TopicRefresh(StreamJob):
     """Fits each micro-batch with the stored model as its prior, so no post is read twice.
 
-    Topics keep their numbers from batch to batch. Earlier counts are multiplied by ``retention``
-    at each batch: 1 remembers everything, and less lets old subjects fade. The method is streaming
-    variational Bayes (Broderick et al., 2013).
+    Topics keep their numbers from batch to batch, and a batch stores only the counts that it adds,
+    dated by its latest poll. Counts are multiplied by ``daily_retention`` for each day that they are
+    older than the newest: 1 remembers everything, and less lets old subjects fade. The method is
+    streaming variational Bayes (Broderick et al., 2013).
     """
 
-    def __init__(self, folder: Folder, annotator: Annotator, topics: GroupedTopics, retention: float = 0.9):
+    def __init__(self, folder: Folder, annotator: Annotator, topics: GroupedTopics, daily_retention: float = 1.0):
         super().__init__(folder)
-        self._annotator, self._topics, self._retention = annotator, topics, retention
-        self.model = MergeTable(folder / "model", "term string, counts array<double>, as_of bigint", self._newest)
+        self._annotator, self._topics, self._daily_retention = annotator, topics, daily_retention
+        layout = "term string, day date, counts array<double>"
+        self._counts = MergeTable(folder / "model", layout, lambda rows: self._summed(rows, F.lit(1), "term", "day"))
 
-    @staticmethod
-    def _newest(terms: DataFrame) -> DataFrame:
-        return terms.groupBy("term").agg(F.max_by("counts", "as_of").alias("counts"), F.max("as_of").alias("as_of"))
+    def _summed(self, rows: DataFrame, weight: Column, *keys: str) -> DataFrame:
+        sums = (F.sum(F.col("counts")[topic] * weight) for topic in range(self._topics.k))
+        return rows.groupBy(*keys).agg(F.array(*sums).alias("counts"))
 
     @staticmethod
     def _as_one_corpus(rows: DataFrame) -> DataFrame:
         return rows.withColumn("corpus", F.lit("stream"))
 
+    def model(self, before: int | None = None, as_of: date | None = None) -> DataFrame:
+        """``term, counts`` of all batches or of those before one, faded to a day or else to their newest."""
+        stored = self._counts.read(before)
+        age = F.date_diff(F.lit(as_of or stored.agg(F.max("day")).first()[0]), "day")
+        return self._summed(stored, F.pow(self._daily_retention, F.greatest(age, F.lit(0))), "term")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("tweet").where(F.col("tweet").isNotNull())
+        return stream.select("tweet", "polled_at").where(F.col("tweet").isNotNull())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stored = self._as_one_corpus(self.model.read(before=batch))
-        faded = stored.withColumn("counts", F.transform("counts", lambda count: count * self._retention))
-        arrived = Corpora(self._as_one_corpus(self._annotator.with_content_words(spread(rows))))
-        refreshed = self._topics.fit(arrived, earlier=None if stored.isEmpty() else faded)
-        self.model.merge(refreshed.withColumn("as_of", F.lit(batch)), batch)
+        (day,) = rows.agg(day_of(F.max("polled_at"))).first()
+        documents = self._as_one_corpus(self._annotator.with_content_words(spread(rows)))
+        arrived = Corpora(documents, min_shards=rows.sparkSession.sparkContext.defaultParallelism)
+        earlier = self._as_one_corpus(self.model(batch, day))
+        added = self._topics.fit(arrived, prior_models=None if earlier.isEmpty() else earlier)
+        self._counts.merge(added.withColumn("day", F.lit(day)), batch)
 
     def top_words(self, n: int = TOP_WORDS) -> DataFrame:
         """``topic, place, term, weight`` of the stored model."""
-        return self._topics.top_words(self._as_one_corpus(self.model.read()), n).drop("corpus", "n_terms")
+        return self._topics.top_words(self._as_one_corpus(self.model()), n).drop("corpus", "n_terms")

@@ -61,8 +61,8 @@ class Arrivals:
         for name in names:
             Path(self.data_dir, f"{name}.parquet").mkdir()
 
-    def add(self, name: str, rows: list[dict]) -> None:
-        second = next(self._clock)
+    def add(self, name: str, rows: list[dict], days_ago: int = 0) -> None:
+        second = next(self._clock) - days_ago * 86_400
         path = Path(self.data_dir, f"{name}.parquet", f"{second}.parquet")
         pq.write_table(arrow_table(rows, TABLES[name]), path)
         os.utime(path, (second, second))

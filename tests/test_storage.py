@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tagtide.plans import annotation, search, storage, subscriptions
+from tagtide.plans import annotation, search, storage, streams, subscriptions
 from tagtide.sources.files import posts_from_pandas
 from tagtide.sources.folders import Folder
 from tagtide.sources.stores import AppendTable, MergeTable
@@ -26,7 +26,7 @@ def totals(spark, path: str) -> MergeTable:
     def summed(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergeTable(Folder(spark, path), COUNTS, summed, part_by=F.col("key"))
+    return MergeTable(Folder(spark, path), COUNTS, summed)
 
 
 def test_a_batch_is_appended_once(spark, work_dir):
@@ -39,21 +39,25 @@ def test_a_batch_is_appended_once(spark, work_dir):
     assert_same_rows(table.read(), [(1, 1), (2, 1), (3, 9)])
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, work_dir):
+def test_a_merge_writes_only_its_changes_and_a_replay_nothing(spark, work_dir):
     table = totals(spark, work_dir)
-    table.merge(frame(spark, [(1, 1), (2, 1)], COUNTS), 0)
-    for batch in (1, 2, 3, 3):
-        table.merge(frame(spark, [(2, 10)], COUNTS), batch)
-    assert_same_rows(table.read(), [(1, 1), (2, 31)])
-    assert_same_rows(table.read(before=3), [(1, 1), (2, 21)])
-    copies = {str(path.relative_to(work_dir)) for path in Path(work_dir).glob("batch=*/part=*")}
-    assert copies == {"batch=0/part=1", "batch=2/part=2", "batch=3/part=2"}
+    table.merge(spark.range(1000).selectExpr("id AS key", "1 AS n"), 0)
+    for batch in (1, 2, 2):
+        table.merge(frame(spark, [(2, 4), (2, 6)], COUNTS), batch)
+    assert_same_rows(table.read().where("n > 1"), [(2, 21)])
+    assert_same_rows(table.read(before=2).where("n > 1"), [(2, 11)])
+    assert spark.read.parquet(work_dir).count() == 1002
 
 
-def test_a_merge_deletes_nothing_that_an_earlier_run_wrote(spark, work_dir):
-    for _ in range(3):
-        totals(spark, work_dir).merge(frame(spark, [(1, 1)], COUNTS))
-    assert totals(spark, work_dir).batches() == [0, 1, 2]
+def test_a_snapshot_frees_the_runs_own_writes_and_names_those_of_earlier_runs(spark, work_dir):
+    totals(spark, work_dir).merge(frame(spark, [(1, 1)], COUNTS))
+    table = totals(spark, work_dir)
+    for _ in range(8):
+        table.merge(frame(spark, [(1, 1)], COUNTS))
+    assert sorted(table.folder.names()) == ["batch=0", "batch=8", "before=8"]
+    (earlier,) = table.superseded()
+    earlier.delete()
+    assert_same_rows(table.read().union(table.read(before=8)), [(1, 9), (1, 8)])
 
 
 def test_a_failed_merge_leaves_the_table_whole(spark, work_dir):
@@ -129,6 +133,11 @@ def test_an_export_refuses_to_replace_other_files(spark, sample, tmp_path):
     assert notes.read_text() == "keep"
 
 
+@pytest.mark.parametrize("job", [storage.write_text_lines, streams.stream_text_lines])
+def test_a_first_line_keeps_what_looks_like_a_byte_order_mark(spark, tmp_path, job):
+    assert_same_rows(job(spark, write_tables(tmp_path, posts=[post("\ufeffoi")] * 2)), [("\ufeffoi",)] * 2)
+
+
 def test_a_stored_tag_lexicon_serves_later_annotation(spark, tmp_path, work_dir):
     annotation.learn_tag_lexicon(spark, write_tables(tmp_path / "corpus", tagged_words=[(1, 1, "Run", "VB")]), work_dir)
     posts = write_tables(tmp_path / "posts", posts=[post("run home")])

@@ -4,17 +4,22 @@ import math
 import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tagtide.operators.messages import encode_requests
-from tagtide.plans import streams
+from tagtide.operators.search import Subscriptions
+from tagtide.plans import messaging, streams
 from tagtide.plans.cleaning import CLEAN_TEXT_SQL
 from tagtide.plans.storage import WRITE_TEXT_LINES_SQL
 from tagtide.sources.folders import Folder
 from tagtide.sources.tables import Tables
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import FolderTopic, open_topic
+from tagtide.streaming import consumers
 from tagtide.streaming.consumers import PostReader
 from tagtide.streaming.feeds import KeywordFeed
 from tests import brute_force
@@ -51,25 +56,105 @@ def test_keyword_feed_across_stops(arrivals, rows):
 @pytest.mark.parametrize("ahead", ["request_messages", "posts"])
 def test_either_source_of_the_feed_may_run_ahead(spark, tmp_path, ahead):
     posts = [post("#a", 20, 100, id="1"), post("#a", 10, 200, id="2"), post("#a", 20, 300, id="late")]
-    posts.append(post("#a", 21, 300, id="3"))
+    sources = {"posts": [*posts, post("#a", 21, 300, id="3")], "request_messages": [request(9, 250, "#a")]}
     arrivals = Arrivals(spark, {}, tmp_path)
-    arrivals.expect("request_messages", "posts")
-    for row in posts:
-        arrivals.add("posts", [row])
-    for n in range(3 if ahead == "posts" else 0):
-        arrivals.add("request_messages", [request(n, n, " ")])
-    arrivals.add("request_messages", [request(9, 250, "#a")])
-    delivered = streams.keyword_feed(spark, arrivals.data_dir, files_per_batch=1).select("id", "delivered_at")
+    arrivals.expect(*sources)
+    for name in sorted(sources, key=lambda name: name != ahead):
+        arrivals.add(name, sources[name])
+        delivered = arrivals.resume(streams.keyword_feed).select("id", "delivered_at")
     expected = {"1": 250, "2": 250, "3": 300}
     assert_same_rows(delivered, [(key, NOON + timedelta(seconds=poll)) for key, poll in expected.items()])
 
 
-def test_poll_keywords(arrivals, rows):
+def polled_feed(tables: dict) -> list[tuple]:
     expected = []
-    for keyword in brute_force.registered(rows):
-        cursor = max((row["since"] for row in rows["keyword_cursors"] if row["keyword"] == keyword), default=START)
-        expected += brute_force.follow(keyword, rows["posts"], cursor)
-    assert_same_rows(arrivals.run(streams.poll_keywords, "posts"), expected)
+    for keyword in brute_force.registered(tables):
+        cursor = max((row["since"] for row in tables["keyword_cursors"] if row["keyword"] == keyword), default=START)
+        expected += brute_force.follow(keyword, tables["posts"], cursor)
+    return expected
+
+
+def late_tolerant_feed(tables: dict) -> list[tuple]:
+    seen = defaultdict(list)
+    for keyword in brute_force.registered(tables):
+        for row in brute_force.candidates(keyword, tables["posts"]):
+            if number(row["id"]) is not None and row["polled_at"] - time_of(row["date"]) <= DAY:
+                seen[keyword, number(row["id"])].append(row["polled_at"])
+    return [(*key, min(polls)) for key, polls in seen.items()]
+
+
+@pytest.mark.parametrize(
+    ("job", "one_pass"),
+    [
+        (streams.keyword_feed, whole_feed),
+        (streams.poll_keywords, polled_feed),
+        (streams.stream_late_tolerant_feed, late_tolerant_feed),
+    ],
+)
+def test_interleaved_files_in_small_batches_give_the_rows_of_one_pass(arrivals, rows, job, one_pass):
+    arrivals.expect("request_messages", "posts")
+    for name in ("request_messages", "posts"):
+        for first in (1, 0):
+            arrivals.add(name, rows[name][first::2])
+    assert_same_rows(arrivals.resume(job, files_per_batch=1, rows_per_batch=200), one_pass(rows))
+    assert len(list(Path(arrivals.work_dir, "done").iterdir())) > 1
+
+
+def test_a_keyword_added_to_the_registry_is_followed_from_the_stored_terms(spark, tmp_path, capsys):
+    arrivals = Arrivals(spark, {}, tmp_path)
+    arrivals.expect("keyword_registry", "posts")
+    posts = [post("#a #b", 20, 100), post("#b", 10, 200), post("#b", 30, 300)]
+    arrivals.add("posts", posts)
+    for keyword in ("#a", "#b"):
+        arrivals.add("keyword_registry", [(keyword,)])
+        delivered = arrivals.resume(streams.keyword_feed)
+    assert_same_rows(delivered, brute_force.follow("#a", posts) + brute_force.follow("#b", posts))
+    assert_same_rows(arrivals.stored("cursors/batch=1").select("keyword"), [("#b",)])
+
+    feed = KeywordFeed(Folder(spark, arrivals.work_dir), open_topic(spark, str(tmp_path / "unused")))
+    feed.history_of(Subscriptions(frame(spark, [("#a",)], "keyword string")), F.lit(True)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "regexp_extract_all" not in plan and regex.search(r"PushedFilters: .*\(row_no,", plan)
+
+
+def test_a_post_that_turns_up_after_its_poll_is_listed(spark, tmp_path):
+    arrivals = Arrivals(spark, {"keyword_registry": [("#a",)]}, tmp_path)
+    arrivals.expect("posts")
+    for posts in ([post("#a", 50, 600, id="1")], [post("#a", 10, 300, id="2"), post("#a", 40, 600, id="3")]):
+        arrivals.add("posts", posts)
+        delivered = arrivals.resume(streams.poll_keywords)
+    assert_same_rows(delivered.select("id"), [("1",), ("3",)])
+    assert_same_rows(arrivals.stored("late").select("id"), [("2",)])
+
+
+def test_jobs_are_chained_by_the_addresses_of_their_topics(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", posts=[post("#a one"), post("#b two"), post("#c three")])
+    requests, found = str(tmp_path / "requests"), str(tmp_path / "found")
+    messaging.publish_requests(spark, folder, keywords=("#a", "#c"), request_topic=requests)
+    streams.keyword_feed(spark, folder, request_topic=requests, post_topic=found)
+    received = streams.consume_posts(spark, folder, post_topic=found)
+    assert_same_rows(received.select("tweet"), [("#a one",), ("#c three",)])
+    on_kafka = open_topic(spark, "kafka://one:9092,two:9092/posts").read_options()
+    assert (on_kafka["kafka.bootstrap.servers"], on_kafka["subscribe"]) == ("one:9092,two:9092", "posts")
+
+
+def test_request_round_trip(arrivals, rows):
+    followed = [row for keyword in ("#Varulo21", "#Varulo") for row in brute_force.follow(keyword, rows["posts"])]
+    received = arrivals.run(streams.request_round_trip, "posts", stop_before="cursors")
+    assert_same_rows(received.select("id", "date", "tweet"), [row[1:4] for row in followed])
+    assert set(rows_of(received)) <= {pick(row, *PUBLISHED_COLUMNS) for row in rows["posts"]}
+
+
+def test_a_resumed_reader_takes_a_file_dated_a_month_back(arrivals, rows):
+    arrivals.expect("post_messages")
+    for days_ago in (0, 30):
+        arrivals.add("post_messages", rows["post_messages"], days_ago)
+        received = arrivals.resume(streams.consume_posts, show_rows=0)
+    assert received.count() == 2 * len(brute_force.published_posts(rows))
+
+
+def test_poll_keywords(arrivals, rows):
+    assert_same_rows(arrivals.run(streams.poll_keywords, "posts"), polled_feed(rows))
 
 
 def test_dispatch_requests(arrivals, rows):
@@ -86,13 +171,7 @@ def test_a_missing_registry_counts_as_empty(spark, tmp_path):
 
 
 def test_late_tolerant_feed(arrivals, rows):
-    seen = defaultdict(list)
-    for keyword in brute_force.registered(rows):
-        for row in brute_force.candidates(keyword, rows["posts"]):
-            if number(row["id"]) is not None and row["polled_at"] - time_of(row["date"]) <= DAY:
-                seen[keyword, number(row["id"])].append(row["polled_at"])
-    result = arrivals.run(streams.stream_late_tolerant_feed, "posts")
-    assert_same_rows(result, [(*key, min(polls)) for key, polls in seen.items()])
+    assert_same_rows(arrivals.run(streams.stream_late_tolerant_feed, "posts"), late_tolerant_feed(rows))
 
 
 def test_consume_posts(arrivals, rows, capsys):
@@ -132,6 +211,14 @@ def test_paced_batches_are_bounded_and_paused(arrivals, rows):
     assert time.monotonic() - started >= 0.5 * (len(sizes) - 3)
 
 
+def test_a_resumed_move_keeps_to_a_smaller_bound(spark, sample, rows, work_dir):
+    with mock.patch.object(consumers, "time", mock.Mock(**{"sleep.side_effect": InterruptedError})):
+        with pytest.raises(InterruptedError):
+            streams.stream_paced(spark, sample, work_dir, batch_size=80)
+    sizes = Counter(row[-1] for row in rows_of(streams.stream_paced(spark, sample, work_dir, batch_size=19)))
+    assert (sizes.total(), sizes.pop(0), max(sizes.values())) == (len(rows["post_messages"]), 80, 19)
+
+
 def test_the_default_pace_is_a_third_of_the_backlog(spark, sample, rows):
     sizes = Counter(row[-1] for row in rows_of(streams.stream_paced(spark, sample)))
     assert sizes.total() == len(rows["post_messages"])
