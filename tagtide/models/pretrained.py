@@ -31,16 +31,16 @@ class PretrainedSentiment:
         self.labels = [names[str(index)].lower() for index in range(len(names))]
         self._arguments = spark.sparkContext.broadcast((model, tokenizer.decode(), window))
 
-    def transform(self, rows: DataFrame, text_col: str = "tweet") -> DataFrame:
+    def classify(self, rows: DataFrame, text_col: str = "tweet") -> DataFrame:
         """Add the ``label`` of each whole text and its probability, ``confidence``; null for a null text."""
         labels, arguments = self.labels, self._arguments
 
         @F.arrow_udf("label string, confidence double")
-        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             classifier = TextClassifier(*arguments.value)
             for texts in batches:
                 probabilities = classifier.probabilities(texts.fill_null("").to_pylist(), len(labels))
                 verdicts = [pa.array(labels).take(probabilities.argmax(axis=1)), probabilities.max(axis=1)]
                 yield pa.StructArray.from_arrays(verdicts, ["label", "confidence"], mask=texts.is_null())
 
-        return rows.withColumn("_verdict", classify(text_col)).select(*rows.columns, "_verdict.*")
+        return rows.withColumn("_verdict", judge(text_col)).select(*rows.columns, "_verdict.*")

@@ -1,28 +1,25 @@
 """One topic model over a whole corpus: MLlib's online LDA on top of a stable vocabulary."""
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.arrays import position_of_max
+from tagtide.functions.arrays import constant_array, position_of_max
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
 from tagtide.operators.joins import lookup_join
 from tagtide.sources.folders import Folder
-from tagtide.staging import materialize_with
+from tagtide.staging import materialize, materialize_with
 
 N_TOPICS = 3
 ITERATIONS = 10
 TOP_WORDS = 15
 SEED = 42
 
-# Each iteration sees this share of the corpus, or enough documents to learn from if that is more.
-_LEAST_BATCH_SHARE = 0.05
-_LEAST_BATCH_DOCUMENTS = 4000
-
 # The name of the features column is stored with an MLlib model, and records what it was fitted on.
 _COUNTS, _TF_IDF = "count_features", "tf_idf_features"
 
@@ -116,6 +113,28 @@ class TopicModel:
         chance = sum(F.col("topic_weights")[topic] * F.col(f"topic_{topic}") for topic in range(self.lda.getK()))
         return lookup_join(asked, self._term_probabilities(), ["term"]).agg(F.exp(-F.avg(F.log(chance)))).first()[0]
 
+    def coherence(self, documents: DataFrame, terms_col: str, n: int = TOP_WORDS) -> DataFrame:
+        """:meth:`describe` with ``coherence``: how well a topic's ``n`` words go together in the documents.
+
+        That is the mean normalised pointwise mutual information of their pairs (Bouma, 2009), from -1
+        for words that never share a document to 1 for words that never part.
+        """
+        topics = materialize(self.describe(n))
+        word_lists = constant_array([row.topicWords for row in sorted(topics.collect())], "array<array<string>>")
+        held = F.transform(word_lists, lambda words: F.transform(words, lambda word: F.array_contains(terms_col, word)))
+        patterns = documents.select(F.posexplode(held).alias("topic", "held")).groupBy("topic", "held").count()
+        places = constant_array(list(combinations(range(n), 2)), "array<array<int>>")
+        pairs = patterns.withColumn("pair", F.explode(places))
+
+        def share(has_words: Column) -> Column:
+            return F.sum(F.col("count") * has_words.cast("int")) / F.sum("count")
+
+        first, second = (F.get("held", F.col("pair")[side]) for side in (0, 1))
+        one, other, both = share(first), share(second), share(first & second)
+        score = F.when(both == 0, -1.0).when(both == 1, 1.0).otherwise(F.log(one * other) / F.log(both) - 1)
+        scores = pairs.where(second.isNotNull()).groupBy("topic", "pair").agg(score.alias("score"))
+        return topics.join(scores.groupBy("topic").agg(F.avg("score").alias("coherence")), "topic", "left")
+
     def _term_probabilities(self) -> DataFrame:
         """Each ``term`` with a column per topic."""
         weights = self.lda.topicsMatrix().toArray()
@@ -141,14 +160,15 @@ class Corpus:
     def fit(self, k: int, iterations: int, seed: int) -> TopicModel:
         if not self.n_documents:
             return TopicModel(self._vocabulary, None)
-        # MLlib's default offset of 1024 suits thousands of iterations; ten would barely learn.
+        # Every iteration sees every document. MLlib's defaults, a twentieth of them and an offset
+        # of 1024, suit thousands of iterations; ten would barely learn.
         learner = LDA(
             featuresCol=self._features,
             k=k,
             maxIter=iterations,
             seed=seed,
             learningOffset=1.0,
-            subsamplingRate=min(1.0, max(_LEAST_BATCH_SHARE, _LEAST_BATCH_DOCUMENTS / self.n_documents)),
+            subsamplingRate=1.0,
             optimizeDocConcentration=False,
         )
         return TopicModel(self._vocabulary, learner.fit(self._vectors))

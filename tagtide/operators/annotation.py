@@ -5,7 +5,7 @@ never have to be joined back to the posts. A ``text_col`` holds either raw text
 which lets several steps share one tokenization.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
@@ -19,6 +19,7 @@ from tagtide.functions.words import NGRAM_JOINER, cumulative_ngrams, tokens
 from tagtide.operators.dictionary import Dictionary
 from tagtide.sources.folders import Folder
 from tagtide.sources.tables import Tables
+from tagtide.staging import materialize
 
 DEFAULT_TAG = "NN"
 
@@ -56,6 +57,11 @@ def _tokens_of(rows: DataFrame, text_col: str) -> Column:
     return F.col(text_col) if isinstance(rows.schema[text_col].dataType, ArrayType) else tokens(F.col(text_col))
 
 
+def _with_ngrams(rows: DataFrame, min_n: int = 1, max_n: int = 3) -> DataFrame:
+    grams = cumulative_ngrams(F.col("lemmas"), max_n, min_n)
+    return rows.withColumn("ngrams", grams).withColumn("terms", F.concat("words", "ngrams"))
+
+
 class Lemmatizer:
     """Reduces texts to lemmas by a ``form, lemma`` table. Unknown tokens stay as they are."""
 
@@ -134,9 +140,15 @@ class Annotator:
 
         With ``min_n=1`` a content word is thus a term twice and a stop word once.
         """
-        grams = cumulative_ngrams(F.col("lemmas"), max_n, min_n)
-        rows = self.with_content_words(rows, text_col).withColumn("ngrams", grams)
-        return rows.withColumn("terms", F.concat("words", "ngrams"))
+        return _with_ngrams(self.with_content_words(rows, text_col), min_n, max_n)
+
+    def stored_terms(self, rows: DataFrame, text_col: str = "tweet", keep: Sequence[str] = ()) -> DataFrame:
+        """The columns in ``keep`` and ``terms``, for work that passes over them more than once.
+
+        The texts are analysed once and their lemmas stored. N-grams are many times larger, and are rebuilt.
+        """
+        stored = materialize(self.with_content_words(rows, text_col).select(*keep, "lemmas", "words"))
+        return _with_ngrams(stored).select(*keep, "terms")
 
     def annotate(self, rows: DataFrame, tagger: LexiconTagger, text_col: str = "tweet") -> DataFrame:
         """The rows with their finished annotations and none of the working columns."""

@@ -1,10 +1,15 @@
-"""Which items share a large part of their rows, found without pairing up the items of wide rows."""
+"""Which items are connected by sharing a large part of their rows."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.graphs import connected_components
 from tagtide.operators.joins import lookup_join
-from tagtide.staging import materialize, measure
+from tagtide.staging import materialize, materialize_with, measure
+
+_WIDE_BASKET = 64
 
 
 class Baskets:
@@ -33,58 +38,101 @@ class Baskets:
         spam, are linked to the least of them, which then stands for them all.
         """
         frequent = self._items.where(F.col("n_rows") >= min_rows)
-        delegates = measure(frequent.groupBy("footprint", "n_rows").agg(F.min("item").alias("a")))
-        twins = lookup_join(frequent, delegates, ["footprint", "n_rows"]).select("a", F.col("item").alias("b"))
-        members = lookup_join(self._members.withColumnRenamed("item", "a"), delegates, ["a"]).drop("footprint")
-        return twins.where(F.col("a") != F.col("b")).unionByName(_similar_pairs(members, min_rows, one_in))
+        twins = frequent.groupBy("footprint", "n_rows").agg(F.min("item").alias("a"))
+        delegates = measure(twins.withColumn("id", F.monotonically_increasing_id()))
+        twin_links = lookup_join(frequent, delegates, ["footprint", "n_rows"]).select("a", F.col("item").alias("b"))
+        members = lookup_join(self._members.withColumnRenamed("item", "a"), delegates, ["a"]).drop("a", "footprint")
+        by_id = _connecting_pairs(members, _Threshold(min_rows, one_in)).toDF("id", "other")
+        half_named = lookup_join(by_id, delegates, ["id"]).select("other", "a").toDF("id", "b")
+        links = lookup_join(half_named, delegates, ["id"]).select("a", "b")
+        return twin_links.where(F.col("a") != F.col("b")).unionByName(links)
 
 
-def _similar_pairs(members: DataFrame, min_rows: int, one_in: int) -> DataFrame:
-    """An exact similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+@dataclass(frozen=True)
+class _Threshold:
+    min_rows: int
+    one_in: int
 
-    An item must share some number of rows with any partner. So it can hold back its widest
-    baskets, one row short of that number, and still meet every partner in the others. Pairs are
-    proposed from the baskets that neither item holds back; the rest only confirm proposed pairs.
-    """
+    def is_met(self, n_both: Column, n_either: Column | None = None) -> Column:
+        """Whether that many shared rows are enough; by default, for the entries ``a`` and ``b``."""
+        if n_either is None:
+            n_either = F.col("a.n_rows") + F.col("b.n_rows") - n_both
+        return (n_both >= self.min_rows) & (n_both * self.one_in >= n_either)
 
-    def is_linked(n_both: Column) -> Column:
-        return (n_both >= min_rows) & (n_both * one_in >= F.col("a.n_rows") + F.col("b.n_rows") - n_both)
 
-    members = materialize(lookup_join(members, _held_back(members, min_rows, one_in), ["a"]))
-    is_open = F.col("width") <= F.col("open_width")
+def _connecting_pairs(members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Links ``a, b`` between item ids, by an exact join with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 
-    # Sorted by open_width, the first item of a pair holds back every basket that either does.
-    entry = F.struct("open_width", F.col("a").alias("item"), "n_rows", "n_held")
-    opened = members.where(is_open).groupBy("basket", "weight").agg(F.sort_array(F.collect_list(entry)).alias("open"))
-    firsts = opened.select("weight", "open", F.posexplode("open").alias("position", "a"))
-    later_entries = F.slice("open", F.col("position") + 2, F.size("open"))
-    proposals = firsts.select("weight", "a", F.explode(later_entries).alias("b"))
+    An item must share some number of rows with any partner. So it can hold back its widest
+    baskets, one row short of that number, and still meet every partner in the others. In those
+    that are still wide, each item is first tried against two others. That unites spam into
+    families with work in proportion to its size, and only items of different families are paired.
+    """
+    members = lookup_join(members, _held_back(members, threshold), ["id"])
+    is_wide = F.col("is_open") & (F.col("width") > _WIDE_BASKET)
+    members, found = materialize_with(
+        members.withColumn("is_open", F.col("width") <= F.col("open_width")), n_wide=F.count_if(is_wide)
+    )
+    if not found["n_wide"]:
+        return _links_across_families(members, members.withColumn("family", F.col("id")), threshold)
+    first_links = materialize(_links_within_wide_baskets(members.where(is_wide), threshold))
+    placed = lookup_join(members, connected_components(first_links).toDF("id", "family"), ["id"], "left")
+    placed = placed.withColumn("family", F.coalesce("family", "id"))
+    return first_links.union(_links_across_families(members, placed, threshold))
+
+
+def _links_within_wide_baskets(members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The links that these baskets alone prove, of each item to the next more frequent one and to the most frequent."""
+    lined_up = members.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("n_rows", "id"))).alias("line"))
+    placed = lined_up.select("line", F.posexplode("line").alias("position", "a"))
+    partners = F.array(F.get("line", F.col("position") + 1), F.element_at("line", -1))
+    tried = placed.select("a", F.explode(partners).alias("b")).where(F.col("a") != F.col("b")).distinct()
+    return _linked(_shared_baskets(tried, members, members), threshold)
+
+
+def _links_across_families(members: DataFrame, placed: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Pairs are proposed from the baskets that neither item holds back; the rest only confirm proposed pairs."""
+    entry = F.struct("family", F.struct("open_width", "id", "n_rows", "n_held").alias("entry"))
+    by_basket = placed.where("is_open").groupBy("basket", "weight")
+    lined_up = by_basket.agg(F.sort_array(F.collect_list(entry)).alias("line"))
+    starts = F.sequence(F.lit(0), F.size("line") - 1, F.lit(_WIDE_BASKET))
+    blocks = lined_up.select("basket", "weight", "line.family", "line.entry", F.explode(starts).alias("start"))
+    has_outsider = F.array_max(F.slice("family", F.col("start") + 1, _WIDE_BASKET)) != F.get("family", 0)
+    # Blocks of one basket go to different tasks, where each item meets those of the families before its own.
+    block = F.posexplode(F.slice("entry", F.col("start") + 1, _WIDE_BASKET)).alias("position", "one")
+    ones = blocks.where(has_outsider).repartition("basket", "start").select("*", block)
+    n_before = F.array_position("family", F.get("family", F.col("start") + F.col("position"))).cast("int") - 1
+    pairs = ones.select("weight", "one", F.explode(F.slice("entry", 1, n_before)).alias("other"))
+    # Ordered by open_width, the first item of a pair holds back every basket that either does.
+    proposals = pairs.select("weight", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     candidates = materialize(
-        proposals.where(is_linked(F.least("a.n_rows", "b.n_rows")))
+        proposals.where(threshold.is_met(F.least("a.n_rows", "b.n_rows")))
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("weight"))
-        .where(is_linked(F.col("weight") + F.col("a.n_held")))
+        .where(threshold.is_met(F.col("weight") + F.col("a.n_held")))
     )
+    undecided = candidates.where(~threshold.is_met(F.col("weight")))
+    return _linked(candidates.union(_shared_baskets(undecided, members.where(~F.col("is_open")), members)), threshold)
 
-    undecided = candidates.where(~is_linked(F.col("weight"))).select("a", "b", F.col("a.item").alias("item"))
-    held = members.where(~is_open).select(F.col("a").alias("item"), "basket")
-    probes = lookup_join(held, undecided, ["item"]).withColumn("item", F.col("b.item"))
-    confirmed = probes.join(members.select("basket", F.col("a").alias("item"), "weight"), ["basket", "item"])
-    return (
-        candidates.unionByName(confirmed.select("a", "b", "weight"))
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("n_both"))
-        .where(is_linked(F.col("n_both")))
-        .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-    )
+
+def _shared_baskets(pairs: DataFrame, of_a: DataFrame, of_b: DataFrame) -> DataFrame:
+    """``a, b, weight`` for each basket that has a pair's ``a`` among some members and its ``b`` among others."""
+    probes = lookup_join(of_a.select("id", "basket"), pairs.select("a", "b", "a.id"), ["id"])
+    found = probes.withColumn("id", F.col("b.id")).join(of_b.select("basket", "id", "weight"), ["basket", "id"])
+    return found.select("a", "b", "weight")
+
+
+def _linked(shared: DataFrame, threshold: _Threshold) -> DataFrame:
+    totals = shared.groupBy("a", "b").agg(F.sum("weight").alias("n_both"))
+    return totals.where(threshold.is_met(F.col("n_both"))).selectExpr("a.id AS a", "b.id AS b")
 
 
-def _held_back(members: DataFrame, min_rows: int, one_in: int) -> DataFrame:
+def _held_back(members: DataFrame, threshold: _Threshold) -> DataFrame:
     """Per item: ``open_width``, the widest basket it proposes from, and ``n_held`` wider rows."""
-    by_width = members.groupBy("a", "n_rows", "width").agg(F.sum("weight").alias("weight"))
-    from_widest = by_width.withColumn("n_wide", F.sum("weight").over(Window.partitionBy("a").orderBy(F.desc("width"))))
-    could_link = (F.col("n_wide") >= min_rows) & (F.col("n_wide") * one_in >= F.col("n_rows"))
-    return from_widest.groupBy("a").agg(
+    by_width = members.groupBy("id", "n_rows", "width").agg(F.sum("weight").alias("weight"))
+    n_wide = F.sum("weight").over(Window.partitionBy("id").orderBy(F.desc("width")))
+    could_link = threshold.is_met(F.col("n_wide"), F.col("n_rows"))
+    return by_width.withColumn("n_wide", n_wide).groupBy("id").agg(
         F.max(F.when(could_link, F.col("width"))).alias("open_width"),
         F.sum(F.when(could_link, 0).otherwise(F.col("weight"))).alias("n_held"),
     )

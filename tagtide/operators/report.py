@@ -2,9 +2,9 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagtide.functions.cleaning import clean_text
@@ -12,7 +12,7 @@ from tagtide.functions.values import whole_number
 from tagtide.functions.words import tokens
 from tagtide.operators.annotation import Annotator, PolarityScorer
 from tagtide.operators.ordering import sort_rows
-from tagtide.staging import materialize, materialize_with
+from tagtide.staging import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -24,51 +24,68 @@ def audit_text(posts: DataFrame, text_col: str) -> DataFrame:
     )
 
 
+class Classifier(Protocol):
+    """A model that labels raw texts, such as a trained or a pretrained one."""
+
+    def classify(self, rows: DataFrame, text_col: str) -> DataFrame:
+        """Add each text's ``label`` and its probability, ``confidence``."""
+
+
 @dataclass(frozen=True)
 class SentimentReport:
-    """Every post with its number of content words and its sentiment label.
+    """Every post with its number of content words and its sentiment label, and a model's ``confidence``.
 
     Results are computed within each row, so repeated or missing ids cannot lose or multiply rows.
     """
 
     annotator: Annotator
-    scorer: PolarityScorer
+    scorer: PolarityScorer | Classifier
 
     def rows(self, posts: DataFrame, text_col: str = "tweet", clean: bool = False) -> DataFrame:
         """The unsorted report. ``text_pipe_clean`` is the text analysed: raw, or cleaned if asked."""
         texts = posts.withColumn("text_pipe_clean", clean_text(F.col(text_col)) if clean else F.col(text_col))
         tokenized = texts.withColumn("tokens", tokens(F.col("text_pipe_clean")))
-        return self.scorer.transform(self.annotator.with_content_words(tokenized, "tokens"), "tokens").select(
+        annotated = self.annotator.with_content_words(tokenized, "tokens")
+        analysed = annotated.select(*tokenized.columns, F.array_size("words").alias("text_length"))
+        if isinstance(self.scorer, PolarityScorer):
+            labelled, further = self.scorer.transform(analysed, "tokens"), []
+        else:
+            labelled, further = self.scorer.classify(analysed, "text_pipe_clean"), ["confidence"]
+        return labelled.select(
             whole_number(F.col("id")).alias("id"),
             *("created_at", text_col, "nlikes", "nretweets", "text_pipe_clean"),
-            F.array_size("words").alias("text_length"),
+            "text_length",
             F.col("label").alias("sentiment_score"),
+            *further,
         )
 
     def run(self, posts: DataFrame, text_col: str = "tweet", clean: bool = False, show_rows: int = 4) -> DataFrame:
         """Compute the report, check that it has a row per post, and return it sorted by id."""
+        rows = self.rows(posts, text_col, clean)
         # Stored once, so that the preview and the sort's sampling do not analyse the texts again.
-        report, totals = materialize_with(
-            self.rows(posts, text_col, clean), n_rows=F.count("*"), n_null=F.count_if(F.isnull(text_col))
-        )
+        # A second copy of the raw text is neither stored nor sorted.
+        copies = {} if clean else {"text_pipe_clean": F.col(text_col)}
+        report, totals = materialize_with(rows.drop(*copies), n_rows=F.count("*"), n_text=F.count(text_col))
         n_posts = posts.count()
-        log.info("%d of %d rows have null text", totals["n_null"], n_posts)
+        log.info("%d of %d rows have null text", totals["n_rows"] - totals["n_text"], n_posts)
         if totals["n_rows"] != n_posts:
             raise RuntimeError(f"the report has {totals['n_rows']} rows for {n_posts} posts")
-        ordered = sort_rows(report, [F.asc_nulls_first("id")])
+        ordered = sort_rows(report, [F.asc_nulls_first("id")]).withColumns(copies).select(rows.columns)
         if show_rows:
             ordered.show(show_rows)
         return ordered
 
     def stage_counts(self, posts: DataFrame, text_col: str = "tweet") -> DataFrame:
         """``stage, n_rows`` for the input, the ids and the texts that are analysed, and the report."""
-        with_text = posts.where(F.isnotnull(text_col))
+        # A plain count would let Spark skip all the report's work, so its rows are counted as they are discarded.
+        report = Observation()
+        counted = self.rows(posts, text_col).observe(report, F.count("*").alias("n_rows"))
+        counted.write.format("noop").mode("overwrite").save()
         stages = {
-            "input": posts,
-            "id_index": with_text.select("id"),
-            "clean_text": with_text.select(text_col),
-            # Counting an unstored report would let Spark skip all its work.
-            "output": materialize(self.rows(posts, text_col)),
+            "input": F.count("*"),
+            "id_index": F.count(F.when(F.isnotnull(text_col), F.struct("id"))),
+            "clean_text": F.count(text_col),
+            "output": F.lit(report.get["n_rows"]).cast("bigint"),
         }
-        counts = (rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows")) for stage, rows in stages.items())
-        return reduce(DataFrame.union, counts)
+        counts = (F.struct(F.lit(stage).alias("stage"), n_rows.alias("n_rows")) for stage, n_rows in stages.items())
+        return posts.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import cleaning
+from tagtide.operators import spelling
 from tagtide.plans import sql
 from tagtide.sources.tables import Tables
+from tagtide.staging import materialize
 
 _PUNCTUATION = r"\x21\x22\x24-\x2F\x3A-\x40\x5B\x5D-\x60\x7B-\x7E•"
 
@@ -141,3 +143,16 @@ def strip_special_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRIP_SPECIAL_CHARS_SQL = rf"SELECT id, regexp_replace(tweet, '[^\pL\p{{Nd}}{sql.SPACE}]', '', 'g') AS clean FROM posts"
+
+
+def correct_spelling(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Repair stretched and misspelt words by the spellings that the posts themselves use far more often.
+
+    Words of the lemma, stop-word and polarity tables stay. Any other becomes the commonest word one
+    edit away, if that occurs ``factor`` times as often.
+    """
+    tables = Tables(spark, data_dir)
+    posts = materialize(tables.spread("posts").select("id", spelling.spelt_words(F.col("tweet")).alias("words")))
+    known = tables.read("lemmas").select(F.explode(F.array("form", "lemma")))
+    known = known.union(tables.read("stop_words").select("word")).union(tables.read("polarity_terms").select("term"))
+    return spelling.correct_words(posts, spelling.learn_corrections(posts, known, factor))

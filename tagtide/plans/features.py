@@ -22,14 +22,18 @@ weights AS (
 
 def _corpus(spark: SparkSession, data_dir: str, size: int) -> tuple[DataFrame, Vocabulary]:
     tables = Tables(spark, data_dir)
-    documents = Annotator.from_tables(tables).with_terms(tables.documents()).select("id", "terms")
+    documents = Annotator.from_tables(tables).stored_terms(tables.documents(), keep=["id"])
     return documents, Vocabulary.fit(documents, size=size)
 
 
+def _vocabulary(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return Vocabulary.fit(Annotator.from_tables(tables).with_terms(tables.documents()), size=size).table
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Rank the corpus's terms by frequency and give each a stable index."""
-    _, vocabulary = _corpus(spark, data_dir, size)
-    return vocabulary.table.select("term_index", "term", "tf", "df")
+    return _vocabulary(spark, data_dir, size).select("term_index", "term", "tf", "df")
 
 
 BUILD_VOCABULARY_SQL = f"WITH {_WEIGHTS} SELECT term_index, term, tf, df FROM vocabulary"
@@ -37,8 +41,7 @@ BUILD_VOCABULARY_SQL = f"WITH {_WEIGHTS} SELECT term_index, term, tf, df FROM vo
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Weigh each vocabulary term by how few posts hold it."""
-    _, vocabulary = _corpus(spark, data_dir, size)
-    return vocabulary.table.select("term_index", "term", "df", "idf")
+    return _vocabulary(spark, data_dir, size).select("term_index", "term", "df", "idf")
 
 
 INVERSE_DOC_FREQUENCY_SQL = f"WITH {_WEIGHTS} SELECT term_index, term, df, idf FROM vocabulary"

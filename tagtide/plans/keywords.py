@@ -21,6 +21,11 @@ def _matches(tables: Tables, posts: DataFrame) -> DataFrame:
     return Subscriptions(tables.read("keyword_registry")).match(posts)
 
 
+def _distinct_texts(tables: Tables) -> DataFrame:
+    """Each ``tweet`` once with its ``count``, so that a pasted text is matched and expanded only once."""
+    return tables.read("posts").where(F.isnotnull("tweet")).groupBy("tweet").count()
+
+
 def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how posts about each followed keyword feel, day by day."""
     tables = Tables(spark, data_dir)
@@ -44,9 +49,11 @@ def keyword_bursts(
     """Find the stretches of hours in which a followed keyword is far busier than it was just before.
 
     An hour is busy if it has at least ``min_rows`` posts, and ``factor`` times the hourly average
-    of the ``baseline_hours`` before it. Consecutive busy hours form one burst.
+    of the ``baseline_hours`` before it. Consecutive busy hours form one burst. Nothing is known of
+    the time before the first poll, so an hour counts only if its whole baseline lies after that.
     """
     tables = Tables(spark, data_dir)
+    first_poll = tables.read("posts").agg(F.min("polled_at")).scalar()
     hour = floor_div(F.unix_seconds("posted_at"), SECONDS_PER_HOUR)
     hourly = _matches(tables, in_scope(tables.documents())).groupBy("keyword", hour.alias("hour")).count()
     # These windows see a row per hour, however many posts a keyword has.
@@ -54,6 +61,7 @@ def keyword_bursts(
     n_before = F.zeroifnull(F.sum("count").over(in_order.rangeBetween(-baseline_hours, -1)))
     return (
         hourly.withColumn("n_before", n_before)
+        .where(F.timestamp_seconds((F.col("hour") - baseline_hours) * SECONDS_PER_HOUR) >= first_poll)
         .where((F.col("count") >= min_rows) & (F.col("count") * baseline_hours >= F.col("n_before") * factor))
         .withColumn("burst", F.col("hour") - F.row_number().over(in_order))
         .groupBy("keyword", "burst")
@@ -76,7 +84,8 @@ hourly AS (
 busy AS (
     SELECT *, (SELECT coalesce(sum(n), 0) FROM hourly AS past WHERE past.keyword = this.keyword
                AND past.hour < this.hour AND past.hour >= this.hour - INTERVAL 24 HOUR) AS n_before
-    FROM hourly AS this WHERE n >= 5 AND 24 * n >= 3 * n_before),
+    FROM hourly AS this
+    WHERE n >= 5 AND 24 * n >= 3 * n_before AND hour - INTERVAL 24 HOUR >= (SELECT min(polled_at) FROM posts)),
 starts AS (
     SELECT keyword, hour AS burst_start
     FROM busy ANTI JOIN (SELECT keyword, hour + INTERVAL 1 HOUR AS hour FROM busy) USING (keyword, hour))
@@ -114,11 +123,12 @@ FROM keywords LEFT JOIN matches USING (keyword) GROUP BY keyword"""
 def keyword_top_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Find the content words that best characterise the posts of each followed keyword, by TF-IDF."""
     tables = Tables(spark, data_dir)
-    documents = Annotator.from_tables(tables, stop_lang=None).with_content_words(tables.documents())
+    annotator = Annotator.from_tables(tables, stop_lang=None)
+    documents, texts = map(annotator.with_content_words, (tables.documents(), _distinct_texts(tables)))
     statistics, totals = materialize_with(term_statistics(documents, "words"), n_documents=document_count())
     rarity = with_idf(statistics, totals["n_documents"]).select("term", "idf")
-    uses = _matches(tables, documents).select("keyword", F.explode_outer("words").alias("term"))
-    counts = uses.groupBy("keyword", "term").agg(F.count("*").alias("tf"))
+    uses = _matches(tables, texts).select("keyword", "count", F.explode_outer("words").alias("term"))
+    counts = uses.groupBy("keyword", "term").agg(F.sum("count").alias("tf"))
     weighted = lookup_join(counts, rarity, ["term"]).withColumn("weight", F.col("tf") * F.col("idf"))
     heaviest = top_per_group(weighted, ["keyword"], [in_millionths(F.col("weight")).desc(), "term"], k)
     return heaviest.select("keyword", "place", "term", "tf", "weight")
@@ -163,9 +173,9 @@ def related_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     tables = Tables(spark, data_dir)
     posts, tags = tables.documents(), hashtags(F.col("tweet"))
     # Every match also counts under the null hashtag, which gives the keyword's total in the same pass.
-    tagged = posts.select("tweet", F.array_append(tags, F.lit(None).cast("string")).alias("hashtags"))
-    pairs = _matches(tables, tagged).select("keyword", F.explode_outer("hashtags").alias("hashtag"))
-    together = materialize(pairs.groupBy("keyword", "hashtag").agg(F.count("*").alias("n_both")))
+    tagged = _distinct_texts(tables).withColumn("hashtags", F.array_append(tags, F.lit(None).cast("string")))
+    pairs = _matches(tables, tagged).select("keyword", "count", F.explode_outer("hashtags").alias("hashtag"))
+    together = materialize(pairs.groupBy("keyword", "hashtag").agg(F.sum("count").alias("n_both")))
     per_keyword = together.where(F.isnull("hashtag")).select("keyword", F.col("n_both").alias("n_keyword"))
     per_hashtag = posts.select(F.explode(tags).alias("hashtag")).groupBy("hashtag").agg(F.count("*").alias("n_hashtag"))
 

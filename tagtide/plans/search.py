@@ -72,11 +72,11 @@ FILTER_KEYWORD_SQL = _posts_where(_HAS_KEYWORD)
 
 
 def filter_language(spark: SparkSession, data_dir: str, lang: str = FEED_LANGUAGE) -> DataFrame:
-    """Keep the dated posts of one language."""
-    return in_scope(Tables(spark, data_dir).read("posts"), lang=lang).select(*POST_COLUMNS)
+    """Keep the posts of one language."""
+    return Tables(spark, data_dir).read("posts").where(F.col("lang") == lang).select(*POST_COLUMNS)
 
 
-FILTER_LANGUAGE_SQL = _posts_where("lang = 'pt' AND posted_at IS NOT NULL")
+FILTER_LANGUAGE_SQL = _posts_where("lang = 'pt'")
 
 
 def filter_since(spark: SparkSession, data_dir: str, since: str = FEED_START) -> DataFrame:

@@ -4,11 +4,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.cleaning import tidy_text
 from tagtide.functions.values import day_of
 from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.models.topics import ITERATIONS, N_TOPICS, SEED, TOP_WORDS, Corpus, TopicModel
 from tagtide.operators.annotation import Annotator, PolarityScorer
-from tagtide.operators.features import Vocabulary
+from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
 from tagtide.operators.joins import lookup_join
 from tagtide.operators.search import Subscriptions, in_scope
 from tagtide.sources.folders import job_folder
@@ -25,10 +26,22 @@ def fit_weighted_topics(
     k: int = N_TOPICS,
     iterations: int = ITERATIONS,
     seed: int = SEED,
+    clean: bool = False,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    min_df: int = 1,
 ) -> TopicModel:
-    """Fit topics to the TF-IDF weights of the words and n-grams in any table's text column."""
-    documents = annotator.with_terms(posts.where(F.isnotnull(text_col)), text_col)
-    return TopicModel.fit(documents, "terms", k, iterations, seed, weighted=True)
+    """Fit topics to the TF-IDF weights of the words and n-grams in any table's text column.
+
+    ``clean`` first rids the texts of links, mentions and punctuation. The vocabulary has the
+    ``vocabulary_size`` most frequent terms among those in ``min_df`` posts or more.
+    """
+    documents = annotator.stored_terms(_texts(posts, text_col, clean), text_col)
+    return TopicModel.fit(documents, "terms", k, iterations, seed, True, vocabulary_size, min_df)
+
+
+def _texts(posts: DataFrame, text_col: str, clean: bool) -> DataFrame:
+    with_text = posts.where(F.isnotnull(text_col))
+    return with_text.withColumn(text_col, tidy_text(F.col(text_col))) if clean else with_text
 
 
 def topic_report(
@@ -39,19 +52,53 @@ def topic_report(
     iterations: int = ITERATIONS,
     seed: int = SEED,
     top_words: int = TOP_WORDS,
+    stop_lang: str = "en",
+    clean: bool = False,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    min_df: int = 1,
 ) -> DataFrame:
     """The whole topic job: from raw text through terms and TF-IDF to topics with their top words."""
     tables = Tables(spark, data_dir)
-    model = fit_weighted_topics(tables.spread("posts"), Annotator.from_tables(tables), text_col, k, iterations, seed)
+    posts, annotator = tables.spread("posts"), Annotator.from_tables(tables, stop_lang)
+    model = fit_weighted_topics(posts, annotator, text_col, k, iterations, seed, clean, vocabulary_size, min_df)
     return model.describe(top_words)
 
 
+def topic_coherence(
+    spark: SparkSession,
+    data_dir: str,
+    languages: tuple[str, ...] = (),
+    clean: bool = True,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    min_df: int = 5,
+    k: int = N_TOPICS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit topics to each language's posts, and measure how well each topic's top words go together.
+
+    ``languages`` defaults to those that have stop words. Each gets its own vocabulary, weights and
+    topics, over its posts' lemmas without its stop words; one with too few terms to list gets no rows.
+    """
+    tables = Tables(spark, data_dir)
+    layout = "n_docs bigint, n_terms bigint, topicWords array<string>, termWeights array<double>, coherence double"
+    report = spark.createDataFrame([], f"lang string, topic int, {layout}")
+    for lang in sorted(set(languages or tables.read("stop_words").agg(F.collect_set("lang")).first()[0])):
+        texts = _texts(tables.spread("posts").where(F.col("lang") == lang), "tweet", clean)
+        words = Annotator.from_tables(tables, lang).with_content_words(texts).select("words")
+        documents, totals = materialize_with(words, n_docs=F.count("*"))
+        model = TopicModel.fit(documents, "words", k, ITERATIONS, seed, True, vocabulary_size, min_df)
+        if model.vocabulary.size >= TOP_WORDS:
+            facts = {"lang": F.lit(lang), "n_docs": F.lit(totals["n_docs"]), "n_terms": F.lit(model.vocabulary.size)}
+            report = report.union(model.coherence(documents, "words").withColumns(facts).select(report.columns))
+    return report
+
+
 def _with_content_words(tables: Tables) -> DataFrame:
     return Annotator.from_tables(tables, stop_lang=None).with_content_words(tables.spread("posts"))
 
 
 def _fit_on_counts(posts: DataFrame, k: int, iterations: int = COUNT_ITERATIONS, seed: int = SEED) -> TopicModel:
-    return TopicModel.fit(posts.where(F.isnotnull("tweet")), "words", k, iterations, seed)
+    return TopicModel.fit(materialize(posts.where(F.isnotnull("tweet")).select("words")), "words", k, iterations, seed)
 
 
 def fit_topics_on_counts(

@@ -1,6 +1,5 @@
 """One Spark session for all tests, and the data folders that they share."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from tagtide.session import BROADCAST_BYTES, local_session
 from tagtide.sources.schemas import TABLES
 from tests.odd_rows import ODD_ROWS
-from tests.support import settings, table_rows, write_tables
+from tests.support import given_tables, settings, table_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 def _with_odd_rows(scale: str, folder: Path) -> str:
-    source = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    source = given_tables(scale)
     return write_tables(folder, **{name: table_rows(source, name) + ODD_ROWS[name] for name in TABLES})
 
 

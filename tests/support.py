@@ -1,6 +1,7 @@
 """Helpers for reading tables without Spark and for comparing results as multisets of rows."""
 
 import math
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,13 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def given_tables(scale: str) -> str:
+    """The folder of one of the data sets that the tests run on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

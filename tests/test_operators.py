@@ -174,6 +174,18 @@ def test_basket_links_connect_what_all_pairs_connect(spark, min_rows, one_in):
     assert components_of(found) == components_of(links)
 
 
+def test_overlapping_spam_is_connected_by_a_linear_number_of_links(spark):
+    chance = random.Random(8)
+    baskets = [chance.sample(range(600), 250) for _ in range(12)] + [[5, 700], [5, 700, 701], [701, 702]]
+    alone = Counter(item for basket in baskets for item in basket)
+    both = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    links = [(a, b) for (a, b), n in both.items() if n >= 2 and n * 20 >= alone[a] + alone[b] - n]
+    rows = frame(spark, [(basket,) for basket in baskets], "items array<int>")
+    found = rows_of(Baskets(rows, F.col("items")).connecting_links(2, 20))
+    assert components_of(found) == components_of(links)
+    assert len(found) < 5 * alone.total() < len(links) / 5
+
+
 def page_rank_of(links: set[tuple], iterations: int = 20) -> list[tuple]:
     n_out, n_in = Counter(source for source, _ in links), Counter(target for _, target in links)
     nodes = n_out.keys() | n_in.keys()

@@ -1,24 +1,27 @@
-"""Neural inference, through the stand-in ONNX model. The texts and word weights are made up for the test."""
+"""Neural inference, through a tiny ONNX model. The texts and word weights are made up for the test."""
 
 import math
 from pathlib import Path
 
 import pytest
 
-from _checks.plans import stand_in_model
 from tagtide.models import pretrained
+from tagtide.plans import sentiment
 from tagtide.sources.folders import Folder
-from tests.support import assert_same_rows, frame, rows_of
+from tests.odd_rows import post
+from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.tiny_onnx_model import write_model
 
 
 @pytest.fixture
 def model_dir(spark, tmp_path: Path) -> str:
-    stand_in_model.write_stand_in({"good": 2, "bad": -3}, Folder(spark, str(tmp_path)))
+    write_model({"good": 2, "bad": -3}, Folder(spark, str(tmp_path)))
     return str(tmp_path)
 
 
-def test_every_post_with_a_text_gets_a_label(spark, sample, rows):
-    labelled = rows_of(stand_in_model.pretrained_sentiment(spark, sample))
+def test_every_post_with_a_text_gets_a_label(spark, sample, rows, model_dir):
+    write_model({row["term"]: row["polarity"] for row in rows["polarity_terms"]}, Folder(spark, model_dir))
+    labelled = rows_of(sentiment.pretrained_sentiment(spark, sample, model_dir))
     assert_same_rows([row[:2] for row in labelled], [(post["id"], post["tweet"]) for post in rows["posts"]])
     assert {row[2] for row in labelled} == {"positive", "negative", "neutral", None}
     assert all((tweet is None) == (label is None) == (share is None) for _, tweet, label, share in labelled)
@@ -36,12 +39,18 @@ def test_confidence_is_the_softmax_of_the_logits(spark, model_dir):
         ("good but bad, really", "negative", share(1, 0.5, -1)),
         (None, None, None),
     ]
-    assert_same_rows(pretrained.PretrainedSentiment(spark, model_dir).transform(texts), expected)
+    assert_same_rows(pretrained.PretrainedSentiment(spark, model_dir).classify(texts), expected)
 
 
 def test_a_text_longer_than_the_window_is_read_to_its_end(spark, model_dir):
     texts = frame(spark, [("good " * 7 + "bad " * 30,)], "tweet string")
-    assert pretrained.PretrainedSentiment(spark, model_dir, window=8).transform(texts).first().label == "negative"
+    assert pretrained.PretrainedSentiment(spark, model_dir, window=8).classify(texts).first().label == "negative"
+
+
+def test_the_report_takes_a_pretrained_model(spark, model_dir, tmp_path):
+    folder = write_tables(tmp_path / "data", posts=[post("bad day", id="2"), post("good", id="1")])
+    report = sentiment.model_sentiment_report(spark, folder, model_dir=model_dir)
+    assert rows_of(report.select("id", "text_length", "sentiment_score")) == [(1, 1, "positive"), (2, 2, "negative")]
 
 
 def test_an_oversized_model_is_refused(spark, model_dir, monkeypatch):

@@ -1,14 +1,22 @@
 """Topic models recover planted themes, and their weights are probabilities."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
+from statistics import mean
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 
 from tagtide.models.grouped_topics import Corpora, GroupedTopics
+from tagtide.models.topics import TopicModel
+from tagtide.operators.annotation import Annotator
 from tagtide.operators.features import Vocabulary
 from tagtide.plans import features, streams, topics
+from tagtide.sources.folders import Folder
+from tagtide.sources.schemas import SIGHTING
+from tagtide.streaming.topic_refresh import TopicRefresh
 from tests import brute_force
 from tests.arrivals import Arrivals
 from tests.odd_rows import post
@@ -94,6 +102,36 @@ def test_topics_on_counts_recover_the_themes(spark, themed):
     assert_themes_found(rows_of(topics.fit_topics_on_counts(spark, themed)))
 
 
+def test_every_iteration_sees_all_of_a_large_corpus(spark):
+    texts = [(row["tweet"].split()[2:],) for row in themed_posts(4500)[:4500]]
+    model = TopicModel.fit(frame(spark, texts, "words array<string>"), "words")
+    assert model.lda.getSubsamplingRate() == 1
+    assert_themes_found(rows_of(model.top_terms().drop("term_index")))
+
+
+def test_coherence_is_the_mean_npmi_of_each_languages_own_topics(spark, tmp_path):
+    posts = [*TABLES["posts"], post("xa ya http://link.example rare"), post("too few words", lang="en")]
+    folder = write_tables(tmp_path, posts=posts, stop_words=[("the", "pt"), ("xa", "en")])
+    documents = [set(row["tweet"].split()) for row in posts if row["lang"] == "pt" and row["tweet"] is not None]
+
+    def npmi(*pair: str) -> float:
+        one, other, both = (mean(set(words) <= own for own in documents) for words in (pair[:1], pair[1:], pair))
+        return math.log(both / one / other) / -math.log(both) if both else -1
+
+    report = sorted(rows_of(topics.topic_coherence(spark, folder)))
+    assert [row[:4] for row in report] == [("pt", topic, len(documents), 60) for topic in range(3)]
+    for *_, words, _, coherence in report:
+        assert coherence == pytest.approx(mean(npmi(*pair) for pair in combinations(words, 2)))
+
+
+def test_a_refresh_fades_by_days_and_not_by_batches(spark, work_dir):
+    annotator = Annotator(frame(spark, [], "form string, lemma string"), frame(spark, [], "word string, lang string"))
+    job = TopicRefresh(Folder(spark, work_dir), annotator, GroupedTopics(k=1, iterations=1), daily_retention=0.5)
+    for batch, (word, day) in enumerate([("old", 0), ("new", 2), ("new", 2)]):
+        job.process(frame(spark, [post(word, polled=day * 86_400)], SIGHTING), batch)
+    assert_same_rows(job.model(), [("old", [0.25]), ("new", [2.0])])
+
+
 def test_posts_of_one_theme_share_their_main_topic(spark, themed):
     mixed, main_topics, shares_of = rows_of(topics.post_topics(spark, themed)), defaultdict(set), {}
     assert len(mixed) == len(TABLES["posts"])
@@ -129,7 +167,7 @@ def test_splitting_a_corpus_into_shards_does_not_change_its_model(spark):
     rows = [("hot", words) for words in texts] + [("quiet", texts[0]), ("quiet", [])]
     documents = frame(spark, rows, "corpus string, words array<string>")
     model, whole, split = GroupedTopics(iterations=3), Corpora(documents), Corpora(documents, words_per_shard=200)
-    assert (whole.n_split, split.n_split) == (0, 1)
+    assert (whole.n_split, split.n_split, Corpora(documents, min_shards=4).n_split) == (0, 1, 2)
     assert_same_rows(model.top_words(model.fit(split), 5), model.top_words(model.fit(whole), 5))
 
 

@@ -1,22 +1,13 @@
-"""Gives ``pretrained_sentiment`` a model to run, since the tables hold none and there is no network.
-
-The stand-in is a real ONNX graph in the usual export layout: an embedding of three logits per word,
-summed over the text. Its weights come from the polarity list. It exercises the library's inference
-path and says nothing about the accuracy of a real model.
-"""
+"""A made-up sentiment model in the usual ONNX export layout: three logits per word, summed over the text."""
 
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from tagtide.plans import sentiment
-from tagtide.sources.folders import Folder, job_folder
-from tagtide.sources.tables import Tables
+from tagtide.sources.folders import Folder
 
 _FLOAT, _INT64 = 1, 7
-_MODEL_WORDS = 30_000
 
 
 def _varint(number: int) -> bytes:
@@ -65,10 +56,8 @@ def _summed_embedding(embedding: np.ndarray) -> bytes:
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 
-def write_stand_in(polarities: dict[str, int], folder: Folder) -> None:
+def write_model(polarities: dict[str, int], folder: Folder) -> None:
     """Write the model, its tokenizer and its labels."""
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
-
     logits = {"[UNK]": (0, 0, 0), "[CLS]": (0, 0.5, 0)} | {term: (-p, 0, p) for term, p in polarities.items()}
     tokenizer = Tokenizer(models.WordLevel({word: index for index, word in enumerate(logits)}, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
@@ -77,12 +66,3 @@ def write_stand_in(polarities: dict[str, int], folder: Folder) -> None:
     folder.write_file("model.onnx", _summed_embedding(np.array(list(logits.values()))))
     folder.write_file("tokenizer.json", tokenizer.to_str().encode())
     folder.write_file("config.json", json.dumps({"id2label": {0: "negative", 1: "neutral", 2: "positive"}}).encode())
-
-
-def pretrained_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label all posts with the stand-in model."""
-    terms = Tables(spark, sf_dir).read("polarity_terms")
-    strongest = terms.orderBy(F.abs("polarity").desc(), "term").take(_MODEL_WORDS)
-    folder = job_folder(spark, "stand_in_model")
-    write_stand_in({row.term: row.polarity for row in strongest}, folder)
-    return sentiment.pretrained_sentiment(spark, sf_dir, folder.path)
