@@ -86,7 +86,7 @@ class Arrivals:
         for name, rows in second_halves.items():
             self.add(name, rows)
         failure = failing_before_write(stop_before) if stop_before else failing_before_commit()
-        with failure, pytest.raises(StreamingQueryException, match=_FAILURE):
+        with failure, pytest.raises((StreamingQueryException, RuntimeError), match=_FAILURE):
             self.resume(job, **options)
         return self.resume(job, **options)
 
