@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.corpus import Corpus, join_unique, text_bytes
-from tagtide.llm.parcels import bucket_count, heavy_hashes, shuffle_records
+from tagtide.llm.parcels import PARCELS, bucket_count, deliver, heavy_hashes, pack, shuffle_records
 from tagtide.llm.ragged import cuts, offsets_of, owners, ranges, run_ranks
 from tagtide.llm.words import Words, combine, mix, pieces
 from tagtide.operators.graphs import connected_components
@@ -33,6 +33,7 @@ _BUCKET_TEXT_BYTES = 6 * 1024 * 1024
 _SHINGLES_AT_A_TIME = 250_000
 _DOCUMENTS_PER_BLOCK = 256
 _POSTING = pa.schema([("shingle", pa.uint64()), ("key", pa.int64())])
+_COUNTED = pa.schema([("key", pa.int64()), ("shingles", pa.int64()), ("frequencies", pa.int64())])
 
 
 def near_duplicates(
@@ -121,19 +122,20 @@ def _shared_shingles(texts: DataFrame, length: int) -> DataFrame:
         route = np.where(heavy.value.index.get_indexer(shingles) >= 0, mix(keys), shingles)
         return pa.table([shingles, keys], _POSTING.names), route % n_buckets
 
-    def receive(_: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    def count(_: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
         shingles, keys = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         codes, distinct = pd.factorize(shingles)
         estimates = heavy.value.reindex(distinct, fill_value=0).to_numpy()
         frequencies = np.where(estimates > 0, estimates, np.bincount(codes))[codes]
-        postings = pa.table({"key": keys, "shingles": shingles.view(np.int64), "frequencies": frequencies})
-        by_key = postings.filter(frequencies > 1).group_by("key", use_threads=False)
-        return by_key.aggregate([("shingles", "list"), ("frequencies", "list")]).rename_columns(postings.column_names)
-
-    layout = "key bigint, shingles array<bigint>, frequencies array<bigint>"
-    parts = shuffle_records(texts, _POSTING, send, receive, layout)
-    grouped = parts.groupBy("key").agg(F.collect_list(F.struct("shingles", "frequencies")).alias("parts"))
-    return grouped.select("key", *(F.flatten(f"parts.{name}").alias(name) for name in ("shingles", "frequencies")))
+        shared = pa.table([keys, shingles.view(np.int64), frequencies], _COUNTED.names).filter(frequencies > 1)
+        return pack(shared, mix(shared["key"].to_numpy()) % n_buckets, _COUNTED)
+
+    def by_document(_: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        by_key = pa.Table.from_batches(batches).group_by("key", use_threads=False)
+        return by_key.aggregate([("shingles", "list"), ("frequencies", "list")]).rename_columns(_COUNTED.names)
+
+    counted = shuffle_records(texts, _POSTING, send, count, PARCELS)
+    return deliver(counted, _COUNTED, by_document, "key bigint, shingles array<bigint>, frequencies array<bigint>")
 
 
 def _signatures(sets: DataFrame, similarity: Fraction, class_limits: tuple[int, ...]) -> DataFrame:

@@ -21,6 +21,11 @@ from tagtide.llm.ragged import run_offsets
 from tagtide.llm.words import pieces
 from tagtide.session import shuffle_partitions
 
+PARCELS = "bucket bigint, parcel binary"
+
+Sender = Callable[[pa.RecordBatch], tuple[pa.Table, np.ndarray]]
+Receiver = Callable[[int, Iterator[pa.RecordBatch]], pa.Table]
+
 _SUMMARY_STEP = 128
 _FEWEST_HEAVY_MARKS = 3
 _MOST_HEAVY_VALUES = 2**20
@@ -32,36 +37,37 @@ def bucket_count(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> int:
     return max(math.ceil(n_bytes / bucket_bytes), 2 * shuffle_partitions(spark))
 
 
-def shuffle_records(
-    texts: DataFrame,
-    schema: pa.Schema,
-    send: Callable[[pa.RecordBatch], tuple[pa.Table, np.ndarray]],
-    receive: Callable[[int, Iterator[pa.RecordBatch]], pa.Table],
-    result_schema: str,
-) -> DataFrame:
-    """The rows that ``receive`` makes of each bucket, given its number and its records.
+def pack(records: pa.Table, buckets: np.ndarray, schema: pa.Schema) -> pa.Table:
+    """The records as rows of ``PARCELS``, one for each bucket that any of them goes to."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    ordered = pa.record_batch([column.combine_chunks() for column in records.cast(schema).take(order)], schema=schema)
+    edges, compress = run_offsets(buckets[order]), zstandard.ZstdCompressor(level=1).compress
+    parcels = [compress(ordered[start:stop].serialize()) for start, stop in pairwise(edges.tolist())]
+    return pa.table({"bucket": buckets[order[edges[:-1]]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
-    ``send`` turns a piece of ``texts`` into records of the given schema and the bucket of each.
-    """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for piece in pieces(batches):
-            records, buckets = send(piece)
-            if len(records):
-                order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-                (ordered,) = records.cast(schema).take(order).combine_chunks().to_batches()
-                edges = run_offsets(buckets[order])
-                parcels = [compress(ordered[start:stop].serialize()) for start, stop in pairwise(edges.tolist())]
-                yield pa.record_batch({"bucket": buckets[order[edges[:-1]]].astype(np.int64), "parcel": parcels})
+def deliver(parcels: DataFrame, schema: pa.Schema, receive: Receiver, result_schema: str) -> DataFrame:
+    """The rows that ``receive`` makes of each bucket, given its number and its records."""
 
     def unpack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        parcels = (parcel for batch in batches for parcel in batch["parcel"].to_pylist())
-        records = (pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel)), schema) for parcel in parcels)
+        contents = (decompress(parcel) for batch in batches for parcel in batch["parcel"].to_pylist())
+        records = (pa.ipc.read_record_batch(pa.py_buffer(content), schema) for content in contents)
         yield from receive(key[0].as_py(), records).to_batches()
 
-    return texts.mapInArrow(pack, "bucket bigint, parcel binary").groupBy("bucket").applyInArrow(unpack, result_schema)
+    return parcels.groupBy("bucket").applyInArrow(unpack, result_schema)
+
+
+def shuffle_records(
+    texts: DataFrame, schema: pa.Schema, send: Sender, receive: Receiver, result_schema: str
+) -> DataFrame:
+    """:func:`deliver` the records that ``send`` makes of each piece of ``texts`` to the buckets that it names."""
+
+    def pack_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield from pack(*send(piece), schema).to_batches()
+
+    return deliver(texts.mapInArrow(pack_pieces, PARCELS), schema, receive, result_schema)
 
 
 def gather(batches: Iterator[pa.RecordBatch], merge: Callable[[pa.Table], pa.Table]) -> pa.Table:
