@@ -76,8 +76,19 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         result = cut("text", found["starts"], found["stops"])
         return {name: result[name] for name in _RESULT}
 
-    by_document = repeats.groupBy("key").agg(*(F.collect_list(end).alias(f"{end}s") for end in ("start", "stop")))
-    return corpus.attach(by_document, result_columns)
+    return corpus.attach(_united(repeats), result_columns)
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """``key, starts, stops`` of each document's spans, with those that touch or overlap made one."""
+    ends = (F.sort_array(F.collect_list(end)).alias(end) for end in ("start", "stop"))
+
+    def is_gap_before(index: Column) -> Column:
+        return F.coalesce(F.get("start", index) > F.get("stop", index - 1), F.lit(True))
+
+    starts = F.filter("start", lambda _, index: is_gap_before(index)).alias("starts")
+    stops = F.filter("stop", lambda _, index: is_gap_before(index + 1)).alias("stops")
+    return spans.groupBy("key").agg(*ends).select("key", starts, stops)
 
 
 def _short_runs(words: Words, length: int) -> np.ndarray:
@@ -128,8 +139,8 @@ def _repeated_spans(spans: pa.Table, window: int) -> pa.Table:
     first = first[pd.Index(hashes).isin(ordered[1:][ordered[1:] == ordered[:-1]])]
     string = words.owner[first]
     starts = strings["start"].to_numpy()[string] + words.position[first]
-    windows = pa.table([strings["key"].take(string), starts, starts + window, words.join_runs(first, window)], _SPAN.names)
-    settled = pa.concat_tables([spans, _settle_equal(windows.cast(_SPAN))])
+    windows = [strings["key"].take(string), starts, starts + window, words.join_runs(first, window)]
+    settled = pa.concat_tables([spans, _settle_equal(pa.table(windows, schema=_SPAN))])
     return settled.drop_columns("words").filter(settled["words"].is_null())
 
 
