@@ -134,8 +134,9 @@ def _shared_shingles(texts: DataFrame, length: int) -> DataFrame:
         by_key = pa.Table.from_batches(batches).group_by("key", use_threads=False)
         return by_key.aggregate([("shingles", "list"), ("frequencies", "list")]).rename_columns(_COUNTED.names)
 
-    counted = shuffle_records(texts, _POSTING, send, count, PARCELS)
-    return deliver(counted, _COUNTED, by_document, "key bigint, shingles array<bigint>, frequencies array<bigint>")
+    counted = shuffle_records(texts, n_buckets, _POSTING, send, count, PARCELS)
+    layout = "key bigint, shingles array<bigint>, frequencies array<bigint>"
+    return deliver(counted, n_buckets, _COUNTED, by_document, layout)
 
 
 def _signatures(sets: DataFrame, similarity: Fraction, class_limits: tuple[int, ...]) -> DataFrame:

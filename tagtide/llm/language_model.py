@@ -74,7 +74,7 @@ class LanguageModel:
             return pa.table([grams, counts], _COUNT.names), _shard_of(grams, n_shards)
 
         shards, totals = materialize_with(
-            shuffle_records(texts, _COUNT, send, _build_shard, _SHARD),
+            shuffle_records(texts, n_shards, _COUNT, send, _build_shard, _SHARD),
             n_tokens=F.sum("n_tokens"),
             n_distinct=F.sum("n_distinct"),
             n_bytes=F.sum(sum(F.octet_length(name) for name in ("cells", "tokens", "counts"))),

@@ -21,11 +21,12 @@ from tagtide.llm.ragged import run_offsets
 from tagtide.llm.words import pieces
 from tagtide.session import shuffle_partitions
 
-PARCELS = "bucket bigint, parcel binary"
+PARCELS = "bucket int, parcel binary"
 
 Sender = Callable[[pa.RecordBatch], tuple[pa.Table, np.ndarray]]
 Receiver = Callable[[int, Iterator[pa.RecordBatch]], pa.Table]
 
+_MOST_TASKS_PER_PARTITION = 8
 _SUMMARY_STEP = 128
 _FEWEST_HEAVY_MARKS = 3
 _MOST_HEAVY_VALUES = 2**20
@@ -33,8 +34,8 @@ _GATHER_BYTES = 32 * 1024 * 1024
 
 
 def bucket_count(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> int:
-    """Enough buckets to give each at most ``bucket_bytes`` of the input, and every partition work."""
-    return max(math.ceil(n_bytes / bucket_bytes), 2 * shuffle_partitions(spark))
+    """Enough buckets to give each at most ``bucket_bytes`` of the input, and every core work."""
+    return max(math.ceil(n_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
 
 
 def pack(records: pa.Table, buckets: np.ndarray, schema: pa.Schema) -> pa.Table:
@@ -43,10 +44,10 @@ def pack(records: pa.Table, buckets: np.ndarray, schema: pa.Schema) -> pa.Table:
     ordered = pa.record_batch([column.combine_chunks() for column in records.cast(schema).take(order)], schema=schema)
     edges, compress = run_offsets(buckets[order]), zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(ordered[start:stop].serialize()) for start, stop in pairwise(edges.tolist())]
-    return pa.table({"bucket": buckets[order[edges[:-1]]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
+    return pa.table({"bucket": buckets[order[edges[:-1]]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
-def deliver(parcels: DataFrame, schema: pa.Schema, receive: Receiver, result_schema: str) -> DataFrame:
+def deliver(parcels: DataFrame, n_buckets: int, schema: pa.Schema, receive: Receiver, result_schema: str) -> DataFrame:
     """The rows that ``receive`` makes of each bucket, given its number and its records."""
 
     def unpack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,11 +56,13 @@ def deliver(parcels: DataFrame, schema: pa.Schema, receive: Receiver, result_sch
         records = (pa.ipc.read_record_batch(pa.py_buffer(content), schema) for content in contents)
         yield from receive(key[0].as_py(), records).to_batches()
 
-    return parcels.groupBy("bucket").applyInArrow(unpack, result_schema)
+    # Buckets are of equal size, so dealing them out in turn is more even than hashing them.
+    n_tasks = min(n_buckets, _MOST_TASKS_PER_PARTITION * shuffle_partitions(parcels.sparkSession))
+    return parcels.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(unpack, result_schema)
 
 
 def shuffle_records(
-    texts: DataFrame, schema: pa.Schema, send: Sender, receive: Receiver, result_schema: str
+    texts: DataFrame, n_buckets: int, schema: pa.Schema, send: Sender, receive: Receiver, result_schema: str
 ) -> DataFrame:
     """:func:`deliver` the records that ``send`` makes of each piece of ``texts`` to the buckets that it names."""
 
@@ -67,7 +70,7 @@ def shuffle_records(
         for piece in pieces(batches):
             yield from pack(*send(piece), schema).to_batches()
 
-    return deliver(texts.mapInArrow(pack_pieces, PARCELS), schema, receive, result_schema)
+    return deliver(texts.mapInArrow(pack_pieces, PARCELS), n_buckets, schema, receive, result_schema)
 
 
 def gather(batches: Iterator[pa.RecordBatch], merge: Callable[[pa.Table], pa.Table]) -> pa.Table:

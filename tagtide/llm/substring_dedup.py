@@ -62,6 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     repeats = shuffle_records(
         corpus.texts,
+        n_buckets,
         _SPAN,
         send,
         lambda _, batches: _repeated_spans(gather(batches, _settle_equal), window),

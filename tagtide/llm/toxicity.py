@@ -165,7 +165,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         table = pa.table({"feature": features.view(np.int64), "evidence": evidence})
         return table.filter((n_toxic > expected[0]) & (evidence >= _LEAST_EVIDENCE))
 
-    tested = shuffle_records(examples, _TALLY, send, receive, "feature bigint, evidence double")
+    tested = shuffle_records(examples, n_buckets, _TALLY, send, receive, "feature bigint, evidence double")
     return tested.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()["feature"].to_numpy().view(np.uint64)
 
 
