@@ -209,7 +209,7 @@ def _components(sets: DataFrame, postings: DataFrame, similarity: Fraction) -> D
     """``key, component`` for the documents that have a link."""
     entry = F.struct((F.col("n_own") / F.col("size")).alias("own_share"), "key", "size", "reach")
     hubs = postings.groupBy("signature").agg(F.min(entry).alias("other"), F.count("*").alias("n_documents"))
-    postings = materialize(lookup_join(postings, hubs.where("n_documents > 1"), ["signature"]))
+    postings = materialize(salted_join(postings, hubs.where("n_documents > 1"), ["signature"]))
     best = postings.where(_may_link(similarity)).groupBy("key").agg(F.min("other")["key"].alias("other"))
     hub_links = _verified(materialize(best.where("key != other")), sets, similarity)
     families = measure(connected_components(hub_links).toDF("key", "family"))
