@@ -26,6 +26,7 @@ from tagtide.sources.folders import Folder
 from tagtide.staging import materialize, materialize_with
 
 _SHARD_TEXT_BYTES = 8 * 1024 * 1024
+_FETCH_BYTES = 16 * 1024 * 1024
 # Five bits of one 64-bit cell per entry: one memory access a probe, and about 1% false positives.
 _BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
@@ -103,7 +104,7 @@ class LanguageModel:
         if self.n_bytes > broadcast_bytes:
             corpus = Corpus(docs)
             return corpus.attach(_score_at_shards(corpus.texts, self.shards, self.n_shards, scorer))
-        rows = self.shards.orderBy("shard").toLocalIterator()
+        rows = self.shards.coalesce(self.n_bytes // _FETCH_BYTES + 1).toLocalIterator()
         shared = docs.sparkSession.sparkContext.broadcast(_join_shards(rows, self.n_shards))
 
         def score_piece(texts: pa.Array) -> pa.StructArray:
@@ -169,18 +170,17 @@ def _build_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
 
 
 def _join_shards(rows: Iterable, n_shards: int) -> tuple[np.ndarray, ...]:
-    """Shards in ascending order as the arguments of :func:`_look_up`. A missing one is an empty cell."""
-    cells, tokens, counts = bytearray(8), bytearray(), bytearray()
-    first_cell, n_cells = np.zeros(n_shards, np.int64), np.ones(n_shards, np.int64)
+    """Shards as the arguments of :func:`_look_up`. A missing one is an empty cell."""
+    cells, first_cell, n_cells = bytearray(8), np.zeros(n_shards, np.int64), np.ones(n_shards, np.int64)
+    # The greatest hash, without a count, ends every search.
+    tokens, counts = [b""] * n_shards + [b"\xff" * 8], [b""] * n_shards + [bytes(8)]
     for row in rows:
-        first_cell[row["shard"]], n_cells[row["shard"]] = len(cells) // 8, len(row["cells"]) // 8
+        shard = row["shard"]
+        first_cell[shard], n_cells[shard] = len(cells) // 8, len(row["cells"]) // 8
         cells += row["cells"]
-        tokens += row["tokens"]
-        counts += row["counts"]
-    # The greatest hash, without a count, ends every search.
-    tokens += b"\xff" * 8
-    counts += bytes(8)
-    return first_cell, n_cells, *(np.frombuffer(values, np.uint64) for values in (cells, tokens, counts))
+        tokens[shard], counts[shard] = row["tokens"], row["counts"]
+    joined = (np.frombuffer(data, np.uint64) for data in (cells, b"".join(tokens), b"".join(counts)))
+    return first_cell, n_cells, *joined
 
 
 def _look_up(
