@@ -13,10 +13,9 @@ The Parquet table ``manifest`` lists the files in order and is written last, so
 
 import math
 import uuid
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +23,15 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tagtide.llm.corpus import document_order, text_bytes
+from tagtide.llm.encoders import TextEncoder, WordEncoder
 from tagtide.llm.offsets import with_offset
 from tagtide.llm.ragged import offsets_of
-from tagtide.llm.sharing import encode_all, load_tokenizer, share
-from tagtide.llm.words import WHITE_SPACE, Words, pieces
+from tagtide.llm.sharing import load_tokenizer, share
+from tagtide.llm.words import pieces
 from tagtide.sources.folders import Folder
 
-_MOST_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 48
-_WORDS_AT_A_TIME = 4096
 _SHARD = "shard bigint, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 
 
@@ -63,14 +59,13 @@ class TokenFiles:
         """Encode every text, append ``end_id`` and store the ids in this folder, which must be new or empty.
 
         Documents follow each other by id unless ``order`` gives other ascending keys. A null or empty
-        text is its end id alone, and a table without rows gives no files. ``by_word`` encodes each
-        distinct word only once, which is many times faster and gives the same ids for a tokenizer
-        that drops white space; other tokenizers are refused with it.
+        text is its end id alone, and a table without rows gives no files. ``by_word`` gets the same
+        ids many times faster from a :class:`WordEncoder`, if the tokenizer allows that.
         """
         if self.folder.names():
             raise FileExistsError(f"{self.folder.path} is not empty")
         spark, uri = docs.sparkSession, self.folder.uri()
-        encoder = share(spark, _Encoder(load_tokenizer(tokenizer_file), end_id, by_word))
+        encoder = share(spark, (WordEncoder if by_word else TextEncoder)(load_tokenizer(tokenizer_file), end_id))
         self.folder.create()
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,54 +116,6 @@ def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-class _Encoder:
-    """Turns texts into ids, remembering in each worker the ids of a bounded number of words."""
-
-    def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool):
-        self._tokenizer, self._end_id, self._by_word = tokenizer, end_id, by_word
-        self._type = np.dtype(np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32)
-        self._known: dict[bytes, bytes] = {}
-        if by_word:
-            words = ["It's", "12", "Wörter,", "(x)", "."]
-            apart = list(chain.from_iterable(encode_all(tokenizer, words)))
-            together = encode_all(tokenizer, [gap + gap.join(words) + gap for gap in WHITE_SPACE.decode()])
-            if any(ids != apart for ids in together):
-                raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and a mask of the end ids among them."""
-        if self._by_word:
-            words = Words(texts)
-            coded = words.to_arrow().dictionary_encode()
-            ids, offsets = self._flatten(self._of_words(coded.dictionary).take(coded.indices))
-            ends = offsets[words.bounds[1:]]
-        else:
-            ids, offsets = self._flatten(pa.array(self._packed(texts.fill_null("").to_pylist()), pa.large_binary()))
-            ends = offsets[1:]
-        return np.insert(ids, ends, self._end_id), np.insert(np.zeros(len(ids), bool), ends, True)
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [array(self._type.char, ids).tobytes() for ids in encode_all(self._tokenizer, texts)]
-
-    def _flatten(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        _, offsets, data = packed.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1) // self._type.itemsize
-        return np.frombuffer(data or b"", self._type, offsets[-1]), offsets
-
-    def _of_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _MOST_CACHED_WORDS:
-            # The words met first are the frequent ones, so it is the later half that goes.
-            self._known = dict(islice(self._known.items(), _MOST_CACHED_WORDS // 2))
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, words))
-        for unknown in batched((index for index, ids in enumerate(packed) if ids is None), _WORDS_AT_A_TIME):
-            for index, ids in zip(unknown, self._packed([words[index][:-1].decode() for index in unknown])):
-                packed[index] = ids
-                if len(words[index]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[index]] = ids
-        return pa.array(packed, pa.large_binary())
-
-
 def _sequences(encoded: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]], length: int) -> Iterator[pa.RecordBatch]:
     """Cut a stream of document ids, token ids and end marks into batches of whole sequences."""
 
