@@ -6,7 +6,7 @@ speaker types can become a control token.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from itertools import chain
 
@@ -131,7 +131,8 @@ class _Assembler:
         speakers = turns.field("role").to_pylist()
         roles, texts = self._markers.escape(speakers), self._markers.escape(turns.field("text").to_pylist())
 
-        def segments(roles: list, texts: list, begin, role_start, role_end, turn_end) -> list[tuple]:
+        def segments(roles: list, texts: list, markers: Iterable) -> list[tuple]:
+            begin, role_start, role_end, turn_end = markers
             return [
                 (begin * opens, role_start, role, role_end, text, turn_end)
                 for opens, role, text in zip(is_opening.tolist(), roles, texts)
@@ -140,8 +141,8 @@ class _Assembler:
         # The tokenizer's own special strings are ordinary text as well.
         self._tokenizer.encode_special_tokens = True
         reserved = ([self._first_reserved + number] for number in range(4))
-        as_ids = segments(encode_all(self._tokenizer, roles), encode_all(self._tokenizer, texts), *reserved)
-        as_text = ["".join(turn) for turn in segments(roles, texts, *astuple(self._markers))]
+        as_ids = segments(encode_all(self._tokenizer, roles), encode_all(self._tokenizer, texts), reserved)
+        as_text = ["".join(turn) for turn in segments(roles, texts, astuple(self._markers))]
 
         ends = np.cumsum([[len(segment) for segment in turn] for turn in as_ids]).reshape(len(turns), -1)
         ids = np.fromiter(chain.from_iterable(chain.from_iterable(as_ids)), np.int32)
@@ -158,7 +159,7 @@ class _Assembler:
         def text_of(span: np.ndarray) -> str:
             return unescape(self._tokenizer.decode(span.tolist(), skip_special_tokens=False))
 
-        role_starts, role_ends, turn_ends = (np.flatnonzero(ids == self._first_reserved + number) for number in (1, 2, 3))
+        role_starts, role_ends, turn_ends = (np.flatnonzero(ids == self._first_reserved + n) for n in (1, 2, 3))
         turns = [
             {"role": text_of(ids[start + 1 : middle]), "text": text_of(ids[middle + 1 : end])}
             for start, middle, end in zip(role_starts, role_ends, turn_ends)

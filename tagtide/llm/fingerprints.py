@@ -79,8 +79,11 @@ class IMatch:
                 terms = F.filter(terms, lambda term: F.xxhash64(term.bitwiseXOR(salt)) < limit)
             return let(terms, lambda kept: F.when(F.size(kept) > 0, F.lower(F.hex(F.xxhash64(kept)))).otherwise(""))
 
-        chosen = F.sort_array(let(listed, lambda found: F.when(F.size(found) >= self._min_terms, found).otherwise(all_terms)))
-        return let(chosen, lambda terms: F.concat_ws(":", *(subset_hash(terms, *pair) for pair in enumerate(self._shares))))
+        def joined_hashes(terms: Column) -> Column:
+            return F.concat_ws(":", *(subset_hash(terms, number, share) for number, share in enumerate(self._shares)))
+
+        chosen = let(listed, lambda found: F.when(F.size(found) >= self._min_terms, found).otherwise(all_terms))
+        return let(F.sort_array(chosen), joined_hashes)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

@@ -27,7 +27,7 @@ from tagtide.llm.ragged import cuts, offsets_of, owners, ranges, run_ranks
 from tagtide.llm.words import Words, combine, mix, pieces
 from tagtide.operators.graphs import connected_components
 from tagtide.operators.joins import lookup_join, salted_join
-from tagtide.staging import materialize, measure
+from tagtide.staging import materialize, measure, with_column_once
 
 _BUCKET_TEXT_BYTES = 6 * 1024 * 1024
 _SHINGLES_AT_A_TIME = 250_000
@@ -260,6 +260,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     sets = sets.select("key", "size", "shingles")
     others = sets.toDF("other", "other_size", "other_shingles").join(pairs.select("other").distinct(), "other")
     both = lookup_join(salted_join(pairs, sets, ["key"]), others, ["other"])
-    overlap = F.explode(F.array(F.size(F.array_intersect("shingles", "other_shingles"))))
-    counted = both.select(*pairs.columns, (F.col("size") + F.col("other_size")).alias("sizes"), overlap.alias("overlap"))
-    return counted.where(_reaches(F.col("overlap"), F.col("sizes") - F.col("overlap"), similarity)).select(pairs.columns)
+    counted = with_column_once(both, "overlap", F.size(F.array_intersect("shingles", "other_shingles")))
+    union = F.col("size") + F.col("other_size") - F.col("overlap")
+    return counted.where(_reaches(F.col("overlap"), union, similarity)).select(pairs.columns)

@@ -10,7 +10,7 @@ not grow with the corpus and no n-gram is pruned. The model is broadcast if its
 a larger one stays where it is and the probes travel to its shards. The scores are the same.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -211,7 +211,7 @@ class _Scorer:
     add_one_total: int
     smoothing: Smoothing
 
-    def score(self, texts: pa.Array, look_up) -> pa.StructArray:
+    def score(self, texts: pa.Array, look_up: Callable[[np.ndarray], tuple]) -> pa.StructArray:
         """``look_up`` answers as :func:`_look_up` does, for the texts' distinct n-grams in ascending order."""
         grams, offsets = _grams(texts, self.order)
         distinct, index = np.unique(grams, return_inverse=True)
@@ -282,5 +282,6 @@ def _score_at_shards(texts: DataFrame, shards: DataFrame, n_shards: int, scorer:
     answers = queued.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(
         answer, "block bigint, shard bigint, levels binary, counts binary"
     )
-    parts = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "levels", "counts"))).alias("parts"))
+    in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "levels", "counts")))
+    parts = answers.groupBy("block").agg(in_shard_order.alias("parts"))
     return blocks.join(parts, "block").mapInArrow(score_blocks, f"key bigint, {_SCORES_LAYOUT}")

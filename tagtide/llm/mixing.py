@@ -42,8 +42,8 @@ def capped_weights(docs: DataFrame, cap: float = 2.0) -> dict[str | None, int]:
         return {OTHERS: 1}
     quota = F.least("size", F.lit(cap * totals["mean"]))
     weighted = sizes.withColumn("weight", quota * LONGEST_PERIOD / sizes.agg(F.sum(quota)).first()[0])
-    pooled = weighted.groupBy(F.when(F.col("weight") >= _LEAST_OWN_WEIGHT, F.col("source"))).agg(F.floor(F.sum("weight")))
-    return dict(pooled.collect())
+    own_name = F.when(F.col("weight") >= _LEAST_OWN_WEIGHT, F.col("source"))
+    return dict(weighted.groupBy(own_name).agg(F.floor(F.sum("weight"))).collect())
 
 
 def schedule(docs: DataFrame, weights: Weights, block_chars: int = 4096, seed: int = 42) -> DataFrame:
@@ -63,8 +63,9 @@ def schedule(docs: DataFrame, weights: Weights, block_chars: int = 4096, seed: i
 def mix(docs: DataFrame, weights: Weights, block_chars: int = 4096, seed: int = 42) -> DataFrame:
     """The documents that :func:`schedule` puts into the mix, sorted in its order, with no columns added."""
     corpus, position = Corpus(docs), unused_name()
-    chosen = _slots(corpus, weights, block_chars, seed).where("in_mix").select("key", F.col("mix_position").alias(position))
-    return corpus.attach(chosen).where(F.col(position).isNotNull()).orderBy(position).drop(position)
+    chosen = _slots(corpus, weights, block_chars, seed).where("in_mix")
+    placed = corpus.attach(chosen.select("key", F.col("mix_position").alias(position)))
+    return placed.where(F.col(position).isNotNull()).orderBy(position).drop(position)
 
 
 def _source() -> Column:
@@ -111,9 +112,10 @@ def _slots(corpus: Corpus, weights: Weights, block_chars: int, seed: int) -> Dat
         return floor_div(block, share) * period + F.get(own_slots, (block % share).cast("int"))
 
     sized = corpus.select(_source().alias("source"), _size().alias("size"))
-    lanes = sized.sparkSession.range(1).select(F.posexplode(constant_array(names, "array<string>")).alias("lane", "source"))
-    pool = F.lit(names.index(OTHERS) if OTHERS in whole else None)
-    laned = sized.join(F.broadcast(lanes), "source", "left").select("key", "size", F.coalesce("lane", pool).alias("lane"))
+    numbered_names = F.posexplode(constant_array(names, "array<string>")).alias("lane", "source")
+    lanes = sized.sparkSession.range(1).select(numbered_names)
+    lane = F.coalesce("lane", F.lit(names.index(OTHERS) if OTHERS in whole else None)).alias("lane")
+    laned = sized.join(F.broadcast(lanes), "source", "left").select("key", "size", lane)
     placed = materialize(with_offset(materialize(laned), "size", [F.xxhash64("key", F.lit(seed)), "key"], "lane"))
 
     n_blocks = floor_div(F.zeroifnull(F.sum("size")) + block_chars - 1, block_chars)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide.staging import materialize
@@ -17,14 +17,16 @@ def with_offset(rows: DataFrame, size: str, order: Sequence[Column | str], group
     """
     marked = rows.withColumns({"_group": F.col(group) if group else F.lit(0), "_source": F.spark_partition_id()})
     ranged = marked.repartitionByRange("_group", *order, "_source").sortWithinPartitions("_group", *order)
-    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(places))
 
-    def sum_before(window: Window) -> Column:
+    def sum_before(window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     part = F.struct("_group", "_range")
     totals = ranged.groupBy("_group", "_range").agg(F.sum(size).alias(size))
-    carried = totals.select(part.alias("_part"), sum_before(Window.partitionBy("_group").orderBy("_range")).alias("_in"))
+    in_earlier_ranges = sum_before(Window.partitionBy("_group").orderBy("_range"))
+    carried = totals.select(part.alias("_part"), in_earlier_ranges.alias("_in"))
     placed = ranged.withColumn("_part", part).join(F.broadcast(carried.where(F.col("_in") != 0)), "_part", "left")
     offset = F.zeroifnull("_in") + sum_before(Window.partitionBy("_group", "_range").orderBy("_row"))
     return placed.select(*rows.columns, offset.alias("offset"))

@@ -106,7 +106,8 @@ WITH texts AS (
     FROM split, (SELECT DISTINCT len(passage) AS n FROM windows) WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + len(passage))) AS word FROM runs JOIN windows USING (passage))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + len(passage))) AS word
+          FROM runs JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
@@ -149,8 +150,8 @@ def token_files(
 ) -> DataFrame:
     """Write the documents' token ids in order of id, and report what the files then hold."""
     files = TokenFiles(job_folder(spark, "token_files", work_dir))
-    files.write(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
-    return token_checksums(files)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return token_checksums(files.write(docs, tokenizer, END_ID, by_word=True))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
