@@ -83,8 +83,7 @@ class ToxicityModel:
 
         def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
-                twins = swap(piece["text"])
-                originals = pc.if_else(twins.is_valid(), piece["text"], None)
+                originals, twins = swap(piece["text"])
                 change = _vectors(originals, features).minus(_vectors(twins, features))
                 columns = [piece["label"], _vectors(piece["text"], features).to_arrow(), change.to_arrow()]
                 yield pa.record_batch(columns, ["label", "vector", "change"])
@@ -112,8 +111,8 @@ class ToxicityModel:
         return cls(np.array(stored["features"], np.uint64), np.array(stored["weights"]))
 
 
-def _identity_swapper(kinds: Sequence[Sequence[str]]) -> Callable[[pa.Array], pa.Array]:
-    """A function that gives each text's twin, which depends only on the text, or null if it names no group."""
+def _identity_swapper(kinds: Sequence[Sequence[str]]) -> Callable[[pa.Array], tuple[pa.Array, pa.Array]]:
+    """A function that gives the texts in lower case and their twins; both are null where no group is named."""
     others = {term.lower(): [other for other in kind if other != term] for kind in kinds if kind[1:] for term in kind}
     pattern = rf"\b(?:{'|'.join(map(re.escape, sorted(others, key=len, reverse=True)))})\b"
 
@@ -121,10 +120,11 @@ def _identity_swapper(kinds: Sequence[Sequence[str]]) -> Callable[[pa.Array], pa
         choose = random.Random(text).choice
         return re.sub(pattern, lambda match: choose(others[match[0]]), text)
 
-    def swap(texts: pa.Array) -> pa.Array:
+    def swap(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         lowered = pc.utf8_lower(texts)
         may_name = pc.match_substring_regex(lowered, pattern.replace(r"\b", "")) if others else False
-        return pa.array([text and twin(text) for text in pc.if_else(may_name, lowered, None).to_pylist()], pa.string())
+        originals = pc.if_else(may_name, lowered, None)
+        return originals, pa.array([text and twin(text) for text in originals.to_pylist()], pa.string())
 
     return swap
 
