@@ -17,7 +17,7 @@ from tagtide.llm.words import Words
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _RUN_ENDS = string.punctuation + string.whitespace
 
-_MOST_REMEMBERED = 1_000_000
+_MOST_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 48
 _STRINGS_AT_A_TIME = 4096
 
