@@ -35,6 +35,8 @@ _LEVEL_FLOORS = np.unique(np.ceil(2 ** (np.arange(121) / 2)).astype(np.int64))
 _LEVEL_COUNTS = np.concatenate([[0], np.sqrt(_LEVEL_FLOORS[:-1] * (_LEVEL_FLOORS[1:] - 1.0))])
 
 _END_OF_TEXT = 0x454E44
+_FULL_BYTE = 255
+_Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 _COUNT = pa.schema([("gram", pa.uint64()), ("count", pa.int64())])
 _SHARD = "shard bigint, cells binary, tokens binary, counts binary, n_tokens bigint, n_distinct bigint"
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
@@ -169,7 +171,7 @@ def _build_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
     return pa.Table.from_pylist([{"shard": shard, "cells": cells.tobytes(), **exact, **totals}])
 
 
-def _join_shards(rows: Iterable, n_shards: int) -> tuple[np.ndarray, ...]:
+def _join_shards(rows: Iterable, n_shards: int) -> tuple:
     """Shards as the arguments of :func:`_look_up`. A missing one is an empty cell."""
     cells, first_cell, n_cells = bytearray(8), np.zeros(n_shards, np.int64), np.ones(n_shards, np.int64)
     # The greatest hash, without a count, ends every search.
@@ -179,8 +181,24 @@ def _join_shards(rows: Iterable, n_shards: int) -> tuple[np.ndarray, ...]:
         first_cell[shard], n_cells[shard] = len(cells) // 8, len(row["cells"]) // 8
         cells += row["cells"]
         tokens[shard], counts[shard] = row["tokens"], row["counts"]
-    joined = (np.frombuffer(data, np.uint64) for data in (cells, b"".join(tokens), b"".join(counts)))
-    return first_cell, n_cells, *joined
+    counts = _compacted(np.frombuffer(b"".join(counts), np.uint64))
+    return first_cell, n_cells, np.frombuffer(cells, np.uint64), np.frombuffer(b"".join(tokens), np.uint64), counts
+
+
+def _compacted(counts: np.ndarray) -> _Counts:
+    """Nearly all tokens are rare, so each count takes one byte, and those that fill it are listed again."""
+    large_at = np.flatnonzero(counts >= _FULL_BYTE)
+    small = counts.astype(np.uint8)
+    small[large_at] = _FULL_BYTE
+    return small, large_at, counts[large_at]
+
+
+def _counts_at(counts: _Counts, places: np.ndarray) -> np.ndarray:
+    small, large_at, large = counts
+    found = small[places].astype(np.uint64)
+    is_large = found == _FULL_BYTE
+    found[is_large] = large[np.searchsorted(large_at, places[is_large])]
+    return found
 
 
 def _look_up(
@@ -189,7 +207,7 @@ def _look_up(
     n_cells: np.ndarray,
     cells: np.ndarray,
     tokens: np.ndarray,
-    counts: np.ndarray,
+    counts: _Counts,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The level of each n-gram by the filter, and the exact count of those that are single tokens."""
     shard = _shard_of(grams, len(n_cells))
@@ -202,7 +220,7 @@ def _look_up(
         levels[present] = level
     wanted = grams[_is_token(grams)]
     found = np.searchsorted(tokens, wanted)
-    return levels, np.where(tokens[found] == wanted, counts[found], 0)
+    return levels, np.where(tokens[found] == wanted, _counts_at(counts, found), 0)
 
 
 @dataclass(frozen=True)
