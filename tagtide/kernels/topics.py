@@ -1,10 +1,16 @@
-"""The per-shard step of variational inference for topic models (Blei, Ng and Jordan, 2003)."""
+"""The steps of variational inference for topic models that run inside tasks (Blei, Ng and Jordan, 2003)."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _MIXTURE_STEPS = 8
+_MOST_SWEEPS = 12
+# A mixture has settled when a step moves less than this share of the document to other topics.
+_TOLERANCE = 1e-3
+_CELLS_AT_A_TIME = 100_000
 
 
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
@@ -46,3 +52,65 @@ def refine_shard(
         own = np.stack([np.bincount(term_of, weights=share, minlength=len(terms)) for share in shares])
         own[:, totals_row] = own.sum(axis=1)
     return pa.table({name: counts[name] for name in ("corpus", "shard", "term")} | dict(zip(topics, own)))
+
+
+def term_affinities(topics: np.ndarray) -> np.ndarray:
+    """How strongly each topic (row) draws each term (column), given the terms' smoothed counts under it."""
+    return _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+
+
+def add_expected_counts(counts: np.ndarray, indices: pa.Array, values: pa.Array, affinities: np.ndarray) -> None:
+    """Divide the weights of sparse document vectors among the topics, and add them to ``counts``."""
+    for _, terms, weights, lengths in _runs_of_documents(indices, values, len(affinities)):
+        affinity = affinities.take(terms, axis=1)
+        divided = _divided(affinity, weights, lengths, _settled_mixtures(affinity, weights, lengths))
+        for own_counts, own_weights in zip(counts, divided):
+            np.add.at(own_counts, terms, own_weights)
+
+
+def document_mixtures(indices: pa.Array, values: pa.Array, affinities: np.ndarray) -> pa.Array:
+    """Each sparse document vector's shares of the topics; null for an empty one."""
+    shares = np.zeros((len(indices), len(affinities)))
+    for rows, terms, weights, lengths in _runs_of_documents(indices, values, len(affinities)):
+        mixtures = _settled_mixtures(affinities.take(terms, axis=1), weights, lengths)
+        shares[rows] = (mixtures / mixtures.sum(axis=0)).T
+    offsets = np.arange(len(shares) + 1, dtype=np.int32) * len(affinities)
+    return pa.ListArray.from_arrays(offsets, shares.ravel(), mask=pa.array(~shares.any(axis=1)))
+
+
+def _runs_of_documents(indices: pa.Array, values: pa.Array, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The non-empty documents, few enough at a time for the processor's cache: rows, terms, weights and lengths."""
+    lengths = pc.list_value_length(indices).fill_null(0).to_numpy()
+    terms, weights = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    filled, stops = np.flatnonzero(lengths), np.cumsum(lengths, dtype=np.int64)
+    for rows in np.split(filled, np.flatnonzero(np.diff(stops[filled] * k // _CELLS_AT_A_TIME)) + 1):
+        if len(rows):
+            entries = slice(stops[rows[0]] - lengths[rows[0]], stops[rows[-1]])
+            yield rows, terms[entries], weights[entries], lengths[rows]
+
+
+def _divided(affinity: np.ndarray, weights: np.ndarray, lengths: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    """The weight of each entry (column), divided among the topics (rows) by its document's mixture."""
+    shares = np.repeat(_exp_digamma(mixtures), lengths, axis=1)
+    shares *= affinity
+    shares *= weights / (shares.sum(axis=0) + 1e-100)
+    return shares
+
+
+def _settled_mixtures(affinity: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each document's weight under each topic, plus the prior. One that has settled takes no further steps."""
+    prior, moving = 1 / len(affinity), np.arange(len(lengths))
+    settled = mixtures = np.ones((len(affinity), len(lengths)))
+    for _ in range(_MOST_SWEEPS):
+        starts = np.cumsum(lengths) - lengths
+        for _ in range(_MIXTURE_STEPS):
+            before = mixtures
+            mixtures = prior + np.add.reduceat(_divided(affinity, weights, lengths, before), starts, axis=1)
+        settled[:, moving] = mixtures
+        moves = np.abs(mixtures - before).sum(axis=0) > 2 * _TOLERANCE * mixtures.sum(axis=0)
+        if not moves.any():
+            break
+        entries = np.flatnonzero(np.repeat(moves, lengths))
+        moving, lengths, mixtures = moving[moves], lengths[moves], mixtures.compress(moves, axis=1)
+        affinity, weights = affinity.take(entries, axis=1), weights[entries]
+    return settled

@@ -1,17 +1,24 @@
-"""One topic model over a whole corpus: MLlib's online LDA on top of a stable vocabulary."""
+"""One topic model over a whole corpus: latent Dirichlet allocation on top of a stable vocabulary.
 
+The model is a matrix of ``k`` topics by at most ``vocabulary_size`` terms, whatever the corpus's size.
+Each iteration broadcasts it, tasks divide all their documents among the topics, and the sums are the
+next model. MLlib's online LDA does this one document at a time, and takes several times as long.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import constant_array, position_of_max
+from tagtide.kernels.topics import add_expected_counts, document_mixtures, term_affinities
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
 from tagtide.operators.joins import lookup_join
+from tagtide.session import shuffle_partitions
 from tagtide.sources.folders import Folder
 from tagtide.staging import materialize, materialize_with
 
@@ -20,16 +27,17 @@ ITERATIONS = 10
 TOP_WORDS = 15
 SEED = 42
 
-# The name of the features column is stored with an MLlib model, and records what it was fitted on.
-_COUNTS, _TF_IDF = "count_features", "tf_idf_features"
-
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A vocabulary and the topics over it. ``lda`` is ``None`` if the corpus had no terms."""
+    """A vocabulary, and the weight that the corpus gave each of its terms (columns) under each topic (rows).
+
+    A corpus without terms gives no topics. Both Dirichlet priors are one over the number of topics.
+    """
 
     vocabulary: Vocabulary
-    lda: LocalLDAModel | None
+    counts: np.ndarray
+    weighted: bool = False
 
     @classmethod
     def fit(
@@ -51,32 +59,35 @@ class TopicModel:
     def load(cls, folder: Folder) -> "TopicModel":
         stored = folder.latest_version()
         vocabulary = Vocabulary.load(stored / "vocabulary")
-        return cls(vocabulary, LocalLDAModel.load((stored / "lda").path) if vocabulary.size else None)
+        settings = stored.read_settings()
+        table = folder.spark.read.parquet((stored / "topics").path).toArrow().sort_by("term_index")
+        counts = np.array([column.to_numpy() for column in table.columns[1:]]).reshape(settings["k"], vocabulary.size)
+        return cls(vocabulary, counts, settings["weighted"])
 
     def save(self, folder: Folder) -> None:
         def write(version: Folder) -> None:
             self.vocabulary.save(version / "vocabulary")
-            if self.lda is not None:
-                self.lda.save((version / "lda").path)
+            self._by_term_index(self.counts).write.parquet((version / "topics").path)
+            version.write_settings({"k": self.k, "weighted": self.weighted})
 
         folder.add_version(write)
 
+    @property
+    def k(self) -> int:
+        return len(self.counts)
+
     def top_terms(self, n: int = TOP_WORDS) -> DataFrame:
         """``topic, place, term_index, term, weight`` of each topic's ``n`` most probable terms."""
-        if self.lda is None:
-            layout = "topic int, termIndices array<int>, termWeights array<double>"
-            topics = self.vocabulary.table.sparkSession.createDataFrame([], layout)
-        else:
-            topics = self.lda.describeTopics(n)
-        listed = topics.select("topic", "termWeights", F.posexplode("termIndices").alias("position", "term_index"))
+        heaviest = [
+            {"topic": topic, "place": place, "term_index": index, "weight": weights[index]}
+            for topic, weights in enumerate(self._probabilities())
+            for place, index in enumerate(np.argsort(-weights, kind="stable")[:n].tolist(), 1)
+        ]
+        layout = "array<struct<topic int, place int, term_index int, weight double>>"
+        listed = self.vocabulary.table.sparkSession.range(1).select(F.inline(constant_array(heaviest, layout)))
         # The broadcast side has k times n rows.
-        return self.vocabulary.table.join(F.broadcast(listed), "term_index").select(
-            "topic",
-            (F.col("position") + 1).alias("place"),
-            "term_index",
-            "term",
-            F.get("termWeights", "position").alias("weight"),
-        )
+        named = self.vocabulary.table.join(F.broadcast(listed), "term_index")
+        return named.select("topic", "place", "term_index", "term", "weight")
 
     def describe(self, n: int = TOP_WORDS) -> DataFrame:
         """:meth:`top_terms` with one row per topic: ``termIndices, termWeights, topicWords``."""
@@ -87,30 +98,33 @@ class TopicModel:
 
     def transform(self, documents: DataFrame, terms_col: str) -> DataFrame:
         """Add ``topic_weights`` and ``main_topic``; both are null without a vocabulary term."""
-        if self.lda is None:
+        if not self.k:
             mixed = documents.withColumn("topic_weights", F.lit(None).cast("array<double>"))
         else:
-            features = self.lda.getFeaturesCol()
-            vectors = self.vocabulary.with_vectors(documents, terms_col, weighted=features == _TF_IDF)
-            shares = F.when(F.col("n_terms") > 0, vector_to_array(F.col(self.lda.getTopicDistributionCol())))
-            inferred = self.lda.transform(vectors.withColumnRenamed("features", features))
-            mixed = inferred.select(*documents.columns, shares.alias("topic_weights"))
+            shared = documents.sparkSession.sparkContext.broadcast(term_affinities(self.counts + 1 / self.k))
+
+            @F.arrow_udf("array<double>")
+            def shares(indices: pa.Array, values: pa.Array) -> pa.Array:
+                return document_mixtures(indices, values, shared.value)
+
+            vectors = self.vocabulary.with_vectors(documents, terms_col, self.weighted)
+            mixed = vectors.select(*documents.columns, shares(*_entries("features")).alias("topic_weights"))
         return mixed.withColumn("main_topic", position_of_max(F.col("topic_weights")))
 
     def perplexity(self, documents: DataFrame, terms_col: str) -> float | None:
         """How hard every second term of unseen documents is to predict from the others; lower is better.
 
         This is document completion (Wallach et al., "Evaluation Methods for Topic Models", 2009).
-        MLlib's own bound is many times slower per document. ``None`` if there is nothing to predict.
+        ``None`` if there is nothing to predict.
         """
-        if self.lda is None:
+        if not self.k:
             return None
         halves = documents.select(
             F.filter(terms_col, lambda _, i: i % 2 == 0).alias("given"),
             F.filter(terms_col, lambda _, i: i % 2 == 1).alias("asked"),
         )
         asked = self.transform(halves, "given").select("topic_weights", F.explode_outer("asked").alias("term"))
-        chance = sum(F.col("topic_weights")[topic] * F.col(f"topic_{topic}") for topic in range(self.lda.getK()))
+        chance = sum(F.col("topic_weights")[topic] * F.col(f"topic_{topic}") for topic in range(self.k))
         return lookup_join(asked, self._term_probabilities(), ["term"]).agg(F.exp(-F.avg(F.log(chance)))).first()[0]
 
     def coherence(self, documents: DataFrame, terms_col: str, n: int = TOP_WORDS) -> DataFrame:
@@ -135,40 +149,60 @@ class TopicModel:
         scores = pairs.where(second.isNotNull()).groupBy("topic", "pair").agg(score.alias("score"))
         return topics.join(scores.groupBy("topic").agg(F.avg("score").alias("coherence")), "topic", "left")
 
+    def _probabilities(self) -> np.ndarray:
+        smoothed = self.counts + 1 / max(self.k, 1)
+        return smoothed / smoothed.sum(axis=1, keepdims=True)
+
     def _term_probabilities(self) -> DataFrame:
         """Each ``term`` with a column per topic."""
-        weights = self.lda.topicsMatrix().toArray()
-        columns = {f"topic_{topic}": column / column.sum() for topic, column in enumerate(weights.T)}
         terms = self.vocabulary.table.select("term_index", "term")
-        by_index = terms.sparkSession.createDataFrame(pa.table({"term_index": range(len(weights)), **columns}))
-        return terms.join(by_index, "term_index")
+        return terms.join(self._by_term_index(self._probabilities()), "term_index")
+
+    def _by_term_index(self, matrix: np.ndarray) -> DataFrame:
+        columns = {f"topic_{topic}": row for topic, row in enumerate(matrix)}
+        table = pa.table({"term_index": np.arange(self.vocabulary.size), **columns})
+        return self.vocabulary.table.sparkSession.createDataFrame(table)
+
+
+def _entries(vector_col: str) -> list[Column]:
+    return [F.unwrap_udt(vector_col)[name].alias(name) for name in ("indices", "values")]
 
 
 class Corpus:
-    """The non-empty documents as stored vectors, so that iterations never go back to the text."""
+    """The documents as stored vectors, so that iterations never go back to the text."""
 
     def __init__(self, vocabulary: Vocabulary, documents: DataFrame, terms_col: str, weighted: bool = False):
-        self._vocabulary = vocabulary
-        self._features = _TF_IDF if weighted else _COUNTS
-        vectors = vocabulary.with_vectors(documents.select(terms_col), terms_col, weighted)
-        stored, totals = materialize_with(
-            vectors.select("n_terms", F.col("features").alias(self._features)), n=F.count_if(F.col("n_terms") > 0)
-        )
-        self._vectors = stored.where(F.col("n_terms") > 0)
+        self._vocabulary, self._weighted = vocabulary, weighted
+        vectors = vocabulary.with_vectors(documents.select(terms_col), terms_col, weighted).select(_entries("features"))
+        self._vectors, totals = materialize_with(vectors, n=F.count_if(F.array_size("indices") > 0))
         self.n_documents = totals["n"]
 
     def fit(self, k: int, iterations: int, seed: int) -> TopicModel:
+        """Start from nearly even random topics. Every iteration sees every document."""
         if not self.n_documents:
-            return TopicModel(self._vocabulary, None)
-        # Every iteration sees every document. MLlib's defaults, a twentieth of them and an offset
-        # of 1024, suit thousands of iterations; ten would barely learn.
-        learner = LDA(
-            featuresCol=self._features,
-            k=k,
-            maxIter=iterations,
-            seed=seed,
-            learningOffset=1.0,
-            subsamplingRate=1.0,
-            optimizeDocConcentration=False,
-        )
-        return TopicModel(self._vocabulary, learner.fit(self._vectors))
+            return TopicModel(self._vocabulary, np.zeros((0, self._vocabulary.size)), self._weighted)
+        counts = np.random.default_rng(seed).gamma(100, 1 / 100, (k, self._vocabulary.size))
+        for _ in range(iterations):
+            counts = self._expected_counts(term_affinities(counts + 1 / k))
+        return TopicModel(self._vocabulary, counts, self._weighted)
+
+    def _expected_counts(self, affinities: np.ndarray) -> np.ndarray:
+        """Each task sums up its own documents, and the tasks' sums are added slice by slice in a shuffle."""
+        spark = self._vectors.sparkSession
+        shared, n_slices = spark.sparkContext.broadcast(affinities), shuffle_partitions(spark)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(shared.value.shape)
+            for batch in batches:
+                add_expected_counts(counts, batch["indices"], batch["values"], shared.value)
+            slices = [part.tobytes() for part in np.array_split(counts.ravel(), n_slices)]
+            yield pa.record_batch({"slice": np.arange(n_slices), "counts": slices})
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(np.frombuffer(part) for batch in batches for part in batch["counts"].to_pylist())
+            yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
+
+        layout = "slice bigint, counts binary"
+        sums = self._vectors.mapInArrow(count, layout).groupBy("slice").applyInArrow(add_up, layout).toArrow()
+        shared.destroy()
+        return np.frombuffer(b"".join(sums.sort_by("slice")["counts"].to_pylist())).reshape(affinities.shape)

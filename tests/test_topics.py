@@ -7,6 +7,7 @@ from itertools import combinations
 from statistics import mean
 
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, CountVectorizer
 
 from tagtide.models.grouped_topics import Corpora, GroupedTopics
@@ -105,10 +106,26 @@ def test_topics_on_counts_recover_the_themes(spark, themed):
 def test_every_iteration_sees_all_of_a_large_corpus(spark):
     texts = [(row["tweet"].split()[2:],) for row in themed_posts(4500)[:4500]]
     model = TopicModel.fit(frame(spark, texts, "words array<string>"), "words")
-    assert model.lda.getSubsamplingRate() == 1
+    occurrences = [row.tf for row in model.vocabulary.table.orderBy("term_index").collect()]
+    assert model.counts.sum(axis=0) == pytest.approx(occurrences) and sum(occurrences) == 4500 * 12
     assert_themes_found(rows_of(model.top_terms().drop("term_index")))
 
 
+def test_mixtures_equal_those_of_mllib_and_survive_storage(spark, work_dir):
+    chance = random.Random(3)
+    texts = [chance.choices(THEMES["xyz"[i % 3]], k=12) + chance.choices(THEMES["x"], k=i % 5) for i in range(90)]
+    documents = frame(spark, list(enumerate(texts)), "id int, terms array<string>")
+    vocabulary = Vocabulary.fit(documents)
+    vectors = vocabulary.with_vectors(documents, weighted=True)
+    lda = LDA(k=3, seed=1, learningOffset=1.0, subsamplingRate=1.0, optimizeDocConcentration=False).fit(vectors)
+    TopicModel(vocabulary, lda.topicsMatrix().toArray().T - 1 / 3, weighted=True).save(Folder(spark, work_dir))
+
+    expected = {row.id: row.topicDistribution.toArray() for row in lda.transform(vectors).collect()}
+    for row in TopicModel.load(Folder(spark, work_dir)).transform(documents, "terms").collect():
+        assert row.topic_weights == pytest.approx(expected.pop(row.id), abs=0.02)
+    assert not expected
+
+
 def test_coherence_is_the_mean_npmi_of_each_languages_own_topics(spark, tmp_path):
     posts = [*TABLES["posts"], post("xa ya http://link.example rare"), post("too few words", lang="en")]
     folder = write_tables(tmp_path, posts=posts, stop_words=[("the", "pt"), ("xa", "en")])
