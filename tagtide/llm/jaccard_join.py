@@ -6,14 +6,16 @@ ones would pair too many documents, so only combinations of two or three of them
 and the prefix is extended until that loses no pair. See Wang et al., "Local Similarity Search for
 Unstructured Text" (2016).
 
-No group is expanded into its pairs. Exact copies are represented by their first. Every other
+Exact copies are represented by their first, and finding groups expands none into its pairs. Every
 document is first compared with one hub, the candidate that has the fewest shingles of its own,
 which connects a family of near copies with a linear number of comparisons. What remains are the
 candidates that lie in different components after that, and all of those are verified.
+Whoever needs the links themselves can have every one of them, at a cost that follows their number.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -36,39 +38,90 @@ _POSTING = pa.schema([("shingle", pa.uint64()), ("key", pa.int64())])
 _COUNTED = pa.schema([("key", pa.int64()), ("shingles", pa.int64()), ("frequencies", pa.int64())])
 
 
-def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, class_limits: tuple[int, ...] = (64, 16_384)
-) -> DataFrame:
-    """Group the documents that are linked, directly or through others, by a similarity of ``threshold`` or more.
+class JaccardJoin:
+    """The links between documents whose similarity is ``threshold`` or more.
 
     Words are parted by ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of ``shingle_words`` words, told apart by a 64-bit hash; a shorter text is one
-    shingle, and a text without words is linked to nothing. A shingle is indexed in combinations
-    of one more than the number of ``class_limits`` that its document count exceeds; the limits
-    affect only the cost.
-
-    Adds ``n_shingles``, ``component_id`` (the id of the group's first document) and
-    ``is_representative``, which is true for that document alone, even among repeated rows.
+    shingle, and a null text or one without words is linked to nothing. Rows with null or repeated ids
+    are documents of their own, and added columns replace those of the same name. A shingle is indexed
+    in combinations of one more than the number of ``class_limits`` that its document count exceeds;
+    the limits affect only the cost.
     """
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < similarity <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    corpus = Corpus(docs)
-    originals = materialize(_originals(corpus.texts))
-    texts = join_unique(corpus.texts, originals.where("key != original").select("key"), "key", "left_anti")
-    sizes = materialize(_set_sizes(texts, shingle_words))
-    shared = _shared_shingles(texts, shingle_words).join(sizes, "key")
-    sets = materialize(shared.where(_reaches(F.size("shingles"), F.col("size"), similarity)))
-    components = _components(sets, materialize(_signatures(sets, similarity, class_limits)), similarity)
-
-    by_original = sizes.join(components, "key", "left").withColumnRenamed("key", "original")
-    first = F.when(F.col("size") == 0, F.col("key")).otherwise(F.coalesce("component", "original"))
-    members = lookup_join(originals, by_original, ["original"]).select("key", "size", first.alias("first"))
-    named = lookup_join(members, corpus.select("doc_id").toDF("first", "component_id"), ["first"])
-    is_first = F.col("key") == F.col("first")
-    return corpus.attach(
-        named.select("key", F.col("size").alias("n_shingles"), "component_id", is_first.alias("is_representative"))
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        threshold: float = 0.8,
+        shingle_words: int = 5,
+        class_limits: tuple[int, ...] = (64, 16_384),
+    ):
+        self._similarity, self._class_limits = Fraction(threshold).limit_denominator(10_000), class_limits
+        if not 0 < self._similarity <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        self._corpus = Corpus(docs)
+        self._originals = materialize(_originals(self._corpus.texts))
+        copies = self._originals.where("key != original").select("key")
+        texts = join_unique(self._corpus.texts, copies, "key", "left_anti")
+        self._sizes = materialize(_set_sizes(texts, shingle_words))
+        shared = _shared_shingles(texts, shingle_words).join(self._sizes, "key")
+        self._sets = materialize(shared.where(_reaches(F.size("shingles"), F.col("size"), self._similarity)))
+
+    def groups(self) -> DataFrame:
+        """The documents with the group of those that they are linked to, directly or through others.
+
+        Adds ``n_shingles``, ``component_id`` (the id of the group's first document) and
+        ``is_representative``, which is true for that document alone, even among repeated rows.
+        """
+        components = _components(self._sets, self._postings(), self._similarity)
+        by_original = self._sizes.join(components, "key", "left").withColumnRenamed("key", "original")
+        first = F.when(F.col("size") == 0, F.col("key")).otherwise(F.coalesce("component", "original"))
+        members = lookup_join(self._originals, by_original, ["original"]).select("key", "size", first.alias("first"))
+        named = self._with_id(members, "first", "component_id")
+        is_first = (F.col("key") == F.col("first")).alias("is_representative")
+        return self._corpus.attach(named.select("key", F.col("size").alias("n_shingles"), "component_id", is_first))
+
+    def pairs(self) -> DataFrame:
+        """``doc_id, other_id, similarity``: each link between two different texts, once, the earlier text first.
+
+        A text is named by its first document; :meth:`link_counts` says which others have it.
+        """
+        named = self._with_id(self._with_id(self._links, "key", "doc_id"), "other", "other_id")
+        return named.select("doc_id", "other_id", "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """The documents with ``original_id``, the first one with the same text, and ``n_links``.
+
+        That is the number of other documents that one is linked to. Copies are counted without being paired.
+        """
+        copies = materialize(self._originals.groupBy("original").agg(F.count("*").alias("n")))
+        ends = F.stack(F.lit(2), "key", "other", "other", "key").alias("original", "other")
+        to_others = lookup_join(self._links.select(ends), copies.toDF("other", "n"), ["other"]).select("original", "n")
+        with_words = self._sizes.where("size > 0").select(F.col("key").alias("original"))
+        to_copies = copies.join(with_words, "original").select("original", F.col("n") - 1)
+        totals = to_others.union(to_copies).groupBy("original").agg(F.sum("n").alias("n"))
+        named = self._with_id(lookup_join(self._originals, totals, ["original"], "left"), "original", "original_id")
+        return self._corpus.attach(named.select("key", "original_id", F.zeroifnull("n").alias("n_links")))
+
+    def _postings(self) -> DataFrame:
+        return materialize(_signatures(self._sets, self._similarity, self._class_limits))
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        postings = self._postings()
+        shared = postings.groupBy("signature").agg(F.count("*").alias("n_documents")).where("n_documents > 1")
+        singles = materialize(salted_join(postings, shared, ["signature"])).withColumn("family", F.col("key"))
+        ends = F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")
+        candidates = materialize(_pairs_across_families(singles, self._similarity).select(*ends).distinct())
+        return materialize(_verified(candidates, self._sets, self._similarity))
+
+    def _with_id(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        return lookup_join(rows, self._corpus.select("doc_id").toDF(key, name), [key])
+
+
+def near_duplicates(docs: DataFrame, *settings, **options) -> DataFrame:
+    """:meth:`JaccardJoin.groups` in one call."""
+    return JaccardJoin(docs, *settings, **options).groups()
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -212,7 +265,7 @@ def _components(sets: DataFrame, postings: DataFrame, similarity: Fraction) -> D
     postings = materialize(salted_join(postings, hubs.where("n_documents > 1"), ["signature"]))
     best = postings.where(_may_link(similarity)).groupBy("key").agg(F.min("other")["key"].alias("other"))
     hub_links = _verified(materialize(best.where("key != other")), sets, similarity)
-    families = measure(connected_components(hub_links).toDF("key", "family"))
+    families = measure(connected_components(hub_links.select("key", "other")).toDF("key", "family"))
 
     placed = lookup_join(postings.drop("other"), families, ["key"], "left")
     across = measure(_pairs_across_families(placed.withColumn("family", F.coalesce("family", "key")), similarity))
@@ -256,10 +309,11 @@ def _pairs_across_families(postings: DataFrame, similarity: Fraction) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of ``key`` and ``other`` whose sets are similar enough."""
+    """The pairs of ``key`` and ``other`` whose sets are similar enough, with their ``similarity``."""
     sets = sets.select("key", "size", "shingles")
     others = sets.toDF("other", "other_size", "other_shingles").join(pairs.select("other").distinct(), "other")
     both = lookup_join(salted_join(pairs, sets, ["key"]), others, ["other"])
     counted = with_column_once(both, "overlap", F.size(F.array_intersect("shingles", "other_shingles")))
     union = F.col("size") + F.col("other_size") - F.col("overlap")
-    return counted.where(_reaches(F.col("overlap"), union, similarity)).select(pairs.columns)
+    linked = counted.where(_reaches(F.col("overlap"), union, similarity))
+    return linked.select(*pairs.columns, (F.col("overlap") / union).alias("similarity"))

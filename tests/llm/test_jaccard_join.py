@@ -7,14 +7,18 @@ from itertools import combinations
 import pytest
 
 from tagtide.llm import jaccard_join, queries
-from tagtide.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tagtide.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicates
 from tests.llm.made_up import DOCUMENT, ODD_TEXTS, documents, edited, prose, run_sql, words_of
 from tests.support import assert_same_rows, frame, given_tables
 
 
-def all_pairs(texts: list[str | None], threshold: float, length: int) -> list[tuple]:
+def shingle_sets(texts: list[str | None], length: int) -> list[set]:
     split = [words_of(text, lower=True) for text in texts]
-    sets = [{tuple(own[i : i + length]) for i in range(max(len(own) - length, 0) + 1) if own} for own in split]
+    return [{tuple(own[i : i + length]) for i in range(max(len(own) - length, 0) + 1) if own} for own in split]
+
+
+def all_pairs(texts: list[str | None], threshold: float, length: int) -> list[tuple]:
+    sets = shingle_sets(texts, length)
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -44,6 +48,35 @@ def test_components_equal_those_of_all_pairs(spark, small_pieces, threshold, len
     assert_same_rows(found.drop("text"), all_pairs(texts, threshold, length))
 
 
+def test_no_link_is_lost_and_copies_are_counted(spark, small_pieces):
+    texts = families(random.Random(7))
+    texts += texts[:30]
+    sets, first_with = shingle_sets(texts, 5), {}
+    original = [first_with.setdefault(text or "", key) for key, text in enumerate(texts)]
+    links = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(range(len(texts)), 2)
+        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    between_texts = [(a, b, similarity) for a, b, similarity in links if (original[a], original[b]) == (a, b)]
+    assert 20 < len(between_texts) < len(links)
+
+    join = JaccardJoin(documents(spark, texts), class_limits=(2, 9))
+    assert_same_rows(join.pairs(), between_texts)
+    counts = [(key, first, sum(key in link[:2] for link in links)) for key, first in enumerate(original)]
+    assert_same_rows(join.link_counts().drop("text"), counts)
+
+
+def test_links_of_odd_ids_clashing_columns_and_no_rows(spark):
+    rows = [(None, "a b", "x", "y"), (7, "A  b", "x", "y"), (7, "A  b", "x", "y"), (1, None, "x", "y")]
+    docs = frame(spark, rows, f"{DOCUMENT}, key string, n_links string")
+    join, nothing = JaccardJoin(docs), JaccardJoin(docs.limit(0))
+    assert_same_rows(join.pairs(), [(7, None, 1.0)])
+    counts = join.link_counts().select("doc_id", "key", "original_id", "n_links")
+    assert_same_rows(counts, [(None, "x", None, 2), (7, "x", 7, 2), (7, "x", 7, 2), (1, "x", 1, 0)])
+    assert nothing.pairs().isEmpty() and nothing.link_counts().isEmpty()
+
+
 def test_the_threshold_itself_links(spark, no_broadcast):
     own = [f"w{n}" for n in range(104)]
     texts = [" ".join(part) for part in (own, own[:84], own[21:])]
