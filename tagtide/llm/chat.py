@@ -6,9 +6,9 @@ speaker types can become a control token.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tagtide.llm.encoders import ByteLevelEncoder, TextEncoder
 from tagtide.llm.offsets import with_offset
-from tagtide.llm.ragged import covered, cuts, offsets_of
-from tagtide.llm.sharing import encode_all, load_tokenizer, share
+from tagtide.llm.ragged import covered, cuts, offsets_of, ranges
+from tagtide.llm.sharing import load_tokenizer, share
 from tagtide.operators.joins import lookup_join
 from tagtide.staging import measure
 
@@ -43,9 +44,14 @@ class Markers:
         if any(len(marker) < 2 or "\\" in marker for marker in astuple(self)):
             raise ValueError("a marker needs two characters or more, and no backslash")
 
+    def turn(self, role: str, text: str, is_first: bool) -> str:
+        """One turn as the template spells it, given its escaped role and text."""
+        return f"{self.begin if is_first else ''}{self.role_start}{role}{self.role_end}{text}{self.turn_end}"
+
     def escape(self, texts: list[str]) -> list[str]:
         """Double each backslash, and break each control string with one after its first character."""
-        pattern = re.compile(rf"\\|(?={'|'.join(map(re.escape, astuple(self)))}).", re.DOTALL)
+        beginnings = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in astuple(self))
+        pattern = re.compile("|".join([r"\\", *beginnings]))
         return [pattern.sub(r"\g<0>\\", text) for text in texts]
 
 
@@ -122,6 +128,8 @@ class _Assembler:
         self._tokenizer, self._markers = tokenizer, markers
         self._loss_roles, self._learn_turn_end = loss_roles, learn_turn_end
         self._first_reserved = max(tokenizer.get_vocab().values()) + 1
+        encoder = ByteLevelEncoder if ByteLevelEncoder.suits(tokenizer) else TextEncoder
+        self._encoder = encoder(tokenizer, self._first_reserved + 3)
 
     def encode(self, parts: pa.RecordBatch) -> pa.RecordBatch:
         turns = parts["turns"].flatten()
@@ -131,26 +139,23 @@ class _Assembler:
         speakers = turns.field("role").to_pylist()
         roles, texts = self._markers.escape(speakers), self._markers.escape(turns.field("text").to_pylist())
 
-        def segments(roles: list, texts: list, markers: Iterable) -> list[tuple]:
-            begin, role_start, role_end, turn_end = markers
-            return [
-                (begin * opens, role_start, role, role_end, text, turn_end)
-                for opens, role, text in zip(is_opening.tolist(), roles, texts)
-            ]
-
         # The tokenizer's own special strings are ordinary text as well.
         self._tokenizer.encode_special_tokens = True
-        reserved = ([self._first_reserved + number] for number in range(4))
-        as_ids = segments(encode_all(self._tokenizer, roles), encode_all(self._tokenizer, texts), reserved)
-        as_text = ["".join(turn) for turn in segments(roles, texts, astuple(self._markers))]
-
-        ends = np.cumsum([[len(segment) for segment in turn] for turn in as_ids]).reshape(len(turns), -1)
-        ids = np.fromiter(chain.from_iterable(chain.from_iterable(as_ids)), np.int32)
-        *_, text_start, text_end, turn_end = ends[[speaker in self._loss_roles for speaker in speakers]].T
-        mask = covered(text_start, turn_end if self._learn_turn_end else text_end, len(ids))
+        role_ids, role_sizes = self._encoder.encode_bare(pa.array(roles, pa.large_string()))
+        text_ids, text_sizes = self._encoder.encode_bare(pa.array(texts, pa.large_string()))
+        begin, role_start, role_end, turn_end = self._first_reserved + np.arange(4)
+        segments = begin, role_start, role_ids, role_end, text_ids, turn_end
+        sizes = np.column_stack(np.broadcast_arrays(is_opening, 1, role_sizes, 1, text_sizes, 1))
+        ends = np.cumsum(sizes).reshape(sizes.shape)
+        ids = np.empty(sizes.sum(), np.int32)
+        for segment, size, end in zip(segments, sizes.T, ends.T):
+            ids[ranges(end - size, size)] = segment
+        *_, text_start, text_stop, turn_stop = ends[[speaker in self._loss_roles for speaker in speakers]].T
+        mask = covered(text_start, turn_stop if self._learn_turn_end else text_stop, len(ids))
 
         offsets = np.concatenate([[0], ends[:, -1]])[turn_offsets]
-        formatted = ["".join(as_text[start:stop]) for start, stop in zip(turn_offsets, turn_offsets[1:])]
+        as_text = list(map(self._markers.turn, roles, texts, is_opening.tolist()))
+        formatted = ["".join(as_text[start:stop]) for start, stop in pairwise(turn_offsets)]
         columns = [pa.ListArray.from_arrays(offsets, values) for values in (ids, mask)]
         names = ["conv_id", "part", "input_ids", "loss_mask", "formatted"]
         return pa.record_batch([parts["conv_id"], parts["part"], *columns, pa.array(formatted)], names)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tagtide.llm.sharing import encode_all
 from tagtide.llm.words import Words
@@ -16,6 +17,8 @@ from tagtide.llm.words import Words
 # The letters of Latin-1, which no Unicode normalisation joins to a neighbour, and what may end a run of them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _RUN_ENDS = string.punctuation + string.whitespace
+# The bytes with which a white space or control character can begin in UTF-8.
+_MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 _MOST_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 48
@@ -31,11 +34,16 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and a mask of those ends."""
+        ids, sizes = self.encode_bare(texts)
+        ends = np.cumsum(sizes)
+        return np.insert(ids, ends, self._end_id), np.insert(np.zeros(len(ids), bool), ends, True)
+
+    def encode_bare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts with nothing between them, and how many each text has."""
         packed, bounds = self._packed_parts(texts)
         _, offsets, data = packed.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(packed) + 1)[bounds[1:]] // self._type.itemsize
-        ids = np.frombuffer(data or b"", self._type, ends[-1])
-        return np.insert(ids, ends, self._end_id), np.insert(np.zeros(len(ids), bool), ends, True)
+        edges = np.frombuffer(offsets, np.int64, len(packed) + 1)[bounds] // self._type.itemsize
+        return np.frombuffer(data or b"", self._type, edges[-1]), np.diff(edges)
 
     def _packed_parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The ids of the texts' parts as bytes, and the offsets of the texts among the parts."""
@@ -45,6 +53,37 @@ class TextEncoder:
         return [array(self._type.char, ids).tobytes() for ids in encode_all(self._tokenizer, texts)]
 
 
+class ByteLevelEncoder(TextEncoder):
+    """Gives the same ids with less work, for a byte-level tokenizer that :meth:`suits` it.
+
+    Such a tokenizer starts afresh at every space that stands before a visible character. Texts are
+    cut there, and each worker remembers the ids of the parts.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
+        super().__init__(tokenizer, end_id)
+        self._known: dict[str, bytes] = {}
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether it splits unchanged texts by the usual byte-level pattern, and no added token minds spaces."""
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        is_usual = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        minds_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        return is_usual and tokenizer.normalizer is None and not minds_spaces
+
+    def _packed_parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        content = np.frombuffer(data or b"", np.uint8, offsets[-1])
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        is_cut = ~np.isin(content[spaces + 1], _MAY_BEGIN_SPACE) & ~np.isin(spaces + 1, offsets)
+        edges = np.sort(np.concatenate([offsets, spaces[is_cut]]))
+        parts = pa.Array.from_buffers(texts.type, len(edges) - 1, [None, pa.py_buffer(edges), data])
+        return _remembered(parts, self._known, self._pack), np.searchsorted(edges, offsets)
+
+
 class WordEncoder(TextEncoder):
     """Gives the same ids with far less work, for a tokenizer that works word by word.
 

@@ -2,12 +2,14 @@
 
 from dataclasses import astuple
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tagtide.llm.chat import ChatFormat, Markers, unescape
+from tagtide.llm.encoders import ByteLevelEncoder
 from tagtide.llm.queries import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS
 from tests.support import assert_same_rows, frame
@@ -29,6 +31,25 @@ def test_escaping_hides_every_control_string_and_can_be_undone(markers, text):
     assert unescape(escaped) == text
 
 
+def test_cutting_texts_at_spaces_leaves_the_ids_as_they_are(vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    assert ByteLevelEncoder.suits(tokenizer)
+    assert not ByteLevelEncoder.suits(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
+    encoder = ByteLevelEncoder(tokenizer, TURN_END)
+    spaces = st.sampled_from([space for space in map(chr, range(0x3001)) if space.isspace()])
+    visible = st.sampled_from(["a", "the", "'s", "'", "12", "!?", "é", "я", "語", "…", "\0", "<|endoftext|>"])
+    text = st.lists(st.sampled_from([" ", "  ", "\n", "\xa0"]) | spaces | visible | st.text(max_size=2)).map("".join)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.none() | text))
+    def check(texts: list[str | None]) -> None:
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        ids, sizes = encoder.encode_bare(pa.array(["cut off ", *texts])[1:])
+        assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+    check()
+
+
 @pytest.mark.parametrize("learn_turn_end", [False, True])
 def test_a_conversation_worked_out_by_hand(spark, vocabulary, learn_turn_end):
     tokenizer = Tokenizer.from_file(vocabulary)
