@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.corpus import Corpus, text_bytes
-from tagtide.llm.parcels import bucket_count, gather, shuffle_records
+from tagtide.llm.parcels import PARCELS, bucket_count, gather, open_parcel, pack, shuffle_records
 from tagtide.llm.ragged import offsets_of, run_offsets
 from tagtide.llm.words import Words, by_pieces, combine, pieces
 from tagtide.sources.folders import Folder
@@ -38,6 +38,7 @@ _END_OF_TEXT = 0x454E44
 _FULL_BYTE = 255
 _Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 _COUNT = pa.schema([("gram", pa.uint64()), ("count", pa.int64())])
+_BLOCK = pa.schema([("key", pa.int64()), ("text", pa.large_string())])
 _SHARD = "shard bigint, cells binary, tokens binary, counts binary, n_tokens bigint, n_distinct bigint"
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORES_LAYOUT = ", ".join(f"{name} {data_type}" for name, data_type in _SCORES.items())
@@ -254,22 +255,30 @@ class _Scorer:
         return pa.StructArray.from_arrays([np.diff(offsets), *sums], list(_SCORES))
 
 
+def _as_gaps(grams: np.ndarray) -> bytes:
+    """Ascending hashes as their differences, byte place by byte place, so that a shuffle compresses the zeros."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_gaps(gaps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(gaps, np.uint8).reshape(8, -1).T.copy().view(np.uint64))
+
+
 def _score_at_shards(texts: DataFrame, shards: DataFrame, n_shards: int, scorer: _Scorer) -> DataFrame:
     """Each block of texts asks each shard once about its distinct n-grams, and is scored with the answers."""
 
     def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            columns = [pa.ListArray.from_arrays([0, len(piece)], column) for column in piece.columns]
-            yield pa.record_batch(columns, ["keys", "texts"])
+            yield from pack(pa.table(piece), np.zeros(len(piece), np.int64), _BLOCK).to_batches()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, block_texts in zip(batch["block"], batch["texts"]):
-                grams = np.sort(_grams(block_texts.values, scorer.order)[0], axis=None)
+            for block, parcel in zip(batch["block"], batch["parcel"]):
+                grams = np.sort(_grams(open_parcel(parcel, _BLOCK)["text"], scorer.order)[0], axis=None)
                 grams = grams[run_offsets(grams)[:-1]]
                 shard = _shard_of(grams, n_shards)
                 starts = run_offsets(shard)[:-1]
-                wanted = [part.tobytes() for part in np.split(grams, starts[1:])]
+                wanted = [_as_gaps(part) for part in np.split(grams, starts[1:])]
                 yield pa.record_batch({"shard": shard[starts], "block": pa.repeat(block, len(starts)), "grams": wanted})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,20 +289,21 @@ def _score_at_shards(texts: DataFrame, shards: DataFrame, n_shards: int, scorer:
                 if row["block"] is None:
                     held = {row["shard"]: _join_shards([row | {"shard": 0}], 1)}
                     continue
-                levels, counts = _look_up(np.frombuffer(row["grams"], np.uint64), *held.get(row["shard"], empty))
+                levels, counts = _look_up(_from_gaps(row["grams"]), *held.get(row["shard"], empty))
                 answers.append((row["block"], row["shard"], levels.tobytes(), counts.tobytes()))
             if answers:
                 yield pa.record_batch(list(map(list, zip(*answers))), ["block", "shard", "levels", "counts"])
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, block_texts, parts in zip(batch["keys"], batch["texts"], batch["parts"]):
+            for parcel, parts in zip(batch["parcel"], batch["parts"]):
+                piece = open_parcel(parcel, _BLOCK)
                 levels, counts = (b"".join(parts.values.field(name).to_pylist()) for name in ("levels", "counts"))
                 found = np.frombuffer(levels, np.uint8), np.frombuffer(counts, np.uint64)
-                scores = scorer.score(block_texts.values, lambda _, found=found: found)
-                yield pa.record_batch([keys.values, *scores.flatten()], ["key", *_SCORES])
+                scores = scorer.score(piece["text"], lambda _, found=found: found)
+                yield pa.record_batch([piece["key"], *scores.flatten()], ["key", *_SCORES])
 
-    blocks = texts.mapInArrow(make_blocks, "keys array<bigint>, texts array<string>")
+    blocks = texts.mapInArrow(make_blocks, PARCELS).select("parcel")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.mapInArrow(ask, "shard bigint, block bigint, grams binary")
     queued = shards.unionByName(questions, allowMissingColumns=True).repartition("shard")

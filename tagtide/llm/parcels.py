@@ -47,6 +47,11 @@ def pack(records: pa.Table, buckets: np.ndarray, schema: pa.Schema) -> pa.Table:
     return pa.table({"bucket": buckets[order[edges[:-1]]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
+def open_parcel(parcel: pa.BinaryScalar, schema: pa.Schema) -> pa.RecordBatch:
+    """The records of one parcel."""
+    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(parcel.as_py())), schema)
+
+
 def deliver(parcels: DataFrame, n_buckets: int, schema: pa.Schema, receive: Receiver, result_schema: str) -> DataFrame:
     """The rows that ``receive`` makes of each bucket, given its number and its records."""
 
