@@ -5,53 +5,58 @@ is released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``,
 the released block that is due first. After any number t of slots, each source then has had ``w * t``
 blocks, give or take less than one. See Baruah et al., "Proportionate Progress" (1996).
 
-With whole-number weights the order repeats after as many slots as their sum. One period is a small
-constant worked out from the weights alone, and every document finds its slot by arithmetic.
+Weights, blocks and slots are all tables, and releases and deadlines come from whole-number arithmetic.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import constant_array
-from tagtide.functions.values import floor_div
 from tagtide.llm.corpus import Corpus, unused_name
+from tagtide.llm.deadlines import with_slot
 from tagtide.llm.offsets import with_offset
+from tagtide.operators.joins import lookup_join
 from tagtide.staging import materialize, materialize_with
 
 # The key of a weight that all sources without one of their own share.
 OTHERS = None
-LONGEST_PERIOD = 10_000
-_LEAST_OWN_WEIGHT = 20
+_SHARED_LANE = "shared"
+_WHOLE = "decimal(38, 0)"
+_BLOCKS_AT_A_TIME = 1024
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def capped_weights(docs: DataFrame, cap: float = 2.0) -> dict[str | None, int]:
-    """Weights in proportion to the sources' sizes, but for none above ``cap`` times the mean size.
+def capped_weights(docs: DataFrame, cap: float = 2.0) -> DataFrame:
+    """``source, chars``: each source's characters, but for none more than ``cap`` times the mean.
 
     That thins out dominant sources and asks no source for more than it has. Sources below a 500th
-    of the whole are pooled as ``OTHERS``, so there are never more than 501 weights.
+    of the whole are pooled as ``OTHERS``.
     """
+    if not cap > 0:
+        raise ValueError("the cap must be positive")
     by_source = docs.groupBy(_source().alias("source")).agg(F.sum(_size()).alias("size"))
-    sizes, totals = materialize_with(by_source, mean=F.avg("size"))
-    if totals["mean"] is None:
-        return {OTHERS: 1}
-    quota = F.least("size", F.lit(cap * totals["mean"]))
-    weighted = sizes.withColumn("weight", quota * LONGEST_PERIOD / sizes.agg(F.sum(quota)).first()[0])
-    own_name = F.when(F.col("weight") >= _LEAST_OWN_WEIGHT, F.col("source"))
-    return dict(weighted.groupBy(own_name).agg(F.floor(F.sum("weight"))).collect())
+    sizes, totals = materialize_with(by_source, mean=F.zeroifnull(F.avg("size")))
+    chars = F.ceil(F.least("size", F.lit(cap * totals["mean"])))
+    own_name = F.when(chars * 500 >= F.lit(sizes.agg(F.sum(chars)).first()[0]), F.col("source"))
+    return sizes.groupBy(own_name.alias("source")).agg(F.sum(chars).alias("chars"))
 
 
 def schedule(docs: DataFrame, weights: Weights, block_chars: int = 4096, seed: int = 42) -> DataFrame:
     """Give every document, by its ``source``, a place in a mix with the given shares of characters.
 
     A text counts one character more than it has, and belongs to the block in which it starts. A
-    null source is the source ``""``. Weights are rounded to ten-thousandths of their sum unless they
-    are small whole numbers. The mix ends at the first slot for which a source has no block left.
+    null source is the source ``""``. The mix ends at the first slot for which a source has no block
+    left; the remaining blocks get later slots, each between its release and its deadline.
+
+    Weights in a mapping are taken exactly as written. In a table like that of :func:`capped_weights`,
+    a source weighs as many blocks as its ``chars`` take up. A part-filled block needs a slot like any
+    other, so this brings all those characters into the mix, however few they are.
 
     Adds ``target_weight``, ``block``, ``release``, ``deadline``, ``slot``, ``mix_position`` (unique, in
     characters) and ``in_mix``. For a source without weight, ``in_mix`` is false and the rest null.
@@ -76,60 +81,84 @@ def _size() -> Column:
     return F.zeroifnull(F.length("text")).cast("bigint") + 1
 
 
-def _whole_numbers(weights: Weights) -> dict[str | None, int]:
-    total = sum(weights.values())
-    if not total > 0 or min(weights.values()) < 0:
+def _lane() -> Column:
+    """A key for ``source`` that is never null, and sorts ``OTHERS`` last."""
+    return F.coalesce(F.concat(F.lit("own "), F.col("source")), F.lit(_SHARED_LANE))
+
+
+def _divided_down(number: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _divided_up(number: Column, divisor: Column | int) -> Column:
+    return _divided_down(number + divisor - 1, divisor)
+
+
+def _whole_numbers(weights: Mapping[str | None, float]) -> list[int]:
+    if not sum(weights.values()) > 0 or min(weights.values()) < 0:
         raise ValueError("weights must not be negative, and one must be positive")
-    is_whole = total <= LONGEST_PERIOD and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if is_whole else LONGEST_PERIOD / total
-    rounded = {name: max(round(weights[name] * scale), 1) for name in sorted(weights, key=repr) if weights[name]}
-    divisor = math.gcd(*rounded.values())
-    return {name: weight // divisor for name, weight in rounded.items()}
-
-
-def _one_period(weights: Sequence[int]) -> list[list[int]]:
-    """The slots that each weight gets in one period, earliest deadline first."""
-    period = sum(weights)
-    slots, released, waiting = [[] for _ in weights], [], [(0, lane) for lane in range(len(weights))]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            lane = heapq.heappop(waiting)[1]
-            heapq.heappush(released, (math.ceil((len(slots[lane]) + 1) * period / weights[lane]), lane))
-        lane = heapq.heappop(released)[1]
-        slots[lane].append(slot)
-        heapq.heappush(waiting, (len(slots[lane]) * period // weights[lane], lane))
-    return slots
+    exact = [Fraction(str(weight)) for weight in weights.values()]
+    unit = Fraction(math.gcd(*(one.numerator for one in exact)), math.lcm(*(one.denominator for one in exact)))
+    if sum(exact) / unit >= 10**38:
+        raise ValueError("the weights span more than 38 digits")
+    return [int(one / unit) for one in exact]
+
+
+def _lanes(spark: SparkSession, weights: Weights, block_chars: int) -> tuple[DataFrame, dict]:
+    """``lane, share`` for the positive weights, with their ``total`` and the ``fallback`` of unlisted sources."""
+    if isinstance(weights, DataFrame):
+        chars = F.when(F.sum("chars") < 0, F.raise_error("weights must not be negative")).otherwise(F.sum("chars"))
+        shares = weights.groupBy("source").agg(_divided_up(chars, block_chars).alias("share"))
+    else:
+        digits = constant_array([str(share) for share in _whole_numbers(weights)], "array<string>")
+        names = F.posexplode(constant_array(list(weights), "array<string>")).alias("place", "source")
+        shares = spark.range(1).select(names).withColumn("share", F.get(digits, F.col("place")))
+    lanes = shares.select(_lane().alias("lane"), F.col("share").cast(_WHOLE)).where(F.col("share") > 0)
+    fallback = F.max(F.when(F.col("lane") == _SHARED_LANE, F.col("lane")))
+    return materialize_with(lanes, total=F.zeroifnull(F.sum("share")).cast("string"), fallback=fallback)
+
+
+def _blocks(lanes: DataFrame, total: int) -> DataFrame:
+    """The release and the deadline of each lane's ``n_blocks`` blocks, and of the first one that it lacks."""
+    first, last, share = F.col("first"), F.col("n_blocks"), F.col("share")
+    runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_AT_A_TIME))))
+    block = F.explode(F.sequence(first, F.least(first + _BLOCKS_AT_A_TIME - 1, last)))
+    blocks, period = runs.repartition("lane", "first").withColumn("block", block), F.lit(Decimal(total)).cast(_WHOLE)
+    return blocks.select(
+        "lane",
+        "block",
+        (share.cast("double") / float(total)).alias("target_weight"),
+        _divided_down(F.col("block") * period, share).alias("release"),
+        _divided_up((F.col("block") + 1) * period, share).alias("deadline"),
+        (F.col("block") == last).alias("is_missing"),
+    )
 
 
 def _slots(corpus: Corpus, weights: Weights, block_chars: int, seed: int) -> DataFrame:
-    whole = _whole_numbers(weights)
-    names, shares = list(whole), list(whole.values())
-    period = sum(shares)
-    share = F.get(constant_array(shares, "array<bigint>"), F.col("lane"))
-    own_slots = F.get(constant_array(_one_period(shares), "array<array<bigint>>"), F.col("lane"))
-
-    def slot_of(block: Column) -> Column:
-        return floor_div(block, share) * period + F.get(own_slots, (block % share).cast("int"))
-
-    sized = corpus.select(_source().alias("source"), _size().alias("size"))
-    numbered_names = F.posexplode(constant_array(names, "array<string>")).alias("lane", "source")
-    lanes = sized.sparkSession.range(1).select(numbered_names)
-    lane = F.coalesce("lane", F.lit(names.index(OTHERS) if OTHERS in whole else None)).alias("lane")
-    laned = sized.join(F.broadcast(lanes), "source", "left").select("key", "size", lane)
-    placed = materialize(with_offset(materialize(laned), "size", [F.xxhash64("key", F.lit(seed)), "key"], "lane"))
-
-    n_blocks = floor_div(F.zeroifnull(F.sum("size")) + block_chars - 1, block_chars)
-    supplies = placed.unionByName(lanes, allowMissingColumns=True).groupBy("lane").agg(n_blocks.alias("n_blocks"))
-    (end,) = supplies.agg(F.min(slot_of(F.col("n_blocks")))).first()
-
-    block = floor_div(F.col("offset"), block_chars)
-    return placed.select(
+    sized = corpus.select(_source().alias("source"), _size().alias("size")).withColumn("lane", _lane())
+    lanes, totals = _lanes(sized.sparkSession, weights, block_chars)
+    lane = F.when(F.col("share").isNotNull(), F.col("lane")).otherwise(F.lit(totals["fallback"]))
+    laned = materialize(lookup_join(sized, lanes, ["lane"], "left").select("key", "size", lane.alias("lane")))
+    placed = with_offset(laned, "size", [F.xxhash64("key", F.lit(seed)), "key"], "lane")
+
+    supplies = laned.groupBy("lane").agg(_divided_up(F.sum("size"), block_chars).alias("n_blocks"))
+    total = int(totals["total"])
+    reach = (F.col("n_blocks") + 2) * float(total)
+    overflows = F.bool_or((reach >= 1e38) | (reach / F.col("share") * block_chars >= 2.0**63))
+    supplied, found = materialize_with(lanes.join(supplies, "lane", "left").fillna(0, "n_blocks"), overflows=overflows)
+    if found["overflows"]:
+        raise ValueError("the weights are too far apart for positions of 64 bits")
+    first_missing = F.min(F.when(F.col("is_missing"), F.col("slot")))
+    blocks, ends = materialize_with(with_slot(_blocks(supplied, total), ["lane"]), end=first_missing)
+
+    in_blocks = placed.withColumn("block", _divided_down(F.col("offset"), block_chars))
+    return lookup_join(in_blocks, blocks, ["lane", "block"], "left").select(
         "key",
-        (share / period).alias("target_weight"),
-        F.when(F.col("lane").isNotNull(), block).alias("block"),
-        floor_div(block * period, share).alias("release"),
-        floor_div((block + 1) * period + share - 1, share).alias("deadline"),
-        slot_of(block).alias("slot"),
-        (slot_of(block) * block_chars + F.col("offset") % block_chars).alias("mix_position"),
-        F.coalesce(slot_of(block) < end, F.lit(False)).alias("in_mix"),
+        "target_weight",
+        F.when(F.col("lane").isNotNull(), F.col("block")).alias("block"),
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * block_chars + F.col("offset") % block_chars).alias("mix_position"),
+        F.coalesce(F.col("slot") < F.lit(ends["end"]), F.lit(False)).alias("in_mix"),
     )

@@ -1,17 +1,16 @@
 """Every stretch from the start of a mix is within one block of the target weights."""
 
+import math
 import random
 import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from tagtide.llm import mixing, queries
+from tagtide.llm import deadlines, queries
 from tagtide.llm.mixing import OTHERS, capped_weights, mix, schedule
-from tests.support import assert_same_rows, frame, given_tables, rows_of
+from tests.support import assert_same_rows, frame, given_tables, rows_of, settings
 
 DOCUMENT = "doc_id bigint, source string, text string"
 
@@ -28,11 +27,31 @@ def assert_fair(order: list, weights: dict) -> None:
         assert all(abs(taken[name] - Fraction(n_slots * w, sum(weights.values()))) < 1 for name, w in weights.items())
 
 
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=8))
-def test_a_period_is_fair_for_any_weights(weights):
-    slots = mixing._one_period(weights)
-    order = [lane for _, lane in sorted((slot, lane) for lane, own in enumerate(slots) for slot in own)]
-    assert_fair(order * 2, dict(enumerate(weights)))
+def slot_by_slot(jobs: list[tuple]) -> list[tuple]:
+    """Jobs ``(deadline, lane, release)``, each with the slot that earliest deadline first gives it."""
+    coming, waiting, done, slot = sorted(jobs, key=lambda job: -job[2]), set(), [], -1
+    while coming or waiting:
+        slot = slot + 1 if waiting else max(slot + 1, coming[-1][2])
+        while coming and coming[-1][2] <= slot:
+            waiting.add(coming.pop())
+        waiting.remove(job := min(waiting))
+        done.append((*job, slot))
+    return done
+
+
+def test_a_period_is_fair_for_any_weights(spark):
+    chance, jobs, spacing = random.Random(7), [], 1000
+    cases = [[chance.randint(1, 60) for _ in range(chance.randint(1, 8))] for _ in range(100)] + [[60] + [1] * 7]
+    for case, weights in enumerate(cases):
+        for lane, weight in enumerate(weights):
+            times = [case * spacing + Fraction(block * sum(weights), weight) for block in range(2 * weight + 1)]
+            jobs += [(math.ceil(due), lane, math.floor(start)) for start, due in zip(times, times[1:])]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(deadlines.with_slot(frame(spark, jobs, "deadline bigint, lane int, release bigint"), ["lane"]))
+    found.sort(key=lambda job: job[-1])
+    assert len(jobs) > 4 << deadlines._TASK_BITS and found == slot_by_slot(jobs)
+    for case, weights in enumerate(cases):
+        assert_fair([lane for _, lane, _, slot in found if slot // spacing == case], dict(enumerate(weights)))
 
 
 def test_slots_lie_in_their_windows_and_the_mix_ends_when_a_source_does(spark, either_join):
@@ -60,10 +79,26 @@ def test_shares_are_of_characters_and_do_not_depend_on_partitioning(spark):
     assert sum(source is None for _, source, _ in mixed) == 700
 
 
+def test_a_source_below_a_ten_thousandth_stays_and_does_not_end_the_mix(spark):
+    rows = [(key, f"big {key % 7}", "x" * (3000 + key)) for key in range(400)] + [(400, None, "rare")]
+    docs = frame(spark, rows, DOCUMENT)
+    assert_same_rows(mix(docs, capped_weights(docs)), rows)
+
+
+def test_given_weights_are_not_rounded(spark):
+    weights = {"a": 1 / 3, "b": 1e-6 / 7}
+    shares = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    for row in schedule(one_block_documents(spark, a=5, b=3), weights, 10).collect():
+        weight = shares[row.source] / sum(shares.values())
+        assert row.target_weight == pytest.approx(float(weight), rel=1e-12)
+        assert math.floor(row.block / weight) == row.release <= row.slot < row.deadline
+        assert row.deadline == math.ceil((row.block + 1) / weight)
+
+
 def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
     rows = [(0, "hot", "x" * 899_999), (1, "a", "x" * 49_949), (2, "b", "x" * 49_949), (3, "c", "x" * 49)]
     weights = capped_weights(frame(spark, [*rows, (4, None, "x" * 49)], DOCUMENT))
-    assert weights == {"hot": 8000, "a": 999, "b": 999, OTHERS: 2}
+    assert dict(rows_of(weights)) == {"hot": 400_000, "a": 49_950, "b": 49_950, OTHERS: 100}
 
 
 def test_unlisted_sources_share_a_weight_and_a_missing_one_ends_the_mix(spark):
