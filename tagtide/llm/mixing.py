@@ -35,16 +35,13 @@ Weights = Mapping[str | None, float] | DataFrame
 def capped_weights(docs: DataFrame, cap: float = 2.0) -> DataFrame:
     """``source, chars``: each source's characters, but for none more than ``cap`` times the mean.
 
-    That thins out dominant sources and asks no source for more than it has. Sources below a 500th
-    of the whole are pooled as ``OTHERS``.
+    That thins out dominant sources and asks no source for more than it has.
     """
     if not cap > 0:
         raise ValueError("the cap must be positive")
     by_source = docs.groupBy(_source().alias("source")).agg(F.sum(_size()).alias("size"))
     sizes, totals = materialize_with(by_source, mean=F.zeroifnull(F.avg("size")))
-    chars = F.ceil(F.least("size", F.lit(cap * totals["mean"])))
-    own_name = F.when(chars * 500 >= F.lit(sizes.agg(F.sum(chars)).first()[0]), F.col("source"))
-    return sizes.groupBy(own_name.alias("source")).agg(F.sum(chars).alias("chars"))
+    return sizes.select("source", F.ceil(F.least("size", F.lit(cap * totals["mean"]))).alias("chars"))
 
 
 def schedule(docs: DataFrame, weights: Weights, block_chars: int = 4096, seed: int = 42) -> DataFrame:

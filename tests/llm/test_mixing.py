@@ -95,10 +95,22 @@ def test_given_weights_are_not_rounded(spark):
         assert row.deadline == math.ceil((row.block + 1) / weight)
 
 
-def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
+def test_a_dominant_source_is_capped_and_tiny_ones_keep_their_own_weights(spark):
     rows = [(0, "hot", "x" * 899_999), (1, "a", "x" * 49_949), (2, "b", "x" * 49_949), (3, "c", "x" * 49)]
     weights = capped_weights(frame(spark, [*rows, (4, None, "x" * 49)], DOCUMENT))
-    assert dict(rows_of(weights)) == {"hot": 400_000, "a": 49_950, "b": 49_950, OTHERS: 100}
+    assert dict(rows_of(weights)) == {"hot": 400_000, "a": 49_950, "b": 49_950, "c": 50, "": 50}
+
+
+def test_each_of_very_many_sources_is_scheduled_and_a_dominant_one_is_thinned(spark):
+    small = {f"small {n}": 2 for n in range(1600)}
+    docs, blocks = one_block_documents(spark, hot=1600, **small), small | {"hot": 6}
+    mixed = schedule(docs, capped_weights(docs), 10).where("in_mix").orderBy("slot").collect()
+    assert [row.slot for row in mixed] == list(range(3207))
+    assert Counter(row.source for row in mixed[:3206]) == blocks
+    for row in mixed:
+        weight = Fraction(blocks[row.source], 3206)
+        assert row.target_weight == float(weight)
+        assert math.floor(row.block / weight) <= row.slot < math.ceil((row.block + 1) / weight)
 
 
 def test_unlisted_sources_share_a_weight_and_a_missing_one_ends_the_mix(spark):
