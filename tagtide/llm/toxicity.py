@@ -65,17 +65,16 @@ class ToxicityModel:
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         fairness: float = 1.0,
         ridge: float = 0.3,
-        max_features: int = 2048,
         max_examples: int = 30_000,
     ) -> "ToxicityModel":
         """Learn from at most ``max_examples`` documents that ``labels`` marks as toxic (1) or not (0).
 
-        Spark counts all their features and keeps the ``max_features`` most telling signs of toxicity.
+        Spark counts all their features and keeps every one that is a significant sign of toxicity.
         ``fairness`` weighs the penalty on twins and ``ridge`` that on large weights. Without
         examples every text scores one half.
         """
         examples = training_examples(docs, labels, label, max_examples)
-        telling = _telling_features(examples, max_features)
+        telling = _telling_features(examples)
         # Without weights of their own, the swapped-in terms could not be brought level with the others.
         identities = _features(pa.array([" ".join(kind) for kind in identity_terms], pa.string()))[0]
         features = pd.Index(np.union1d(telling, identities))
@@ -140,8 +139,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows), words.counts
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features most over-represented in toxic examples, by the G-test on numbers of examples."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """All features over-represented in toxic examples, by the G-test on numbers of examples."""
     n_buckets = bucket_count(examples.sparkSession, text_bytes(examples), _BUCKET_TEXT_BYTES)
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
@@ -162,11 +161,11 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         features, n_all, n_toxic = (column.to_numpy() for column in gather(batches, add_up).columns)
         seen, expected = np.stack([n_toxic, n_all - n_toxic]), np.outer([toxic_share, 1 - toxic_share], n_all)
         evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-        table = pa.table({"feature": features.view(np.int64), "evidence": evidence})
+        table = pa.table({"feature": features.view(np.int64)})
         return table.filter((n_toxic > expected[0]) & (evidence >= _LEAST_EVIDENCE))
 
-    tested = shuffle_records(examples, n_buckets, _TALLY, send, receive, "feature bigint, evidence double")
-    return tested.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()["feature"].to_numpy().view(np.uint64)
+    tested = shuffle_records(examples, n_buckets, _TALLY, send, receive, "feature bigint")
+    return tested.toArrow()["feature"].to_numpy().view(np.uint64)
 
 
 @dataclass(frozen=True)

@@ -67,6 +67,17 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_and_keeps_insults(sp
     assert [score >= 0.5 for score in fair] == [False, True]
 
 
+def test_a_rarer_sign_of_toxicity_counts_beside_thousands_of_stronger_ones(spark):
+    chance = random.Random(12)
+    common = [" ".join(f"{n:04}" for n in range(start, start + 30)) for start in range(0, 2100, 30)]
+    kinds = [(words, 1) for words in common] * 40 + [("oaf", 1)] * 12 + [("", 0)] * 8000
+    # Commas make each text a single shingle, so that none counts as a near copy of another.
+    examples = [(f"{prose(chance, 34 - len(words.split()))} {words}", label) for words, label in kinds]
+    model = fitted(spark, ToxicityModel, [(text.replace(" ", ","), label) for text, label in examples])
+    clean = prose(chance, 33)
+    assert [score >= 0.5 for score in scores(spark, model, [clean, f"{clean} oaf"])] == [False, True]
+
+
 @pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
 @pytest.mark.parametrize("labels", [[], [1, 1], [0, None], [0, 1]])
 def test_little_to_learn_from_still_gives_probabilities_and_a_storable_model(spark, work_dir, model, labels):
