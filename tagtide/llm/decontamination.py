@@ -6,24 +6,26 @@ joined to the corpus. A match fixes where the window would lie. It must fit into
 and is then verified word by word. See Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection" (2008).
 
-The benchmark is indexed and broadcast in blocks of a fixed size, so the texts are never shuffled.
+A small benchmark is indexed in memory and broadcast. The windows, shingle counts and prefixes of a larger
+one are tables, joined to the corpus in a number of passes that does not grow with the benchmark.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.corpus import Corpus
-from tagtide.llm.offsets import with_offset
+from tagtide.llm.corpus import Corpus, join_unique
 from tagtide.llm.ragged import covered, cuts, lists, offsets_of, owners, ranges
 from tagtide.llm.sharing import share
-from tagtide.llm.words import NOT_ALPHANUMERIC, Words, pieces
-from tagtide.staging import materialize, materialize_with
+from tagtide.llm.words import NOT_ALPHANUMERIC, Words, by_pieces, pieces
+from tagtide.operators.joins import bloom_filtered, lookup_join
+from tagtide.staging import materialize, materialize_with, measure, spread
 
 _CANDIDATES_AT_A_TIME = 100_000
 _HITS = "key bigint, n_words bigint, hit_words array<int>, item_ids array<string>"
@@ -43,17 +45,20 @@ def find_contamination(
     window is a run of ``window`` words; a shorter item is one window, and one without words has
     none. It occurs where a document has the share ``containment`` of its shingles, each in its
     place: by default, the same words. Items that share an id count as one, and an item without an
-    id marks words but is not listed.
+    id marks words but is not listed. A benchmark of up to ``block_bytes`` is indexed in memory.
 
     Adds ``n_words``, ``hit_words`` (word numbers from 0), ``item_ids`` (as sorted strings) and ``contaminated``.
     """
     if not 0 < containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
     corpus = Corpus(docs)
-    hits = None
-    for items in _item_blocks(benchmark, block_bytes):
-        found = _hits(corpus.texts, _Windows(items, window, shingle_words, containment))
-        hits = materialize(found if hits is None else _merged(hits.union(found)))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
+    size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
+    items, totals = materialize_with(items, n_bytes=F.zeroifnull(F.sum(size)))
+    if totals["n_bytes"] <= block_bytes:
+        hits = materialize(_hits(corpus.texts, _Windows(items.toArrow(), window, shingle_words, containment)))
+    else:
+        hits = _joined_hits(corpus.texts, items, window, shingle_words, containment)
     return corpus.attach(hits.withColumn("contaminated", F.size("hit_words") > 0))
 
 
@@ -63,25 +68,104 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return corpus.without(find_contamination(corpus.keyed_texts, benchmark, **options).where("contaminated"))
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in one or more tables, each of at most ``block_bytes`` and one more item."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    sized = items.withColumn("size", F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1)
-    sized, totals = materialize_with(sized, n_bytes=F.zeroifnull(F.sum("size")))
-    if totals["n_bytes"] <= block_bytes:
-        yield sized.toArrow()
-        return
-    placed = materialize(with_offset(sized, "size", [F.xxhash64("item_id", "text")]))
-    for start in range(0, totals["n_bytes"], block_bytes):
-        if len(block := placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()):
-            yield block
+def _joined_hits(texts: DataFrame, items: DataFrame, window: int, shingle_words: int, containment: float) -> DataFrame:
+    """The rows of :func:`_hits` by joins, in which each table is measured and broadcast only if it fits."""
+    width = F.least("size", F.lit(shingle_words))
+    n_shingles = F.col("size") - width + 1
+    n_needed = F.ceil(F.round(n_shingles * containment, 9))
+
+    def is_in_place(place: Column) -> Column:
+        return F.slice("stretch", place, width) == F.slice("words", place, width)
+
+    @F.arrow_udf("bigint")
+    def count_words(column: pa.Array) -> pa.Array:
+        return by_pieces(lambda piece: pa.array(_words(piece).counts), column)
+
+    windows = materialize(_window_table(items, window))
+    candidates = materialize(_candidates(texts, windows, shingle_words, n_shingles - n_needed + 1))
+    with_stretch = candidates.join(_stretches(texts, candidates, window).hint("merge"), ["key", "start"])
+    paired = lookup_join(with_stretch, windows.select("window", "words"), ["window"])
+    verified = paired.where(F.size(F.filter(F.sequence(F.lit(1), n_shingles), is_in_place)) >= n_needed)
+    found = materialize(verified.select("key", "window", "start", "size"))
+
+    hit = found.select("key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("word"))
+    listed = lookup_join(found.select("key", "window").distinct(), windows.select("window", "item_ids"), ["window"])
+    facts = texts.select("key", count_words("text").alias("n_words")).unionByName(hit, allowMissingColumns=True)
+    facts = facts.unionByName(listed.select("key", F.explode("item_ids").alias("item_id")), allowMissingColumns=True)
+    return facts.groupBy("key").agg(
+        F.max("n_words").alias("n_words"),
+        F.sort_array(F.collect_set("word")).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+
+
+def _window_table(items: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``window`` with a number, its ``words``, its ``text`` and the ``item_ids`` that have it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = _words(piece["text"])
+            first, sizes = words.windows(window)
+            runs = {"text": words.join_runs(first, sizes), "words": _word_lists(words, first, sizes)}
+            yield pa.record_batch({"item_id": piece["item_id"].take(words.owner[first]), **runs})
+
+    listed = spread(items).mapInArrow(cut, "item_id string, text binary, words array<binary>")
+    windows = listed.groupBy("text", "words").agg(F.collect_set("item_id").alias("item_ids"))
+    return windows.withColumn("window", F.monotonically_increasing_id())
+
+
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``shingle`` of the given widths, with the word that it starts ``at`` and the words ``left`` from there."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = _words(piece["text"])
+            for width in widths:
+                first = np.flatnonzero(words.left >= width)
+                places = {"at": words.position[first].astype(np.int32), "left": words.left[first].astype(np.int32)}
+                hashes = words.hash_runs(first, width).view(np.int64)
+                yield pa.record_batch({"key": piece["key"].take(words.owner[first]), **places, "shingle": hashes})
+
+    return texts.mapInArrow(cut, "key bigint, at int, left int, shingle bigint")
+
+
+def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int, prefix_length: Column) -> DataFrame:
+    """``key, start, window, size`` wherever a window fits around one of its rarest shingles."""
+    widths = windows.agg(F.collect_set(F.least(F.size("words"), F.lit(shingle_words)))).first()[0]
+    ours = windows.select(F.col("window").alias("key"), "text", F.size("words").alias("size"))
+    by_width = [_shingles(ours.where(F.least("size", F.lit(shingle_words)) == width), [width]) for width in widths]
+    shingles = reduce(DataFrame.union, by_width, _shingles(ours.limit(0), []))
+    shingles = materialize(shingles.selectExpr("shingle", "key AS window", "at AS place", "at + `left` AS size"))
+    known, theirs = measure(shingles.groupBy("shingle").agg(F.count("*").alias("n_windows"))), _shingles(texts, widths)
+
+    counts = known.rows.join(bloom_filtered(theirs, known, "shingle").groupBy("shingle").count(), "shingle", "left")
+    by_rarity = Window.partitionBy("window").orderBy(F.zeroifnull("count"), "n_windows", "place")
+    ranked = lookup_join(shingles, counts, ["shingle"]).withColumn("rank", F.row_number().over(by_rarity))
+    prefixes = measure(ranked.where(F.col("rank") <= prefix_length).select(shingles.columns))
+
+    probes = theirs if prefixes.fits_broadcast else materialize(bloom_filtered(theirs, prefixes, "shingle"))
+    matched = lookup_join(probes, prefixes, ["shingle"]).withColumn("start", F.col("at") - F.col("place"))
+    fits = (F.col("start") >= 0) & (F.col("left") >= F.col("size") - F.col("place"))
+    return matched.where(fits).select("key", "start", "window", "size").distinct()
+
+
+def _stretches(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
+    """The ``stretch`` of up to ``window`` words at each ``key, start`` of the candidates."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words, starts = _words(piece["text"]), piece["starts"].flatten()
+            row = owners(piece["starts"].value_lengths().to_numpy())
+            first = words.bounds[row] + starts.to_numpy()
+            stretches = _word_lists(words, first, np.minimum(words.left[first], window))
+            yield pa.record_batch({"key": piece["key"].take(row), "start": starts, "stretch": stretches})
 
+    wanted = join_unique(texts, candidates.groupBy("key").agg(F.collect_set("start").alias("starts")), "key")
+    return materialize(wanted.mapInArrow(cut, "key bigint, start int, stretch array<binary>"))
 
-def _merged(hits: DataFrame) -> DataFrame:
-    def united(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
-    return hits.groupBy("key", "n_words").agg(united("hit_words"), united("item_ids"))
+def _word_lists(words: Words, first: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return lists(owners(sizes), words.to_arrow().take(ranges(first, sizes)).cast(pa.binary()), len(first))
 
 
 def _hits(texts: DataFrame, windows: "_Windows") -> DataFrame:

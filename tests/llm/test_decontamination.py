@@ -37,7 +37,7 @@ def sliding(texts: list[str | None], items: list[tuple], containment: float) ->
     return rows
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 10**6), (1.0, 150), (0.5, 10**6)])
+@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 10**6), (1.0, 150), (0.5, 10**6), (0.5, 150)])
 def test_hits_equal_those_of_sliding_windows(spark, small_pieces, containment, block_bytes):
     chance = random.Random(4)
     long, other = prose(chance, 30), prose(chance, 10)
@@ -49,6 +49,22 @@ def test_hits_equal_those_of_sliding_windows(spark, small_pieces, containment, b
     assert_same_rows(found.drop("text"), sliding(texts, items, containment))
 
 
+def test_a_large_benchmark_is_joined_without_being_collected(spark, no_broadcast, monkeypatch):
+    chance = random.Random(5)
+    items = [(key, prose(chance, 2 + key)) for key in range(15)]
+    texts = [f"{prose(chance, 3)} {edited(chance, text, key % 2)}" for key, text in items]
+    docs, benchmark = documents(spark, texts), frame(spark, items, ITEM)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "toArrow", lambda rows: pytest.fail(f"collected {rows.columns}"))
+        found = find_contamination(docs, benchmark, block_bytes=100)
+    assert_same_rows(found.drop("text"), sliding(texts, items, 1.0))
+
+
+def test_a_large_benchmark_without_words_drops_nothing(spark):
+    kept = drop_contaminated(documents(spark, ODD_TEXTS), frame(spark, [(1, "." * 200)], ITEM), block_bytes=100)
+    assert kept.count() == len(ODD_TEXTS)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), frame(spark, [], ITEM)).count() == len(ODD_TEXTS)
 
