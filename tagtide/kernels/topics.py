@@ -1,6 +1,6 @@
 """The steps of variational inference for topic models that run inside tasks (Blei, Ng and Jordan, 2003)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ _MOST_SWEEPS = 12
 # A mixture has settled when a step moves less than this share of the document to other topics.
 _TOLERANCE = 1e-3
 _CELLS_AT_A_TIME = 100_000
+_ENTRIES_PER_BLOCK = 2**17
+_ENTRIES_PACKED_TOGETHER = 2**21
 
 
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
@@ -59,13 +61,88 @@ def term_affinities(topics: np.ndarray) -> np.ndarray:
     return _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
 
 
-def add_expected_counts(counts: np.ndarray, indices: pa.Array, values: pa.Array, affinities: np.ndarray) -> None:
-    """Divide the weights of sparse document vectors among the topics, and add them to ``counts``."""
-    for _, terms, weights, lengths in _runs_of_documents(indices, values, len(affinities)):
-        affinity = affinities.take(terms, axis=1)
-        divided = _divided(affinity, weights, lengths, _settled_mixtures(affinity, weights, lengths))
-        for own_counts, own_weights in zip(counts, divided):
-            np.add.at(own_counts, terms, own_weights)
+def packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the non-empty sparse vectors, ``indices`` and ``values``, into blocks of about equally long ones.
+
+    A block's ``terms`` and ``weights`` are matrices with a column per document, padded with weightless entries.
+    """
+    waiting, n_entries = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_entries += len(batch) + len(batch["indices"].flatten())
+        if n_entries >= _ENTRIES_PACKED_TOGETHER:
+            yield from _blocks(pa.concat_batches(waiting))
+            waiting, n_entries = [], 0
+    if waiting:
+        yield from _blocks(pa.concat_batches(waiting))
+
+
+def _blocks(vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = pc.list_value_length(vectors["indices"]).fill_null(0).to_numpy()
+    terms, weights = vectors["indices"].flatten().to_numpy(), vectors["values"].flatten().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    # Rounding up to three binary digits leaves few heights, and pads by less than a quarter.
+    steps = 2 ** np.maximum(np.frexp(lengths)[1] - 3, 0)
+    heights = -(-lengths // steps) * steps
+    for height in np.unique(heights[heights > 0]):
+        alike, places = np.flatnonzero(heights == height), np.arange(height)[:, None]
+        for rows in _pieces(alike, _ENTRIES_PER_BLOCK // height):
+            entries = starts[rows] + np.minimum(places, lengths[rows] - 1)
+            padded = np.where(places < lengths[rows], weights[entries], 0.0)
+            yield pa.record_batch(
+                {"n_documents": [len(rows)], "terms": [terms[entries].tobytes()], "weights": [padded.tobytes()]}
+            )
+
+
+def _pieces(items: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(items, -(-len(items) // max(most, 1)))
+
+
+def add_expected_counts(counts: np.ndarray, blocks: pa.RecordBatch, affinities: np.ndarray) -> None:
+    """Divide the weights of :func:`packed_blocks` among the topics, and add them to ``counts``."""
+    for n_documents, term_bytes, weight_bytes in zip(blocks["n_documents"], blocks["terms"], blocks["weights"]):
+        terms = np.frombuffer(term_bytes.as_py(), np.int32).astype(np.intp)
+        weights = np.frombuffer(weight_bytes.as_py()).reshape(-1, n_documents.as_py())
+        affinity = affinities.take(terms.reshape(weights.shape), axis=1)
+        pulls, scales = _pulls_and_scales(affinity, weights, _settled_block(affinity, weights))
+        # A fresh array, as add.at is many times slower on one whose type comes from an unpickled array.
+        divided = np.empty(weights.shape)
+        for own_counts, own_affinity, pull in zip(counts, affinity, pulls):
+            np.multiply(own_affinity, pull, out=divided)
+            divided *= scales
+            np.add.at(own_counts, terms, divided.ravel())
+
+
+def _pulls_and_scales(affinity: np.ndarray, weights: np.ndarray, mixtures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factors of :func:`_divided` for a block, whose axes are topic (t), place (p) and document (d)."""
+    pulls = _exp_digamma(mixtures)
+    totals = np.einsum("tpd,td->pd", affinity, pulls)
+    totals += 1e-100
+    return pulls, np.divide(weights, totals, out=totals)
+
+
+def _settled_block(affinity: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """:func:`_settled_mixtures` as products of a block's matrices.
+
+    The last bits of a mixture can depend on its place in the block, so this serves only for sums over documents.
+    """
+    k, height, n_documents = affinity.shape
+    settled, moving = np.ones((k, n_documents)), np.ones(n_documents, bool)
+    for _ in range(_MOST_SWEEPS):
+        for rows in _pieces(np.flatnonzero(moving), _CELLS_AT_A_TIME // (k * height)):
+            own_affinity, own_weights, mixtures = (part.take(rows, axis=-1) for part in (affinity, weights, settled))
+            for _ in range(_MIXTURE_STEPS):
+                before = mixtures
+                pulls, scales = _pulls_and_scales(own_affinity, own_weights, before)
+                mixtures = 1 / k + pulls * np.einsum("tpd,pd->td", own_affinity, scales)
+            settled[:, rows], moving[rows] = mixtures, _moves(before, mixtures)
+        if not moving.any():
+            break
+    return settled
+
+
+def _moves(before: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    return np.abs(mixtures - before).sum(axis=0) > 2 * _TOLERANCE * mixtures.sum(axis=0)
 
 
 def document_mixtures(indices: pa.Array, values: pa.Array, affinities: np.ndarray) -> pa.Array:
@@ -107,7 +184,7 @@ def _settled_mixtures(affinity: np.ndarray, weights: np.ndarray, lengths: np.nda
             before = mixtures
             mixtures = prior + np.add.reduceat(_divided(affinity, weights, lengths, before), starts, axis=1)
         settled[:, moving] = mixtures
-        moves = np.abs(mixtures - before).sum(axis=0) > 2 * _TOLERANCE * mixtures.sum(axis=0)
+        moves = _moves(before, mixtures)
         if not moves.any():
             break
         entries = np.flatnonzero(np.repeat(moves, lengths))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import constant_array, position_of_max
-from tagtide.kernels.topics import add_expected_counts, document_mixtures, term_affinities
+from tagtide.kernels.topics import add_expected_counts, document_mixtures, packed_blocks, term_affinities
 from tagtide.operators.features import VOCABULARY_SIZE, Vocabulary
 from tagtide.operators.joins import lookup_join
 from tagtide.session import shuffle_partitions
@@ -26,6 +26,7 @@ N_TOPICS = 3
 ITERATIONS = 10
 TOP_WORDS = 15
 SEED = 42
+_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -169,13 +170,14 @@ def _entries(vector_col: str) -> list[Column]:
 
 
 class Corpus:
-    """The documents as stored vectors, so that iterations never go back to the text."""
+    """The documents as stored blocks of vectors, so that iterations go back neither to the text nor to its rows."""
 
     def __init__(self, vocabulary: Vocabulary, documents: DataFrame, terms_col: str, weighted: bool = False):
         self._vocabulary, self._weighted = vocabulary, weighted
         vectors = vocabulary.with_vectors(documents.select(terms_col), terms_col, weighted).select(_entries("features"))
-        self._vectors, totals = materialize_with(vectors, n=F.count_if(F.array_size("indices") > 0))
-        self.n_documents = totals["n"]
+        blocks = vectors.mapInArrow(packed_blocks, "n_documents bigint, terms binary, weights binary")
+        self._blocks, totals = materialize_with(blocks, n=F.sum("n_documents"))
+        self.n_documents = totals["n"] or 0
 
     def fit(self, k: int, iterations: int, seed: int) -> TopicModel:
         """Start from nearly even random topics. Every iteration sees every document."""
@@ -188,13 +190,13 @@ class Corpus:
 
     def _expected_counts(self, affinities: np.ndarray) -> np.ndarray:
         """Each task sums up its own documents, and the tasks' sums are added slice by slice in a shuffle."""
-        spark = self._vectors.sparkSession
+        spark = self._blocks.sparkSession
         shared, n_slices = spark.sparkContext.broadcast(affinities), shuffle_partitions(spark)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(shared.value.shape)
             for batch in batches:
-                add_expected_counts(counts, batch["indices"], batch["values"], shared.value)
+                add_expected_counts(counts, batch, shared.value)
             slices = [part.tobytes() for part in np.array_split(counts.ravel(), n_slices)]
             yield pa.record_batch({"slice": np.arange(n_slices), "counts": slices})
 
@@ -203,6 +205,8 @@ class Corpus:
             yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
 
         layout = "slice bigint, counts binary"
-        sums = self._vectors.mapInArrow(count, layout).groupBy("slice").applyInArrow(add_up, layout).toArrow()
+        # Every task sends a whole model's sums, so their number follows the cores and not the corpus.
+        shards = self._blocks.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        sums = shards.mapInArrow(count, layout).groupBy("slice").applyInArrow(add_up, layout).toArrow()
         shared.destroy()
         return np.frombuffer(b"".join(sums.sort_by("slice")["counts"].to_pylist())).reshape(affinities.shape)

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, CountVectorizer
 
+from tagtide.kernels import topics as kernel
 from tagtide.models.grouped_topics import Corpora, GroupedTopics
 from tagtide.models.topics import TopicModel
 from tagtide.operators.annotation import Annotator
@@ -111,6 +114,26 @@ def test_every_iteration_sees_all_of_a_large_corpus(spark):
     assert_themes_found(rows_of(model.top_terms().drop("term_index")))
 
 
+@pytest.mark.parametrize("k", [1, 3, 8])
+def test_blocks_of_documents_give_the_counts_of_single_documents(monkeypatch, k):
+    for name, size in {"_ENTRIES_PER_BLOCK": 500, "_ENTRIES_PACKED_TOGETHER": 2000, "_CELLS_AT_A_TIME": 300}.items():
+        monkeypatch.setattr(kernel, name, size)
+    chance = np.random.default_rng(k)
+    indices = [chance.permutation(700)[:n].astype(np.int32) for n in [0, 601, *chance.integers(0, 20, 400)]]
+    values = [chance.uniform(0, 3, len(terms)) for terms in indices]
+    affinities = kernel.term_affinities(chance.gamma(1, 5, (k, 700)) + 1 / k)
+    expected, found = np.zeros((2, k, 700))
+    for terms, weights in zip(indices, values):
+        if len(terms):
+            document = affinities[:, terms], weights, np.array([len(terms)])
+            expected[:, terms] += kernel._divided(*document, kernel._settled_mixtures(*document))
+
+    blocks = list(kernel.packed_blocks(pa.table({"indices": indices, "values": values}).to_batches(50)))
+    kernel.add_expected_counts(found, pa.concat_batches(blocks), affinities)
+    assert len(blocks) < len(indices) / 8
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_mixtures_equal_those_of_mllib_and_survive_storage(spark, work_dir):
     chance = random.Random(3)
     texts = [chance.choices(THEMES["xyz"[i % 3]], k=12) + chance.choices(THEMES["x"], k=i % 5) for i in range(90)]
