@@ -41,3 +41,11 @@ def test_weights_need_no_sort_of_the_terms(either_join, documents, plan_of):
     expected = [(key, i, TERMS[i], n, n * IDF[i]) for key, counts in enumerate(COUNTS) for i, n in counts.items()]
     assert_same_rows(weights, expected)
     assert "sort_array(terms" not in plan_of(weights)
+
+
+def test_indices_are_spelled_by_position_and_not_as_text(spark, documents, plan_of):
+    spelled = [([4, 0, 4, 2], ["é", "a", "é", ""]), ([5, -1, None, 1], [None, None, None, "b"]), ([], []), (None, None)]
+    rows = frame(spark, [(indices,) for indices, _ in spelled], "indices array<int>").repartition(1)
+    words = Vocabulary.fit(documents, size=5).with_words(rows, "indices", "words")
+    assert_same_rows(words, spelled)
+    assert "as array<string>" not in plan_of(words)
