@@ -174,7 +174,7 @@ class Corpus:
 
     def __init__(self, vocabulary: Vocabulary, documents: DataFrame, terms_col: str, weighted: bool = False):
         self._vocabulary, self._weighted = vocabulary, weighted
-        vectors = vocabulary.with_vectors(documents.select(terms_col), terms_col, weighted).select(_entries("features"))
+        vectors = vocabulary.entries(documents, terms_col, weighted)
         blocks = vectors.mapInArrow(packed_blocks, "n_documents bigint, terms binary, weights binary")
         self._blocks, totals = materialize_with(blocks, n=F.sum("n_documents"))
         self.n_documents = totals["n"] or 0

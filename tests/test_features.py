@@ -49,3 +49,11 @@ def test_indices_are_spelled_by_position_and_not_as_text(spark, documents, plan_
     words = Vocabulary.fit(documents, size=5).with_words(rows, "indices", "words")
     assert_same_rows(words, spelled)
     assert "as array<string>" not in plan_of(words)
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_plain_entries_equal_those_of_mllib_vectors(documents, weighted):
+    vocabulary = Vocabulary.fit(documents, size=5)
+    vectors = [row.features for row in vocabulary.with_vectors(documents, weighted=weighted).collect()]
+    expected = [(vector.indices.tolist(), vector.values.tolist()) for vector in vectors]
+    assert_same_rows(vocabulary.entries(documents, weighted=weighted), expected)
