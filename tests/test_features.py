@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tagtide.operators.annotation import Annotator
 from tagtide.operators.features import Vocabulary, term_statistics
 from tests.support import assert_same_rows, frame, settings
 
@@ -57,3 +58,24 @@ def test_plain_entries_equal_those_of_mllib_vectors(documents, weighted):
     vectors = [row.features for row in vocabulary.with_vectors(documents, weighted=weighted).collect()]
     expected = [(vector.indices.tolist(), vector.values.tolist()) for vector in vectors]
     assert_same_rows(vocabulary.entries(documents, weighted=weighted), expected)
+
+
+def test_stored_terms_are_rebuilt_by_the_batch_and_counted_alike(spark, plan_of):
+    lemmas = frame(spark, [("cats", "cat")], "form string, lemma string")
+    annotator = Annotator(lemmas, frame(spark, [("the", "en")], "word string, lang string"))
+    texts = [None, "", "12", "one", None, "", "one", "two", None, "the cats", "é", "The cats saw the cats run"]
+    rows = frame(spark, list(enumerate(texts)), "id int, tweet string").coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        stored, direct = annotator.stored_terms(rows, keep=["id"]), annotator.with_terms(rows).select("id", "terms")
+        assert_same_rows(stored, direct)
+        vocabulary = Vocabulary.fit(direct)
+        assert_same_rows(vocabulary.with_counts(stored), vocabulary.with_counts(direct))
+    for counted in (term_statistics(stored), vocabulary.with_counts(stored).drop("terms")):
+        plan = plan_of(counted)
+        assert "lambda" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_frequent_terms_of_too_few_documents_displace_no_rare_ones(spark):
+    documents = frame(spark, [(list("x" * 9 + "y" * 9 + "abc"),), (list("abcc"),)], "terms array<string>")
+    vocabulary = Vocabulary.fit(documents, size=2, min_df=2)
+    assert_same_rows(vocabulary.table.select("term_index", "term"), [(0, "c"), (1, "a")])
