@@ -79,3 +79,12 @@ def test_frequent_terms_of_too_few_documents_displace_no_rare_ones(spark):
     documents = frame(spark, [(list("x" * 9 + "y" * 9 + "abc"),), (list("abcc"),)], "terms array<string>")
     vocabulary = Vocabulary.fit(documents, size=2, min_df=2)
     assert_same_rows(vocabulary.table.select("term_index", "term"), [(0, "c"), (1, "a")])
+
+
+def test_key_terms_are_counted_weighed_and_ranked_in_one_step(documents, plan_of):
+    vocabulary = Vocabulary.fit(documents, size=5)
+    ranked = [sorted(counts, key=lambda i: (-round(counts[i] * IDF[i], 6), i)) for counts in COUNTS]
+    for k in (0, 1, 5):
+        described = vocabulary.with_key_indices(documents, k).drop("terms")
+        assert plan_of(described).count("ArrowEvalPython") == 1
+        assert_same_rows(described, [(key, indices[:k]) for key, indices in enumerate(ranked)])
