@@ -23,7 +23,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     n_nodes = max(nodes.n_rows, 1)
     received, score = nodes.rows.select("node", F.lit(0.0).alias("received")), F.lit(1 / n_nodes)
-    with repeated_join(outgoing, nodes, ["node"], "left") as links_with:
+    with repeated_join(outgoing, nodes, ["node"], "left", times=iterations) as links_with:
         for _ in range(iterations):
             by_target = links_with(received).groupBy(F.col("target").alias("node"))
             shares = by_target.agg(F.sum(score / F.col("n_out")).alias("received"))

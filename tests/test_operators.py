@@ -14,10 +14,11 @@ from tagtide.operators.annotation import StopWords, bundled_stop_words
 from tagtide.operators.cooccurrence import Baskets
 from tagtide.operators.dictionary import Dictionary
 from tagtide.operators.graphs import connected_components, page_rank
-from tagtide.operators.joins import lookup_join, next_event_join, salted_join
+from tagtide.operators.joins import lookup_join, next_event_join, repeated_join, salted_join
 from tagtide.operators.ordering import number_rows, sort_rows, top_per_group, with_preceding
 from tagtide.operators.search import Subscriptions
 from tagtide.plans.network import mention_influence
+from tagtide.session import BROADCAST_BYTES
 from tagtide.staging import measure
 from tests.brute_force import matches
 from tests.odd_rows import NOON
@@ -215,5 +216,18 @@ def test_page_rank_needs_no_broadcast(spark, no_broadcast, iterations):
     assert_same_rows(ranked, page_rank_of(links, iterations))
 
 
+@pytest.mark.parametrize("times, is_broadcast", [(2, True), (3, False)])
+def test_repeated_broadcasts_must_fit_the_limit_together(spark, capsys, times, is_broadcast):
+    keys = skewed_keys(200)
+    facts = frame(spark, [(key,) for key in keys], "key int")
+    lookup = measure(frame(spark, [(key, -key) for key in range(30)], "key int, value int"))
+    with settings(spark, {BROADCAST_BYTES: 2 * lookup.n_bytes}):
+        with repeated_join(facts, lookup, ["key"], "left", times) as join:
+            joined = join(lookup.rows)
+            assert_same_rows(joined, [(key, -key if key < 30 else None) for key in keys])
+            joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_page_rank_of_no_links(spark):
     assert page_rank(frame(spark, [], "source int, target int")).isEmpty()
